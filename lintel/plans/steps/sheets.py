@@ -1,23 +1,64 @@
-"""The steps from the cells of the archived sheets to labelled figures."""
+"""The steps from the cells of the archived sheets to dated figures."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.datasets import SERIES_CODE_ROW, UNIT_ROW
+from lintel.functions.numbers import is_marker, parse_number
 from lintel.functions.periods import QUARTERLY
-from lintel.operators.sheets import CELL, labelled_headers, series_headers, series_to_rows
+from lintel.operators.sheets import (
+    CELL,
+    below_preamble,
+    date_cells,
+    dated_rows,
+    figure_cells,
+    series_headers,
+    series_to_rows,
+)
+from lintel.plans.reports.sheet_reports import VALUE_NOT_COMMENCED_REPORT
 from lintel.sources.workbooks import read_archived_cells
 
-_COLUMN = ("file_id", "col_no")
-_LABELS = ("measure", "building_type", "work_type", "region")
+
+def drop_preamble(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cells of every archived sheet that lie below its header and preamble."""
+    return below_preamble(read_archived_cells(spark, input_dir)).select(*CELL, "text").distinct()
+
+
+def name_date_column(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each archived sheet's first column as written and as a date, whatever its header says."""
+    cells = date_cells(read_archived_cells(spark, input_dir))
+    return cells.select("file_id", "row_no", "text", F.col("day").alias("date")).distinct()
+
+
+def date_to_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The calendar quarter of every dated row of the archived sheets."""
+    rows = dated_rows(read_archived_cells(spark, input_dir))
+    return rows.select("file_id", "row_no", QUARTERLY.label().alias("quarter"))
+
+
+def cast_measures(spark: SparkSession, input_dir: str, *, strict: bool = False) -> DataFrame:
+    """Every archived figure cell as a number. Markers like ``np`` are null, or fail if ``strict``."""
+    cells = figure_cells(read_archived_cells(spark, input_dir)).select(*CELL, "text").distinct()
+    return cells.withColumns(
+        {"obs_value": parse_number("text", strict=strict), "is_marker": is_marker("text")}
+    )
 
 
 def unpivot_series(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every archived sheet as long rows of header, quarter and value, blank cells included."""
     cells = read_archived_cells(spark, input_dir)
-    return series_to_rows(cells, series_headers(cells)).select(
+    return _long_rows(cells, series_headers(cells))
+
+
+def filter_measure(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The long rows of the value of work not yet commenced, from sheets that hold two measures."""
+    cells = read_archived_cells(spark, input_dir)
+    return _long_rows(cells, VALUE_NOT_COMMENCED_REPORT.headers(cells))
+
+
+def _long_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
+    return series_to_rows(cells, headers).select(
         *CELL,
         "topic",
         "release_name",
@@ -26,16 +67,3 @@ def unpivot_series(spark: SparkSession, input_dir: str) -> DataFrame:
         QUARTERLY.end_date().alias("quarter_time"),
         "obs_value",
     )
-
-
-def sheet_series_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    """All series of the archived sheets, with labels from the header and facts from the preamble."""
-    cells = read_archived_cells(spark, input_dir)
-    rows = {"unit": UNIT_ROW, "series_code": SERIES_CODE_ROW}
-    facts = [
-        F.max(F.when(F.col("row_no") == row_no, F.col("text"))).alias(name)
-        for name, row_no in rows.items()
-    ]
-    preamble = cells.where(F.col("row_no").isin(*rows.values())).groupBy(*_COLUMN).agg(*facts)
-    catalog = labelled_headers(cells).join(preamble, list(_COLUMN), "left")
-    return catalog.select(*_COLUMN, "topic", "release_name", *_LABELS, *rows)
