@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from datetime import date, datetime, timedelta
+from xml.etree.ElementTree import Element, fromstring
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow.parquet as pq
@@ -50,6 +51,21 @@ def cells(content: bytes | None, sheet_name: str = "Data1") -> dict[tuple[int, i
     return found
 
 
+def exported_rows(content: bytes, sheet_name: str) -> list[list]:
+    """The rows of an exported sheet, after checking that every part of the file is sound XML."""
+    archive = ZipFile(io.BytesIO(content))
+    part = {name: fromstring(archive.read(name)) for name in archive.namelist()}
+    assert {"[Content_Types].xml", "_rels/.rels"} <= part.keys()
+    *_, link = part["xl/workbook.xml"].find(f".//*[@name='{sheet_name}']").attrib.values()
+    target = part["xl/_rels/workbook.xml.rels"].find(f"*[@Id='{link}']").get("Target")
+
+    def value(cell: Element) -> str | float | None:
+        text = "".join(cell.itertext())
+        return text if cell.get("t") else float(text) if text else None
+
+    return [[value(cell) for cell in row] for row in part[f"xl/{target}"].iterfind(".//{*}row")]
+
+
 def pairs(content: bytes | None) -> Iterator[tuple[str, str, float | None]]:
     """Header, quarter and number for every header in every dated row, in sheet order."""
     sheet = cells(content)

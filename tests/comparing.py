@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from lintel.sources.tables import SCHEMAS
@@ -24,6 +25,11 @@ def run_sql(sql: str, input_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def published(folder: Path) -> list[dict]:
+    """The rows of a Parquet folder, read without Spark."""
+    return pq.read_table(folder, partitioning=None).to_pylist()
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """All rows as plain tuples."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

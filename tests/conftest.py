@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from lintel.session import local_session
+from lintel.storage import Location
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
@@ -45,3 +47,31 @@ def land(tmp_path: Path) -> Callable[..., str]:
 def output(tmp_path: Path) -> Path:
     """This test's output folder. The space in its name shows any path that is not escaped."""
     return tmp_path / "published results"
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from merging small shuffles, which would hide faults at partition boundaries."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch, output: Path) -> Callable:
+    """Expect a job to stop after it has written a table's batch but before that batch counts."""
+    write_note = Location.write_note
+
+    @contextmanager
+    def stopping(table: str, batch_no: int) -> Iterator[None]:
+        def write_or_stop(folder: Location, name: str, note: dict) -> None:
+            if folder.path.startswith(f"{output}/{table}/") and note["batch_no"] == batch_no:
+                raise RuntimeError("stopped by the test")
+            write_note(folder, name, note)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Location, "write_note", write_or_stop)
+            yield
+
+    return stopping
