@@ -19,6 +19,7 @@ from lintel.plans.dimensions.code_lists import (
 )
 from lintel.plans.dimensions.regions import region_lineage, region_rollup
 from lintel.plans.dimensions.selections import select_series
+from lintel.plans.ingest.landing import land_reply_files, land_workbook_files
 from lintel.plans.ingest.replies import (
     extract_decoded_cubes,
     fetch_outcomes,
@@ -59,6 +60,7 @@ from lintel.plans.reports.cube_reports import (
     activity_report,
     activity_report_from_replies,
     approvals_report,
+    approvals_report_from_replies,
 )
 from lintel.plans.reports.refresh import refresh_all_reports
 from lintel.plans.reports.sheet_reports import (
@@ -118,10 +120,15 @@ from lintel.streaming.replies import stream_message_ingest
 from lintel.streaming.workbooks import stream_workbook_ingest
 
 GROUPS = {
+    "Landing": (
+        land_workbook_files,
+        land_reply_files,
+    ),
     "Reports": (
         activity_report,
         approvals_report,
         activity_report_from_replies,
+        approvals_report_from_replies,
         demolitions_report,
         value_not_commenced_report,
         dwellings_not_commenced_report,

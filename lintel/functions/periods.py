@@ -119,3 +119,10 @@ def parse_date(text: Column | str) -> Column:
 def start_of_day(day: date) -> Column:
     """Midnight without a zone, so that the session's time zone cannot move a cut-off."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
+def start_of_hour(moment: Column | str) -> Column:
+    """A zoneless timestamp cut to the hour. ``date_trunc`` would move an hour that clocks skip."""
+    return F.substring(as_column(moment).cast("string"), 1, len("yyyy-MM-dd HH")).cast(
+        "timestamp_ntz"
+    )

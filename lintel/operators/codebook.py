@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from lintel.errors import SizeLimitError
 from lintel.functions.columns import constant
 from lintel.operators.figures import newest
-from lintel.operators.sizing import collect_at_most, skew_safe_lookup
+from lintel.operators.sizing import collect_at_most
+from lintel.operators.skew import skew_safe_lookup
 
 REGION_DIMENSION = "REGION"
 SHORT_LIST_CODES = 1000
@@ -35,7 +36,7 @@ class RegionList:
         """
         labels = self.current.select(F.col("code").alias("region"), F.col("label").alias("_label"))
         if skewed:
-            joined = skew_safe_lookup(rows, labels, "region")
+            joined = skew_safe_lookup(rows, labels, ["region"])
         else:
             joined = rows.join(labels, "region", "left")
         return joined.withColumn(name, F.col("_label")).drop("_label")
@@ -70,7 +71,7 @@ class CodeBook:
             )
         for name in columns:
             labels = self._list(name).select(F.col("code").alias(name), F.col("label").alias("_to"))
-            rows = skew_safe_lookup(rows, labels, name)
+            rows = skew_safe_lookup(rows, labels, [name])
             rows = rows.withColumn(name + suffix, F.col("_to")).drop("_to")
         return rows
 

@@ -21,8 +21,10 @@ def newest(
     Every task reduces its own rows before the shuffle, so a key that holds much of the table
     sends one row per task.
     """
-    last = F.max_by(F.struct(*values), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
+    groups, rank = rows.groupBy(*keys), F.struct(*order) if len(order) > 1 else order[0]
+    if len(values) == 1:
+        return groups.agg(F.max_by(values[0], rank).alias(values[0]))
+    return groups.agg(F.max_by(F.struct(*values), rank).alias("_last")).select(*keys, "_last.*")
 
 
 def has_valid_period(cube: Cube) -> Column:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintel.operators.skew import salted_lookup
 from lintel.storage import checkpoint
 
 
@@ -16,15 +17,16 @@ def ancestors(parents: DataFrame) -> DataFrame:
     """
     # A pair with ``farthest`` set lies at exactly the distance covered so far.
     links = parents.select("code", F.col("parent").alias("ancestor"), F.lit(True).alias("farthest"))
-    pairs, state = _checkpoint_and_measure(links, F.count("*"), F.count_if("farthest"))
-    known = None
-    while state[1] and state[0] != known:
-        known = state[0]
+    pairs, size, can_go_on = _checkpoint_pairs(links)
+    while can_go_on:
         jumps = pairs.where("farthest").select("code", F.col("ancestor").alias("via"))
-        further = jumps.join(pairs.withColumnRenamed("code", "via"), "via").drop("via")
-        both = further.unionByName(pairs.withColumn("farthest", F.lit(False)))
+        further = salted_lookup(jumps, pairs.withColumnRenamed("code", "via"), ["via"])
+        both = further.drop("via").dropna().unionByName(pairs.withColumn("farthest", F.lit(False)))
         merged = both.groupBy("code", "ancestor").agg(F.max("farthest").alias("farthest"))
-        pairs, state = _checkpoint_and_measure(merged, F.count("*"), F.count_if("farthest"))
+        size_before = size
+        pairs, size, can_go_on = _checkpoint_pairs(merged)
+        if size == size_before:
+            break
     return pairs.where(F.col("code") != F.col("ancestor")).select("code", "ancestor")
 
 
@@ -40,24 +42,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     edges = checkpoint(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
     return edges.toDF("node", "root")
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add ``least``: the least of the smaller neighbours of one end of each edge, if it has any."""
+    least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
+    return salted_lookup(edges, least, [end])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its least neighbour."""
-    least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    handed_on = F.coalesce("least", "low").alias("low")
+    return _with_least_neighbour(edges, "low").select("high", handed_on)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    attached = edges.join(_least_neighbours(edges), "high")
+    attached = _with_least_neighbour(edges, "high")
     return attached.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
@@ -68,9 +72,8 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
 
 
-def _checkpoint_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, tuple]:
-    """Checkpoint rows, taking aggregates of them in the same pass."""
-    observation = Observation()
-    named = [measure.alias(f"measure_{index}") for index, measure in enumerate(measures)]
-    saved = checkpoint(rows.observe(observation, *named))
-    return saved, tuple(observation.get.values())
+def _checkpoint_pairs(pairs: DataFrame) -> tuple[DataFrame, int, bool]:
+    """The saved pairs, their number, and whether any walk has not ended yet."""
+    saved = checkpoint(pairs)
+    size, open_walks = saved.agg(F.count("*"), F.count_if("farthest")).first()
+    return saved, size, open_walks > 0

@@ -45,7 +45,7 @@ def fit_centres(points: DataFrame, shares: Sequence[str], clusters: int) -> list
 
 
 def nearest_centre(shares: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """A struct of the squared ``distance`` to a row's nearest centre, and that centre's ``number``."""
+    """A struct of the squared ``distance`` to a row's nearest centre, and its ``number``."""
     candidates = []
     for number, centre in enumerate(centres):
         gaps = [F.col(name) - value for name, value in zip(shares, centre)]

@@ -78,7 +78,8 @@ def _in_blocks(profiles: DataFrame, orderings: range, size: int, blocks: int) ->
     schema = "key string, profile array<double>, ordering int, signature bigint"
     signed = profiles.mapInPandas(sign, schema)
     placed = number_rows(signed, ["ordering", "signature", "key"], "place")
-    block = F.floor(F.col("place") % size * (blocks / size)) + F.col("ordering").cast("long") * blocks
+    within_ordering = F.floor(F.col("place") % size * (blocks / size))
+    block = F.col("ordering").cast("bigint") * blocks + within_ordering
     return placed.select("key", "profile", block.alias("block"))
 
 

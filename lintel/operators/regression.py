@@ -9,6 +9,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lintel.operators.skew import skew_safe_lookup
+from lintel.storage import checkpoint
+
 # Below this determinant of their correlations, features are dependent but for rounding.
 MIN_INDEPENDENCE = 1e-13
 
@@ -45,10 +48,11 @@ def least_squares(
         explained = sum(F.col(f"_slope_{name}") * F.col(prefix + name) for name in features)
         return F.col(prefix + target) - explained
 
-    fits = moments.withColumns(slopes).select(*keys, *slopes, unexplained("_mean_").alias("intercept"))
+    intercept = unexplained("_mean_").alias("intercept")
+    fits = checkpoint(moments.withColumns(slopes).select(*keys, *slopes, intercept))
     residual = unexplained("") - F.col("intercept")
     return (
-        examples.join(fits, list(keys))
+        skew_safe_lookup(examples, fits, keys)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("examples"),

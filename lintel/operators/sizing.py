@@ -1,18 +1,15 @@
-"""Size checks that stand before every broadcast and collect, and a join that survives hot keys."""
+"""Size checks that stand before every broadcast and collect."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lintel.errors import SizeLimitError
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-SALTS = 32
-MAX_HOT_KEYS = 1000
 _BYTES_PER_FIELD = 16
+_VARIABLE = ("string", "binary", "array", "map", "struct")
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -25,7 +22,7 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     """Whether rows are small in memory. Files are no guide, as codes compress fifty times over."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    texts = [F.col(name).cast("string") for name, kind in rows.dtypes if kind.startswith(_VARIABLE)]
     width = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
     return (rows.agg(F.sum(width)).first()[0] or 0) <= max_bytes
 
@@ -33,30 +30,3 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark stored rows for a broadcast join if they measure small, else for a sort-merge join."""
     return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows.hint("merge")
-
-
-def skew_safe_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Left-join a table with one row per key to facts in which one key may be very frequent.
-
-    A lookup too large to broadcast is repeated ``SALTS`` times, and each partition of the facts
-    meets one copy. Salting by partition also spreads rows that are exact copies of each other.
-    """
-    if fits_broadcast(lookup, max_bytes):
-        return facts.join(F.broadcast(lookup), key, "left")
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
-
-
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_rows: int) -> list[int]:
-    """The ``xxhash64`` of the keys with about ``min_rows`` rows or more, for planning only.
-
-    A sample just large enough to see each such key a hundred times finds them without a large
-    shuffle. The most frequent ``MAX_HOT_KEYS`` are named; any others only take longer.
-    """
-    fraction = min(1.0, 100 / min_rows)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hot = sampled.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
-    return [key_hash for key_hash, _ in hot.take(MAX_HOT_KEYS)]

@@ -4,25 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lintel.functions.periods import start_of_hour
+from lintel.storage import checkpoint
 
 
 def number_versions(
-    values: DataFrame, keys: Sequence[str], hot_hashes: Sequence[int] = ()
+    values: DataFrame, keys: Sequence[str], is_hot: Column | None = None
 ) -> DataFrame:
     """One row per run of equal ``obs_value``, from rows unique in ``keys`` and ``published_at``.
 
-    Gives ``version_no`` and the span from ``valid_from`` to ``valid_to``. Keys whose hash is in
-    ``hot_hashes`` are too large for one task and are worked in pieces, with the same result.
+    Gives ``version_no`` and the span from ``valid_from`` to ``valid_to``. Keys that meet ``is_hot``
+    are too large for one task and are worked an hour at a time, with the same result.
     """
     values = values.select(*keys, F.col("published_at").alias("valid_from"), "obs_value")
-    if not hot_hashes:
+    if is_hot is None:
         return _runs(values, keys)
-    is_hot = F.xxhash64(*keys).isin(*hot_hashes)
-    pieces = values.where(is_hot).withColumn("_hour", F.date_format("valid_from", "yyyy-MM-dd HH"))
-    stitched = _stitch(_runs(pieces, [*keys, "_hour"]), keys)
+    pieces = values.where(is_hot).withColumn("_hour", start_of_hour("valid_from"))
+    stitched = _stitch(checkpoint(_runs(pieces, [*keys, "_hour"])), keys)
     return _runs(values.where(~is_hot), keys).unionByName(stitched)
 
 

@@ -15,7 +15,7 @@ from lintel.sources.cubes import read_figures
 
 
 def quarterly_approvals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every monthly approvals series by calendar quarter; a missing month is never taken as zero."""
+    """Every approvals series by calendar quarter; a missing month is never taken as zero."""
     quarters = months_to_quarters(read_figures(spark, input_dir, APPROVALS), APPROVALS.series)
     return quarters.select(
         *APPROVALS.dimensions,

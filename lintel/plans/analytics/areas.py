@@ -9,6 +9,7 @@ from lintel.datasets import APPROVALS, DWELLING_KINDS, SMALL_AREA_DWELLINGS
 from lintel.functions.codes import has_codes, state_code
 from lintel.functions.periods import MONTHLY
 from lintel.operators.reshape import side_by_side
+from lintel.operators.skew import salted_lookup
 from lintel.operators.trailing import with_calendar_totals
 from lintel.sources.cubes import read_figures, read_regions
 from lintel.storage import checkpoint
@@ -20,14 +21,15 @@ def top_small_areas(spark: SparkSession, input_dir: str, *, places: int = 3) ->
     """Each state's busiest small areas by trailing-year dwelling approvals, month by month."""
     figures = read_figures(spark, input_dir, APPROVALS, **SMALL_AREA_DWELLINGS)
     totalled = with_calendar_totals(figures, ["region"], {"year_end": "obs_value"}, 12)
-    competing = totalled.where(F.col("year_end").isNotNull()).withColumn("state_code", state_code())
+    complete = totalled.select("region", "period", "year_end").dropna()
+    competing = checkpoint(complete).withColumn("state_code", state_code())
     contest = ["state_code", "period"]
     # Spark cuts each task's rows to the top places before it shuffles for this rank. The state's
     # sum is an aggregate rather than a second window, so no task sees all areas of a state.
     order = Window.partitionBy(*contest).orderBy(F.desc("year_end"), "region")
     ranked = competing.withColumn("rank_no", F.row_number().over(order))
     sums = competing.groupBy(*contest).agg(F.sum("year_end").alias("state_total"))
-    top = ranked.where(F.col("rank_no") <= places).join(sums.hint("merge"), contest, "left")
+    top = ranked.where(F.col("rank_no") <= places).join(sums, contest)
     named = read_regions(spark, input_dir).with_label(top, "area")
     return named.select(
         "state_code",
@@ -70,7 +72,8 @@ def dwelling_mix(spark: SparkSession, input_dir: str) -> DataFrame:
         )
         for name, code in KIND_COLUMNS.items()
     ]
-    mix = areas.join(states, state_year).select("region", "calendar_year", F.inline(F.array(*kinds)))
+    compared = salted_lookup(areas, states, state_year)
+    mix = compared.select("region", "calendar_year", F.inline(F.array(*kinds)))
     return mix.withColumn("concentration", F.try_divide("area_share", "state_share"))
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from lintel.datasets import APPROVALS, SMALL_AREA
 from lintel.functions.periods import MONTHLY
+from lintel.operators.reshape import stack
 from lintel.sources.cubes import read_deliveries, read_figures
+from lintel.storage import checkpoint
 
 # 2**14 buckets give a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -27,7 +29,7 @@ def approx_cube_profile(spark: SparkSession, input_dir: str) -> DataFrame:
         "series_count": APPROVALS.series,
         "cells": [*APPROVALS.series, "period"],
     }
-    sketches = (
+    sketches = checkpoint(
         read_deliveries(spark, input_dir, APPROVALS)
         .groupBy("region_type", MONTHLY.year().alias("calendar_year"))
         .agg(
@@ -38,10 +40,14 @@ def approx_cube_profile(spark: SparkSession, input_dir: str) -> DataFrame:
             ],
         )
     )
-    return sketches.rollup("region_type", "calendar_year").agg(
-        F.sum("row_count").alias("row_count"),
+    merged = [
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in distinct],
-    )
+    ]
+    finest = ["region_type", "calendar_year"]
+    by_type = sketches.groupingSets([finest, ["region_type"]], *finest).agg(*merged)
+    # Unlike a rollup, this gives the overall row even for an empty log.
+    return stack([by_type, sketches.agg(*merged)])
 
 
 def approx_value_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,5 +5,6 @@ SELECT measure, sector, work_type, building_type, region_type, region, a.month,
        a.year_end, b.year_end AS year_end_year_ago,
        a.year_end / nullif(b.year_end, 0) AS year_end_ratio
 FROM approvals_year_ends a
-LEFT JOIN (SELECT * REPLACE (month_start + INTERVAL 1 YEAR AS month_start) FROM approvals_year_ends) b
+LEFT JOIN (SELECT * REPLACE (month_start + INTERVAL 1 YEAR AS month_start)
+           FROM approvals_year_ends) b
     USING (measure, sector, work_type, building_type, region_type, region, month_start)

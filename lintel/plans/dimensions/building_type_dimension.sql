@@ -1,8 +1,9 @@
 -- The building types in list order, with each cube's use of them.
 -- Uses: codes
 WITH types AS (
-    SELECT *, (SELECT min(seq) FROM code_lists e WHERE (e.dimension, e.code) = (c.dimension, c.code))
-        AS first_seq
+    SELECT *,
+           (SELECT min(seq) FROM code_lists e WHERE (e.dimension, e.code) = (c.dimension, c.code))
+               AS first_seq
     FROM codes c
     WHERE dimension = 'BUILDING_TYPE'
 )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.datasets import ACTIVITY, APPROVALS
 from lintel.functions.numbers import finite
 from lintel.functions.periods import MONTHLY
 from lintel.operators.codebook import all_entries, decode
-from lintel.operators.figures import has_valid_period, newest
+from lintel.operators.figures import has_valid_period
 from lintel.operators.ordering import number_rows
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_codebook, read_regions
@@ -22,20 +22,16 @@ def codelist_table(spark: SparkSession, input_dir: str, output_dir: str | None =
     ``previous_label`` is what the code was called before, if it was ever called anything else.
     """
     entries = all_entries(read_codebook(spark, input_dir), read_regions(spark, input_dir))
-    code = ["code", "dimension"]
-    winners = newest(entries, code, ["seq"], ["label", "parent_code"])
-    labels = entries.groupBy(*code, F.col("label").alias("some_label")).agg(
-        F.max("seq").alias("seq"), F.count("*").alias("definitions")
-    )
-    seq_if_other = F.when(F.col("some_label") != F.col("label"), F.col("seq"))
-    lookup = (
-        labels.join(winners, code)
-        .groupBy("dimension", "code", "label", "parent_code")
-        .agg(
-            F.sum("definitions").alias("definitions"),
-            F.max_by("some_label", seq_if_other).alias("previous_label"),
-        )
+    code = ["dimension", "code"]
+    winners = entries.groupBy(*code).agg(
+        F.max_by("label", "seq").alias("label"),
+        F.max_by("parent_code", "seq").alias("parent_code"),
+        F.count("*").alias("definitions"),
     )
+    labels = entries.groupBy(*code, F.col("label").alias("previous_label")).max("seq")
+    recency = F.row_number().over(Window.partitionBy(*code).orderBy(F.desc("max(seq)")))
+    previous = labels.withColumn("recency", recency).where(F.col("recency") == 2)
+    lookup = winners.join(previous.select(*code, "previous_label"), code, "left")
     return Outputs(spark, output_dir).table("code_lookup", lookup)
 
 

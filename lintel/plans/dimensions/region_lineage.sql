@@ -8,6 +8,7 @@ WITH RECURSIVE links AS (
     SELECT code, there FROM reached JOIN links ON here = other
 )
 SELECT r.code, min(other) AS lineage_code, count(DISTINCT other) AS lineage_size,
-       arg_max(label, seq) FILTER (other = r.code) AS own_label, arg_max(label, seq) AS lineage_label
+       arg_max(label, seq) FILTER (other = r.code) AS own_label,
+       arg_max(label, seq) AS lineage_label
 FROM reached r JOIN region_codes e ON e.code = other
 GROUP BY r.code

@@ -9,9 +9,12 @@ from lintel.datasets import APPROVALS, SMALL_AREA
 from lintel.functions.periods import MONTHLY
 from lintel.operators.figures import newest
 from lintel.operators.graphs import ancestors, connected_components
+from lintel.operators.sizing import broadcast_if_small
+from lintel.operators.skew import salted_lookup
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_figures, read_regions
 from lintel.sources.tables import read_table
+from lintel.storage import checkpoint
 
 
 def region_lineage(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,9 +27,9 @@ def region_lineage(spark: SparkSession, input_dir: str, output_dir: str | None =
     name = ["label", "region_level"]
     # Linking each code to the least one of its name connects as much as all pairs would.
     least = entries.groupBy(*name).agg(F.min("code").alias("other"))
-    links = entries.join(least, name).select(F.col("code").alias("node"), "other")
+    links = salted_lookup(entries, least, name).select(F.col("code").alias("node"), "other")
     roots = connected_components(links).withColumnRenamed("node", "code")
-    codes = (
+    codes = checkpoint(
         newest(entries, ["code"], ["seq"], ["seq", "label"])
         .join(roots, "code", "left")
         .withColumn("lineage_code", F.coalesce("root", "code"))
@@ -34,7 +37,7 @@ def region_lineage(spark: SparkSession, input_dir: str, output_dir: str | None =
     lineages = codes.groupBy("lineage_code").agg(
         F.count("*").alias("lineage_size"), F.max_by("label", "seq").alias("lineage_label")
     )
-    rows = codes.join(lineages, "lineage_code").select(
+    rows = salted_lookup(codes, lineages, ["lineage_code"]).select(
         "code", "lineage_code", "lineage_size", F.col("label").alias("own_label"), "lineage_label"
     )
     return Outputs(spark, output_dir).table("region_lineage", rows)
@@ -45,22 +48,12 @@ def region_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Only small areas are added, so that no published total is counted twice.
     """
-    listed = read_regions(spark, input_dir).current
-    levels = listed.select(F.col("code").alias("ancestor"), "region_level")
-    parents = listed.select("code", F.col("parent_code").alias("parent")).join(
-        listed.select(F.col("code").alias("parent")), "parent", "left_semi"
-    )
-    # A figure either adds to the regions above it or is the published total of its own region.
-    # One table of both routes lets the cube be read and joined once.
-    upward = ancestors(parents).join(levels, "ancestor").withColumn("region_type", F.lit(SMALL_AREA))
-    own = levels.withColumns({"code": F.col("ancestor"), "region_type": F.col("region_level")})
-    routes = upward.unionByName(own).withColumnRenamed("code", "region")
-
+    routes = _routes(checkpoint(read_regions(spark, input_dir).current))
     figures = read_figures(spark, input_dir, APPROVALS).where(F.col("obs_value").isNotNull())
     below = F.col("region") != F.col("ancestor")
     cell = ["ancestor", "region_level", *APPROVALS.series_without("region", "region_type")]
     sums = (
-        figures.join(routes, ["region", "region_type"])
+        figures.join(broadcast_if_small(checkpoint(routes)), ["region", "region_type"])
         .groupBy(*cell, "period")
         .agg(
             F.count_if(below).alias("areas"),
@@ -71,3 +64,18 @@ def region_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     return sums.where(F.col("areas") > 0).select(
         *cell, MONTHLY.label().alias("month"), "areas", "area_sum", "published_total"
     )
+
+
+def _routes(listed: DataFrame) -> DataFrame:
+    """The ``ancestor`` rows that the figures of each ``region`` and ``region_type`` belong in.
+
+    A figure adds to the regions above it or is the published total of its own region. One table
+    of both routes lets the cube be read and joined once.
+    """
+    levels = listed.select(F.col("code").alias("ancestor"), "region_level")
+    parents = listed.select("code", F.col("parent_code").alias("parent")).dropna()
+    # An unlisted parent ends a walk, having no parent itself, and drops out for want of a level.
+    upward = salted_lookup(ancestors(parents), levels, ["ancestor"]).dropna()
+    own = levels.withColumns({"code": F.col("ancestor"), "region_type": F.col("region_level")})
+    routes = upward.withColumn("region_type", F.lit(SMALL_AREA)).unionByName(own)
+    return routes.withColumnRenamed("code", "region")

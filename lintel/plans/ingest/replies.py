@@ -126,7 +126,8 @@ def _decoded_grid(
     coded = dense.withColumns(
         {"series_code": series_code(cube.dimensions), "period": cube.frequency.label()}
     )
-    return decode(coded, cube.dimensions, codebook, regions).withColumnsRenamed(SHARED_DIMENSIONS)
+    labelled = decode(coded, cube.dimensions, codebook, regions, skewed=True)
+    return labelled.withColumnsRenamed(SHARED_DIMENSIONS)
 
 
 def _load(

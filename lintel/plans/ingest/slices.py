@@ -30,7 +30,7 @@ def scan_slices(
 
     Only small-area rows with a valid month count. An absent slice is named and is no error.
     """
-    cube = read_table(spark, input_dir, APPROVALS.table).hint("rebalance", *_SLICE)
+    cube = read_table(spark, input_dir, APPROVALS.table)
     landed = Outputs(spark, output_dir).table("approvals_slices", cube, partition_by=_SLICE)
     chosen = has_codes(vintage=VINTAGES, building_type=building_types, region_type=SMALL_AREA)
     series = (

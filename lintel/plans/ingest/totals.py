@@ -11,6 +11,7 @@ from lintel.datasets import APPROVALS
 from lintel.functions.periods import MONTHLY, start_of_day
 from lintel.operators.figures import current_figures
 from lintel.operators.reshape import stack
+from lintel.operators.sizing import broadcast_if_small
 from lintel.operators.trailing import timeline, with_calendar_totals
 from lintel.sinks.batch_tables import UpsertTable
 from lintel.sinks.outputs import Outputs
@@ -72,11 +73,18 @@ def _with_totals(figures: DataFrame) -> DataFrame:
 
 def _changed_rows(recent: DataFrame, table: UpsertTable) -> DataFrame:
     """The new cells, and the rows whose twelve months hold a value that has changed."""
-    stored = table.matching(recent.select(*_SERIES).distinct()).select(
-        *_SERIES,
-        MONTHLY.parse_valid("month").alias("period"),
-        F.col("obs_value").alias("old_value"),
-        F.lit(True).alias("was_stored"),
+    reach = recent.groupBy(*_SERIES).agg((F.min("period") - 11).alias("first_needed"))
+    period = MONTHLY.parse_valid("month")
+    stored = (
+        table.read()
+        .join(broadcast_if_small(reach), list(_SERIES))
+        .where(period >= F.col("first_needed"))
+        .select(
+            *_SERIES,
+            period.alias("period"),
+            F.col("obs_value").alias("old_value"),
+            F.lit(True).alias("was_stored"),
+        )
     )
     delivered = recent.withColumn("was_delivered", F.lit(True))
     # Each side has one row per cell, so a single shuffle by series serves merge and window.

@@ -44,7 +44,7 @@ def similar_areas(
 
 
 def cluster_areas(spark: SparkSession, input_dir: str, *, clusters: int = 4) -> DataFrame:
-    """Group small areas into market types by their mix of detached homes, linked homes and flats."""
+    """Group small areas into market types by their mix of detached and linked homes and flats."""
     sums = monthly_dwelling_kinds(spark, input_dir).groupBy("region").sum(*KIND_COLUMNS)
     total = sum(F.col(name) for name in KIND_COLUMNS)
     shares = {f"share_{code}": F.col(name) / total for name, code in KIND_COLUMNS.items()}

@@ -11,7 +11,7 @@ from lintel.operators.seasonal import henderson_trend, with_seasonal_factors
 from lintel.operators.trailing import periods_earlier
 from lintel.sources.cubes import read_figures
 
-# A seasonal pattern cannot be told from chance before each month has come round twice.
+# A seasonal pattern cannot be told from chance before each month has been seen twice.
 MIN_VALUES = 24
 # The weight of a month in the forecast's level, relative to the month after it.
 LEVEL_DECAY = 0.85

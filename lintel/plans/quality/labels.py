@@ -11,8 +11,11 @@ from lintel.functions.periods import MONTHLY
 from lintel.operators.codebook import CodeBook, RegionList, all_entries, decode
 from lintel.operators.figures import DELIVERY_ORDER, newest
 from lintel.operators.reshape import stack
+from lintel.operators.sizing import broadcast_if_small
+from lintel.operators.skew import salted_lookup
 from lintel.sources.cubes import read_codebook, read_deliveries, read_regions
 from lintel.sources.tables import read_table
+from lintel.storage import checkpoint
 
 
 def unknown_code_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -42,13 +45,13 @@ def label_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
     With ``same_level_clash`` not even the region type tells them apart.
     """
     entries = all_entries(read_codebook(spark, input_dir), read_regions(spark, input_dir))
-    codes = newest(entries, ["code", "dimension"], ["seq"], ["label", "region_level"])
+    codes = checkpoint(newest(entries, ["code", "dimension"], ["seq"], ["label", "region_level"]))
     per_level = codes.groupBy("label", "dimension", F.col("region_level").alias("level")).count()
     sharing = F.sum("count").over(Window.partitionBy("label", "dimension"))
     shared = per_level.withColumn("codes_with_label", sharing).where("codes_with_label > 1")
     return (
-        codes.join(shared, ["label", "dimension"])
-        .where(F.col("region_level").eqNullSafe(F.col("level")))
+        salted_lookup(codes, shared, ["label", "dimension"])
+        .where(F.col("count").isNotNull() & F.col("region_level").eqNullSafe(F.col("level")))
         .select(
             "dimension",
             "code",
@@ -64,9 +67,12 @@ def duplicate_cell_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The labelled approvals cells that several figures claim, by overlap or by a shared label."""
     deliveries = read_deliveries(spark, input_dir, APPROVALS)
     cell = [*APPROVALS.series, "period"]
-    claims = newest(deliveries, [*cell, "vintage"], DELIVERY_ORDER, ["obs_value"])
-    coded = claims.withColumn("codes", F.struct(*APPROVALS.series))
     codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
+    suspects = broadcast_if_small(checkpoint(_overlapping_cells(deliveries, codebook, regions)))
+    claims = newest(deliveries, [*cell, "vintage"], DELIVERY_ORDER, ["obs_value"])
+    coded = claims.join(suspects, cell, "left_semi").withColumn(
+        "codes", F.struct(*APPROVALS.series)
+    )
     cells = (
         decode(coded, APPROVALS.dimensions, codebook, regions)
         .groupBy(*cell)
@@ -124,6 +130,23 @@ def vintage_continuity(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _overlapping_cells(deliveries: DataFrame, codebook: CodeBook, regions: RegionList) -> DataFrame:
+    """The coded cells in which the time spans of two equally labelled series or vintages overlap.
+
+    Only these can be claimed twice. They are few, and finding them shuffles no deliveries.
+    """
+    spans = deliveries.groupBy(*APPROVALS.series, "vintage").agg(
+        F.sequence(F.min("period"), F.max("period")).alias("periods")
+    )
+    labelled = decode(spans, APPROVALS.dimensions, codebook, regions, suffix="_label")
+    labels = F.xxhash64(*[f"{name}_label" for name in APPROVALS.dimensions]).alias("labels")
+    cells = checkpoint(labelled.select(*APPROVALS.series, labels, "periods")).select(
+        *APPROVALS.series, "labels", F.explode("periods").alias("period")
+    )
+    shared = checkpoint(cells.groupBy("labels", "period").count().where("count > 1"))
+    return cells.join(broadcast_if_small(shared), ["labels", "period"], "left_semi").drop("labels")
+
+
 def _unknown_codes(
     log: DataFrame, cube: Cube, codebook: CodeBook, regions: RegionList
 ) -> DataFrame:

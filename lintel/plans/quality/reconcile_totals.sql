@@ -14,7 +14,8 @@ WITH members AS (
 )
 SELECT dimension, measure, sector, work_type, building_type, region_type, region, month,
        t.obs_value AS published_total, count(*)::INT AS components,
-       sum(m.obs_value) AS component_sum, abs(min(t.obs_value) - sum(m.obs_value)) <= 0.001 AS agrees
+       sum(m.obs_value) AS component_sum,
+       abs(min(t.obs_value) - sum(m.obs_value)) <= 0.001 AS agrees
 FROM members m
 JOIN current_approvals t
     USING (measure, sector, work_type, building_type, region_type, region, month)

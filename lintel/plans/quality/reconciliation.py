@@ -37,13 +37,14 @@ def reconcile_totals(spark: SparkSession, input_dir: str) -> DataFrame:
         for role in _roles(dimension, codebook.parents(dimension))
     ]
     figures = read_figures(spark, input_dir, APPROVALS).where(F.col("obs_value").isNotNull())
-    # Every figure is sent to the cells of the totals it takes part in, which needs no join.
-    members = figures.select(
-        *APPROVALS.series_without(*DIMENSIONS_WITH_TOTALS),
-        "period",
-        "obs_value",
-        F.inline(F.array(*roles)),
-    ).where(F.col("components").isNotNull())
+    # Every figure is copied to the cells of the totals it takes part in, which needs no join.
+    # Those cells share its other codes, so the copies are made after the shuffle.
+    shared = [*APPROVALS.series_without(*DIMENSIONS_WITH_TOTALS), "period"]
+    members = (
+        figures.repartition(*shared)
+        .select(*shared, "obs_value", F.inline(F.array(*roles)))
+        .where(F.col("components").isNotNull())
+    )
     is_total, value = F.col("is_total"), F.col("obs_value")
     families = members.groupBy(*APPROVALS.series, "period", "dimension", "components").agg(
         F.max(F.when(is_total, value)).alias("published_total"),

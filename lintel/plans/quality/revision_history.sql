@@ -7,8 +7,9 @@ WITH issued AS (
     GROUP BY ALL
 ), starts AS (
     FROM issued
-    WINDOW cell AS (PARTITION BY measure, sector, work_type, building_type, region_type, region, month
-                    ORDER BY published_at)
+    WINDOW cell AS (
+        PARTITION BY measure, sector, work_type, building_type, region_type, region, month
+        ORDER BY published_at)
     QUALIFY row_number() OVER cell = 1 OR obs_value IS DISTINCT FROM lag(obs_value) OVER cell
 )
 SELECT measure, sector, work_type, building_type, region_type, region, month,

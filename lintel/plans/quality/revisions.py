@@ -14,15 +14,16 @@ from lintel.functions.periods import MONTHLY, QUARTERLY, start_of_day
 from lintel.functions.releases import release_month
 from lintel.operators.figures import DELIVERY_ORDER, newest
 from lintel.operators.sheets import series_headers, series_to_rows
-from lintel.operators.sizing import hot_key_hashes
+from lintel.operators.sizing import broadcast_if_small
+from lintel.operators.skew import HOT_KEY_ROWS, find_hot_keys
 from lintel.operators.versions import number_versions
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_deliveries
 from lintel.sources.tables import read_table
 from lintel.sources.workbooks import read_archived_cells
+from lintel.storage import checkpoint
 
 NEW_YEARS_DAYS = tuple(date(year, 1, 1) for year in range(2018, 2026))
-HOT_CELL_ROWS = 500_000
 
 
 def revision_history(
@@ -30,7 +31,7 @@ def revision_history(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    hot_cell_rows: int = HOT_CELL_ROWS,
+    hot_cell_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Every version of every approvals figure, with the span in which it was the published one.
 
@@ -40,7 +41,7 @@ def revision_history(
     deliveries = read_deliveries(spark, input_dir, APPROVALS)
     cell = [*APPROVALS.series, "period"]
     values = newest(deliveries, [*cell, "published_at"], ["obs_id"], ["obs_value"])
-    versions = number_versions(values, cell, hot_key_hashes(deliveries, cell, hot_cell_rows))
+    versions = number_versions(values, cell, find_hot_keys(deliveries, cell, hot_cell_rows))
     history = versions.select(
         *APPROVALS.dimensions,
         MONTHLY.label().alias("month"),
@@ -101,7 +102,8 @@ def release_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     Figures are matched by header and quarter; those that a release gives twice are ignored.
     """
     cells = read_archived_cells(spark, input_dir)
-    roles = _comparisons(read_table(spark, input_dir, "sheet_cells"))
+    archive = read_table(spark, input_dir, "sheet_cells")
+    roles = broadcast_if_small(checkpoint(_comparisons(archive)))
     figures = series_to_rows(cells, series_headers(cells)).where(F.col("obs_value").isNotNull())
     compared = figures.withColumnRenamed("release_name", "source").join(roles, ["topic", "source"])
 

@@ -3,7 +3,8 @@
 WITH uses AS (
     SELECT 'approvals' AS cube_name, upper(name) AS dimension, code, obs_id, place, published_at
     FROM (SELECT *, region AS place FROM approvals_obs)
-    UNPIVOT (code FOR name IN (measure, sector, work_type, building_type, region_type, region, freq))
+    UNPIVOT (code FOR name IN (measure, sector, work_type, building_type, region_type, region,
+                               freq))
     UNION ALL
     SELECT 'activity', upper(name), code, obs_id, place, published_at
     FROM (SELECT *, region AS place FROM activity_obs)

@@ -38,16 +38,16 @@ def validate_observations(
 ) -> DataFrame:
     """The faults of every row of both cubes, superseded rows included.
 
-    Each distinct row is written once, with its faults, to ``CUBE_validated/verdict=accepted`` or
-    ``CUBE_validated/verdict=quarantined``.
+    Each distinct row is written once, with its faults, to ``CUBE_validated/status=accepted`` or
+    ``CUBE_validated/status=quarantined``.
     """
     logs = {cube: read_table(spark, input_dir, cube.table) for cube in CUBES}
     codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
     outputs = Outputs(spark, output_dir)
 
     def validate(cube: Cube) -> DataFrame:
-        judged = _judge(logs[cube], cube, codebook, regions)
-        written = outputs.table(f"{cube.name}_validated", judged, partition_by=["verdict"])
+        checked = _with_faults(logs[cube], cube, codebook, regions)
+        written = outputs.table(f"{cube.name}_validated", checked, partition_by=["status"])
         return written.select(
             F.lit(cube.name).alias("cube_name"), "obs_id", F.explode("faults").alias("fault")
         )
@@ -73,7 +73,7 @@ def validate_sheets(
     return faults
 
 
-def _judge(log: DataFrame, cube: Cube, codebook: CodeBook, regions: RegionList) -> DataFrame:
+def _with_faults(log: DataFrame, cube: Cube, codebook: CodeBook, regions: RegionList) -> DataFrame:
     labelled = decode(
         log.distinct(), cube.dimensions, codebook, regions, suffix="_label", skewed=True
     )
@@ -86,9 +86,9 @@ def _judge(log: DataFrame, cube: Cube, codebook: CodeBook, regions: RegionList)
         "negative_value": finite(value) < 0,
         "unknown_code": ~all_present(f"{name}_label" for name in cube.dimensions),
     }
-    verdict = F.when(has_valid_period(cube), "accepted").otherwise("quarantined")
+    status = F.when(has_valid_period(cube), "accepted").otherwise("quarantined")
     return labelled.select(
-        *log.columns, names_that_hold(faults).alias("faults"), verdict.alias("verdict")
+        *log.columns, names_that_hold(faults).alias("faults"), status.alias("status")
     )
 
 

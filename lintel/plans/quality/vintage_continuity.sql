@@ -14,7 +14,8 @@ WITH series AS (
     GROUP BY ALL
 )
 SELECT measure, sector, work_type, building_type, region_type, region,
-       strftime(last_old, '%Y-%m') AS last_old_month, strftime(first_new, '%Y-%m') AS first_new_month,
+       strftime(last_old, '%Y-%m') AS last_old_month,
+       strftime(first_new, '%Y-%m') AS first_new_month,
        CASE WHEN first_new IS NULL THEN 'old_only'
             WHEN last_old IS NULL THEN 'new_only'
             WHEN first_new <= last_old THEN 'overlap'

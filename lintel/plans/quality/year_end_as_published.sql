@@ -3,8 +3,9 @@
 WITH runs AS (
     SELECT make_date(run_year::INT, 1, 1) AS run_date FROM range(2018, 2026) years(run_year)
 ), published AS (
-    SELECT run_date, measure, region, price_adj, bld_work_type, sector_own, type_bldg, tsest, quarter,
-           quarter_start AS known_start, last(obs_value ORDER BY published_at, obs_id) AS value_then
+    SELECT run_date, measure, region, price_adj, bld_work_type, sector_own, type_bldg, tsest,
+           quarter, quarter_start AS known_start,
+           last(obs_value ORDER BY published_at, obs_id) AS value_then
     FROM activity_deliveries JOIN runs ON published_at < run_date
     GROUP BY ALL
 ), last_year AS (

@@ -10,6 +10,7 @@ from lintel.functions.codes import has_codes, state_code
 from lintel.functions.periods import MONTHLY
 from lintel.operators.codebook import decode
 from lintel.operators.reshape import series_histories
+from lintel.operators.skew import salted_lookup
 from lintel.sinks.outputs import Outputs
 from lintel.sinks.xlsx import write_workbooks
 from lintel.sources.cubes import read_codebook, read_figures, read_regions
@@ -18,8 +19,8 @@ from lintel.storage import checkpoint
 
 FOLDER = "area_workbooks"
 SHEETS = (SMALL_AREA, COUNCIL_PREFIX)
-# A quarter of the rows that a sheet can have, which also keeps it within a plain zip entry.
-LINES_PER_VOLUME = 250_000
+# So many cells stay within the format's million rows, and within a plain zip entry.
+CELLS_PER_SHEET = 10_000_000
 
 _TEXT_COLUMNS = (*APPROVALS.dimensions, *(f"{name}_label" for name in APPROVALS.dimensions))
 _SHEET = ("state_code", "sheet_name")
@@ -30,12 +31,12 @@ def export_area_workbooks(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    lines_per_volume: int = LINES_PER_VOLUME,
+    cells_per_sheet: int = CELLS_PER_SHEET,
 ) -> DataFrame:
     """Export one xlsx workbook per state, and return what each sheet holds as read back.
 
     A sheet has one line per series, with codes, labels and a column per month. A state with more
-    than ``lines_per_volume`` lines in a sheet is split into numbered volumes, so that it neither
+    than ``cells_per_sheet`` cells in a sheet is split into numbered volumes, so that it neither
     outgrows the format nor ties up one task.
     """
     kind = F.col("region_type")
@@ -53,20 +54,21 @@ def export_area_workbooks(
 
     folder = Outputs(spark, output_dir).folder
     with folder.replacing(FOLDER) as staged:
-        write_workbooks(_sheet_lines(checkpoint(series), lines_per_volume), staged)
+        write_workbooks(_sheet_lines(checkpoint(series), cells_per_sheet), staged)
     return _measure(spark.read.format("binaryFile").load((folder / FOLDER).path))
 
 
-def _sheet_lines(series: DataFrame, lines_per_volume: int) -> DataFrame:
+def _sheet_lines(series: DataFrame, cells_per_sheet: int) -> DataFrame:
     """The header and the lines of every sheet, as the workbook writer takes them."""
     months = series.select(*_SHEET, F.posexplode(F.map_keys("history")).alias("place", "period"))
     sheets = months.groupBy(*_SHEET).agg(
         F.sort_array(F.collect_set("period")).alias("months"),
-        F.ceil(F.count_if(F.col("place") == 0) / lines_per_volume).alias("volumes"),
+        F.count_if(F.col("place") == 0).alias("lines"),
     )
-    volume = F.pmod(F.xxhash64("region"), F.col("volumes")) + 1
+    volumes = F.ceil(F.col("lines") * (len(_TEXT_COLUMNS) + F.size("months")) / cells_per_sheet)
+    volume = F.pmod(F.xxhash64("region"), volumes) + 1
     file_name = F.concat_ws("_", F.lit("state"), "state_code", F.when(volume > 1, volume))
-    placed = series.join(sheets, list(_SHEET)).withColumn("file_name", file_name)
+    placed = salted_lookup(series, checkpoint(sheets), _SHEET).withColumn("file_name", file_name)
     lines = placed.select(
         "file_name",
         "sheet_name",

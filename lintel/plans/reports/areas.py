@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lintel.datasets import APPROVALS, COUNCIL_PREFIX, SMALL_AREA
 from lintel.functions.periods import MONTHLY, financial_year
 from lintel.operators.codebook import RegionList
-from lintel.operators.figures import newest
+from lintel.operators.figures import current_figures, newest
 from lintel.operators.grid import PeriodGrid
 from lintel.operators.reshape import sole_figures
 from lintel.sinks.outputs import Outputs
-from lintel.sources.cubes import read_figures, read_regions
+from lintel.sources.cubes import read_deliveries, read_figures, read_regions
 
 _CODES = APPROVALS.series_without("region", "region_type")
 
@@ -73,8 +73,11 @@ def council_approvals_report(
 def preview_rows(spark: SparkSession, input_dir: str, *, rows: int = 5) -> DataFrame:
     """The first few small-area figures in a repeatable order, as a quick look at a large load."""
     order = ["region", *_CODES, "period"]
-    figures = read_figures(spark, input_dir, APPROVALS, region_type=SMALL_AREA)
-    first = figures.orderBy(*order).limit(rows)
+    deliveries = read_deliveries(spark, input_dir, APPROVALS, region_type=SMALL_AREA)
+    # The first n figures lie in the first n regions, so no other deliveries need a shuffle.
+    regions = deliveries.select("region").distinct().orderBy("region").limit(rows)
+    leading = deliveries.join(regions, "region", "left_semi")
+    first = current_figures(leading, APPROVALS).orderBy(*order).limit(rows)
     numbered = first.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
     labelled = read_regions(spark, input_dir).with_label(numbered, "region_label")
     return labelled.select(

@@ -248,14 +248,17 @@ def activity_report_from_replies(
 
     Of several replies that hold a cell, the one received last counts.
     """
-    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
-    records = stage(parse_replies(read_table(spark, input_dir, "cube_messages")))
-    if records.where("readable").isEmpty():
-        raise MissingInputError(f"cube_messages in {input_dir} holds no usable reply")
-    figures = ACTIVITY_REPORT.select(latest_received(records, ACTIVITY), codebook)
-    faults = {"malformed_replies": reply_faults(records, [ACTIVITY])}
-    edition = ACTIVITY_REPORT.edition(figures, codebook, regions, faults)
-    return edition.publish(Outputs(spark, output_dir), strict=strict)
+    return _publish_from_replies(ACTIVITY_REPORT, spark, input_dir, output_dir, strict)
+
+
+def approvals_report_from_replies(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """The approvals report straight from service replies, over the vintages that they hold.
+
+    Of several replies that hold a cell, the one received last counts.
+    """
+    return _publish_from_replies(APPROVALS_REPORT, spark, input_dir, output_dir, strict)
 
 
 def cube_report_rows(spark: SparkSession, input_dir: str, report: CubeReport) -> DataFrame:
@@ -273,3 +276,16 @@ def _publish(
     report.check(log)
     edition = report.edition_from_log(log, codebook, regions)
     return edition.publish(Outputs(spark, output_dir), strict=strict)
+
+
+def _publish_from_replies(
+    report: CubeReport, spark: SparkSession, input_dir: str, output_dir: str | None, strict: bool
+) -> DataFrame:
+    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
+    records = stage(parse_replies(read_table(spark, input_dir, "cube_messages")))
+    if records.where("readable").isEmpty():
+        raise MissingInputError(f"cube_messages in {input_dir} holds no usable reply")
+    figures = report.select(latest_received(records, report.cube), codebook)
+    faults = {"malformed_replies": reply_faults(records, [report.cube])}
+    edition = report.edition(figures, codebook, regions, faults)
+    return edition.publish(Outputs(spark, output_dir), strict=strict)

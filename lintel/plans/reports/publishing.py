@@ -79,7 +79,11 @@ class Edition:
         run_together(outputs.spark, *writes)
 
     def publish(self, outputs: Outputs, *, strict: bool = False) -> DataFrame:
-        """Write the faults and then the CSV, so that a strict stop leaves the earlier report."""
-        self.quarantine(outputs, strict=strict)
-        outputs.csv(self.layout.name, self.file_rows)
+        """Write the faults and the CSV. A strict run that stops leaves the earlier report."""
+        write_file = partial(outputs.csv, self.layout.name, self.file_rows)
+        if strict:
+            self.quarantine(outputs, strict=True)
+            write_file()
+        else:
+            run_together(outputs.spark, partial(self.quarantine, outputs), write_file)
         return self.rows

@@ -75,6 +75,6 @@ def write_report_csv(
 def write_indexed_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the long activity extract as a sorted and numbered CSV, and return it as read back."""
+    """Publish the long activity extract as a sorted, numbered CSV, and return it as read back."""
     rows = sort_by_series(spark, input_dir)
     return Outputs(spark, output_dir).csv("activity_extract_numbered", rows)

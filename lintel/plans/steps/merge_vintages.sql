@@ -3,8 +3,8 @@
 WITH labelled AS (
     SELECT s.* REPLACE (m.label AS measure, o.label AS sector, w.label AS work_type,
                         b.label AS building_type, t.label AS region_type, r.label AS region),
-           count(*) OVER (PARTITION BY vintage, m.label, o.label, w.label, b.label, t.label, r.label)
-               AS claims
+           count(*) OVER (
+               PARTITION BY vintage, m.label, o.label, w.label, b.label, t.label, r.label) AS claims
     FROM (SELECT DISTINCT * FROM union_slices) s
     LEFT JOIN codes m ON m.dimension = 'MEASURE' AND m.code = s.measure
     LEFT JOIN codes o ON o.dimension = 'SECTOR' AND o.code = s.sector

@@ -38,7 +38,7 @@ def date_to_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cast_measures(spark: SparkSession, input_dir: str, *, strict: bool = False) -> DataFrame:
-    """Every archived figure cell as a number. Markers like ``np`` are null, or fail if ``strict``."""
+    """Every archived figure cell as a number. Markers are null, or fail if ``strict``."""
     cells = figure_cells(read_archived_cells(spark, input_dir)).select(*CELL, "text").distinct()
     return cells.withColumns(
         {"obs_value": parse_number("text", strict=strict), "is_marker": is_marker("text")}

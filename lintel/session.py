@@ -15,14 +15,17 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
     """A session sized for one machine. On a cluster, ``spark-submit`` supplies the settings."""
     defaults = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Recording a Python call site for every expression makes building a plan four times slower.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
         # Coded statistics compress to a few bytes a row, so a megabyte is already much work.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # On small input, building plans and compiling their code takes longer than running them.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("lintel")
     return builder.config(map={**defaults, **settings}).getOrCreate()

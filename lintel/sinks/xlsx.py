@@ -25,11 +25,12 @@ send_with_tasks(__name__)
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-_SPREADSHEET_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_WORKBOOK_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"
+_SHEET_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"
 _LINKS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_NOT_ALLOWED_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_NOT_ALLOWED_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
 
 
 def write_workbooks(lines: DataFrame, folder: Location) -> int:
@@ -63,7 +64,7 @@ def write_workbooks(lines: DataFrame, folder: Location) -> int:
 
 
 def _text_cell(text: Column) -> Column:
-    text = F.regexp_replace(text, _NOT_ALLOWED_IN_XML, "�")
+    text = F.regexp_replace(text, _NOT_ALLOWED_IN_XML, "\ufffd")
     for character, entity in _ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     opening = F.lit('<c t="inlineStr"><is><t xml:space="preserve">')
@@ -95,14 +96,13 @@ def _index_parts(sheets: list[str]) -> dict[str, str]:
         path = f"worksheets/sheet{number}.xml"
         listed += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
         linked += f'<Relationship Id="rId{number}" Type="{_LINKS}/worksheet" Target="{path}"/>'
-        typed += f'<Override PartName="/xl/{path}" ContentType="{_SPREADSHEET_TYPE}.worksheet+xml"/>'
+        typed += f'<Override PartName="/xl/{path}" ContentType="{_SHEET_TYPE}"/>'
     links = f'<Relationships xmlns="{_PACKAGE}/relationships">{{}}</Relationships>'
     return {
         "[Content_Types].xml": (
             f'<Types xmlns="{_PACKAGE}/content-types">'
             f'<Default Extension="rels" ContentType="{_LINKS_TYPE}"/>'
-            '<Override PartName="/xl/workbook.xml" '
-            f'ContentType="{_SPREADSHEET_TYPE}.sheet.main+xml"/>{typed}</Types>'
+            f'<Override PartName="/xl/workbook.xml" ContentType="{_WORKBOOK_TYPE}"/>{typed}</Types>'
         ),
         "_rels/.rels": links.format(
             f'<Relationship Id="rId1" Type="{_LINKS}/officeDocument" Target="xl/workbook.xml"/>'

@@ -17,7 +17,8 @@ def read_deliveries(
     spark: SparkSession, input_dir: str, cube: Cube, **codes: str | Collection[str]
 ) -> DataFrame:
     """Every delivery with a valid period, of the series that have the given codes."""
-    return valid_deliveries(read_table(spark, input_dir, cube.table).where(has_codes(**codes)), cube)
+    log = read_table(spark, input_dir, cube.table)
+    return valid_deliveries(log.where(has_codes(**codes)), cube)
 
 
 def read_figures(

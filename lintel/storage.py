@@ -125,8 +125,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into Parquet, so that each later reader scans only what it needs."""
+    """Compute rows once into Parquet, so that each later reader scans only what it needs.
+
+    The folder is made here for these rows alone, and goes when the application ends.
+    """
     spark = rows.sparkSession
-    path = shared_scratch(spark).fresh().path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = shared_scratch(spark).fresh()
+    rows.write.parquet(folder.path)
+    folder._fs.deleteOnExit(folder._path)
+    return spark.read.schema(rows.schema).parquet(folder.path)

@@ -39,7 +39,9 @@ def stream_current_figures(
     """
     log = stream_table(spark, input_dir, ACTIVITY.table, files_per_batch)
     outputs = Outputs(spark, output_dir)
-    table = UpsertTable(outputs.folder / "current_activity", _FIGURES, [*ACTIVITY.series, "quarter"])
+    table = UpsertTable(
+        outputs.folder / "current_activity", _FIGURES, [*ACTIVITY.series, "quarter"]
+    )
     delivery = F.struct(*DELIVERY_ORDER, "obs_value")
     ends = (
         valid_deliveries(log, ACTIVITY)

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.functions.periods import start_of_hour
 from lintel.session import run_together
 from lintel.sinks.batch_tables import AppendTable, UpsertTable
 from lintel.sinks.outputs import Outputs
@@ -74,12 +75,10 @@ def stream_message_ingest(
 
 
 def _hourly_counts(messages: DataFrame, records: DataFrame) -> DataFrame:
-    # date_trunc would pass through the session's time zone and move the hours that it skips.
-    hour = F.substring(F.col("received_at").cast("string"), 1, len("yyyy-MM-dd HH"))
     failures = messages.where(~succeeded()).select("message_id", "received_at").distinct()
     rows = records.unionByName(failures, allowMissingColumns=True)
     readable, opens_message = F.col("readable"), F.coalesce("record_no", F.lit(1)) == 1
-    return rows.groupBy(hour.cast("timestamp_ntz").alias("hour_start")).agg(
+    return rows.groupBy(start_of_hour("received_at").alias("hour_start")).agg(
         F.count_if(readable & opens_message).alias("usable"),
         F.count_if(~readable).alias("malformed"),
         F.count_if(readable.isNull()).alias("failed"),

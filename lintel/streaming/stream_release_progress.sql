@@ -8,6 +8,7 @@ WITH deliveries AS (
 SELECT published_at::DATE AS published_day, region_type, count(*) AS observations,
        count(DISTINCT region) AS regions,
        count(*) FILTER (isfinite(obs_value) IS NOT TRUE) AS missing_values,
-       count(*) - count(month) AS invalid_periods, min(month) AS first_month, max(month) AS last_month
+       count(*) - count(month) AS invalid_periods,
+       min(month) AS first_month, max(month) AS last_month
 FROM deliveries
 GROUP BY ALL

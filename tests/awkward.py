@@ -54,7 +54,7 @@ def _regions() -> list[dict]:
         b.region("000004", "", "STE", "000004"),
         b.region("0000011", "Twin", "SA4", "000001"),
         b.region("00000111001", "\U0001d538 Vale", "SA2", "0000011"),
-        b.region("00000111002", "Ａ Vale", "SA2", "00000111001"),
+        b.region("00000111002", "\uff21 Vale", "SA2", "00000111001"),
         b.region("00000111003", "Loop", "SA2", "00000111004"),
         b.region("00000111004", "Loop", "SA2", "00000111003"),
         b.region("00000211001", "Heath", "SA2", "000002"),
@@ -106,7 +106,7 @@ def _approvals(random: Random) -> list[dict]:
     combinations = [*product(places, kinds), *product(product(["SA2"], AREAS), area_kinds)]
     series = [dict(zip(names, place + kind)) for place, kind in combinations]
     periods = [month for month in b.months("2020-09", 32) if month != "2020-12"]
-    bad = ["2021-13", "2021-7", " 2021-07", "2021-07\n", "", "2021-Q3", "٢٠٢١-07"]
+    bad = ["2021-13", "2021-7", " 2021-07", "2021-07\n", "", "2021-Q3", "\u0662021-07"]
     rows = _deliveries(random, b.approval, series, periods, bad)
     overlap = [b.approval("2021-06", 5.0, **codes, vintage="2021_onwards") for codes in series[::5]]
     return [*rows, *overlap, b.approval("2022-01", 1.0, region="000002", sector="X", vintage="")]
@@ -124,7 +124,9 @@ def _activity(random: Random) -> list[dict]:
         for place, (measure, kind, (price, tsest)) in product([*STATES, "NAT"], kinds)
     ]
     periods = [quarter for quarter in b.quarters(2020, 14) if quarter != "2020Q2"]
-    rows = _deliveries(random, b.activity, series, periods, ["2021-Q5", "2021q1", "2021Q1\n", "2021-03"])
+    rows = _deliveries(
+        random, b.activity, series, periods, ["2021-Q5", "2021q1", "2021Q1\n", "2021-03"]
+    )
     for row in rows[::2]:
         row["time_period"] = row["time_period"].replace("1Q", "1-Q")
     return rows
@@ -142,14 +144,16 @@ def _wide(random: Random, first_month: str, regions: tuple[str, ...]) -> list[di
 
 
 def _messages(random: Random) -> list[dict]:
-    urls = ["https://stats.example/rest/data/STATS,FLOW,1/1+2..M", "https://stats.example/rest/data/X"]
+    urls = [f"https://stats.example/rest/data/{path}" for path in ("STATS,FLOW,1/1+2..M", "X")]
     rows = []
     for request_id, attempt in product(range(30), (1, 2, 2, 3, 4)):
         series, periods = random.choice(
             [(b.APPROVALS_SERIES, b.months("2023-02", 5)), (b.ACTIVITY_SERIES, b.quarters(2022, 6))]
         )
         fields = [
-            b.reply_fields(series, period, random.choice("0 1 2.5 1E-2 3 4 np".split()), region=place)
+            b.reply_fields(
+                series, period, random.choice("0 1 2.5 1E-2 3 4 np".split()), region=place
+            )
             for place, period in product(random.sample(STATES, 2), periods)
             if random.random() < 0.9
         ]
@@ -157,7 +161,7 @@ def _messages(random: Random) -> list[dict]:
         body, content_type, status = random.choice(
             [
                 (xml, "application/xml", 200),
-                ("﻿" + csv + "too,short\n", "text/csv", 200),
+                ("\ufeff" + csv + "too,short\n", "text/csv", 200),
                 (xml[:-30], "application/xml", 200),
                 (b.xml_body(), "application/xml", 200),
                 (None, random.choice(["application/xml", "text/csv"]), 200),
@@ -170,7 +174,9 @@ def _messages(random: Random) -> list[dict]:
         if random.random() < 0.6:
             details = {"request_id": request_id, "attempt": attempt, "received_at": received}
             url = random.choice(urls)
-            rows.append(b.message(body, content_type, http_status=status, request_url=url, **details))
+            rows.append(
+                b.message(body, content_type, http_status=status, request_url=url, **details)
+            )
     return rows
 
 
@@ -215,8 +221,8 @@ def _downloads(sheets: list[tuple[dict, str, str]]) -> list[dict]:
         b.download(b.workbook(cells), topic, release, f"volume{number % 3}")
         for number, (cells, topic, release) in enumerate(sheets)
     ]
-    whole = b.workbook(sheets[0][0])
-    damaged = [whole, whole[:400], None, b"<html>Not found</html>", b.workbook(sheets[0][0], "data1")]
+    whole, misnamed = (b.workbook(sheets[0][0], name) for name in ("Data1", "data1"))
+    damaged = [whole, whole[:400], None, b"<html>Not found</html>", misnamed]
     return files + [
         b.download(content, "demolitions", "oct-2024", f"extra{max(number, 1)}")
         for number, content in enumerate(damaged)

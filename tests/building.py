@@ -54,7 +54,9 @@ def write_tables(folder: Path, **tables: Sequence[Mapping] | pa.Table) -> str:
     """Add one Parquet file to each named table, later in time than those before it."""
     for name, rows in tables.items():
         if not isinstance(rows, pa.Table):
-            types = {column: _TYPES[kind] for column, kind in map(str.split, SCHEMAS[name].split(","))}
+            types = {
+                column: _TYPES[kind] for column, kind in map(str.split, SCHEMAS[name].split(","))
+            }
             months = {column: pa.float64() for row in rows for column in row if column not in types}
             rows = pa.Table.from_pylist(list(rows), pa.schema(types | months))
         table, number = folder / f"{name}.parquet", next(_ids)
@@ -116,7 +118,11 @@ def code(dimension: str, name: str, label: str, parent: str | None = None) -> di
 def code_lists() -> list[dict]:
     """Short lists for all dimensions but region."""
     shared = {
-        ("SECTOR", "SECTOR_OWN"): [("9", "Total Sector"), ("1", "Private", "9"), ("5", "Public", "9")],
+        ("SECTOR", "SECTOR_OWN"): [
+            ("9", "Total Sector"),
+            ("1", "Private", "9"),
+            ("5", "Public", "9"),
+        ],
         ("WORK_TYPE", "BLD_WORK_TYPE"): [("TOT", "Total Work"), ("1", "New", "TOT")],
         ("BUILDING_TYPE", "TYPE_BLDG"): [
             ("TOT", "All buildings"),
@@ -193,9 +199,9 @@ def sheet(headers: Sequence[str | None], *rows: Sequence) -> dict[tuple[int, int
     return {place: value for place, value in cells.items() if value is not None}
 
 
-def archived(cells: Mapping, topic: str, release: str, sheet_name: str = "Data1") -> list[dict]:
+def archived(cells: Mapping, topic: str, release: str) -> list[dict]:
     """One file's cells as rows of the archive."""
-    file = {"file_id": next(_ids), "topic": topic, "release_name": release, "sheet_name": sheet_name}
+    file = {"file_id": next(_ids), "topic": topic, "release_name": release, "sheet_name": "Data1"}
     return [
         file | {"row_no": row_no, "col_no": col_no, "cell_text": str(value)}
         for (row_no, col_no), value in cells.items()
@@ -236,15 +242,21 @@ def workbook(
             "</sheets></workbook>"
         ),
         "_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
-        "styles.xml": f"<styleSheet><numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>",
+        "styles.xml": (
+            f"<styleSheet><numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>"
+        ),
         "sharedStrings.xml": f"<sst>{strings}</sst>",
         "worksheets/sheet1.xml": f"<worksheet><sheetData>{rows}</sheetData></worksheet>",
-        "worksheets/sheet2.xml": "<worksheet><sheetData><row><c><v>1</v></c></row></sheetData></worksheet>",
+        "worksheets/sheet2.xml": (
+            "<worksheet><sheetData><row><c><v>1</v></c></row></sheetData></worksheet>"
+        ),
     }
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
         for path, text in parts.items():
-            archive.writestr(f"xl/{path}", re.sub(r"^<\w+", rf'\g<0> xmlns="{SHEET_NAMESPACE}"', text))
+            archive.writestr(
+                f"xl/{path}", re.sub(r"^<\w+", rf'\g<0> xmlns="{SHEET_NAMESPACE}"', text)
+            )
     return content.getvalue()
 
 

@@ -34,7 +34,8 @@ def test_merging_twice_leaves_the_same_figures(spark, land, output, stop_before_
     with stop_before_commit("current_approvals", 1):
         merge()
     figures = [1.0, 1.0, None, 4.0, 5.0]
-    assert merge() == list(zip(figures, ["untouched", "confirmed", "updated", "updated", "inserted"]))
+    outcomes = ["untouched", "confirmed", "updated", "updated", "inserted"]
+    assert merge() == list(zip(figures, outcomes))
     assert merge() == list(zip(figures, ["untouched", *["confirmed"] * 4]))
     faults = {row["fault"] for row in published(output / "quarantine/current_approvals")}
     assert faults == {"malformed_body", "incomplete_observation"}
@@ -56,7 +57,8 @@ def refresh(spark, output):
 def test_a_refresh_rewrites_only_what_changed(land, output, refresh, stop_before_commit):
     history = b.months("2021-01", 30)
     input_dir = land(approvals_obs=[b.approval(month, 1.0) for month in history])
-    land(approvals_obs=[b.approval("2021-06", 2.0, "2024-08-01"), b.approval("2023-07", None, "2024-08-01")])
+    land(approvals_obs=[b.approval("2021-06", 2.0, "2024-08-01")])
+    land(approvals_obs=[b.approval("2023-07", None, "2024-08-01")])
     with stop_before_commit("approvals_totals", 1):
         refresh(input_dir)
 
@@ -68,9 +70,11 @@ def test_a_refresh_rewrites_only_what_changed(land, output, refresh, stop_before
 
 
 def test_late_rows_are_applied_but_lose_to_their_revisions(land, refresh):
-    input_dir = land(approvals_obs=[b.approval("2021-01", 1.0), b.approval("2021-01", 1.0, "2024-09-01")])
+    confirmed = [b.approval("2021-01", 1.0, day) for day in ("2024-01-01", "2024-09-01")]
+    input_dir = land(approvals_obs=confirmed)
     assert refresh(input_dir) == {}
-    land(approvals_obs=[b.approval("2021-01", 7.0, "2024-08-01"), b.approval("2020-12", 3.0, "2021-02-01")])
+    land(approvals_obs=[b.approval("2021-01", 7.0, "2024-08-01")])
+    land(approvals_obs=[b.approval("2020-12", 3.0, "2021-02-01")])
     assert refresh(input_dir) == {"2020-12": "new", "2021-01": "revised"}
 
 

@@ -30,7 +30,8 @@ def input_dir(request) -> str:
 def values(input_dir: str, condition: str = "true", cube: str = "approvals") -> pd.DataFrame:
     """The current figures that have a value and meet a condition."""
     figures = statement(f"current_{cube}")
-    return run_sql(f"FROM ({figures}) WHERE obs_value IS NOT NULL AND {condition}", input_dir).to_pandas()
+    query = f"FROM ({figures}) WHERE obs_value IS NOT NULL AND {condition}"
+    return run_sql(query, input_dir).to_pandas()
 
 
 def test_profile_is_within_five_percent(spark, input_dir):
@@ -111,7 +112,8 @@ def recall(found: list[tuple], profiles: pd.DataFrame, peers: int = 5) -> float:
 
 @pytest.mark.parametrize(("block_size", "least_recall"), [(1024, 1.0), (16, 0.8)])
 def test_similar_areas(spark, sample_dir, block_size, least_recall):
-    condition = f"{AREA_DWELLINGS} AND building_type = 'TOT' AND month BETWEEN '2022-11' AND '2024-10'"
+    recent = "month BETWEEN '2022-11' AND '2024-10'"
+    condition = f"{AREA_DWELLINGS} AND building_type = 'TOT' AND {recent}"
     wide = values(sample_dir, condition).pivot(index="region", columns="month", values="obs_value")
     eligible = wide[wide.nunique(axis=1) > 1].dropna()
     found = tuples(JOBS["similar_areas"](spark, sample_dir, block_size=block_size))
@@ -196,8 +198,8 @@ def test_a_fit_that_is_not_unique_is_null(spark):
     rows = [(key, *map(float, make(n))) for key, make in features.items() for n in range(15)]
     examples = spark.createDataFrame(rows, "key string, a double, b double")
     fits = least_squares(examples.selectExpr("*", "5 + 2 * a - b AS y"), ["key"], "y", ["a", "b"])
-    no_fit = (15, None, None, None, None)
-    assert_same_rows(fits, [("exact", 15, 5.0, 2.0, -1.0, 0.0), ("dependent", *no_fit), ("constant", *no_fit)])
+    no_fits = [(key, 15, None, None, None, None) for key in ("dependent", "constant")]
+    assert_same_rows(fits, [("exact", 15, 5.0, 2.0, -1.0, 0.0), *no_fits])
 
 
 def test_forecast_beats_last_years_figure_on_the_held_out_year(spark, sample_dir):
@@ -208,8 +210,8 @@ def test_forecast_beats_last_years_figure_on_the_held_out_year(spark, sample_dir
         recent=("month", lambda month: (month >= "2022-11").sum()),
         scale=("obs_value", lambda value: 1 + value.abs().mean()),
     ).query("size >= 24 and recent == 12")
-    found = JOBS["forecast_approvals"](spark, sample_dir).toPandas().join(series, SERIES, how="inner")
-    assert len(found) == 12 * len(series)
+    found = JOBS["forecast_approvals"](spark, sample_dir).toPandas().join(series, SERIES)
+    assert len(found) == found.scale.count() == 12 * len(series)
     assert sorted(set(found.month)) == b.months("2023-11", 12)
     assert np.isfinite(found.forecast).all() and (found.forecast >= 0).all()
 
@@ -217,7 +219,8 @@ def test_forecast_beats_last_years_figure_on_the_held_out_year(spark, sample_dir
     year_before = found.assign(month=(pd.PeriodIndex(found.month, freq="M") - 12).astype(str))
     assert found.actual.equals(found.join(known, [*SERIES, "month"]).obs_value)
     assert found.baseline.equals(year_before.join(known, [*SERIES, "month"]).obs_value)
-    errors = found[["forecast", "baseline"]].sub(found.actual, axis=0).abs().div(found.scale, axis=0)
+    misses = found[["forecast", "baseline"]].sub(found.actual, axis=0).abs()
+    errors = misses.div(found.scale, axis=0)
     assert errors.forecast.sum() <= 0.95 * errors.baseline.sum()
 
 
@@ -240,7 +243,8 @@ def test_seasonal_adjustment_recovers_a_known_pattern(spark, land):
     trend = np.linspace(400, 700, 96)
     observed = trend * pattern * random.normal(1, 0.02, 96)
     observed[40] *= 10
-    series = {"seasonal": observed, "noise": random.poisson(3, 96), "zero": [0] * 96, "short": [5] * 23}
+    noise = random.poisson(3, 96)
+    series = {"seasonal": observed, "noise": noise, "zero": [0] * 96, "short": [5] * 23}
     rows = [
         b.approval(month, float(value), region=name)
         for name, figures in series.items()

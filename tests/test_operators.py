@@ -24,7 +24,8 @@ from lintel.operators.reshape import (
     periods_to_rows,
     stack,
 )
-from lintel.operators.sizing import collect_at_most, hot_key_hashes, skew_safe_lookup
+from lintel.operators.sizing import collect_at_most
+from lintel.operators.skew import find_hot_keys, salted_lookup, skew_safe_lookup
 from lintel.operators.trailing import with_calendar_totals, with_row_totals
 from lintel.operators.versions import number_versions
 from tests import building as b
@@ -119,7 +120,7 @@ def test_a_cell_claimed_twice_is_never_summed(spark):
 
 
 def test_rows_are_numbered_across_partitions_with_nulls_last(spark, many_partitions):
-    names = [f"{number:03d}" for number in range(200)] + ["Z", "a", "Ａ", "\U0001d538", None]
+    names = [f"{number:03d}" for number in range(200)] + ["Z", "a", "\uff21", "\U0001d538", None]
     shuffled = spark.createDataFrame([(n,) for n in Random(2).sample(names, 205)], "name string")
     numbered = number_rows(shuffled, ["name"], "place", start=1)
     assert numbered.rdd.getNumPartitions() > 1
@@ -136,18 +137,23 @@ def test_long_code_lists_decode_by_join_as_short_ones_do_inline(spark):
     entries = [*b.code_lists(), b.code("SECTOR", "5", "Private")]
     lists = spark.createDataFrame(pa.Table.from_pylist(entries))
     rows = spark.sql("VALUES ('1'), ('5'), ('9'), ('09') AS t(sector)")
+    labels = {"1": "Private", "5": "Private", "9": "Total Sector", "09": None}
     for codebook in (CodeBook(lists), CodeBook(lists, max_inline=3)):
         decoded = codebook.decode(rows, ["sector"], "_label")
-        assert dict(tuples(decoded)) == {"1": "Private", "5": "Private", "9": "Total Sector", "09": None}
+        assert dict(tuples(decoded)) == labels
         assert_same_rows(codebook.where_labelled(rows, {"sector": "Private"}), [("1",), ("5",)])
         assert codebook.parents("sector") == {"1": "9", "5": None, "9": None}
 
 
-def test_a_lookup_too_large_to_broadcast_is_salted(spark, many_partitions):
+def test_a_hot_key_is_joined_in_several_tasks(spark, many_partitions):
     facts = spark.range(900, numPartitions=9).selectExpr("IF(id % 3 = 0, 0, id) AS key")
     lookup = spark.range(450).selectExpr("id AS key", "CAST(id AS STRING) AS label")
-    salted = skew_safe_lookup(facts, lookup, "key", max_bytes=0)
-    assert_same_rows(salted, tuples(skew_safe_lookup(facts, lookup, "key")))
+    expected = [(key, str(key) if key < 450 else None) for (key,) in tuples(facts)]
+    assert_same_rows(skew_safe_lookup(facts, lookup, ["key"]), expected)
+    assert_same_rows(skew_safe_lookup(facts, lookup, ["key"], max_bytes=0), expected)
+
+    salted = salted_lookup(facts, lookup.hint("merge"), ["key"], hot_rows=100)
+    assert_same_rows(salted, expected)
     tasks = tuples(salted.select("key", F.spark_partition_id()))
     assert len({task for key, task in tasks if key == 0}) > 2
 
@@ -168,9 +174,11 @@ def test_hot_keys_get_the_same_versions_in_pieces(spark):
             moment += timedelta(minutes=random.choice([1, 1, 7, 45]))
             rows.append({"key": key, "published_at": moment, "obs_value": value})
     values = spark.createDataFrame(rows, "key string, published_at timestamp_ntz, obs_value double")
-    hot = hot_key_hashes(values, ["key"], min_rows=1000)
-    assert len(hot) == 1
-    assert_same_rows(number_versions(values, ["key"], hot), tuples(number_versions(values, ["key"])))
+    hot = find_hot_keys(values, ["key"], min_rows=1000)
+    assert tuples(values.where(hot).select("key").distinct()) == [("hot",)]
+    assert_same_rows(
+        number_versions(values, ["key"], hot), tuples(number_versions(values, ["key"]))
+    )
 
 
 def test_ancestors_are_found_through_long_chains_and_cycles(spark):

@@ -23,7 +23,11 @@ from tests import building as b
 from tests import by_hand
 from tests.comparing import assert_same_rows, assert_same_table, published, run_sql, tuples
 
-REGIONS = [b.region("000001", 'North, "Upper"'), b.region("000002", "East"), b.region("000003", "East")]
+REGIONS = [
+    b.region("000001", 'North, "Upper"'),
+    b.region("000002", "East"),
+    b.region("000003", "East"),
+]
 
 
 def csv_lines(folder: Path) -> list[list[str]]:
@@ -37,7 +41,7 @@ def csv_lines(folder: Path) -> list[list[str]]:
 
 
 def file_names(folder: Path) -> set[Path]:
-    return {path for path in folder.rglob("part-*")}
+    return set(folder.rglob("part-*"))
 
 
 def test_activity_csv_has_headings_order_and_empty_fields(spark, land, output, many_partitions):
@@ -59,7 +63,9 @@ def test_activity_csv_has_headings_order_and_empty_fields(spark, land, output, m
         "Year-End Work Under Construction,Quarter Time"
     )
     assert [(record[0], record[6]) for record in records] == [
-        (state, quarter) for state in ("East", 'North, "Upper"', "") for quarter in b.quarters(2023, 4)
+        (state, quarter)
+        for state in ("East", 'North, "Upper"', "")
+        for quarter in b.quarters(2023, 4)
     ]
     assert records[3][7:] == ["5000000.0", *[""] * 7, "20000000.0", *[""] * 7, "2023-12-31"]
     assert records[11][15] == ""
@@ -225,18 +231,18 @@ def test_exported_workbooks_hold_codes_as_text_and_figures_as_numbers(spark, lan
     for _ in range(2):
         export_area_workbooks(spark, input_dir, str(output))
     folder = output / "area_workbooks"
-    assert sorted(path.name for path in folder.iterdir()) == ["state_000001.xlsx", "state_000002.xlsx"]
+    assert {path.name for path in folder.iterdir()} == {"state_000001.xlsx", "state_000002.xlsx"}
     lines = by_hand.exported_rows((folder / "state_000001.xlsx").read_bytes(), "SA2")
     assert [line[3] for line in lines] == ["building_type", "110", "TOT"]
     assert [line[11:] for line in lines] == [
         ["region_label", "2024-01", "2024-03", "2024-04"],
-        [" <Dale> & � Glen ", None, None, 0.0],
-        [" <Dale> & � Glen ", 12345678.5, None, None],
+        [" <Dale> & \ufffd Glen ", None, None, 0.0],
+        [" <Dale> & \ufffd Glen ", 12345678.5, None, None],
     ]
 
 
 def test_a_large_state_is_exported_in_volumes(spark, awkward_dir, output):
-    summary = export_area_workbooks(spark, awkward_dir, str(output), lines_per_volume=4)
+    summary = export_area_workbooks(spark, awkward_dir, str(output), cells_per_sheet=170)
     assert_same_table(summary.toArrow(), run_sql(statement("export_area_workbooks"), awkward_dir))
     assert len(list((output / "area_workbooks").glob("state_000001*.xlsx"))) > 2
 

@@ -15,8 +15,8 @@ def ids(sql: str, input_dir: str) -> list[int]:
 def test_every_distinct_row_is_either_accepted_or_quarantined(spark, awkward_dir, output):
     JOBS["validate_observations"](spark, awkward_dir, str(output))
     for cube in ("approvals", "activity"):
-        accepted = published(output / f"{cube}_validated/verdict=accepted")
-        quarantined = published(output / f"{cube}_validated/verdict=quarantined")
+        accepted = published(output / f"{cube}_validated/status=accepted")
+        quarantined = published(output / f"{cube}_validated/status=quarantined")
         everything = ids(f"FROM {cube}_obs", awkward_dir)
         assert sorted(row["obs_id"] for row in accepted + quarantined) == everything
         valid = ids(statement(f"{cube}_deliveries"), awkward_dir)
@@ -30,7 +30,8 @@ def test_faultless_sheets_are_listed(spark, land, output):
         for value in (" 1 ", "np")
     )
     JOBS["validate_sheets"](spark, land(sheet_cells=clean + marked), str(output))
-    assert [row["file_id"] for row in published(output / "faultless_sheets")] == [clean[0]["file_id"]]
+    (faultless,) = published(output / "faultless_sheets")
+    assert faultless["file_id"] == clean[0]["file_id"]
     assert [row["fault"] for row in published(output / "sheet_faults")] == ["not_number"]
 
 

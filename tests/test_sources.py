@@ -33,13 +33,16 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 def test_all_wrong_columns_are_named(spark, land):
     input_dir = land(series_keys=pa.table({"key_id": ["1"], "cube_name": ["activity"]}))
-    with pytest.raises(SchemaError, match="key_id should be bigint but is string; series_key .* missing"):
+    with pytest.raises(
+        SchemaError, match="key_id should be bigint but is string; series_key .* missing"
+    ):
         read_table(spark, input_dir, "series_keys")
 
 
 def test_narrow_integers_are_widened(spark, land):
     keys = pa.table({"key_id": pa.array([1], pa.int32()), "cube_name": ["a"], "series_key": ["."]})
-    assert read_table(spark, land(series_keys=keys), "series_keys").dtypes[0] == ("key_id", "bigint")
+    table = read_table(spark, land(series_keys=keys), "series_keys")
+    assert table.dtypes[0] == ("key_id", "bigint")
 
 
 def test_xml_is_well_formed_exactly_when_a_strict_parser_says_so(spark, land, output):
@@ -47,7 +50,7 @@ def test_xml_is_well_formed_exactly_when_a_strict_parser_says_so(spark, land, ou
     bodies = [
         *[whole[:length] for length in range(0, len(whole), 7)],
         *[whole + tail for tail in ("", "\n", "<!-- end -->", "x", "<more/>", "<a></a>", whole)],
-        *[head + whole for head in ("﻿", " ", "x")],
+        *[head + whole for head in ("\ufeff", " ", "x")],
         whole[:-1],
         whole + whole[whole.index("<message:G") :],
         whole + "<!-- not closed",
@@ -115,13 +118,13 @@ def test_csv_bodies_are_split_as_the_standard_library_splits_them(spark, land, o
     header = "OBS_COMMENT,REGION,OBS_STATUS"
     bodies = [header + "\n" + "".join(random.choices(pieces, k=40)) for _ in range(150)]
     long_field = '"' + 'say ""no"", ' * 20_000 + '"'
-    bodies += ["", header, f'﻿"REGION",OBS_COMMENT\r\n1,{long_field}']
+    bodies += ["", header, f'\ufeff"REGION",OBS_COMMENT\r\n1,{long_field}']
     messages = [b.message(body, "text/csv") for body in bodies]
 
     csv.field_size_limit(10**6)
     accepted, rejected = [], []
     for each in messages:
-        names, *records = list(csv.reader(io.StringIO(each["body"].lstrip("﻿"), ""))) or [[]]
+        names, *records = list(csv.reader(io.StringIO(each["body"].lstrip("\ufeff"), ""))) or [[]]
         for number, record in enumerate(records, 1):
             fields = [dict(zip(names, record)).get(name) or None for name in header.split(",")]
             if len(record) == len(names):
@@ -160,7 +163,8 @@ def scan(spark, land, output, *contents: bytes | None) -> list[tuple]:
 
 
 def test_every_kind_of_cell_is_read(spark, land, output):
-    strings = '<si><r><t xml:space="preserve">a </t></r><r><t>&amp; b</t></r><rPh><t>no</t></rPh></si>'
+    runs = '<r><t xml:space="preserve">a </t></r><r><t>&amp; b</t></r>'
+    strings = f"<si>{runs}<rPh><t>hint</t></rPh></si>"
     rows = (
         '<row r="3"><c r="B3" t="s"><v>0</v></c><c r="Z3" s="1"/>'
         '<c r="AA3" t="inlineStr"><is><t>2024-01-01</t></is></c><c><v>1E-3</v></c></row>'
