@@ -66,10 +66,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             continue
         several = typing.get_origin(kind) is Sequence
         kind = typing.get_args(kind)[0] if several else kind
+        # A scheduled run that forgot its date would publish an old release for ever.
+        required = name == "run_date"
         command.add_argument(
             flag,
             type=date.fromisoformat if kind is date else kind,
             nargs="+" if several else None,
             default=parameter.default,
-            help=None if several else "default: %(default)s",
+            required=required,
+            help=None if several or required else "default: %(default)s",
         )

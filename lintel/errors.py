@@ -6,7 +6,7 @@ class LintelError(Exception):
 
 
 class ConfigurationError(LintelError):
-    """The Spark session lacks a setting that the job needs."""
+    """A setting that the job needs is missing, or its folders do not belong together."""
 
 
 class MissingInputError(LintelError):

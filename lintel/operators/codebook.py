@@ -6,6 +6,7 @@ A code's last definition wins. An unlisted code decodes to null, and its row sta
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
@@ -42,7 +43,7 @@ class RegionList:
         return joined.withColumn(name, F.col("_label")).drop("_label")
 
 
-class CodeBook:
+class ShortLists:
     """The code lists of all other dimensions. A column's list is named like it, in upper case.
 
     These lists are normally short, and then become expressions that cost no join and let a
@@ -104,22 +105,22 @@ class CodeBook:
         return sorted(entries, key=lambda entry: entry.code)
 
 
-def decode(
-    rows: DataFrame,
-    columns: Iterable[str],
-    codebook: CodeBook,
-    regions: RegionList,
-    *,
-    suffix: str = "",
-    skewed: bool = False,
-) -> DataFrame:
-    """Decode dimension columns, ``region`` among them, without losing or multiplying a row."""
-    others = [name for name in columns if name != "region"]
-    with_region = regions.with_label(rows, "region" + suffix, skewed=skewed)
-    return codebook.decode(with_region, others, suffix)
-
-
-def all_entries(codebook: CodeBook, regions: RegionList) -> DataFrame:
-    """Every entry of every list, superseded ones too; ``region_level`` is null outside regions."""
-    listed_regions = regions.entries.withColumn("dimension", F.lit(REGION_DIMENSION))
-    return codebook.entries.unionByName(listed_regions, allowMissingColumns=True)
+@dataclass(frozen=True)
+class CodeBook:
+    """The code lists of all dimensions."""
+
+    lists: ShortLists
+    regions: RegionList
+
+    @property
+    def entries(self) -> DataFrame:
+        """Every entry, superseded ones too. Only regions have a ``region_level``."""
+        regions = self.regions.entries.withColumn("dimension", F.lit(REGION_DIMENSION))
+        return self.lists.entries.unionByName(regions, allowMissingColumns=True)
+
+    def decode(
+        self, rows: DataFrame, columns: Iterable[str], *, suffix: str = "", skewed: bool = False
+    ) -> DataFrame:
+        """Decode columns, ``region`` among them, without losing or multiplying a row."""
+        with_region = self.regions.with_label(rows, "region" + suffix, skewed=skewed)
+        return self.lists.decode(with_region, [c for c in columns if c != "region"], suffix)

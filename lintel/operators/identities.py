@@ -35,11 +35,12 @@ def derive_from_totals(
     before it. A key's figures become one row as wide as the code list, so all the steps run
     after a single shuffle, vectorised over a batch of keys.
     """
-    codes = list(parents) or [""]
+    components = components_of(parents)
+    # A total that the list lacks comes last: it can be known, but is never derived.
+    codes = [*parents, *(total for total in components if total not in parents)] or [""]
     families = [
         (codes.index(total), [codes.index(code) for code in members])
-        for total, members in components_of(parents).items()
-        if total in parents
+        for total, members in components.items()
     ]
     columns = {f"_code_{index}": F.col(dimension) == code for index, code in enumerate(codes)}
     names = list(columns)
@@ -47,7 +48,7 @@ def derive_from_totals(
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.stack([batch[name].to_numpy(zero_copy_only=False) for name in names])
-            for step_no, source, found in _steps(values, families):
+            for step_no, source, found in _steps(values, families, len(parents)):
                 code, row = np.nonzero(found)
                 derived = {
                     dimension: pa.array(codes).take(code),
@@ -59,11 +60,13 @@ def derive_from_totals(
 
     added = f"{dimension} string, derived_value double, step_no int, derived_from string"
     schema = StructType([*figures.select(*keys).schema, *StructType.fromDDL(added)])
-    return side_by_side(figures, keys, columns).mapInArrow(derive, schema)
+    # Shuffling before the rows are widened keeps their many empty columns off the network.
+    narrow = figures.where(F.col(dimension).isin(codes)).repartition(*keys)
+    return side_by_side(narrow, keys, columns).mapInArrow(derive, schema)
 
 
 def _steps(
-    values: np.ndarray, families: list[tuple[int, list[int]]]
+    values: np.ndarray, families: list[tuple[int, list[int]]], listed: int
 ) -> Iterator[tuple[int, str, np.ndarray]]:
     """Fill a codes-by-keys matrix in place, yielding the cells that each step and rule add."""
     for step_no in count(1):
@@ -76,6 +79,7 @@ def _steps(
         unknown = np.isnan(values).sum()
         for source, offered in (("children", from_children), ("parent", from_parent)):
             found = np.isnan(values) & ~np.isnan(offered)
+            found[listed:] = False
             values[found] = offered[found]
             yield step_no, source, found
         if np.isnan(values).sum() == unknown:

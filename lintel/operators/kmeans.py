@@ -30,18 +30,17 @@ def fit_centres(points: DataFrame, shares: Sequence[str], clusters: int) -> list
             _mean(shares), F.max(F.struct(nearest["distance"], F.array(*shares))).alias("farthest")
         )
         found = sorted(groups.collect())
+        in_use = [centres[group["number"]] for group in found]
         means = [group["mean"] for group in found]
         distance, farthest = max(group["farthest"] for group in found)
-        if len(means) < clusters and distance > 0 and farthest not in centres:
-            # The means stay behind, so that the point itself wins a group even against rounding.
-            centres = [*(centres[group["number"]] for group in found), farthest]
-        elif len(means) < len(centres):
-            centres = [centres[group["number"]] for group in found]
-        elif np.abs(np.subtract(means, centres)).max() > SETTLED:
+        if len(in_use) < clusters and distance > 0:
+            # The point that fits worst founds a missing cluster.
+            centres = [*in_use, farthest]
+        elif np.abs(np.subtract(means, in_use)).max() > SETTLED:
             centres = means
         else:
-            break
-    return centres
+            return in_use
+    return []
 
 
 def nearest_centre(shares: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
@@ -55,8 +54,12 @@ def nearest_centre(shares: Sequence[str], centres: Sequence[Sequence[float]]) ->
 
 
 def _mean(shares: Sequence[str]) -> Column:
-    # Rounding hides the order in which partial sums arrived.
-    return F.array(*[F.round(F.avg(name), 10) for name in shares]).alias("mean")
+    """The mean point, rounded to hide the order of summing unless all values are the same."""
+    means = [
+        F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.round(F.avg(name), 10))
+        for name in shares
+    ]
+    return F.array(*means).alias("mean")
 
 
 def _seeds(points: DataFrame, shares: Sequence[str], clusters: int) -> list[list[float]]:

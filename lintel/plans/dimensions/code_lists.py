@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from lintel.datasets import ACTIVITY, APPROVALS
 from lintel.functions.numbers import finite
 from lintel.functions.periods import MONTHLY
-from lintel.operators.codebook import all_entries, decode
 from lintel.operators.figures import has_valid_period
 from lintel.operators.ordering import number_rows
 from lintel.sinks.outputs import Outputs
-from lintel.sources.cubes import read_codebook, read_regions
+from lintel.sources.cubes import read_codebook
 from lintel.sources.tables import read_table
 
 
@@ -21,7 +20,7 @@ def codelist_table(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     ``previous_label`` is what the code was called before, if it was ever called anything else.
     """
-    entries = all_entries(read_codebook(spark, input_dir), read_regions(spark, input_dir))
+    entries = read_codebook(spark, input_dir).entries
     code = ["dimension", "code"]
     winners = entries.groupBy(*code).agg(
         F.max_by("label", "seq").alias("label"),
@@ -74,8 +73,8 @@ def decode_dimensions(
     log = read_table(spark, input_dir, APPROVALS.table)
     month_end = MONTHLY.end_date(MONTHLY.parse_valid("time_period"))
     dated = log.withColumn("period_end", F.when(has_valid_period(APPROVALS), month_end))
-    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
-    labelled = decode(dated, APPROVALS.key_columns, codebook, regions, skewed=True).select(
+    codebook = read_codebook(spark, input_dir)
+    labelled = codebook.decode(dated, APPROVALS.key_columns, skewed=True).select(
         "obs_id",
         *APPROVALS.key_columns,
         "time_period",

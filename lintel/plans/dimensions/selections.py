@@ -47,7 +47,8 @@ def _matches(keys: DataFrame, log: DataFrame, cube: Cube) -> DataFrame:
     selective. It meets only the series that have one of its codes there, and its other positions
     are tested on those. A key that restricts nothing has a blank anchor, which all series offer.
     """
-    columns = [*cube.series, "freq"]
+    others = [*cube.series_without("region"), "freq"]
+    columns = ["region", *others]
     written = {name: _positions()[index] for index, name in enumerate(cube.key_columns)}
     allowed = {
         name: F.when(text != "", F.array_except(F.split(text, r"\+"), F.lit([""])))
@@ -57,14 +58,14 @@ def _matches(keys: DataFrame, log: DataFrame, cube: Cube) -> DataFrame:
     anchored = keys.where(_fits(cube)).select(
         "key_id",
         "cube_name",
-        F.struct(*[codes.alias(name) for name, codes in allowed.items()]).alias("allowed"),
+        F.struct(*[allowed[name].alias(name) for name in others]).alias("allowed"),
         F.explode(F.coalesce(*anchors, F.lit([""]))).alias("anchor"),
     )
     series = log.groupBy(*columns).agg(F.count_distinct("obs_id").alias("observations"))
     offered = F.array(F.lit(""), *[_anchor_in(name)(F.col(name)) for name in columns])
     agrees = all_of(
         F.coalesce(F.array_contains(F.col("allowed")[name], F.col(name)), F.lit(True))
-        for name in columns
+        for name in others
     )
     met = series.withColumn("anchor", F.explode(offered)).join(anchored, "anchor")
     return met.where(agrees).select(

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from lintel.datasets import CUBES, SHARED_DIMENSIONS, Cube
 from lintel.functions.codes import request_parts, series_code
-from lintel.operators.codebook import CodeBook, RegionList, decode
+from lintel.operators.codebook import CodeBook
 from lintel.operators.grid import PeriodGrid
 from lintel.operators.reshape import stack
-from lintel.session import run_together
+from lintel.session import default_settings, run_together
 from lintel.sinks.outputs import Outputs
-from lintel.sources.cubes import read_codebook, read_regions
+from lintel.sources.cubes import read_codebook
 from lintel.sources.replies import (
     CSV,
     DIMENSIONS,
@@ -24,10 +24,10 @@ from lintel.sources.replies import (
     cube_observations,
     is_observation,
     is_usable,
-    parse_replies,
     reply_faults,
+    stage_replies,
 )
-from lintel.sources.tables import read_table
+from lintel.sources.tables import WHOLE_FILE_ROWS, read_table
 from lintel.storage import stage
 
 _ATTEMPT_ORDER = ("attempt", "message_id")
@@ -78,7 +78,8 @@ def fetch_outcomes(spark: SparkSession, input_dir: str, output_dir: str | None =
         .when(F.col("last_attempt") >= MAX_ATTEMPTS, "skipped")
         .otherwise("pending")
     )
-    outcomes = stage(requests.withColumns({**request_parts("request_url"), "outcome": outcome}))
+    with default_settings(spark, WHOLE_FILE_ROWS):
+        outcomes = stage(requests.withColumns({**request_parts("request_url"), "outcome": outcome}))
     columns = ["request_id", "dataflow", "series_key", "attempts", "outcome"]
     again = outcomes.where(F.col("outcome") != "loaded").select(*columns, "request_url")
     Outputs(spark, output_dir).table("fetch_again", again)
@@ -93,15 +94,15 @@ def extract_decoded_cubes(
     Requests without such a reply in three attempts go to the table ``unanswered_requests``.
     """
     messages = read_table(spark, input_dir, "cube_messages")
-    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
-    records = stage(parse_replies(messages.where(F.col("attempt").between(1, MAX_ATTEMPTS))))
+    codebook = read_codebook(spark, input_dir)
+    records = stage_replies(messages.where(F.col("attempt").between(1, MAX_ATTEMPTS)))
     replies = (
         records.where("readable")
         .groupBy("request_id")
         .agg(F.min(F.struct(*_ATTEMPT_ORDER))["message_id"].alias("message_id"))
     )
     chosen = records.join(replies, ["request_id", "message_id"], "left_semi")
-    grids = stack(_decoded_grid(chosen, cube, codebook, regions) for cube in CUBES)
+    grids = stack(_decoded_grid(chosen, cube, codebook) for cube in CUBES)
     rows = grids.select("request_id", "series_code", "period", *DIMENSIONS, "obs_value")
     asked = messages.groupBy("request_id").agg(
         F.min_by("request_url", F.struct(*_ATTEMPT_ORDER)).alias("request_url")
@@ -116,9 +117,7 @@ def extract_decoded_cubes(
     return decoded
 
 
-def _decoded_grid(
-    records: DataFrame, cube: Cube, codebook: CodeBook, regions: RegionList
-) -> DataFrame:
+def _decoded_grid(records: DataFrame, cube: Cube, codebook: CodeBook) -> DataFrame:
     series = ["request_id", *cube.dimensions]
     cells = cube_observations(records, cube).select(*series, "period", "obs_value")
     # A request's cells all come from one message, which was a single row to begin with.
@@ -126,7 +125,7 @@ def _decoded_grid(
     coded = dense.withColumns(
         {"series_code": series_code(cube.dimensions), "period": cube.frequency.label()}
     )
-    labelled = decode(coded, cube.dimensions, codebook, regions, skewed=True)
+    labelled = codebook.decode(coded, cube.dimensions, skewed=True)
     return labelled.withColumnsRenamed(SHARED_DIMENSIONS)
 
 
@@ -138,7 +137,7 @@ def _load(
     table: str,
     number_column: str,
 ) -> DataFrame:
-    records = stage(parse_replies(read_table(spark, input_dir, "cube_messages"), content_type))
+    records = stage_replies(read_table(spark, input_dir, "cube_messages"), content_type)
     observations = records.where(is_observation()).select(
         "message_id", F.col("record_no").alias(number_column), *OBSERVATION_COLUMNS
     )

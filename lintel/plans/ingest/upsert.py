@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from lintel.datasets import APPROVALS
 from lintel.functions.periods import MONTHLY
-from lintel.session import run_together
 from lintel.sinks.batch_tables import UpsertTable
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_figures
-from lintel.sources.replies import latest_received, parse_replies, reply_faults
+from lintel.sources.replies import latest_received, reply_faults, stage_replies
 from lintel.sources.tables import APPROVALS_CODES, read_table
-from lintel.storage import checkpoint, stage
+from lintel.storage import checkpoint
 
 TABLE = "current_approvals"
 _CELL = (*APPROVALS.series, "month")
@@ -31,19 +30,13 @@ def upsert_observations(
     messages = read_table(spark, input_dir, "cube_messages")
     outputs = Outputs(spark, output_dir)
     table = UpsertTable(outputs.folder / TABLE, _SCHEMA, _CELL)
+    if table.last_batch < 0:
+        added = {"month": MONTHLY.label(), "outcome": F.lit("inserted")}
+        table.write(read_figures(spark, input_dir, APPROVALS).withColumns(added), 0)
 
-    def store_first_load() -> None:
-        if table.last_batch < 0:
-            figures = read_figures(spark, input_dir, APPROVALS)
-            added = {"month": MONTHLY.label(), "outcome": F.lit("inserted")}
-            table.write(figures.withColumns(added), 0)
-
-    def fetch_batch() -> DataFrame:
-        records = stage(parse_replies(messages))
-        outputs.quarantine(TABLE, reply_faults(records, [APPROVALS]))
-        return checkpoint(latest_received(records, APPROVALS).withColumn("month", MONTHLY.label()))
-
-    _, batch = run_together(spark, store_first_load, fetch_batch)
+    records = stage_replies(messages)
+    outputs.quarantine(TABLE, reply_faults(records, [APPROVALS]))
+    batch = checkpoint(latest_received(records, APPROVALS).withColumn("month", MONTHLY.label()))
     table.write(_with_outcome(batch, table.matching(batch.select(*_CELL))), table.last_batch + 1)
     outcome = F.when(F.col("batch_no") == table.last_batch, F.col("outcome")).otherwise("untouched")
     return table.read().withColumn("outcome", outcome).drop("batch_no")

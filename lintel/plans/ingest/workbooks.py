@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.datasets import TOPICS, Topic
-from lintel.session import run_together
+from lintel.session import default_settings, run_together
 from lintel.sinks.outputs import Outputs
-from lintel.sources.tables import parameter_table, read_table
+from lintel.sources.tables import WHOLE_FILE_ROWS, parameter_table, read_table
 from lintel.sources.workbooks import latest_downloads, unpack_data_sheets, unreadable_files
+from lintel.storage import checkpoint
 
 RUN_DATES = (
     date(2024, 4, 30),
@@ -75,11 +76,12 @@ def due_release_files(
     )
     wanted = files.where(F.col("release_name").isin([each["release_name"] for each in due]))
     sized = wanted.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
-    volumes = latest_downloads(sized, ["size_bytes"])
+    with default_settings(files.sparkSession, WHOLE_FILE_ROWS):
+        volumes = checkpoint(latest_downloads(sized, ["size_bytes"]))
     release = ["topic", "release_name"]
     # Two joins rather than an outer one, which would send a release's volumes to one task.
     landed = volumes.join(F.broadcast(schedule), release)
-    missing = schedule.join(wanted.select(*release).distinct(), release, "left_anti")
+    missing = schedule.join(volumes.select(*release).distinct(), release, "left_anti")
     return landed.unionByName(missing, allowMissingColumns=True).select(
         "run_date", *release, "file_path", "file_id", "size_bytes"
     )

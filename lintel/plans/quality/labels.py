@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from lintel.datasets import APPROVALS, CUBES, NEW_VINTAGE, OLD_VINTAGE, VINTAGES, Cube
 from lintel.functions.columns import all_present
 from lintel.functions.periods import MONTHLY
-from lintel.operators.codebook import CodeBook, RegionList, all_entries, decode
+from lintel.operators.codebook import CodeBook
 from lintel.operators.figures import DELIVERY_ORDER, newest
 from lintel.operators.reshape import stack
 from lintel.operators.sizing import broadcast_if_small
 from lintel.operators.skew import salted_lookup
-from lintel.sources.cubes import read_codebook, read_deliveries, read_regions
+from lintel.sources.cubes import read_codebook, read_deliveries
 from lintel.sources.tables import read_table
 from lintel.storage import checkpoint
 
 
 def unknown_code_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The codes in both cubes that would decode to null, and how much data each affects."""
-    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
+    codebook = read_codebook(spark, input_dir)
     uses = stack(
-        _unknown_codes(read_table(spark, input_dir, cube.table), cube, codebook, regions)
+        _unknown_codes(read_table(spark, input_dir, cube.table), cube, codebook)
         for cube in CUBES
     )
     code = ["cube_name", "dimension", "code"]
@@ -44,7 +44,7 @@ def label_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
 
     With ``same_level_clash`` not even the region type tells them apart.
     """
-    entries = all_entries(read_codebook(spark, input_dir), read_regions(spark, input_dir))
+    entries = read_codebook(spark, input_dir).entries
     codes = checkpoint(newest(entries, ["code", "dimension"], ["seq"], ["label", "region_level"]))
     per_level = codes.groupBy("label", "dimension", F.col("region_level").alias("level")).count()
     sharing = F.sum("count").over(Window.partitionBy("label", "dimension"))
@@ -67,14 +67,14 @@ def duplicate_cell_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The labelled approvals cells that several figures claim, by overlap or by a shared label."""
     deliveries = read_deliveries(spark, input_dir, APPROVALS)
     cell = [*APPROVALS.series, "period"]
-    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
-    suspects = broadcast_if_small(checkpoint(_overlapping_cells(deliveries, codebook, regions)))
+    codebook = read_codebook(spark, input_dir)
+    suspects = broadcast_if_small(checkpoint(_overlapping_cells(deliveries, codebook)))
     claims = newest(deliveries, [*cell, "vintage"], DELIVERY_ORDER, ["obs_value"])
     coded = claims.join(suspects, cell, "left_semi").withColumn(
         "codes", F.struct(*APPROVALS.series)
     )
     cells = (
-        decode(coded, APPROVALS.dimensions, codebook, regions)
+        codebook.decode(coded, APPROVALS.dimensions)
         .groupBy(*cell)
         .agg(
             F.count("*").alias("claims"),
@@ -101,9 +101,9 @@ def vintage_continuity(spark: SparkSession, input_dir: str) -> DataFrame:
         F.max(F.when(F.col("vintage") == OLD_VINTAGE, F.col("period"))).alias("last_old"),
         F.min(F.when(F.col("vintage") == NEW_VINTAGE, F.col("period"))).alias("first_new"),
     )
-    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
+    codebook = read_codebook(spark, input_dir)
     coded = spans.withColumn("region_code", F.col("region"))
-    labelled = decode(coded, APPROVALS.dimensions, codebook, regions)
+    labelled = codebook.decode(coded, APPROVALS.dimensions)
 
     last_old, first_new = F.col("last_old"), F.col("first_new")
     ends = F.max(last_old).alias("last_old"), F.min(first_new).alias("first_new")
@@ -130,7 +130,7 @@ def vintage_continuity(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _overlapping_cells(deliveries: DataFrame, codebook: CodeBook, regions: RegionList) -> DataFrame:
+def _overlapping_cells(deliveries: DataFrame, codebook: CodeBook) -> DataFrame:
     """The coded cells in which the time spans of two equally labelled series or vintages overlap.
 
     Only these can be claimed twice. They are few, and finding them shuffles no deliveries.
@@ -138,7 +138,7 @@ def _overlapping_cells(deliveries: DataFrame, codebook: CodeBook, regions: Regio
     spans = deliveries.groupBy(*APPROVALS.series, "vintage").agg(
         F.sequence(F.min("period"), F.max("period")).alias("periods")
     )
-    labelled = decode(spans, APPROVALS.dimensions, codebook, regions, suffix="_label")
+    labelled = codebook.decode(spans, APPROVALS.dimensions, suffix="_label")
     labels = F.xxhash64(*[f"{name}_label" for name in APPROVALS.dimensions]).alias("labels")
     cells = checkpoint(labelled.select(*APPROVALS.series, labels, "periods")).select(
         *APPROVALS.series, "labels", F.explode("periods").alias("period")
@@ -147,11 +147,9 @@ def _overlapping_cells(deliveries: DataFrame, codebook: CodeBook, regions: Regio
     return cells.join(broadcast_if_small(shared), ["labels", "period"], "left_semi").drop("labels")
 
 
-def _unknown_codes(
-    log: DataFrame, cube: Cube, codebook: CodeBook, regions: RegionList
-) -> DataFrame:
+def _unknown_codes(log: DataFrame, cube: Cube, codebook: CodeBook) -> DataFrame:
     """One row for each unlisted code of each delivery."""
-    labelled = decode(log, cube.key_columns, codebook, regions, suffix="_label", skewed=True)
+    labelled = codebook.decode(log, cube.key_columns, suffix="_label", skewed=True)
     pairs = [
         F.struct(
             F.lit(name.upper()).alias("dimension"),

@@ -13,7 +13,7 @@ from lintel.functions.periods import MONTHLY, QUARTERLY
 from lintel.operators.identities import components_of, derive_from_totals
 from lintel.operators.reshape import side_by_side
 from lintel.operators.trailing import periods_earlier
-from lintel.sources.cubes import read_codebook, read_figures
+from lintel.sources.cubes import read_figures, read_short_lists
 
 TOLERANCE = 0.001
 DIMENSIONS_WITH_TOTALS = ("sector", "work_type", "building_type")
@@ -30,11 +30,11 @@ def reconcile_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Only families whose total and direct components all have values are compared.
     """
-    codebook = read_codebook(spark, input_dir)
+    lists = read_short_lists(spark, input_dir)
     roles = [
         role
         for dimension in DIMENSIONS_WITH_TOTALS
-        for role in _roles(dimension, codebook.parents(dimension))
+        for role in _roles(dimension, lists.parents(dimension))
     ]
     figures = read_figures(spark, input_dir, APPROVALS).where(F.col("obs_value").isNotNull())
     # Every figure is copied to the cells of the totals it takes part in, which needs no join.
@@ -94,9 +94,9 @@ def derive_missing_types(spark: SparkSession, input_dir: str) -> DataFrame:
     A type gets the sum of its children, or else its parent less its siblings, again and again
     until nothing more follows. ``round_no`` tells in which repetition a figure was found.
     """
-    parents = read_codebook(spark, input_dir).parents("building_type")
+    parents = read_short_lists(spark, input_dir).parents("building_type")
     keys = [*APPROVALS.series_without("building_type"), "period"]
-    figures = read_figures(spark, input_dir, APPROVALS, building_type=parents)
+    figures = read_figures(spark, input_dir, APPROVALS)
     return derive_from_totals(figures, keys, "building_type", parents).select(
         *APPROVALS.dimensions,
         MONTHLY.label().alias("month"),

@@ -12,7 +12,7 @@ from lintel.functions.columns import all_present, any_of, names_that_hold
 from lintel.functions.headers import header_fingerprint, split_header
 from lintel.functions.numbers import finite, is_marker
 from lintel.functions.periods import QUARTERLY
-from lintel.operators.codebook import CodeBook, RegionList, decode
+from lintel.operators.codebook import CodeBook
 from lintel.operators.figures import has_valid_period
 from lintel.operators.reshape import stack
 from lintel.operators.sheets import (
@@ -25,7 +25,7 @@ from lintel.operators.sheets import (
 )
 from lintel.session import run_together
 from lintel.sinks.outputs import Outputs
-from lintel.sources.cubes import read_codebook, read_regions
+from lintel.sources.cubes import read_codebook
 from lintel.sources.tables import read_table
 from lintel.sources.workbooks import read_archived_cells
 
@@ -42,11 +42,11 @@ def validate_observations(
     ``CUBE_validated/status=quarantined``.
     """
     logs = {cube: read_table(spark, input_dir, cube.table) for cube in CUBES}
-    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
+    codebook = read_codebook(spark, input_dir)
     outputs = Outputs(spark, output_dir)
 
     def validate(cube: Cube) -> DataFrame:
-        checked = _with_faults(logs[cube], cube, codebook, regions)
+        checked = _with_faults(logs[cube], cube, codebook)
         written = outputs.table(f"{cube.name}_validated", checked, partition_by=["status"])
         return written.select(
             F.lit(cube.name).alias("cube_name"), "obs_id", F.explode("faults").alias("fault")
@@ -73,10 +73,8 @@ def validate_sheets(
     return faults
 
 
-def _with_faults(log: DataFrame, cube: Cube, codebook: CodeBook, regions: RegionList) -> DataFrame:
-    labelled = decode(
-        log.distinct(), cube.dimensions, codebook, regions, suffix="_label", skewed=True
-    )
+def _with_faults(log: DataFrame, cube: Cube, codebook: CodeBook) -> DataFrame:
+    labelled = codebook.decode(log.distinct(), cube.dimensions, suffix="_label", skewed=True)
     value = F.col("obs_value")
     faults = {
         "wrong_freq": F.col("freq") != cube.frequency.code,

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from lintel.datasets import ALL_DWELLINGS, APPROVALS, COUNCIL_PREFIX, SMALL_AREA
 from lintel.functions.codes import has_codes, state_code
 from lintel.functions.periods import MONTHLY
-from lintel.operators.codebook import decode
 from lintel.operators.reshape import series_histories
 from lintel.operators.skew import salted_lookup
 from lintel.sinks.outputs import Outputs
 from lintel.sinks.xlsx import write_workbooks
-from lintel.sources.cubes import read_codebook, read_figures, read_regions
+from lintel.sources.cubes import read_codebook, read_figures
 from lintel.sources.xlsx import decode_workbooks
 from lintel.storage import checkpoint
 
@@ -44,12 +43,9 @@ def export_area_workbooks(
     figures = read_figures(spark, input_dir, APPROVALS).where(
         (kind == SMALL_AREA) | kind.startswith(COUNCIL_PREFIX)
     )
-    series = decode(
-        series_histories(figures, APPROVALS.series),
-        APPROVALS.dimensions,
-        read_codebook(spark, input_dir),
-        read_regions(spark, input_dir),
-        suffix="_label",
+    codebook = read_codebook(spark, input_dir)
+    series = codebook.decode(
+        series_histories(figures, APPROVALS.series), APPROVALS.dimensions, suffix="_label"
     ).withColumns({"state_code": state_code(), "sheet_name": sheet_name})
 
     folder = Outputs(spark, output_dir).folder

@@ -26,7 +26,7 @@ from lintel.plans.reports.sheet_reports import (
 )
 from lintel.session import run_together
 from lintel.sinks.outputs import Outputs
-from lintel.sources.cubes import read_codebook
+from lintel.sources.cubes import read_short_lists
 
 
 def unified_report_facts(
@@ -41,7 +41,7 @@ def unified_report_facts(
     Workbooks call all buildings "Total", which becomes the cubes' label for it. Building types
     that the dimension still lacks are listed in the table ``unlisted_building_types``.
     """
-    building_types = read_codebook(spark, input_dir).labels("building_type")
+    building_types = read_short_lists(spark, input_dir).labels("building_type")
     conformed = replace_whole("building_type", TOTAL_BUILDINGS, building_types.get(TOTAL))
     sheet_rows = run_together(
         spark,
@@ -100,10 +100,10 @@ def backlog_cover(
 
 def _total_starts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each state's trailing-year commencements over all sectors, work and building types."""
-    codebook, sources = read_codebook(spark, input_dir), ACTIVITY_REPORT.layout.labels
+    lists, sources = read_short_lists(spark, input_dir), ACTIVITY_REPORT.layout.labels
     total_codes = {"sector": ALL_SECTORS, "building_work_type": TOTAL, "building_type": TOTAL}
     is_total = all_of(
-        F.col(name) == F.lit(codebook.labels(sources[name]).get(code))
+        F.col(name) == F.lit(lists.labels(sources[name]).get(code))
         for name, code in total_codes.items()
     )
     totals = cube_report_rows(spark, input_dir, ACTIVITY_REPORT).where(is_total)

@@ -16,17 +16,17 @@ from lintel.datasets import ACTIVITY, APPROVALS, VINTAGES, Cube
 from lintel.errors import MissingInputError
 from lintel.functions.codes import matches_series_key
 from lintel.functions.periods import MONTHLY, QUARTERLY
-from lintel.operators.codebook import CodeBook, RegionList, decode
+from lintel.operators.codebook import CodeBook
 from lintel.operators.figures import current_figures, has_valid_period, valid_deliveries
 from lintel.operators.grid import PeriodGrid
 from lintel.operators.ordering import ascending, number_rows
 from lintel.operators.reshape import measures_to_columns
 from lintel.plans.reports.publishing import Edition, Layout
 from lintel.sinks.outputs import Outputs
-from lintel.sources.cubes import read_codebook, read_regions
-from lintel.sources.replies import latest_received, parse_replies, reply_faults
+from lintel.sources.cubes import read_codebook
+from lintel.sources.replies import latest_received, reply_faults, stage_replies
 from lintel.sources.tables import read_table
-from lintel.storage import checkpoint, stage
+from lintel.storage import checkpoint
 
 ROW_INDEX = "row_index"
 
@@ -115,10 +115,10 @@ class CubeReport:
         """The current figures of this report's series in a log of deliveries."""
         return current_figures(valid_deliveries(self.select(log, codebook), self.cube), self.cube)
 
-    def cells(self, figures: DataFrame, codebook: CodeBook, regions: RegionList) -> DataFrame:
+    def cells(self, figures: DataFrame, codebook: CodeBook) -> DataFrame:
         """One row per labelled series and period that has figures, the measures side by side."""
         labels = self.layout.labels
-        labelled = decode(figures, labels.values(), codebook, regions).select(
+        labelled = codebook.decode(figures, labels.values()).select(
             *[F.col(source).alias(name) for name, source in labels.items()],
             "period",
             "measure",
@@ -126,15 +126,13 @@ class CubeReport:
         )
         return measures_to_columns(labelled, [*labels, "period"], self.measures)
 
-    def rows(
-        self, figures: DataFrame, codebook: CodeBook, regions: RegionList, *, to_sort: bool = False
-    ) -> DataFrame:
+    def rows(self, figures: DataFrame, codebook: CodeBook, *, to_sort: bool = False) -> DataFrame:
         """The report's rows, with working columns and in no order.
 
         With ``to_sort`` the totals are computed in ranges of series, which a sort then reuses.
         """
         series = list(self.layout.labels)
-        cells = self.cells(figures, codebook, regions)
+        cells = self.cells(figures, codebook)
         if to_sort:
             cells = cells.repartitionByRange(*ascending(series))
         dense = PeriodGrid.of(figures).densify_with_totals(
@@ -143,16 +141,12 @@ class CubeReport:
         return self.layout.with_period_columns(dense)
 
     def edition(
-        self,
-        figures: DataFrame,
-        codebook: CodeBook,
-        regions: RegionList,
-        faults: Mapping[str, DataFrame],
+        self, figures: DataFrame, codebook: CodeBook, faults: Mapping[str, DataFrame]
     ) -> Edition:
         """Compute the report once, for both its file and its quarantine."""
         layout = self._layout_for(codebook)
         order = [*layout.labels, "period"]
-        rows = self.rows(figures, codebook, regions, to_sort=True)
+        rows = self.rows(figures, codebook, to_sort=True)
         if ROW_INDEX in layout.headings:
             rows = number_rows(rows, order, ROW_INDEX)
         else:
@@ -162,11 +156,11 @@ class CubeReport:
         )
         return Edition(layout, rows.select(*layout.headings), {**faults, "clashing_cells": clashes})
 
-    def edition_from_log(self, log: DataFrame, codebook: CodeBook, regions: RegionList) -> Edition:
+    def edition_from_log(self, log: DataFrame, codebook: CodeBook) -> Edition:
         """Compute the report from a log of deliveries."""
         invalid = self.select(log, codebook).where(~has_valid_period(self.cube))
         figures = self.figures(log, codebook)
-        return self.edition(figures, codebook, regions, {"invalid_periods": invalid})
+        return self.edition(figures, codebook, {"invalid_periods": invalid})
 
     def _layout_for(self, codebook: CodeBook) -> Layout:
         headings = dict(self.layout.headings)
@@ -265,27 +259,27 @@ def cube_report_rows(spark: SparkSession, input_dir: str, report: CubeReport) ->
     """A report's rows for further work: lazy, unsorted and unpublished."""
     codebook = read_codebook(spark, input_dir)
     figures = report.figures(read_table(spark, input_dir, report.cube.table), codebook)
-    return report.rows(figures, codebook, read_regions(spark, input_dir))
+    return report.rows(figures, codebook)
 
 
 def _publish(
     report: CubeReport, spark: SparkSession, input_dir: str, output_dir: str | None, strict: bool
 ) -> DataFrame:
     log = read_table(spark, input_dir, report.cube.table)
-    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
+    codebook = read_codebook(spark, input_dir)
     report.check(log)
-    edition = report.edition_from_log(log, codebook, regions)
+    edition = report.edition_from_log(log, codebook)
     return edition.publish(Outputs(spark, output_dir), strict=strict)
 
 
 def _publish_from_replies(
     report: CubeReport, spark: SparkSession, input_dir: str, output_dir: str | None, strict: bool
 ) -> DataFrame:
-    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
-    records = stage(parse_replies(read_table(spark, input_dir, "cube_messages")))
+    codebook = read_codebook(spark, input_dir)
+    records = stage_replies(read_table(spark, input_dir, "cube_messages"))
     if records.where("readable").isEmpty():
         raise MissingInputError(f"cube_messages in {input_dir} holds no usable reply")
     figures = report.select(latest_received(records, report.cube), codebook)
     faults = {"malformed_replies": reply_faults(records, [report.cube])}
-    edition = report.edition(figures, codebook, regions, faults)
+    edition = report.edition(figures, codebook, faults)
     return edition.publish(Outputs(spark, output_dir), strict=strict)

@@ -18,7 +18,7 @@ from lintel.plans.reports.sheet_reports import SHEET_REPORTS
 from lintel.session import run_together
 from lintel.sinks.csv_files import read_csv, write_csv
 from lintel.sinks.outputs import Outputs
-from lintel.sources.cubes import read_codebook, read_regions
+from lintel.sources.cubes import read_codebook
 from lintel.sources.tables import parameter_table, read_table
 from lintel.sources.workbooks import require_due_release
 
@@ -74,13 +74,13 @@ def _checked_builders(
     spark: SparkSession, input_dir: str, run_date: date
 ) -> dict[str, Callable[[], Edition]]:
     """Check every table, vintage and due release, and say how each report is then computed."""
-    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
+    codebook = read_codebook(spark, input_dir)
     files = read_table(spark, input_dir, "workbook_files")
     builders = {}
     for report in CUBE_REPORTS:
         cube = read_table(spark, input_dir, report.cube.table)
         report.check(cube)
-        builders[report.layout.name] = partial(report.edition_from_log, cube, codebook, regions)
+        builders[report.layout.name] = partial(report.edition_from_log, cube, codebook)
     for report in SHEET_REPORTS:
         require_due_release(files, report.topic, run_date)
         builders[report.layout.name] = partial(report.edition, files, run_date)

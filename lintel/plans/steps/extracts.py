@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lintel.datasets import ACTIVITY, DEFAULT_RUN_DATE
 from lintel.functions.codes import series_code
 from lintel.functions.periods import QUARTERLY
-from lintel.operators.codebook import decode
 from lintel.operators.ordering import number_rows
 from lintel.operators.presentation import with_headings
 from lintel.operators.sheets import CELL
@@ -18,7 +17,7 @@ from lintel.plans.reports.cube_reports import ACTIVITY_REPORT, ROW_INDEX
 from lintel.plans.reports.sheet_reports import DEMOLITIONS_REPORT, sheet_report_rows
 from lintel.plans.steps.sheets import unpivot_series
 from lintel.sinks.outputs import Outputs
-from lintel.sources.cubes import read_codebook, read_regions
+from lintel.sources.cubes import read_codebook
 from lintel.sources.tables import read_table
 
 _LABELS = ACTIVITY_REPORT.layout.labels
@@ -26,10 +25,10 @@ _LABELS = ACTIVITY_REPORT.layout.labels
 
 def filter_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     """The original activity figures at current prices, as a labelled long extract."""
-    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
+    codebook = read_codebook(spark, input_dir)
     figures = ACTIVITY_REPORT.figures(read_table(spark, input_dir, ACTIVITY.table), codebook)
     coded = figures.withColumn("series_code", series_code(ACTIVITY.dimensions))
-    return decode(coded, ACTIVITY.dimensions, codebook, regions).select(
+    return codebook.decode(coded, ACTIVITY.dimensions).select(
         *[F.col(source).alias(name) for name, source in _LABELS.items()],
         "measure",
         "series_code",

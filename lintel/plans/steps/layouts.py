@@ -9,7 +9,6 @@ from lintel.datasets import ACTIVITY, APPROVALS, NEW_VINTAGE, OLD_VINTAGE, SMALL
 from lintel.functions.columns import quoted
 from lintel.functions.numbers import finite
 from lintel.functions.periods import MONTHLY, QUARTERLY
-from lintel.operators.codebook import decode
 from lintel.operators.figures import DELIVERY_ORDER, newest
 from lintel.operators.grid import PeriodGrid
 from lintel.operators.reshape import (
@@ -21,7 +20,7 @@ from lintel.operators.reshape import (
 )
 from lintel.plans.ingest.slices import SMALL_AREA_TYPES
 from lintel.plans.reports.cube_reports import ACTIVITY_MEASURES
-from lintel.sources.cubes import read_codebook, read_deliveries, read_figures, read_regions
+from lintel.sources.cubes import read_codebook, read_deliveries, read_figures
 from lintel.sources.tables import read_table
 
 WIDE_EXTRACTS = {OLD_VINTAGE: "approvals_wide_old", NEW_VINTAGE: "approvals_wide_new"}
@@ -87,14 +86,14 @@ def merge_vintages(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Where several series of one extract share all their labels, its months are null.
     """
-    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
+    codebook = read_codebook(spark, input_dir)
     labels = APPROVALS.dimensions
 
     def labelled(table: str) -> DataFrame:
         extract = read_table(spark, input_dir, table).dropDuplicates(list(labels))
         months = [finite(quoted(name)).alias(name) for name in extract.drop(*labels).columns]
         sole = F.when(F.count("*") == 1, F.first(F.struct(*months)))
-        series = decode(extract, labels, codebook, regions).groupBy(*labels)
+        series = codebook.decode(extract, labels).groupBy(*labels)
         return series.agg(sole.alias("months")).select(*labels, "months.*")
 
     return join_vintages(*map(labelled, WIDE_EXTRACTS.values()), labels)
@@ -117,7 +116,7 @@ def small_area_approvals(spark: SparkSession, input_dir: str) -> DataFrame:
     series = [*APPROVALS.series, "vintage"]
     figures = newest(deliveries, [*series, "period"], DELIVERY_ORDER, ["obs_value"])
     wide = periods_to_columns(figures, series, MONTHLY, months)
-    codebook, regions = read_codebook(spark, input_dir), read_regions(spark, input_dir)
-    return decode(wide, APPROVALS.dimensions, codebook, regions).select(
+    codebook = read_codebook(spark, input_dir)
+    return codebook.decode(wide, APPROVALS.dimensions).select(
         "vintage", *APPROVALS.dimensions, *wide.drop(*series).columns
     )

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = Lock()
+
 
 def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -> SparkSession:
     """A session sized for one machine. On a cluster, ``spark-submit`` supplies the settings."""
@@ -31,6 +37,29 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
     return builder.config(map={**defaults, **settings}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself, until no block needs them."""
+    with _borrowing:
+        unchosen = [
+            name
+            for name in settings
+            if (spark, name) in _borrowers or spark.conf.get(name, None) is None
+        ]
+        for name in unchosen:
+            spark.conf.set(name, settings[name])
+            _borrowers[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _borrowing:
+            for name in unchosen:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
+
+
 def send_with_tasks(module_name: str) -> None:
     """Have a module's functions travel inside tasks, so that executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

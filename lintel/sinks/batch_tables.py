@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lintel.errors import ConfigurationError
 from lintel.operators.figures import newest
 from lintel.operators.sizing import broadcast_if_small
 from lintel.sources.tables import parameter_table
@@ -44,6 +45,11 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch_no: int, progress: dict | None = None) -> None:
         """Add a batch together with its ``progress``, unless it has been added before."""
+        if batch_no < self.last_batch:
+            raise ConfigurationError(
+                f"{self._folder.path} is at batch {self.last_batch} but got batch {batch_no}; "
+                "the stream's checkpoint does not belong to this table"
+            )
         if batch_no > self.last_batch:
             batch = rows.select(*self._columns, F.lit(batch_no).cast("bigint").alias("batch_no"))
             head = {"batch_no": batch_no, "parts": self._parts_with(batch), "progress": progress}

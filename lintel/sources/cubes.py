@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lintel.datasets import Cube
 from lintel.functions.codes import has_codes
-from lintel.operators.codebook import CodeBook, RegionList
+from lintel.operators.codebook import CodeBook, RegionList, ShortLists
 from lintel.operators.figures import current_figures, valid_deliveries
 from lintel.sources.tables import read_table
 
@@ -33,6 +33,11 @@ def read_regions(spark: SparkSession, input_dir: str) -> RegionList:
     return RegionList(read_table(spark, input_dir, "region_codes"))
 
 
-def read_codebook(spark: SparkSession, input_dir: str) -> CodeBook:
+def read_short_lists(spark: SparkSession, input_dir: str) -> ShortLists:
     """The code lists of all dimensions but region."""
-    return CodeBook(read_table(spark, input_dir, "code_lists"))
+    return ShortLists(read_table(spark, input_dir, "code_lists"))
+
+
+def read_codebook(spark: SparkSession, input_dir: str) -> CodeBook:
+    """The code lists of all dimensions."""
+    return CodeBook(read_short_lists(spark, input_dir), read_regions(spark, input_dir))

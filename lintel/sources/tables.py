@@ -50,6 +50,9 @@ SCHEMAS = {
     "series_keys": "key_id bigint, cube_name string, series_key string",
 }
 
+# Spark reads 4,096 Parquet rows at a time, which is gigabytes where each row holds a whole file.
+WHOLE_FILE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
+
 # Pairs of found and declared types that other writers of Parquet produce for the same values.
 _CONVERTIBLE = {("int", "bigint"), ("bigint", "int"), ("timestamp", "timestamp_ntz")}
 

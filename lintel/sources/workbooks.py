@@ -18,7 +18,8 @@ from lintel.functions.codes import has_codes
 from lintel.functions.numbers import finite, parse_number
 from lintel.functions.periods import parse_date
 from lintel.operators.figures import newest
-from lintel.sources.tables import read_table
+from lintel.session import default_settings
+from lintel.sources.tables import WHOLE_FILE_ROWS, read_table
 from lintel.sources.xlsx import decode_workbooks
 from lintel.storage import stage
 
@@ -48,7 +49,8 @@ def latest_downloads(files: DataFrame, values: Sequence[str] = ("file_bytes",))
 def unpack_data_sheets(files: DataFrame) -> DataFrame:
     """The typed cells of every file's data sheet, unpacked once however often they are read."""
     wanted = files.select("file_id", "topic", "release_name", "file_bytes")
-    return stage(decode_workbooks(wanted, [DATA_SHEET]).drop("sheet_name"))
+    with default_settings(files.sparkSession, WHOLE_FILE_ROWS):
+        return stage(decode_workbooks(wanted, [DATA_SHEET]).drop("sheet_name"))
 
 
 def unreadable_files(unpacked: DataFrame) -> DataFrame:

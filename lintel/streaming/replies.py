@@ -14,12 +14,12 @@ from lintel.sinks.outputs import Outputs
 from lintel.sources.replies import (
     OBSERVATION_COLUMNS,
     is_observation,
-    parse_replies,
     reply_faults,
+    stage_replies,
     succeeded,
 )
-from lintel.sources.tables import stream_table
-from lintel.storage import checkpoint, stage
+from lintel.sources.tables import WHOLE_FILE_ROWS, stream_table
+from lintel.storage import checkpoint
 from lintel.streaming.runner import FILES_PER_BATCH, catch_up, first_arrivals
 
 _COUNTS = ("usable", "malformed", "failed", "observations", "missing_values")
@@ -53,7 +53,7 @@ def stream_message_ingest(
 
     def ingest(batch: DataFrame, batch_no: int) -> None:
         fresh = first_arrivals(batch, ledger, ["message_id"])
-        records = stage(parse_replies(fresh))
+        records = stage_replies(fresh)
 
         def update_health() -> None:
             added = checkpoint(_hourly_counts(fresh, records))
@@ -70,7 +70,7 @@ def stream_message_ingest(
         # Written last, so that a batch repeated after a stop finds the same messages new.
         ledger.write(fresh.select("message_id").distinct(), batch_no)
 
-    catch_up(messages, outputs, "message_ingest", ingest)
+    catch_up(messages, outputs, "message_ingest", ingest, WHOLE_FILE_ROWS)
     return health.read().drop("batch_no")
 
 

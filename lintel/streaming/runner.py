@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.operators.sizing import broadcast_if_small
+from lintel.session import default_settings
 from lintel.sinks.batch_tables import AppendTable
 from lintel.sinks.outputs import Outputs
 
@@ -18,7 +18,11 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def catch_up(
-    stream: DataFrame, outputs: Outputs, name: str, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    outputs: Outputs,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Pass each new batch and its number to ``handle``, resuming from the job's checkpoint.
 
@@ -31,7 +35,13 @@ def catch_up(
         .trigger(availableNow=True)
         .foreachBatch(handle)
     )
-    with _stream_defaults(stream.sparkSession):
+    spark = stream.sparkSession
+    # State is kept on disk, and in as many partitions as there are cores rather than always 200.
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    with default_settings(spark, {**defaults, **(settings or {})}):
         query = writer.start()
     query.awaitTermination()
 
@@ -47,23 +57,3 @@ def first_arrivals(rows: DataFrame, ledger: AppendTable, keys: Sequence[str]) ->
     lowest, highest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
     seen = ledger.read().where(F.col(keys[0]).between(lowest, highest)).select(*keys)
     return rows.join(broadcast_if_small(seen), list(keys), "left_anti")
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a starting query copies, for a session that has not chosen its own.
-
-    State is kept on disk, and in as many partitions as there are cores rather than always 200.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

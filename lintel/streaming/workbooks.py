@@ -11,7 +11,7 @@ from lintel.operators.figures import newest
 from lintel.operators.sheets import series_headers, series_to_rows
 from lintel.sinks.batch_tables import AppendTable, UpsertTable
 from lintel.sinks.outputs import Outputs
-from lintel.sources.tables import stream_table
+from lintel.sources.tables import WHOLE_FILE_ROWS, stream_table
 from lintel.sources.workbooks import unpack_data_sheets, unreadable_files, workbook_cells
 from lintel.storage import checkpoint
 from lintel.streaming.runner import FILES_PER_BATCH, catch_up
@@ -55,5 +55,5 @@ def stream_workbook_ingest(
         figures.write(winners.where(F.col("batch_no").isNull()), batch_no)
 
     dated = files.where(release_month("release_name").isNotNull())
-    catch_up(dated, outputs, "workbook_ingest", ingest)
+    catch_up(dated, outputs, "workbook_ingest", ingest, WHOLE_FILE_ROWS)
     return figures.read().drop("batch_no")

@@ -27,6 +27,6 @@ def test_refused_input_gives_a_reason_and_a_failing_status(spark, awkward_dir, o
     command = ["demolitions_report", "--input", awkward_dir, "--output", str(output)]
     assert main([*command, "--run-date", "2030-01-01"]) == 1
     assert "release nov-2029 of demolitions" in caplog.text
-    assert main([*command, "--strict"]) == 1
-    assert main(command) == 0
+    assert main([*command, "--run-date", "2024-12-15", "--strict"]) == 1
+    assert main([*command, "--run-date", "2024-12-15"]) == 0
     assert list((output / "demolitions_report").glob("*.csv"))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from lintel.errors import MissingInputError, SchemaError, SizeLimitError
 from lintel.functions.periods import MONTHLY
-from lintel.operators.codebook import CodeBook
+from lintel.operators.codebook import ShortLists
 from lintel.operators.graphs import ancestors, connected_components
 from lintel.operators.grid import PeriodGrid
+from lintel.operators.identities import derive_from_totals
 from lintel.operators.ordering import number_rows
 from lintel.operators.presentation import with_headings
 from lintel.operators.reshape import (
@@ -135,14 +136,14 @@ def test_headings_are_trimmed_and_may_hold_dots(spark):
 
 def test_long_code_lists_decode_by_join_as_short_ones_do_inline(spark):
     entries = [*b.code_lists(), b.code("SECTOR", "5", "Private")]
-    lists = spark.createDataFrame(pa.Table.from_pylist(entries))
+    table = spark.createDataFrame(pa.Table.from_pylist(entries))
     rows = spark.sql("VALUES ('1'), ('5'), ('9'), ('09') AS t(sector)")
     labels = {"1": "Private", "5": "Private", "9": "Total Sector", "09": None}
-    for codebook in (CodeBook(lists), CodeBook(lists, max_inline=3)):
-        decoded = codebook.decode(rows, ["sector"], "_label")
+    for lists in (ShortLists(table), ShortLists(table, max_inline=3)):
+        decoded = lists.decode(rows, ["sector"], "_label")
         assert dict(tuples(decoded)) == labels
-        assert_same_rows(codebook.where_labelled(rows, {"sector": "Private"}), [("1",), ("5",)])
-        assert codebook.parents("sector") == {"1": "9", "5": None, "9": None}
+        assert_same_rows(lists.where_labelled(rows, {"sector": "Private"}), [("1",), ("5",)])
+        assert lists.parents("sector") == {"1": "9", "5": None, "9": None}
 
 
 def test_a_hot_key_is_joined_in_several_tasks(spark, many_partitions):
@@ -181,6 +182,13 @@ def test_hot_keys_get_the_same_versions_in_pieces(spark):
     )
 
 
+def test_an_unlisted_total_can_be_used_but_not_derived(spark):
+    rows = [("A", "all", 5.0), ("A", "x", 2.0), ("B", "x", 1.0), ("B", "y", 1.0), ("C", "x", None)]
+    figures = spark.createDataFrame(rows, "name string, kind string, obs_value double")
+    derived = derive_from_totals(figures, ["name"], "kind", {"x": "all", "y": "all", "z": "z"})
+    assert tuples(derived) == [("A", "y", 3.0, 1, "parent")]
+
+
 def test_ancestors_are_found_through_long_chains_and_cycles(spark):
     parents = {n: n + 1 for n in range(20)} | {20: 17, 30: 30, 40: 41, 41: 40, 50: 3, 60: 61}
     expected = set()

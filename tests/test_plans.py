@@ -9,7 +9,7 @@ import pytest
 from lintel.catalog import JOBS
 from lintel.operators.ordering import ascending
 from lintel.plans.reports.cube_reports import ACTIVITY_REPORT
-from lintel.sources.cubes import read_codebook, read_regions
+from lintel.sources.cubes import read_codebook
 from lintel.sources.replies import XML, is_observation, parse_replies
 from lintel.sources.tables import read_table
 
@@ -31,9 +31,9 @@ def plan(spark, capsys):
 
 
 def test_a_cube_report_filters_at_the_scan_and_sorts_in_place(spark, awkward_dir, plan):
-    codebook, regions = read_codebook(spark, awkward_dir), read_regions(spark, awkward_dir)
+    codebook = read_codebook(spark, awkward_dir)
     figures = ACTIVITY_REPORT.figures(read_table(spark, awkward_dir, "activity_obs"), codebook)
-    rows = ACTIVITY_REPORT.rows(figures, codebook, regions, to_sort=True)
+    rows = ACTIVITY_REPORT.rows(figures, codebook, to_sort=True)
     text = plan(rows.orderBy(*ascending([*ACTIVITY_REPORT.layout.labels, "period"])))
     assert re.search(r"PushedFilters: .*In\(price_adj, \[CUR,NOM\]\).*EqualTo\(tsest,10\)", text)
     assert text.count("Exchange rangepartitioning") == 1

@@ -99,7 +99,8 @@ def test_xml_fields_are_found_by_id_and_kept_as_text(spark, land, output):
         </generic:Obs>
         <!-- <generic:Obs/> -->"""
     second_set = '</message:DataSet><message:DataSet structureRef="OTHER/1">'
-    reply = b.message(b.xml_body(odd, "<generic:Obs/>", second_set, OBSERVATION))
+    body = b.xml_body(odd, "<generic:Obs/>", second_set, OBSERVATION)
+    reply = b.message(body.replace("generic", "g"))
     loaded = scan_sdmx_observations(spark, land(cube_messages=[reply, reply]), str(output))
     assert_same_rows(
         loaded.select("obs_no", "dataflow", "region", "building_type", "obs_value", "obs_comment"),
