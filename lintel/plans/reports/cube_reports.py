@@ -103,7 +103,7 @@ class CubeReport:
         """The coded rows of this report's series."""
         if self.series_key is not None:
             rows = rows.where(matches_series_key(self.series_key, self.cube.dimensions))
-        return codebook.where_labelled(rows, self.required_labels)
+        return codebook.lists.where_labelled(rows, self.required_labels)
 
     def check(self, log: DataFrame) -> None:
         """Stop if a vintage is missing, rather than publish a history with years cut off."""
@@ -165,7 +165,8 @@ class CubeReport:
     def _layout_for(self, codebook: CodeBook) -> Layout:
         headings = dict(self.layout.headings)
         for name in self.headed_by_label:
-            headings[name] = codebook.labels("measure").get(self.measures[name], headings[name])
+            labels = codebook.lists.labels("measure")
+            headings[name] = labels.get(self.measures[name], headings[name])
         return replace(self.layout, headings=headings)
 
 
