@@ -8,7 +8,9 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
+from functools import reduce
 from itertools import islice
+from lzma import LZMAError
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
@@ -33,7 +35,8 @@ _CELL = pa.schema(
     }
 )
 _CELLS_PER_BATCH = 50_000
-_DAMAGE = (BadZipFile, EOFError, LookupError, ParseError, RuntimeError, ValueError, zlib.error)
+_BROKEN_ARCHIVE = (BadZipFile, EOFError, LZMAError, OSError, RuntimeError, zlib.error)
+_BROKEN_CONTENT = (LookupError, OverflowError, ParseError, ValueError)
 
 # The built-in number formats that show a date (ECMA-376, part 1, 18.8.30).
 _BUILT_IN_DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
@@ -68,7 +71,7 @@ def _whole_file(content: bytes | None, sheets: Sequence[str]) -> list[pa.RecordB
         cells = _cells(content, sheets)
         chunks = iter(lambda: list(islice(cells, _CELLS_PER_BATCH)), [])
         return [_as_batch(chunk) for chunk in chunks]
-    except _DAMAGE as error:
+    except (*_BROKEN_ARCHIVE, *_BROKEN_CONTENT) as error:
         return [_as_batch([(None,) * 6 + (f"{type(error).__name__}: {error}",)])]
 
 
@@ -103,20 +106,26 @@ def _cells(content: bytes | None, sheets: Sequence[str]) -> Iterator[tuple]:
 
 
 def _positions(sheet: io.IOBase) -> Iterator[tuple[int, int, Element]]:
-    """Stream a sheet's cells. A row or cell without an address follows the one before it."""
-    row_no = 0
+    """Stream the cells with content. A row or cell without an address follows the one before."""
+    row_no, columns = 0, {}
     for _, row in iterparse(sheet):
         if row.tag.endswith("}row"):
             row_no, col_no = int(row.get("r", row_no + 1)), 0
             for cell in row:
-                named = 0
-                for letter in cell.get("r", "").rstrip("0123456789"):
-                    named = named * 26 + ord(letter) - ord("A") + 1
-                col_no = named or col_no + 1
-                yield row_no, col_no, cell
+                letters = cell.get("r", "").rstrip("0123456789")
+                if letters not in columns:
+                    columns[letters] = _column_number(letters)
+                col_no = columns[letters] or col_no + 1
+                if len(cell):
+                    yield row_no, col_no, cell
             row.clear()
 
 
+def _column_number(letters: str) -> int:
+    """1 for ``A``, 27 for ``AA``, and 0 for no letters."""
+    return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
+
+
 def _value(cell: Element, strings: list[str], date_styles: set[str], from_1904: bool) -> tuple:
     """Text, date and number of a cell, or an empty tuple if it has only formatting."""
     kind = cell.get("t", "n")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from datetime import date
 from random import Random
 from xml.etree.ElementTree import ParseError, fromstring
@@ -212,6 +213,9 @@ def test_unreadable_workbooks_are_quarantined_whole(spark, land, output):
         b.workbook(cell + "<row><c>"),
         b.workbook(cell + '<row><c t="s"><v>5</v></c></row>'),
         b.workbook(cell).replace(b"<v>1</v>", b"<v>2</v>"),
+        b.workbook(cell.replace("<row>", f'<row r="{10**20}">')),
+        # The archive's index names a compression that its entries do not have.
+        re.sub(rb"(PK\x01\x02.{6})\x00", b"\\1\x0c", b.workbook(cell), flags=re.DOTALL),
     ]
     assert scan(spark, land, output, *damaged, b.workbook(cell)) == [(1, 1, 1.0)]
     reasons = [row["reason"] for row in published(output / "quarantine/workbook_cells")]
