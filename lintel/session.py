@@ -13,6 +13,13 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Batch work wants throughput rather than short pauses. Huge pages exist only on Linux.
+_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+)
+
 _borrowers: Counter[tuple[SparkSession, str]] = Counter()
 _borrowing = Lock()
 
@@ -21,7 +28,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
     """A session sized for one machine. On a cluster, ``spark-submit`` supplies the settings."""
     defaults = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),

@@ -39,7 +39,13 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, types and order, and the same rows."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(tuples(actual), tuples(expected))
+    assert len(actual) == len(expected)
+    # Rows that are identical are set aside here, as comparing them in Python would take minutes.
+    with duckdb.connect() as connection:
+        connection.register("found", actual).register("wanted", expected)
+        only_found = connection.sql("FROM found EXCEPT ALL FROM wanted").to_arrow_table()
+        only_wanted = connection.sql("FROM wanted EXCEPT ALL FROM found").to_arrow_table()
+    assert_same_rows(tuples(only_found), tuples(only_wanted))
 
 
 def assert_same_rows(actual: Iterable[Sequence] | DataFrame, expected: Iterable[Sequence]) -> None:
