@@ -18,7 +18,7 @@ from lintel.plans.dimensions.code_lists import (
     decode_dimensions,
 )
 from lintel.plans.dimensions.regions import region_lineage, region_rollup
-from lintel.plans.dimensions.selections import select_series
+from lintel.plans.dimensions.selections import extract_series, select_series
 from lintel.plans.ingest.landing import land_reply_files, land_workbook_files
 from lintel.plans.ingest.replies import (
     extract_decoded_cubes,
@@ -31,7 +31,7 @@ from lintel.plans.ingest.totals import refresh_totals_incrementally
 from lintel.plans.ingest.upsert import upsert_observations
 from lintel.plans.ingest.workbooks import scan_workbook_cells, select_due_releases
 from lintel.plans.models.areas import cluster_areas, similar_areas
-from lintel.plans.models.commencements import commencement_lag_model
+from lintel.plans.models.commencements import commencement_lag_model, nowcast_commencements
 from lintel.plans.models.seasonality import forecast_approvals, seasonal_adjustment
 from lintel.plans.quality.gaps import interpolate_gaps, series_gaps
 from lintel.plans.quality.labels import (
@@ -60,6 +60,7 @@ from lintel.plans.reports.cube_reports import (
     activity_report,
     activity_report_from_replies,
     approvals_report,
+    approvals_report_from_extracts,
     approvals_report_from_replies,
 )
 from lintel.plans.reports.refresh import refresh_all_reports
@@ -129,6 +130,7 @@ GROUPS = {
         approvals_report,
         activity_report_from_replies,
         approvals_report_from_replies,
+        approvals_report_from_extracts,
         demolitions_report,
         value_not_commenced_report,
         dwellings_not_commenced_report,
@@ -158,6 +160,7 @@ GROUPS = {
         decode_dimensions,
         month_end_calendar,
         select_series,
+        extract_series,
         region_lineage,
         region_rollup,
     ),
@@ -195,6 +198,7 @@ GROUPS = {
         seasonal_adjustment,
         forecast_approvals,
         commencement_lag_model,
+        nowcast_commencements,
         similar_areas,
         cluster_areas,
     ),

@@ -9,6 +9,10 @@ class ConfigurationError(LintelError):
     """A setting that the job needs is missing, or its folders do not belong together."""
 
 
+class ParameterError(LintelError, ValueError):
+    """A job's option is malformed, such as a series key with too few positions."""
+
+
 class MissingInputError(LintelError):
     """A table, vintage, release or usable reply that the job needs is not there."""
 

@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lintel.errors import ParameterError
 from lintel.functions.columns import all_of
 
 STATE_CODE_LENGTH = 6
@@ -27,7 +28,8 @@ def matches_series_key(key: str, columns: Sequence[str]) -> Column:
     """
     positions = key.split(".")
     if len(positions) != len(columns):
-        raise ValueError(f"series key {key!r} needs one position for each of {', '.join(columns)}")
+        names = ", ".join(columns)
+        raise ParameterError(f"series key {key!r} needs one position for each of {names}")
     return has_codes(
         **{
             column: [member for member in position.split("+") if member]

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lintel.errors import ParameterError
 from lintel.functions.columns import as_column
 from lintel.functions.text import matches
 
@@ -41,7 +42,7 @@ class Frequency:
     def period(self, text: str) -> int:
         """The period that a job parameter such as ``2024-07`` or ``2024Q3`` names."""
         if not re.fullmatch(self.pattern, text):
-            raise ValueError(f"{text!r} is not a {self.unit}")
+            raise ParameterError(f"{text!r} is not a {self.unit}")
         return int(text[:4]) * self.per_year + int(text[-self.digits :]) - 1
 
     def between(self, first: str, last: str) -> range:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lintel.datasets import Cube
 from lintel.functions.numbers import finite
+from lintel.operators.skew import gather
 
 DELIVERY_ORDER = ("published_at", "obs_id")
 
@@ -27,6 +28,25 @@ def newest(
     return groups.agg(F.max_by(F.struct(*values), rank).alias("_last")).select(*keys, "_last.*")
 
 
+def newest_deliveries(
+    deliveries: DataFrame,
+    cell: Sequence[str],
+    by: Sequence[str],
+    values: Sequence[str] = ("obs_value",),
+) -> DataFrame:
+    """The ``values`` of each cell's latest delivery, partitioned and sorted ``by`` some keys.
+
+    Most cells are delivered once or twice, so reducing them before the shuffle would gain nothing.
+    Only keys that were fetched again and again are reduced first.
+    """
+    kept = [*DELIVERY_ORDER, "obs_value"]
+    keys = list(dict.fromkeys([*by, *cell]))
+    gathered = gather(
+        deliveries.select(*keys, *kept), by, lambda hot: newest(hot, keys, DELIVERY_ORDER, kept)
+    )
+    return newest(gathered, keys, DELIVERY_ORDER, values)
+
+
 def has_valid_period(cube: Cube) -> Column:
     """Whether a delivery has the cube's frequency and a well-formed period."""
     return (F.col("freq") == cube.frequency.code) & cube.frequency.is_valid("time_period")
@@ -39,10 +59,11 @@ def valid_deliveries(log: DataFrame, cube: Cube) -> DataFrame:
     )
 
 
-def current_figures(deliveries: DataFrame, cube: Cube) -> DataFrame:
+def current_figures(deliveries: DataFrame, cube: Cube, by: Sequence[str] = ()) -> DataFrame:
     """Codes, ``period`` and ``obs_value`` of each cell's latest delivery.
 
     From here on a series has at most one row per period, so the calendar bounds any window or
-    list over one series, however often its figures were delivered.
+    list over one series, however often its figures were delivered. The figures are partitioned
+    by series, or ``by`` other keys, so grouping or joining on those needs no further shuffle.
     """
-    return newest(deliveries, [*cube.series, "period"], DELIVERY_ORDER, ["obs_value"])
+    return newest_deliveries(deliveries, [*cube.series, "period"], by or cube.series)

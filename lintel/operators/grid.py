@@ -8,8 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lintel.operators.sizing import collect_at_most
 from lintel.operators.trailing import timeline, with_calendar_totals
 
+MAX_PERIOD_COLUMNS = 10_000
+
 
 @dataclass(frozen=True)
 class PeriodGrid:
@@ -23,7 +26,7 @@ class PeriodGrid:
 
     @classmethod
     def of(cls, rows: DataFrame) -> PeriodGrid:
-        """One grid for a whole table."""
+        """One grid for a whole table. It reads the rows again, so pass those before any shuffle."""
         distinct = rows.select("period").distinct()
         return cls(distinct.agg(F.sort_array(F.collect_list("period"))).scalar())
 
@@ -82,6 +85,12 @@ class PeriodGrid:
         )
 
 
+def periods_in(rows: DataFrame) -> list[int]:
+    """The distinct periods in order, to name the columns of a wide table by."""
+    found = collect_at_most(rows.select("period").distinct(), MAX_PERIOD_COLUMNS, "period columns")
+    return sorted(row.period for row in found)
+
+
 def interpolate(figures: DataFrame, series: Sequence[str]) -> DataFrame:
     """Every calendar period from each series' first value to its last, with ``filled_value``.
 

@@ -33,7 +33,8 @@ def derive_from_totals(
 
     Adds ``derived_value``, ``step_no`` and ``derived_from``. Each step uses only what was known
     before it. A key's figures become one row as wide as the code list, so all the steps run
-    after a single shuffle, vectorised over a batch of keys.
+    in one task, vectorised over a batch of keys. Pass figures that are partitioned by ``keys``,
+    which keeps the many empty columns of those rows off the network.
     """
     components = components_of(parents)
     # A total that the list lacks comes last: it can be known, but is never derived.
@@ -60,9 +61,8 @@ def derive_from_totals(
 
     added = f"{dimension} string, derived_value double, step_no int, derived_from string"
     schema = StructType([*figures.select(*keys).schema, *StructType.fromDDL(added)])
-    # Shuffling before the rows are widened keeps their many empty columns off the network.
-    narrow = figures.where(F.col(dimension).isin(codes)).repartition(*keys)
-    return side_by_side(narrow, keys, columns).mapInArrow(derive, schema)
+    listed = figures.where(F.col(dimension).isin(codes))
+    return side_by_side(listed, keys, columns).mapInArrow(derive, schema)
 
 
 def _steps(

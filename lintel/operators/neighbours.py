@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lintel.errors import ParameterError
 from lintel.operators.ordering import number_rows
 from lintel.session import send_with_tasks
 from lintel.storage import checkpoint
@@ -41,7 +42,7 @@ def most_correlated(
     all if there are fewer, with their true correlations; about ``recall`` of them are the best.
     """
     if block_size < 2 * (peers + 1):
-        raise ValueError(f"blocks of {block_size} series cannot guarantee {peers} peers")
+        raise ParameterError(f"blocks of {block_size} series cannot guarantee {peers} peers")
     profiles = checkpoint(profiles.select("key", "profile"))
     size = profiles.count()
     blocks = math.ceil(size / block_size)

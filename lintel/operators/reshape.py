@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.errors import MissingInputError, SchemaError
+from lintel.errors import MissingInputError, ParameterError, SchemaError
 from lintel.functions.columns import all_of, constant, quoted
 from lintel.functions.numbers import finite
 from lintel.functions.periods import QUARTERLY, Frequency
@@ -83,7 +83,7 @@ def column_period(frequency: Frequency, name: str) -> int:
     spelled = re.fullmatch(rf"{frequency.code.lower()}([0-9]{{4}})_([0-9]+)", name)
     try:
         return frequency.period(frequency.separator.join(spelled.groups()) if spelled else name)
-    except ValueError:
+    except ParameterError:
         raise SchemaError(f"column {name} is neither a dimension nor a {frequency.unit}") from None
 
 

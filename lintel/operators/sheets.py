@@ -14,7 +14,8 @@ from lintel.functions.numbers import is_marker
 from lintel.functions.periods import QUARTERLY
 
 CELL = ("file_id", "row_no", "col_no")
-COLUMNS_PER_BAND = 32
+ROWS_PER_STRIP = 128
+_STRIP = ("file_id", "col_no", "_strip")
 
 
 def has_work_type() -> Column:
@@ -61,15 +62,20 @@ def dated_rows(cells: DataFrame) -> DataFrame:
 def series_to_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
     """One row for each of ``headers`` in each dated row of its sheet, blank cells included.
 
-    Adds ``row_no``, ``period`` and ``obs_value``. A sheet is cut into bands of columns first, so
-    that a very wide one is spread over many tasks.
+    Adds ``row_no``, ``period`` and ``obs_value``. Each column is cut into strips of a few rows,
+    which are joined whole. So the joins move one row per strip rather than one per cell, and even
+    a very large sheet is spread over many tasks.
     """
-    banded = headers.withColumn("_band", F.floor(F.col("col_no") / COLUMNS_PER_BAND))
-    rows_per_band = dated_rows(cells).join(banded.select("file_id", "_band").distinct(), "file_id")
-    grid = banded.join(rows_per_band, ["file_id", "_band"]).drop("_band")
-    figures = figure_cells(cells).groupBy(*CELL).agg(F.max("number").alias("obs_value"))
+    dated = date_cells(cells).withColumn("period", QUARTERLY.of_date("day"))
+    dates = _strips(dated, "period").select("file_id", "_strip", F.col("_cells").alias("_dates"))
+    figures = _strips(figure_cells(cells), "number").select(
+        *_STRIP, F.col("_cells.row_no").alias("_rows"), F.col("_cells.number").alias("_numbers")
+    )
     # Cells compress so well that Spark would take far too many of them for a broadcast.
-    return grid.join(figures.hint("merge"), list(CELL), "left")
+    strips = headers.join(dates, "file_id").join(figures.hint("merge"), list(_STRIP), "left")
+    rows = strips.select(*headers.columns, "_rows", "_numbers", F.inline("_dates"))
+    place = F.array_position("_rows", F.col("row_no")).cast("int") - 1
+    return rows.withColumn("obs_value", F.get("_numbers", place)).drop("_rows", "_numbers")
 
 
 def in_dated_rows(chosen: DataFrame, cells: DataFrame) -> DataFrame:
@@ -77,13 +83,31 @@ def in_dated_rows(chosen: DataFrame, cells: DataFrame) -> DataFrame:
     return chosen.join(dated_rows(cells), ["file_id", "row_no"], "left_semi")
 
 
-def marker_cells(cells: DataFrame) -> DataFrame:
-    """Cells of dated rows that hold text such as ``np`` in place of a figure."""
-    return in_dated_rows(figure_cells(cells).where(is_marker("text")), cells)
+def unusable_content(cells: DataFrame) -> DataFrame:
+    """What lies below the preamble but gives no figure, with its place, ``fault`` and ``text``.
+
+    An ``undated_row`` is listed once, with the text of its first column. In the other rows, each
+    cell that holds text such as ``np`` in place of a figure is ``not_number``.
+    """
+    body, is_first = below_preamble(cells), F.col("col_no") == DATE_COLUMN
+    has_date = F.bool_or(is_first & F.col("day").isNotNull())
+    rows = body.groupBy("file_id", "row_no").agg(
+        F.when(has_date, "not_number").otherwise("undated_row").alias("fault")
+    )
+    texts = body.where(F.when(is_first, F.col("day").isNull()).otherwise(is_marker("text"))).select(
+        "file_id",
+        "row_no",
+        F.when(is_first, "undated_row").otherwise("not_number").alias("fault"),
+        F.when(~is_first, F.col("col_no")).alias("col_no"),
+        "text",
+    )
+    found = rows.join(texts, ["file_id", "row_no", "fault"], "left")
+    return found.where((F.col("fault") == "undated_row") | F.col("col_no").isNotNull())
 
 
-def undated_rows(cells: DataFrame) -> DataFrame:
-    """Rows below the preamble that have content but no date, with their first column's ``text``."""
-    first_column = F.when(F.col("col_no") == DATE_COLUMN, F.col("text"))
-    undated = below_preamble(cells).join(dated_rows(cells), ["file_id", "row_no"], "left_anti")
-    return undated.groupBy("file_id", "row_no").agg(F.max(first_column).alias("text"))
+def _strips(cells: DataFrame, value: str) -> DataFrame:
+    """The ``_cells`` of each strip that have a ``value``, as an array of row number and value."""
+    strip = F.floor(F.col("row_no") / ROWS_PER_STRIP)
+    filled = cells.where(F.col(value).isNotNull()).withColumn("_strip", strip)
+    found = F.sort_array(F.collect_set(F.struct("row_no", value)), asc=False)
+    return filled.groupBy(*_STRIP).agg(found.alias("_cells"))

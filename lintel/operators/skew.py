@@ -1,4 +1,4 @@
-"""Finding keys that hold much of a table, and joining on them without overloading one task.
+"""Finding keys that hold much of a table, and shuffling or joining without overloading a task.
 
 Spark splits a skewed join by itself only if both sides come straight from a shuffle. That is not
 so where rows meet an aggregate of their own group, which is the usual case in this library.
@@ -6,16 +6,18 @@ so where rows meet an aggregate of their own group, which is the usual case in t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.sizing import BROADCAST_BYTES, fits_broadcast
 
-HOT_KEY_ROWS = 500_000
+HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1000
 SALTS = 256
+# How often a sample is to see a key that is just hot.
+_SIGHTINGS = 40
 
 
 def find_hot_keys(
@@ -23,15 +25,31 @@ def find_hot_keys(
 ) -> Column | None:
     """A condition that holds for the keys with about ``min_rows`` rows or more, if there are any.
 
-    It is for choosing a plan, never a result. A sample just large enough to see each such key a
-    hundred times finds them without a large shuffle. Only the ``MAX_HOT_KEYS`` most frequent are
-    named, as none of the others can hold more than a thousandth of the rows.
+    It is for choosing a plan, never a result. Where such keys are too many to name, it holds for
+    all keys.
     """
-    fraction, key_hash = min(1.0, 100 / min_rows), F.xxhash64(*keys)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash).count()
-    hot = sampled.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
-    hashes = [found for found, _ in hot.take(MAX_HOT_KEYS)]
-    return key_hash.isin(hashes) if hashes else None
+    hashes = _hottest(rows, keys, min_rows)
+    if len(hashes) == MAX_HOT_KEYS:
+        return F.lit(True)
+    return F.xxhash64(*keys).isin(hashes) if hashes else None
+
+
+def gather(
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Partition rows by ``keys``, so that all grouping and windows within a key share one shuffle.
+
+    The rows of hot keys first pass through ``reduce``, an aggregation that keeps the columns and
+    leaves a key only so many rows, such as one per period. For the other keys it would save
+    little and cost a second shuffle. ``rows`` should be cheap to read again.
+    """
+    is_hot = find_hot_keys(rows, keys, hot_rows)
+    if is_hot is not None:
+        rows = rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
+    return rows.repartition(*keys)
 
 
 def salted_lookup(
@@ -40,12 +58,13 @@ def salted_lookup(
     """Left-join a table of any size, with few rows per key, to rows that are cheap to read twice.
 
     The lookup rows of hot keys are repeated, and each partition of ``rows`` meets one copy.
-    Salting by partition also spreads rows that are exact copies of each other.
+    Salting by partition also spreads rows that are exact copies of each other. The
+    ``MAX_HOT_KEYS`` most frequent keys are salted; no other holds a thousandth of the rows.
     """
-    is_hot = find_hot_keys(rows, keys, hot_rows)
-    if is_hot is None:
+    hashes = _hottest(rows, keys, hot_rows)
+    if not hashes:
         return rows.join(lookup, list(keys), "left")
-    salts = F.when(is_hot, SALTS).otherwise(1)
+    salts = F.when(F.xxhash64(*keys).isin(hashes), SALTS).otherwise(1)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
@@ -58,3 +77,11 @@ def skew_safe_lookup(
     if fits_broadcast(lookup, max_bytes):
         return rows.join(F.broadcast(lookup), list(keys), "left")
     return salted_lookup(rows, lookup.hint("merge"), keys)
+
+
+def _hottest(rows: DataFrame, keys: Sequence[str], min_rows: int) -> list[int]:
+    """The hashes of the most frequent hot keys, from a sample just large enough to see them."""
+    fraction = min(1.0, _SIGHTINGS / min_rows)
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hot = sampled.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
+    return [found for found, _ in hot.take(MAX_HOT_KEYS)]

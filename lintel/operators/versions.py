@@ -8,23 +8,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.periods import start_of_hour
+from lintel.operators.figures import newest
 from lintel.storage import checkpoint
 
 
 def number_versions(
-    values: DataFrame, keys: Sequence[str], is_hot: Column | None = None
+    deliveries: DataFrame, keys: Sequence[str], is_hot: Column | None = None
 ) -> DataFrame:
-    """One row per run of equal ``obs_value``, from rows unique in ``keys`` and ``published_at``.
+    """One row per run of equal ``obs_value``. Of deliveries at one moment, the last one counts.
 
     Gives ``version_no`` and the span from ``valid_from`` to ``valid_to``. Keys that meet ``is_hot``
     are too large for one task and are worked an hour at a time, with the same result.
     """
-    values = values.select(*keys, F.col("published_at").alias("valid_from"), "obs_value")
+    start = F.col("published_at").alias("valid_from")
+    rows = deliveries.select(*keys, start, "obs_id", "obs_value")
+
+    def values(part: DataFrame) -> DataFrame:
+        return newest(part, [*keys, "valid_from"], ["obs_id"], ["obs_value"])
+
+    usual = rows if is_hot is None else rows.where(~is_hot)
+    versions = _runs(values(usual.repartition(*keys)), keys)
     if is_hot is None:
-        return _runs(values, keys)
-    pieces = values.where(is_hot).withColumn("_hour", start_of_hour("valid_from"))
-    stitched = _stitch(checkpoint(_runs(pieces, [*keys, "_hour"])), keys)
-    return _runs(values.where(~is_hot), keys).unionByName(stitched)
+        return versions
+    pieces = values(rows.where(is_hot)).withColumn("_hour", start_of_hour("valid_from"))
+    return versions.unionByName(_stitch(checkpoint(_runs(pieces, [*keys, "_hour"])), keys))
 
 
 def _runs(values: DataFrame, keys: Sequence[str]) -> DataFrame:

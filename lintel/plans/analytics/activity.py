@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lintel.datasets import ACTIVITY, ORIGINAL_AT_CURRENT_PRICES
 from lintel.functions.codes import has_codes
 from lintel.functions.periods import QUARTERLY
+from lintel.operators.figures import current_figures
 from lintel.operators.grid import PeriodGrid
 from lintel.operators.reshape import side_by_side
 from lintel.operators.trailing import timeline, with_row_totals
-from lintel.sources.cubes import read_figures
+from lintel.sources.cubes import read_deliveries, read_figures
 
 # The published versions of one figure.
 VERSIONS = {
@@ -25,8 +26,8 @@ VERSIONS = {
 def activity_year_end_all_bases(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trailing-year totals of every activity series, the constant-price and adjusted ones too."""
     series = ACTIVITY.series
-    figures = read_figures(spark, input_dir, ACTIVITY)
-    dense = PeriodGrid.of(figures).densify(figures, series)
+    deliveries = read_deliveries(spark, input_dir, ACTIVITY)
+    dense = PeriodGrid.of(deliveries).densify(current_figures(deliveries, ACTIVITY), series)
     values = F.count("obs_value").over(timeline(series).rowsBetween(-3, 0))
     return with_row_totals(dense, series, {"year_end": "obs_value"}, 4).select(
         *ACTIVITY.dimensions,
@@ -42,7 +43,8 @@ def implied_adjustments(spark: SparkSession, input_dir: str) -> DataFrame:
     """The price deflators and seasonal and irregular factors that the published versions imply."""
     codes = [name for name in ACTIVITY.dimensions if name not in ORIGINAL_AT_CURRENT_PRICES]
     columns = {name: has_codes(**version) for name, version in VERSIONS.items()}
-    versions = side_by_side(read_figures(spark, input_dir, ACTIVITY), [*codes, "period"], columns)
+    figures = read_figures(spark, input_dir, ACTIVITY, by=codes)
+    versions = side_by_side(figures, [*codes, "period"], columns)
     factors = {
         "price_deflator": F.try_divide(100 * F.col("original_value"), "constant"),
         "seasonal_factor": F.try_divide("original_value", "adjusted"),

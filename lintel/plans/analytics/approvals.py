@@ -54,12 +54,11 @@ def value_per_dwelling(spark: SparkSession, input_dir: str) -> DataFrame:
     The yearly figure is a ratio of sums, so that a month with few dwellings weighs little.
     """
     measures = {"dwelling_units": DWELLINGS_APPROVED, "jobs_value": VALUE_APPROVED}
-    figures = read_figures(
-        spark, input_dir, APPROVALS, measure=measures.values(), building_type=RESIDENTIAL_TYPES
-    )
     series = APPROVALS.series_without("measure")
+    selection = {"measure": measures.values(), "building_type": RESIDENTIAL_TYPES}
+    figures = read_figures(spark, input_dir, APPROVALS, by=series, **selection)
     columns = {name: has_codes(measure=code) for name, code in measures.items()}
-    months = side_by_side(figures.repartition(*series), [*series, "period"], columns).dropna()
+    months = side_by_side(figures, [*series, "period"], columns).dropna()
     totalled = with_calendar_totals(months, series, {f"year_{name}": name for name in measures}, 12)
     return totalled.select(
         *[name for name in APPROVALS.dimensions if name in series],

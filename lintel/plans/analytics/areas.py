@@ -19,7 +19,7 @@ KIND_COLUMNS = {f"units_{code}": code for code in DWELLING_KINDS}
 
 def top_small_areas(spark: SparkSession, input_dir: str, *, places: int = 3) -> DataFrame:
     """Each state's busiest small areas by trailing-year dwelling approvals, month by month."""
-    figures = read_figures(spark, input_dir, APPROVALS, **SMALL_AREA_DWELLINGS)
+    figures = read_figures(spark, input_dir, APPROVALS, by=["region"], **SMALL_AREA_DWELLINGS)
     totalled = with_calendar_totals(figures, ["region"], {"year_end": "obs_value"}, 12)
     complete = totalled.select("region", "period", "year_end").dropna()
     competing = checkpoint(complete).withColumn("state_code", state_code())
@@ -81,5 +81,5 @@ def monthly_dwelling_kinds(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dwellings of the three kinds side by side, for the small-area months that have all three."""
     selection = {**SMALL_AREA_DWELLINGS, "building_type": DWELLING_KINDS}
     columns = {name: has_codes(building_type=code) for name, code in KIND_COLUMNS.items()}
-    figures = read_figures(spark, input_dir, APPROVALS, **selection)
+    figures = read_figures(spark, input_dir, APPROVALS, by=["region"], **selection)
     return side_by_side(figures, ["region", "period"], columns).dropna()

@@ -76,9 +76,8 @@ def dwellings_approved(
     spark: SparkSession, input_dir: str, region_types: Sequence[str]
 ) -> DataFrame:
     """Dwellings ``approved`` per shared series, in the quarters that have all three months."""
-    months = read_figures(
-        spark, input_dir, APPROVALS, measure=DWELLINGS_APPROVED, region_type=region_types
-    )
+    selection = {"measure": DWELLINGS_APPROVED, "region_type": region_types}
+    months = read_figures(spark, input_dir, APPROVALS, by=SHARED_SERIES, **selection)
     quarters = months_to_quarters(months, SHARED_SERIES).dropna()
     return quarters.select(*SHARED_SERIES, "period", F.col("quarter_total").alias("approved"))
 
@@ -86,8 +85,10 @@ def dwellings_approved(
 def dwelling_flows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dwellings ``commenced`` and ``completed`` per shared series and quarter."""
     flows = {"commenced": DWELLINGS_COMMENCED, "completed": DWELLINGS_COMPLETED}
+    own_names = {shared: own for own, shared in SHARED_DIMENSIONS.items()}
+    series = [own_names.get(name, name) for name in SHARED_SERIES]
     figures = read_figures(
-        spark, input_dir, ACTIVITY, measure=flows.values(), **ORIGINAL_AT_CURRENT_PRICES
+        spark, input_dir, ACTIVITY, by=series, measure=flows.values(), **ORIGINAL_AT_CURRENT_PRICES
     )
     columns = {name: has_codes(measure=code) for name, code in flows.items()}
     return side_by_side(
@@ -100,6 +101,7 @@ def _completions(spark: SparkSession, input_dir: str) -> DataFrame:
         spark,
         input_dir,
         ACTIVITY,
+        by=["region"],
         measure=DWELLINGS_COMPLETED,
         sector_own=ALL_SECTORS,
         bld_work_type=TOTAL,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lintel.datasets import CUBES
 from lintel.functions.periods import MONTHLY, QUARTERLY
+from lintel.operators.counting import count_distinct_keys
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_deliveries
 
@@ -38,11 +39,8 @@ def month_end_calendar(
     calendar = month_ends(spark, first_month, last_month)
     Outputs(spark, output_dir).csv("calendar", calendar.select(F.col("date_text").alias("Date")))
     for cube in CUBES:
-        cells = read_deliveries(spark, input_dir, cube).select(*cube.series, "period").distinct()
-        counts = cells.groupBy("period").count()
-        ending = counts.select(
-            cube.frequency.end_date().alias("month_end"),
-            F.col("count").alias(f"{cube.name}_series"),
-        )
+        deliveries, name = read_deliveries(spark, input_dir, cube), f"{cube.name}_series"
+        counts = count_distinct_keys(deliveries, cube.series, "period", name)
+        ending = counts.select(cube.frequency.end_date().alias("month_end"), name)
         calendar = calendar.join(ending, "month_end", "left")
     return calendar.fillna(0)

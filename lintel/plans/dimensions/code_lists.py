@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lintel.datasets import ACTIVITY, APPROVALS
 from lintel.functions.numbers import finite
 from lintel.functions.periods import MONTHLY
+from lintel.operators.counting import count_distinct_numbers
 from lintel.operators.figures import has_valid_period
 from lintel.operators.ordering import number_rows
 from lintel.sinks.outputs import Outputs
@@ -59,8 +60,8 @@ def building_type_dimension(
     dimension = listed.select(F.col("list_position").cast("int"), "code", "building_type")
     dimension = dimension.join(totals.distinct(), "code", "left")
     for cube, column in ((APPROVALS, "building_type"), (ACTIVITY, "type_bldg")):
-        uses = read_table(spark, input_dir, cube.table).groupBy(F.col(column).alias("code"))
-        counts = uses.agg(F.count_distinct("obs_id").alias(f"{cube.name}_observations"))
+        uses = read_table(spark, input_dir, cube.table).withColumnRenamed(column, "code")
+        counts = count_distinct_numbers(uses, ["code"], "obs_id", f"{cube.name}_observations")
         dimension = dimension.join(counts, "code", "left")
     others = dimension.drop("list_position").columns
     return dimension.select("list_position", *others).fillna(0).fillna(False)

@@ -49,11 +49,12 @@ def region_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     Only small areas are added, so that no published total is counted twice.
     """
     routes = _routes(checkpoint(read_regions(spark, input_dir).current))
-    figures = read_figures(spark, input_dir, APPROVALS).where(F.col("obs_value").isNotNull())
+    origin = ["region", "region_type"]
+    figures = read_figures(spark, input_dir, APPROVALS, by=origin).dropna(subset="obs_value")
     below = F.col("region") != F.col("ancestor")
     cell = ["ancestor", "region_level", *APPROVALS.series_without("region", "region_type")]
     sums = (
-        figures.join(broadcast_if_small(checkpoint(routes)), ["region", "region_type"])
+        figures.join(broadcast_if_small(checkpoint(routes)), origin)
         .groupBy(*cell, "period")
         .agg(
             F.count_if(below).alias("areas"),

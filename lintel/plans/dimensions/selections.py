@@ -1,4 +1,4 @@
-"""Evaluating saved series keys such as ``..CUR....10.Q`` against their cubes."""
+"""Evaluating series keys such as ``..CUR....10.Q`` against their cubes."""
 
 from __future__ import annotations
 
@@ -7,15 +7,41 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.datasets import CUBES, Cube
-from lintel.functions.codes import series_code
+from lintel.datasets import APPROVALS, CUBES, Cube
+from lintel.errors import ParameterError
+from lintel.functions.codes import matches_series_key, series_code
 from lintel.functions.columns import all_of, any_of
-from lintel.operators.reshape import stack
+from lintel.operators.figures import current_figures
+from lintel.operators.grid import periods_in
+from lintel.operators.reshape import periods_to_columns, stack
 from lintel.sinks.outputs import Outputs
+from lintel.sources.cubes import read_codebook, read_deliveries
 from lintel.sources.tables import read_table
 from lintel.storage import stage
 
 
+def extract_series(
+    spark: SparkSession, input_dir: str, *, cube_name: str = APPROVALS.name, series_key: str = ""
+) -> DataFrame:
+    """The series that one key selects, with labels for codes and a column for each period.
+
+    The key has one position per dimension and one for the frequency, as in ``..CUR....10.Q``;
+    without a key the whole cube is taken. ``series_code`` tells equally labelled series apart.
+    """
+    cubes = {cube.name: cube for cube in CUBES}
+    if cube_name not in cubes:
+        raise ParameterError(f"there is no cube {cube_name!r}, only {' and '.join(cubes)}")
+    cube = cubes[cube_name]
+    deliveries = read_deliveries(spark, input_dir, cube)
+    if series_key:
+        deliveries = deliveries.where(matches_series_key(series_key, cube.key_columns))
+    figures = current_figures(deliveries, cube)
+    wide = periods_to_columns(figures, cube.series, cube.frequency, periods_in(deliveries))
+    coded = wide.withColumn("series_code", series_code(cube.dimensions))
+    labelled = read_codebook(spark, input_dir).decode(coded, cube.dimensions)
+    return labelled.select("series_code", *cube.dimensions, *wide.drop(*cube.series).columns)
+
+
 def select_series(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The series that each saved key selects, with their numbers of observations.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lintel.datasets import APPROVALS, RESIDENTIAL_TYPES, SMALL_AREA, TOTAL, VINTAGES
 from lintel.functions.codes import has_codes
 from lintel.functions.periods import MONTHLY
+from lintel.operators.counting import count_distinct_numbers
 from lintel.operators.figures import valid_deliveries
 from lintel.sinks.outputs import Outputs
 from lintel.sources.tables import parameter_table, read_table
@@ -33,23 +34,18 @@ def scan_slices(
     cube = read_table(spark, input_dir, APPROVALS.table)
     landed = Outputs(spark, output_dir).table("approvals_slices", cube, partition_by=_SLICE)
     chosen = has_codes(vintage=VINTAGES, building_type=building_types, region_type=SMALL_AREA)
-    series = (
-        valid_deliveries(landed.where(chosen), APPROVALS)
-        .groupBy(*APPROVALS.series, "vintage")
-        .agg(
-            F.count_distinct("obs_id").alias("observations"),
-            F.min("period").alias("first"),
-            F.max("period").alias("last"),
-        )
+    deliveries = valid_deliveries(landed.where(chosen), APPROVALS)
+    observations = count_distinct_numbers(deliveries, _SLICE, "obs_id", "observations")
+    series = deliveries.groupBy(*APPROVALS.series, "vintage").agg(
+        F.min("period").alias("first"), F.max("period").alias("last")
     )
-    found = series.groupBy(*_SLICE).agg(
-        F.lit(True).alias("present"),
-        F.sum("observations").alias("observations"),
+    coverage = series.groupBy(*_SLICE).agg(
         F.count("*").alias("series_count"),
         F.count_distinct("region").alias("regions"),
         MONTHLY.label(F.min("first")).alias("first_month"),
         MONTHLY.label(F.max("last")).alias("last_month"),
     )
+    found = observations.select(F.lit(True).alias("present"), "*").join(coverage, list(_SLICE))
     slices = [{"vintage": v, "building_type": code} for v in VINTAGES for code in building_types]
     wanted = parameter_table(spark, slices, "vintage string, building_type string")
     return wanted.join(found, list(_SLICE), "left").fillna(0).fillna(False)

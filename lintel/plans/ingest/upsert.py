@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from lintel.datasets import APPROVALS
 from lintel.functions.periods import MONTHLY
+from lintel.operators.figures import current_figures
 from lintel.sinks.batch_tables import UpsertTable
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_figures
-from lintel.sources.replies import latest_received, reply_faults, stage_replies
+from lintel.sources.replies import reply_deliveries, reply_faults, stage_replies
 from lintel.sources.tables import APPROVALS_CODES, read_table
 from lintel.storage import checkpoint
 
@@ -36,7 +37,8 @@ def upsert_observations(
 
     records = stage_replies(messages)
     outputs.quarantine(TABLE, reply_faults(records, [APPROVALS]))
-    batch = checkpoint(latest_received(records, APPROVALS).withColumn("month", MONTHLY.label()))
+    fetched = current_figures(reply_deliveries(records, APPROVALS), APPROVALS)
+    batch = checkpoint(fetched.withColumn("month", MONTHLY.label()))
     table.write(_with_outcome(batch, table.matching(batch.select(*_CELL))), table.last_batch + 1)
     outcome = F.when(F.col("batch_no") == table.last_batch, F.col("outcome")).otherwise("untouched")
     return table.read().withColumn("outcome", outcome).drop("batch_no")

@@ -31,7 +31,7 @@ def similar_areas(
     ``block_size`` areas the search is approximate, and checks its own accuracy.
     """
     months = MONTHLY.between(first_month, last_month)
-    figures = read_figures(spark, input_dir, APPROVALS, **SMALL_AREA_DWELLINGS)
+    figures = read_figures(spark, input_dir, APPROVALS, by=["region"], **SMALL_AREA_DWELLINGS)
     recent = figures.where(F.col("period").between(months[0], months[-1])).dropna()
     profiles = series_histories(recent, ["region"]).select(
         F.col("region").alias("key"), F.map_values("history").alias("profile")

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from lintel.datasets import STATE
+from lintel.functions.periods import QUARTERLY
 from lintel.operators.regression import least_squares
+from lintel.operators.skew import skew_safe_lookup
 from lintel.operators.trailing import periods_earlier
 from lintel.plans.analytics.supply import SHARED_SERIES, dwelling_flows, dwellings_approved
 from lintel.storage import checkpoint
 
 LAGS = {"lag0": 0, "lag1": 1, "lag2": 2}
 MIN_EXAMPLES = 12
+_MODEL = tuple(name for name in SHARED_SERIES if name != "region")
 
 
 def commencement_lag_model(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -20,14 +24,42 @@ def commencement_lag_model(spark: SparkSession, input_dir: str) -> DataFrame:
     One least-squares fit per sector, work type and building type, pooling the states. It lets
     starts be estimated from approvals, which are published months earlier.
     """
+    examples = _quarters(spark, input_dir).dropna().select(*_MODEL, "commenced", *LAGS)
+    return _fit(checkpoint(examples))
+
+
+def nowcast_commencements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimate each state's dwelling starts in the quarters for which only approvals are out.
+
+    The estimate applies :func:`commencement_lag_model` to the quarters after a series' last
+    published starts, and is never negative. A series whose model has no fit gets no row.
+    """
+    quarters = checkpoint(_quarters(spark, input_dir))
+    fits = _fit(quarters.dropna()).select(*_MODEL, F.struct("intercept", *LAGS).alias("fit"))
+    published = F.when(F.col("commenced").isNotNull(), F.col("period"))
+    ahead = F.col("period") - F.max(published).over(Window.partitionBy(*SHARED_SERIES))
+    awaited = quarters.withColumn("quarters_ahead", ahead).where(F.col("quarters_ahead") > 0)
+    estimate = F.col("fit.intercept") + sum(F.col("fit")[name] * F.col(name) for name in LAGS)
+    fitted = skew_safe_lookup(awaited, checkpoint(fits), _MODEL)
+    return fitted.where(estimate.isNotNull()).select(
+        *SHARED_SERIES,
+        QUARTERLY.label().alias("quarter"),
+        "quarters_ahead",
+        F.col("lag0").alias("approved"),
+        F.greatest(estimate, F.lit(0.0)).alias("estimated_starts"),
+    )
+
+
+def _quarters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each series' starts per quarter, beside its approvals then and in the two quarters before."""
+    cell = [*SHARED_SERIES, "period"]
     approved = dwellings_approved(spark, input_dir, [STATE]).withColumns(
         {name: periods_earlier("approved", SHARED_SERIES, lag) for name, lag in LAGS.items()}
     )
-    keys = [name for name in SHARED_SERIES if name != "region"]
-    examples = (
-        approved.join(dwelling_flows(spark, input_dir).hint("merge"), [*SHARED_SERIES, "period"])
-        .select(*keys, "commenced", *LAGS)
-        .dropna()
-    )
-    fits = least_squares(checkpoint(examples), keys, "commenced", list(LAGS))
-    return fits.where(fits["examples"] >= MIN_EXAMPLES)
+    both = approved.join(dwelling_flows(spark, input_dir).hint("merge"), cell, "full")
+    return both.select(*cell, "commenced", *LAGS)
+
+
+def _fit(examples: DataFrame) -> DataFrame:
+    fits = least_squares(examples, _MODEL, "commenced", list(LAGS))
+    return fits.where(F.col("examples") >= MIN_EXAMPLES)

@@ -50,10 +50,9 @@ def forecast_approvals(
     """
     last = MONTHLY.period(trained_until)
     series = APPROVALS.series_without("measure")
-    figures = read_figures(spark, input_dir, APPROVALS, measure=DWELLINGS_APPROVED).dropna()
-    training = figures.withColumn("actual", periods_earlier("obs_value", series, -12)).where(
-        F.col("period") <= last
-    )
+    figures = read_figures(spark, input_dir, APPROVALS, by=series, measure=DWELLINGS_APPROVED)
+    values = figures.dropna().withColumn("actual", periods_earlier("obs_value", series, -12))
+    training = values.where(F.col("period") <= last)
     whole, in_last_year = Window.partitionBy(*series), F.col("period") > last - 12
     weight, factor = F.pow(LEVEL_DECAY, last - F.col("period")), F.col("seasonal_factor")
     fitted = with_seasonal_factors(training, series).withColumns(

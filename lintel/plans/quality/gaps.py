@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lintel.datasets import APPROVALS
 from lintel.functions.periods import MONTHLY
+from lintel.operators.figures import current_figures
 from lintel.operators.grid import PeriodGrid, interpolate
 from lintel.operators.trailing import timeline, with_row_totals
-from lintel.sources.cubes import read_figures
+from lintel.sources.cubes import read_deliveries, read_figures
 
 
 def series_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -17,8 +18,9 @@ def series_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A month that no series has is not a gap.
     """
-    figures = read_figures(spark, input_dir, APPROVALS)
-    grid, order = PeriodGrid.of(figures), timeline(APPROVALS.series, "slot")
+    deliveries = read_deliveries(spark, input_dir, APPROVALS)
+    figures = current_figures(deliveries, APPROVALS)
+    grid, order = PeriodGrid.of(deliveries), timeline(APPROVALS.series)
     numbered = grid.place(figures).withColumn("row_no", F.row_number().over(order))
     # Between two values, the slots skipped are the gap and the rows skipped are its nulls.
     after_gaps = numbered.where(F.col("obs_value").isNotNull()).withColumns(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.datasets import ACTIVITY, APPROVALS, ORIGINAL_AT_CURRENT_PRICES
@@ -31,17 +31,20 @@ def reconcile_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     Only families whose total and direct components all have values are compared.
     """
     lists = read_short_lists(spark, input_dir)
-    roles = [
-        role
-        for dimension in DIMENSIONS_WITH_TOTALS
-        for role in _roles(dimension, lists.parents(dimension))
-    ]
-    figures = read_figures(spark, input_dir, APPROVALS).where(F.col("obs_value").isNotNull())
+    parents = {dimension: lists.parents(dimension) for dimension in DIMENSIONS_WITH_TOTALS}
+    roles = [role for dimension in parents for role in _roles(dimension, parents[dimension])]
     # Every figure is copied to the cells of the totals it takes part in, which needs no join.
-    # Those cells share its other codes, so the copies are made after the shuffle.
+    # Those cells share its other codes, so the copies are made after the shuffle. Most regions
+    # publish only the total of some dimensions, and get no copies for those.
     shared = [*APPROVALS.series_without(*DIMENSIONS_WITH_TOTALS), "period"]
+    parts = {
+        f"{name}_parts": F.count(_parent(name, parents[name])).over(Window.partitionBy(*shared))
+        for name in parents
+    }
     members = (
-        figures.repartition(*shared)
+        read_figures(spark, input_dir, APPROVALS, by=shared)
+        .where(F.col("obs_value").isNotNull())
+        .withColumns(parts)
         .select(*shared, "obs_value", F.inline(F.array(*roles)))
         .where(F.col("components").isNotNull())
     )
@@ -65,21 +68,22 @@ def reconcile_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 def reconcile_stock_and_flow(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether work under construction equals last quarter's, plus starts, less completions."""
     bases = {code: basis for basis, codes in STOCKS_AND_FLOWS.items() for code in codes.values()}
-    figures = read_figures(spark, input_dir, ACTIVITY, measure=bases, **ORIGINAL_AT_CURRENT_PRICES)
-    series = [*ACTIVITY.series_without("measure", *ORIGINAL_AT_CURRENT_PRICES), "basis"]
+    selection = {"measure": bases, **ORIGINAL_AT_CURRENT_PRICES}
+    shared = ACTIVITY.series_without(*selection)
+    figures = read_figures(spark, input_dir, ACTIVITY, by=shared, **selection)
+    series = [*shared, "basis"]
     basis = F.try_element_at(constant(bases, "map<string,string>"), "measure")
     parts = {
         part: F.col("measure").isin([codes[part] for codes in STOCKS_AND_FLOWS.values()])
         for part in ("commenced", "completed", "closing_stock")
     }
-    quarters = side_by_side(
-        figures.withColumn("basis", basis).repartition(*series), [*series, "period"], parts
-    ).withColumn("opening_stock", periods_earlier("closing_stock", series, 1))
+    quarters = side_by_side(figures.withColumn("basis", basis), [*series, "period"], parts)
+    quarters = quarters.withColumn("opening_stock", periods_earlier("closing_stock", series, 1))
     change = F.col("closing_stock") - F.col("opening_stock")
     residual = F.round(change - F.col("commenced") + F.col("completed"), 3)
     return quarters.where(residual.isNotNull()).select(
         "basis",
-        *series[:-1],
+        *shared,
         QUARTERLY.label().alias("quarter"),
         "opening_stock",
         *parts,
@@ -96,7 +100,7 @@ def derive_missing_types(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     parents = read_short_lists(spark, input_dir).parents("building_type")
     keys = [*APPROVALS.series_without("building_type"), "period"]
-    figures = read_figures(spark, input_dir, APPROVALS)
+    figures = read_figures(spark, input_dir, APPROVALS, by=keys)
     return derive_from_totals(figures, keys, "building_type", parents).select(
         *APPROVALS.dimensions,
         MONTHLY.label().alias("month"),
@@ -106,16 +110,20 @@ def derive_missing_types(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _parent(dimension: str, parents: Mapping[str, str | None]) -> Column:
+    return F.try_element_at(constant(parents, "map<string,string>"), dimension)
+
+
 def _roles(dimension: str, parents: Mapping[str, str | None]) -> list[Column]:
     """A figure as a total and as a component: the total's codes and its number of components."""
     sizes = {total: len(members) for total, members in components_of(parents).items()}
-    parent = F.try_element_at(constant(parents, "map<string,string>"), dimension)
-    return [
+    roles = [
         F.struct(
             F.lit(dimension.upper()).alias("dimension"),
             *[(total if d == dimension else F.col(d)).alias(d) for d in DIMENSIONS_WITH_TOTALS],
             F.try_element_at(constant(sizes, "map<string,int>"), total).alias("components"),
             F.lit(is_total).alias("is_total"),
         )
-        for is_total, total in ((True, F.col(dimension)), (False, parent))
+        for is_total, total in ((True, F.col(dimension)), (False, _parent(dimension, parents)))
     ]
+    return [F.when(F.col(f"{dimension}_parts") > 0, role) for role in roles]

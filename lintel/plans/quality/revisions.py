@@ -12,7 +12,7 @@ from lintel.datasets import ACTIVITY, APPROVALS
 from lintel.functions.columns import constant
 from lintel.functions.periods import MONTHLY, QUARTERLY, start_of_day
 from lintel.functions.releases import release_month
-from lintel.operators.figures import DELIVERY_ORDER, newest
+from lintel.operators.figures import newest_deliveries
 from lintel.operators.sheets import series_headers, series_to_rows
 from lintel.operators.sizing import broadcast_if_small
 from lintel.operators.skew import HOT_KEY_ROWS, find_hot_keys
@@ -40,8 +40,7 @@ def revision_history(
     """
     deliveries = read_deliveries(spark, input_dir, APPROVALS)
     cell = [*APPROVALS.series, "period"]
-    values = newest(deliveries, [*cell, "published_at"], ["obs_id"], ["obs_value"])
-    versions = number_versions(values, cell, find_hot_keys(deliveries, cell, hot_cell_rows))
+    versions = number_versions(deliveries, cell, find_hot_keys(deliveries, cell, hot_cell_rows))
     history = versions.select(
         *APPROVALS.dimensions,
         MONTHLY.label().alias("month"),
@@ -67,17 +66,13 @@ def year_end_as_published(
     deliveries = read_deliveries(spark, input_dir, ACTIVITY).withColumn(
         "first_run", sum(runs_missed, F.lit(0))
     )
-    states = newest(deliveries, [*series, "period", "first_run"], DELIVERY_ORDER, ["obs_value"])
+    states = newest_deliveries(deliveries, [*series, "period", "first_run"], by=series)
 
     seen = [F.when(F.col("first_run") <= run, F.col("first_run")) for run in range(len(days))]
-    cells = (
-        states.repartition(*series)
-        .groupBy(*series, "period")
-        .agg(
-            F.min("first_run").alias("first_run"),
-            F.max_by("obs_value", "first_run").alias("now"),
-            F.array(*[F.max_by("obs_value", order) for order in seen]).alias("by_run"),
-        )
+    cells = states.groupBy(*series, "period").agg(
+        F.min("first_run").alias("first_run"),
+        F.max_by("obs_value", "first_run").alias("now"),
+        F.array(*[F.max_by("obs_value", order) for order in seen]).alias("by_run"),
     )
     runs = cells.select("*", F.posexplode("by_run").alias("run", "then")).drop("by_run")
     published = F.when(F.col("first_run") <= F.col("run"), F.col("period"))

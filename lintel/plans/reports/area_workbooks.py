@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from lintel.datasets import ALL_DWELLINGS, APPROVALS, COUNCIL_PREFIX, SMALL_AREA
 from lintel.functions.codes import has_codes, state_code
 from lintel.functions.periods import MONTHLY
+from lintel.operators.figures import current_figures
 from lintel.operators.reshape import series_histories
 from lintel.operators.skew import salted_lookup
 from lintel.sinks.outputs import Outputs
 from lintel.sinks.xlsx import write_workbooks
-from lintel.sources.cubes import read_codebook, read_figures
+from lintel.sources.cubes import read_codebook, read_deliveries
 from lintel.sources.xlsx import decode_workbooks
 from lintel.storage import checkpoint
 
@@ -40,9 +41,10 @@ def export_area_workbooks(
     """
     kind = F.col("region_type")
     sheet_name = F.when(kind == SMALL_AREA, SMALL_AREA).otherwise(COUNCIL_PREFIX)
-    figures = read_figures(spark, input_dir, APPROVALS).where(
+    deliveries = read_deliveries(spark, input_dir, APPROVALS).where(
         (kind == SMALL_AREA) | kind.startswith(COUNCIL_PREFIX)
     )
+    figures = current_figures(deliveries, APPROVALS)
     codebook = read_codebook(spark, input_dir)
     series = codebook.decode(
         series_histories(figures, APPROVALS.series), APPROVALS.dimensions, suffix="_label"

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lintel.datasets import APPROVALS, COUNCIL_PREFIX, SMALL_AREA
 from lintel.functions.periods import MONTHLY, financial_year
 from lintel.operators.codebook import RegionList
-from lintel.operators.figures import current_figures, newest
+from lintel.operators.figures import DELIVERY_ORDER, current_figures, newest
 from lintel.operators.grid import PeriodGrid
 from lintel.operators.reshape import sole_figures
 from lintel.sinks.outputs import Outputs
-from lintel.sources.cubes import read_deliveries, read_figures, read_regions
+from lintel.sources.cubes import read_deliveries, read_regions
 
 _CODES = APPROVALS.series_without("region", "region_type")
 
@@ -25,10 +25,10 @@ def small_area_report(
     Areas are stitched by name, so one that was recoded continues. A cell that several region
     codes reach is left empty and quarantined; the stored table counts them in ``claims``.
     """
-    figures = read_figures(spark, input_dir, APPROVALS, region_type=SMALL_AREA)
+    deliveries = read_deliveries(spark, input_dir, APPROVALS, region_type=SMALL_AREA)
     series = ["area", *_CODES]
-    named = _with_name(figures, read_regions(spark, input_dir), "area")
-    dense = PeriodGrid.of(figures).densify_with_totals(
+    named = _named_figures(deliveries, read_regions(spark, input_dir), "area")
+    dense = PeriodGrid.of(deliveries).densify_with_totals(
         sole_figures(named, [*series, "period"]), series, {"year_end": "obs_value"}, 12
     )
     rows = dense.select(
@@ -53,10 +53,10 @@ def council_approvals_report(
 
     Where editions overlap, the later one counts, even if its figure has no value.
     """
-    figures = read_figures(spark, input_dir, APPROVALS)
-    councils = figures.where(F.col("region_type").startswith(COUNCIL_PREFIX))
+    deliveries = read_deliveries(spark, input_dir, APPROVALS)
+    councils = deliveries.where(F.col("region_type").startswith(COUNCIL_PREFIX))
     series = ["council", *_CODES]
-    named = _with_name(councils, read_regions(spark, input_dir), "council")
+    named = _named_figures(councils, read_regions(spark, input_dir), "council")
     counted = newest(
         named, [*series, "period"], ["region_type", "region"], ["region_type", "obs_value"]
     )
@@ -77,7 +77,7 @@ def preview_rows(spark: SparkSession, input_dir: str, *, rows: int = 5) -> DataF
     # The first n figures lie in the first n regions, so no other deliveries need a shuffle.
     regions = deliveries.select("region").distinct().orderBy("region").limit(rows)
     leading = deliveries.join(regions, "region", "left_semi")
-    first = current_figures(leading, APPROVALS).orderBy(*order).limit(rows)
+    first = newest(leading, order, DELIVERY_ORDER, ["obs_value"]).orderBy(*order).limit(rows)
     numbered = first.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
     labelled = read_regions(spark, input_dir).with_label(numbered, "region_label")
     return labelled.select(
@@ -85,6 +85,7 @@ def preview_rows(spark: SparkSession, input_dir: str, *, rows: int = 5) -> DataF
     )
 
 
-def _with_name(figures: DataFrame, regions: RegionList, column: str) -> DataFrame:
-    """Name each region by its label, or by its code so that unlisted regions stay apart."""
+def _named_figures(deliveries: DataFrame, regions: RegionList, column: str) -> DataFrame:
+    """Current figures with their region's label, or its code so that unlisted ones stay apart."""
+    figures = current_figures(deliveries, APPROVALS, by=["region"])
     return regions.with_label(figures, column).withColumn(column, F.coalesce(column, "region"))

@@ -14,8 +14,12 @@ from lintel.functions.columns import all_of, all_present
 from lintel.functions.headers import TOTAL_BUILDINGS, TOTAL_WORK
 from lintel.functions.periods import QUARTERLY
 from lintel.functions.text import replace_whole
-from lintel.operators.reshape import stack
-from lintel.plans.reports.cube_reports import ACTIVITY_REPORT, CUBE_REPORTS, cube_report_rows
+from lintel.plans.reports.cube_reports import (
+    ACTIVITY_REPORT,
+    CUBE_REPORTS,
+    CubeReport,
+    cube_report_rows,
+)
 from lintel.plans.reports.publishing import Layout
 from lintel.plans.reports.sheet_reports import (
     DWELLINGS_NOT_COMMENCED_REPORT,
@@ -43,16 +47,18 @@ def unified_report_facts(
     """
     building_types = read_short_lists(spark, input_dir).labels("building_type")
     conformed = replace_whole("building_type", TOTAL_BUILDINGS, building_types.get(TOTAL))
-    sheet_rows = run_together(
-        spark,
-        *[partial(sheet_report_rows, spark, input_dir, each, run_date) for each in SHEET_REPORTS],
-    )
-    parts = [_facts(cube_report_rows(spark, input_dir, each), each.layout) for each in CUBE_REPORTS]
-    for report, rows in zip(SHEET_REPORTS, sheet_rows):
-        parts.append(_facts(rows, report.layout).withColumn("building_type", conformed))
 
+    def cube_facts(report: CubeReport) -> DataFrame:
+        return _facts(cube_report_rows(spark, input_dir, report), report.layout)
+
+    def sheet_facts(report: SheetReport) -> DataFrame:
+        rows = sheet_report_rows(spark, input_dir, report, run_date)
+        return _facts(rows, report.layout).withColumn("building_type", conformed)
+
+    parts = {report.layout.name: partial(cube_facts, report) for report in CUBE_REPORTS}
+    parts |= {report.layout.name: partial(sheet_facts, report) for report in SHEET_REPORTS}
     outputs = Outputs(spark, output_dir)
-    facts = outputs.table("report_facts", stack(parts), partition_by=["report"])
+    facts = outputs.table_in_parts("report_facts", "report", parts)
     listed = F.coalesce(F.col("building_type").isin(*building_types.values()), F.lit(False))
     unlisted = facts.where(~listed).groupBy("report", "building_type")
     outputs.table("unlisted_building_types", unlisted.agg(F.count("*").alias("facts")))
@@ -73,14 +79,14 @@ def backlog_cover(
         figure = F.col(report.layout.figures[0]).alias(name)
         return rows.where(totals & F.col("state").isNotNull()).select("state", "period", figure)
 
-    dwellings, value = run_together(
+    dwellings, value, starts = run_together(
         spark,
         partial(waiting, DWELLINGS_NOT_COMMENCED_REPORT, "waiting_dwellings"),
         partial(waiting, VALUE_NOT_COMMENCED_REPORT, "waiting_value"),
+        partial(_total_starts, spark, input_dir),
     )
-    backlog = dwellings.join(value, ["state", "period"], "full").join(
-        _total_starts(spark, input_dir), ["state", "period"], "left"
-    )
+    cell = ["state", "period"]
+    backlog = dwellings.join(value, cell, "full").join(starts, cell, "left")
     quarters = F.lit(QUARTERLY.per_year)
     return backlog.select(
         "state",
@@ -130,7 +136,6 @@ def _facts(rows: DataFrame, layout: Layout) -> DataFrame:
     return (
         rows.where(all_present(layout.labels))
         .select(
-            F.lit(layout.name).alias("report"),
             F.col(layout.region_column).alias("region"),
             region_type.cast("string").alias("region_type"),
             "building_work_type",

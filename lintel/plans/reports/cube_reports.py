@@ -24,7 +24,8 @@ from lintel.operators.reshape import measures_to_columns
 from lintel.plans.reports.publishing import Edition, Layout
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_codebook
-from lintel.sources.replies import latest_received, reply_faults, stage_replies
+from lintel.sources.extracts import read_extract_deliveries
+from lintel.sources.replies import reply_deliveries, reply_faults, stage_replies
 from lintel.sources.tables import read_table
 from lintel.storage import checkpoint
 
@@ -111,9 +112,9 @@ class CubeReport:
             if log.where(F.col("vintage") == vintage).isEmpty():
                 raise MissingInputError(f"{self.cube.table} has no rows of vintage {vintage}")
 
-    def figures(self, log: DataFrame, codebook: CodeBook) -> DataFrame:
-        """The current figures of this report's series in a log of deliveries."""
-        return current_figures(valid_deliveries(self.select(log, codebook), self.cube), self.cube)
+    def deliveries(self, log: DataFrame, codebook: CodeBook) -> DataFrame:
+        """The deliveries of this report's series that have a valid period."""
+        return valid_deliveries(self.select(log, codebook), self.cube)
 
     def cells(self, figures: DataFrame, codebook: CodeBook) -> DataFrame:
         """One row per labelled series and period that has figures, the measures side by side."""
@@ -126,27 +127,29 @@ class CubeReport:
         )
         return measures_to_columns(labelled, [*labels, "period"], self.measures)
 
-    def rows(self, figures: DataFrame, codebook: CodeBook, *, to_sort: bool = False) -> DataFrame:
+    def rows(
+        self, deliveries: DataFrame, codebook: CodeBook, *, to_sort: bool = False
+    ) -> DataFrame:
         """The report's rows, with working columns and in no order.
 
         With ``to_sort`` the totals are computed in ranges of series, which a sort then reuses.
         """
         series = list(self.layout.labels)
-        cells = self.cells(figures, codebook)
+        cells = self.cells(current_figures(deliveries, self.cube, by=["region"]), codebook)
         if to_sort:
             cells = cells.repartitionByRange(*ascending(series))
-        dense = PeriodGrid.of(figures).densify_with_totals(
+        dense = PeriodGrid.of(deliveries).densify_with_totals(
             cells, series, self.layout.year_ends, self.cube.frequency.per_year
         )
         return self.layout.with_period_columns(dense)
 
     def edition(
-        self, figures: DataFrame, codebook: CodeBook, faults: Mapping[str, DataFrame]
+        self, deliveries: DataFrame, codebook: CodeBook, faults: Mapping[str, DataFrame]
     ) -> Edition:
         """Compute the report once, for both its file and its quarantine."""
         layout = self._layout_for(codebook)
         order = [*layout.labels, "period"]
-        rows = self.rows(figures, codebook, to_sort=True)
+        rows = self.rows(deliveries, codebook, to_sort=True)
         if ROW_INDEX in layout.headings:
             rows = number_rows(rows, order, ROW_INDEX)
         else:
@@ -159,8 +162,7 @@ class CubeReport:
     def edition_from_log(self, log: DataFrame, codebook: CodeBook) -> Edition:
         """Compute the report from a log of deliveries."""
         invalid = self.select(log, codebook).where(~has_valid_period(self.cube))
-        figures = self.figures(log, codebook)
-        return self.edition(figures, codebook, {"invalid_periods": invalid})
+        return self.edition(self.deliveries(log, codebook), codebook, {"invalid_periods": invalid})
 
     def _layout_for(self, codebook: CodeBook) -> Layout:
         headings = dict(self.layout.headings)
@@ -256,11 +258,24 @@ def approvals_report_from_replies(
     return _publish_from_replies(APPROVALS_REPORT, spark, input_dir, output_dir, strict)
 
 
+def approvals_report_from_extracts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """The approvals report from the two period-wide extracts, for a team that keeps only those.
+
+    If both extracts hold a month of the same codes, the newer one counts.
+    """
+    codebook = read_codebook(spark, input_dir)
+    deliveries = APPROVALS_REPORT.select(read_extract_deliveries(spark, input_dir), codebook)
+    edition = APPROVALS_REPORT.edition(deliveries, codebook, faults={})
+    return edition.publish(Outputs(spark, output_dir), strict=strict)
+
+
 def cube_report_rows(spark: SparkSession, input_dir: str, report: CubeReport) -> DataFrame:
     """A report's rows for further work: lazy, unsorted and unpublished."""
     codebook = read_codebook(spark, input_dir)
-    figures = report.figures(read_table(spark, input_dir, report.cube.table), codebook)
-    return report.rows(figures, codebook)
+    log = read_table(spark, input_dir, report.cube.table)
+    return report.rows(report.deliveries(log, codebook), codebook)
 
 
 def _publish(
@@ -280,7 +295,7 @@ def _publish_from_replies(
     records = stage_replies(read_table(spark, input_dir, "cube_messages"))
     if records.where("readable").isEmpty():
         raise MissingInputError(f"cube_messages in {input_dir} holds no usable reply")
-    figures = report.select(latest_received(records, report.cube), codebook)
+    deliveries = report.select(reply_deliveries(records, report.cube), codebook)
     faults = {"malformed_replies": reply_faults(records, [report.cube])}
-    edition = report.edition(figures, codebook, faults)
+    edition = report.edition(deliveries, codebook, faults)
     return edition.publish(Outputs(spark, output_dir), strict=strict)

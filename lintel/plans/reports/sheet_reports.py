@@ -25,7 +25,7 @@ from lintel.functions.periods import QUARTERLY
 from lintel.operators.ordering import ascending
 from lintel.operators.presentation import with_constants
 from lintel.operators.reshape import sole_figures, stack
-from lintel.operators.sheets import labelled_headers, marker_cells, series_to_rows, undated_rows
+from lintel.operators.sheets import labelled_headers, series_to_rows, unusable_content
 from lintel.operators.trailing import with_row_totals
 from lintel.plans.reports.publishing import Edition, Layout
 from lintel.sinks.outputs import Outputs
@@ -134,15 +134,14 @@ class SheetReport:
         return Edition(self.layout, rows.select(*self.layout.headings), faults)
 
     def _faults(self, unpacked: DataFrame, rows: DataFrame) -> DataFrame:
-        cells = workbook_cells(unpacked)
+        unreadable = unreadable_files(unpacked).select(
+            "file_id", F.lit("unreadable_file").alias("fault"), F.col("reason").alias("text")
+        )
         cell_name = F.to_json(F.struct(*self.layout.labels, "quarter"))
-        found = {
-            "not_number": marker_cells(cells).select("file_id", "row_no", "col_no", "text"),
-            "undated_row": undated_rows(cells),
-            "unreadable_file": unreadable_files(unpacked).selectExpr("file_id", "reason AS text"),
-            "given_twice": rows.where("claims > 1").select("file_id", cell_name.alias("text")),
-        }
-        faults = stack(part.withColumn("fault", F.lit(fault)) for fault, part in found.items())
+        given_twice = rows.where(F.col("claims") > 1).select(
+            "file_id", F.lit("given_twice").alias("fault"), cell_name.alias("text")
+        )
+        faults = stack([unusable_content(workbook_cells(unpacked)), unreadable, given_twice])
         return faults.select("file_id", "row_no", "col_no", "fault", F.col("text").alias("detail"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lintel.datasets import ACTIVITY, DEFAULT_RUN_DATE
 from lintel.functions.codes import series_code
 from lintel.functions.periods import QUARTERLY
+from lintel.operators.figures import current_figures
 from lintel.operators.ordering import number_rows
 from lintel.operators.presentation import with_headings
 from lintel.operators.sheets import CELL
@@ -26,7 +27,8 @@ _LABELS = ACTIVITY_REPORT.layout.labels
 def filter_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     """The original activity figures at current prices, as a labelled long extract."""
     codebook = read_codebook(spark, input_dir)
-    figures = ACTIVITY_REPORT.figures(read_table(spark, input_dir, ACTIVITY.table), codebook)
+    deliveries = ACTIVITY_REPORT.deliveries(read_table(spark, input_dir, ACTIVITY.table), codebook)
+    figures = current_figures(deliveries, ACTIVITY, by=["region"])
     coded = figures.withColumn("series_code", series_code(ACTIVITY.dimensions))
     return codebook.decode(coded, ACTIVITY.dimensions).select(
         *[F.col(source).alias(name) for name, source in _LABELS.items()],

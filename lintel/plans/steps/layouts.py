@@ -5,26 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.datasets import ACTIVITY, APPROVALS, NEW_VINTAGE, OLD_VINTAGE, SMALL_AREA, VINTAGES
+from lintel.datasets import ACTIVITY, APPROVALS, SMALL_AREA, VINTAGES
 from lintel.functions.columns import quoted
 from lintel.functions.numbers import finite
 from lintel.functions.periods import MONTHLY, QUARTERLY
-from lintel.operators.figures import DELIVERY_ORDER, newest
-from lintel.operators.grid import PeriodGrid
+from lintel.operators.figures import current_figures, newest_deliveries
+from lintel.operators.grid import PeriodGrid, periods_in
 from lintel.operators.reshape import (
     join_vintages,
     measures_to_columns,
     periods_to_columns,
-    periods_to_rows,
     stack,
 )
 from lintel.plans.ingest.slices import SMALL_AREA_TYPES
 from lintel.plans.reports.cube_reports import ACTIVITY_MEASURES
 from lintel.sources.cubes import read_codebook, read_deliveries, read_figures
+from lintel.sources.extracts import WIDE_EXTRACTS, read_extract_cells
 from lintel.sources.tables import read_table
 
-WIDE_EXTRACTS = {OLD_VINTAGE: "approvals_wide_old", NEW_VINTAGE: "approvals_wide_new"}
-
 
 def pivot_periods(
     spark: SparkSession,
@@ -41,13 +39,7 @@ def pivot_periods(
 
 def unpivot_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     """Both period-wide extracts as long rows, with missing observations as explicit nulls."""
-    long = stack(
-        periods_to_rows(read_table(spark, input_dir, table), APPROVALS.dimensions, MONTHLY).select(
-            F.lit(vintage).alias("vintage"), "*"
-        )
-        for vintage, table in WIDE_EXTRACTS.items()
-    )
-    return long.select(
+    return read_extract_cells(spark, input_dir).select(
         "vintage",
         *APPROVALS.dimensions,
         MONTHLY.label().alias("month"),
@@ -59,15 +51,16 @@ def unpivot_periods(spark: SparkSession, input_dir: str) -> DataFrame:
 def pivot_measures(spark: SparkSession, input_dir: str) -> DataFrame:
     """The coded activity cube with its eight measures side by side."""
     codes = ACTIVITY.series_without("measure")
-    figures = read_figures(spark, input_dir, ACTIVITY)
+    figures = read_figures(spark, input_dir, ACTIVITY, by=codes)
     wide = measures_to_columns(figures, [*codes, "period"], ACTIVITY_MEASURES, strict=True)
     return wide.select(*codes, QUARTERLY.label().alias("quarter"), *ACTIVITY_MEASURES)
 
 
 def densify_series(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every approvals series in every month that any series has; ``observed`` marks real cells."""
-    figures = read_figures(spark, input_dir, APPROVALS)
-    dense = PeriodGrid.of(figures).densify(figures, APPROVALS.series)
+    deliveries = read_deliveries(spark, input_dir, APPROVALS)
+    figures = current_figures(deliveries, APPROVALS)
+    dense = PeriodGrid.of(deliveries).densify(figures, APPROVALS.series)
     return dense.select(
         *APPROVALS.dimensions, MONTHLY.label().alias("month"), "observed", "obs_value"
     )
@@ -112,10 +105,9 @@ def small_area_approvals(spark: SparkSession, input_dir: str) -> DataFrame:
         building_type=SMALL_AREA_TYPES,
         vintage=VINTAGES,
     )
-    months = sorted(deliveries.agg(F.collect_set("period")).first()[0])
     series = [*APPROVALS.series, "vintage"]
-    figures = newest(deliveries, [*series, "period"], DELIVERY_ORDER, ["obs_value"])
-    wide = periods_to_columns(figures, series, MONTHLY, months)
+    figures = newest_deliveries(deliveries, [*series, "period"], by=series)
+    wide = periods_to_columns(figures, series, MONTHLY, periods_in(deliveries))
     codebook = read_codebook(spark, input_dir)
     return codebook.decode(wide, APPROVALS.dimensions).select(
         "vintage", *APPROVALS.dimensions, *wide.drop(*series).columns

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lintel.operators.figures import current_figures
 from lintel.operators.grid import PeriodGrid
 from lintel.operators.reshape import measures_to_columns
 from lintel.plans.reports.backfill import sheet_totals
 from lintel.plans.reports.cube_reports import ACTIVITY_REPORT, APPROVALS_REPORT, CubeReport
-from lintel.sources.cubes import read_figures
+from lintel.sources.cubes import read_deliveries
 from lintel.sources.workbooks import read_archived_cells
 
 
@@ -30,7 +31,8 @@ def trailing_4q_series(spark: SparkSession, input_dir: str, *, min_values: int =
 def _coded_totals(spark: SparkSession, input_dir: str, report: CubeReport) -> DataFrame:
     frequency, totals = report.cube.frequency, report.layout.year_ends
     series = report.cube.series_without("measure")
-    figures = read_figures(spark, input_dir, report.cube)
-    cells = measures_to_columns(figures.repartition(*series), [*series, "period"], report.measures)
-    dense = PeriodGrid.of(figures).densify_with_totals(cells, series, totals, frequency.per_year)
+    deliveries = read_deliveries(spark, input_dir, report.cube)
+    figures = current_figures(deliveries, report.cube, by=series)
+    cells = measures_to_columns(figures, [*series, "period"], report.measures)
+    dense = PeriodGrid.of(deliveries).densify_with_totals(cells, series, totals, frequency.per_year)
     return dense.select(*series, frequency.label().alias(frequency.unit), *totals)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lintel.errors import DataQualityError
+from lintel.session import run_together
 from lintel.sinks.csv_files import read_csv, write_csv
 from lintel.storage import Location, shared_scratch
 
@@ -33,6 +35,25 @@ class Outputs:
         log.info("published table %s/%s", self.folder.path, name)
         return self.read_table(name, rows.schema)
 
+    def table_in_parts(
+        self, name: str, column: str, parts: Mapping[str, Callable[[], DataFrame]]
+    ) -> DataFrame:
+        """Replace a table whose partitions by ``column`` come from independent computations.
+
+        They are planned and run side by side, which is quicker than one plan for their union.
+        """
+
+        def write(folder: Location, compute: Callable[[], DataFrame]) -> StructType:
+            rows = compute()
+            rows.write.parquet(folder.path)
+            return rows.schema
+
+        with self.folder.replacing(name) as staged:
+            writes = [partial(write, staged / f"{column}={value}", parts[value]) for value in parts]
+            schema, *_ = run_together(self.spark, *writes)
+        log.info("published table %s/%s", self.folder.path, name)
+        return self.read_table(name, StructType([StructField(column, StringType()), *schema]))
+
     def partitions(self, name: str, rows: DataFrame, chosen: Sequence[Mapping[str, str]]) -> None:
         """Replace the chosen partitions of a table, also those that now have no rows."""
         columns, staged = list(chosen[0]), self.folder.staging()

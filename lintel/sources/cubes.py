@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +22,14 @@ def read_deliveries(
 
 
 def read_figures(
-    spark: SparkSession, input_dir: str, cube: Cube, **codes: str | Collection[str]
+    spark: SparkSession,
+    input_dir: str,
+    cube: Cube,
+    by: Sequence[str] = (),
+    **codes: str | Collection[str],
 ) -> DataFrame:
-    """The current figure of every cell, of the series that have the given codes."""
-    return current_figures(read_deliveries(spark, input_dir, cube, **codes), cube)
+    """The current figures of the series that have the given codes, partitioned ``by`` some keys."""
+    return current_figures(read_deliveries(spark, input_dir, cube, **codes), cube, by)
 
 
 def read_regions(spark: SparkSession, input_dir: str) -> RegionList:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lintel.datasets import ACTIVITY, APPROVALS
 from lintel.functions.periods import MONTHLY, QUARTERLY
-from lintel.operators.figures import DELIVERY_ORDER, newest, valid_deliveries
+from lintel.operators.figures import DELIVERY_ORDER, newest_deliveries, valid_deliveries
 from lintel.sinks.batch_tables import UpsertTable
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_regions
@@ -106,7 +106,7 @@ def stream_year_end_totals(
 def _latest_years(deliveries: DataFrame) -> DataFrame:
     """One row per series, on the twelve calendar months that end with its latest one."""
     series, kept = APPROVALS.series, [*DELIVERY_ORDER, "obs_value"]
-    cells = newest(deliveries, [*series, "period"], DELIVERY_ORDER, kept)
+    cells = newest_deliveries(deliveries, [*series, "period"], by=series, values=kept)
     age = F.max("period").over(Window.partitionBy(*series)) - F.col("period")
     reported = F.count("obs_value").cast("int")
     return (

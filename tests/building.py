@@ -6,7 +6,7 @@ import io
 import os
 import re
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
@@ -89,6 +89,17 @@ def activity(quarter: str, value: float | None, published: str = "2024-01-01", *
     return ACTIVITY_SERIES | _delivery(quarter, value, published) | changes
 
 
+def fetched_again(delivery: dict, times: int) -> list[dict]:
+    """So many exact copies of a delivery, and as many later ones whose value sometimes changes."""
+    later = [
+        delivery
+        | {"obs_id": next(_ids), "obs_value": float(number // 700 % 3)}
+        | {"published_at": delivery["published_at"] + timedelta(minutes=number // 2)}
+        for number in range(times)
+    ]
+    return [delivery] * times + later
+
+
 def _delivery(period: str, value: float | None, published: str) -> dict:
     return {
         "obs_id": next(_ids),

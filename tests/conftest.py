@@ -10,10 +10,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from lintel.operators.skew import HOT_KEY_ROWS
 from lintel.session import local_session
 from lintel.storage import Location
 from tests.awkward import awkward_tables
-from tests.building import write_tables
+from tests.building import activity, approval, fetched_again, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,15 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def skewed_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The same tables, in which one cell and one group of copies make up most of each cube."""
+    tables = awkward_tables()
+    tables["approvals_obs"] += fetched_again(approval("2021-01", 1.0), HOT_KEY_ROWS)
+    tables["activity_obs"] += fetched_again(activity("2021Q1", 1.0), HOT_KEY_ROWS)
+    return write_tables(tmp_path_factory.mktemp("skewed"), **tables)
+
+
 @pytest.fixture
 def land(tmp_path: Path) -> Callable[..., str]:
     """Add one more file to each of the named tables of this test's input folder."""

@@ -189,6 +189,26 @@ def test_lag_model_equals_a_direct_least_squares_fit(spark, sample_dir):
     assert_same_rows(JOBS["commencement_lag_model"](spark, sample_dir), expected)
 
 
+def test_nowcast_recovers_starts_that_were_held_out(spark, land):
+    random = np.random.default_rng(7)
+    months, quarters = b.months("2020-01", 36), b.quarters(2020, 12)
+    approvals, activity, expected = [], [], []
+    for state, published in (("000001", 10), ("000002", 11), ("never published", 0)):
+        monthly = random.integers(50, 150, len(months)).astype(float)
+        approved = monthly.reshape(-1, 3).sum(axis=1)
+        starts = (4 + np.convolve(approved, [0.5, 0.3, 0.1])).tolist()
+        approvals += [b.approval(*month, region=state) for month in zip(months, monthly)]
+        # A gap among the published quarters is not one to estimate.
+        known = [*starts[:5], None, *starts[6:]][:published]
+        activity += [b.activity(*quarter, region=state) for quarter in zip(quarters, known)]
+        if published:
+            ahead = enumerate(range(published, len(quarters)), 1)
+            expected += [(state, quarters[n], steps, approved[n], starts[n]) for steps, n in ahead]
+    input_dir = land(approvals_obs=approvals, activity_obs=activity)
+    found = JOBS["nowcast_commencements"](spark, input_dir)
+    assert_same_rows(found.drop("sector", "work_type", "building_type"), expected)
+
+
 def test_a_fit_that_is_not_unique_is_null(spark):
     features = {
         "exact": lambda n: (n * 0.1, n * n),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta
 from random import Random
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from lintel.errors import MissingInputError, SchemaError, SizeLimitError
 from lintel.functions.periods import MONTHLY
 from lintel.operators.codebook import ShortLists
+from lintel.operators.counting import count_distinct_keys, count_distinct_numbers
 from lintel.operators.graphs import ancestors, connected_components
 from lintel.operators.grid import PeriodGrid
 from lintel.operators.identities import derive_from_totals
@@ -159,6 +161,16 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, many_partitions):
     assert len({task for key, task in tasks if key == 0}) > 2
 
 
+def test_distinct_counts_hold_at_word_boundaries_and_below_zero(spark, many_partitions):
+    numbers = {"A": [0, 0, 63, 64, -1, -64, -65, 2**63 - 1, -(2**63)], "B": [63, 63], None: [0, 63]}
+    pairs = [(key, number) for key in numbers for number in numbers[key]]
+    rows = spark.createDataFrame(pairs, "key string, number bigint")
+    per_key = count_distinct_numbers(rows, ["key"], "number", "n")
+    assert_same_rows(per_key, Counter(key for key, _ in set(pairs)).items())
+    per_number = count_distinct_keys(rows, ["key"], "number", "n")
+    assert_same_rows(per_number, Counter(number for _, number in set(pairs)).items())
+
+
 def test_a_list_that_should_be_short_is_never_cut_off(spark):
     assert len(collect_at_most(spark.range(3), 3, "things")) == 3
     with pytest.raises(SizeLimitError, match="more than 3 things"):
@@ -175,6 +187,7 @@ def test_hot_keys_get_the_same_versions_in_pieces(spark):
             moment += timedelta(minutes=random.choice([1, 1, 7, 45]))
             rows.append({"key": key, "published_at": moment, "obs_value": value})
     values = spark.createDataFrame(rows, "key string, published_at timestamp_ntz, obs_value double")
+    values = values.withColumn("obs_id", F.lit(0))
     hot = find_hot_keys(values, ["key"], min_rows=1000)
     assert tuples(values.where(hot).select("key").distinct()) == [("hot",)]
     assert_same_rows(

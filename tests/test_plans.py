@@ -32,8 +32,8 @@ def plan(spark, capsys):
 
 def test_a_cube_report_filters_at_the_scan_and_sorts_in_place(spark, awkward_dir, plan):
     codebook = read_codebook(spark, awkward_dir)
-    figures = ACTIVITY_REPORT.figures(read_table(spark, awkward_dir, "activity_obs"), codebook)
-    rows = ACTIVITY_REPORT.rows(figures, codebook, to_sort=True)
+    log = read_table(spark, awkward_dir, "activity_obs")
+    rows = ACTIVITY_REPORT.rows(ACTIVITY_REPORT.deliveries(log, codebook), codebook, to_sort=True)
     text = plan(rows.orderBy(*ascending([*ACTIVITY_REPORT.layout.labels, "period"])))
     assert re.search(r"PushedFilters: .*In\(price_adj, \[CUR,NOM\]\).*EqualTo\(tsest,10\)", text)
     assert text.count("Exchange rangepartitioning") == 1
@@ -59,9 +59,14 @@ def test_a_cube_report_filters_at_the_scan_and_sorts_in_place(spark, awkward_dir
         "year_end_growth",
     ],
 )
-def test_series_jobs_reduce_deliveries_first_and_shuffle_twice(spark, awkward_dir, plan, name):
+def test_series_jobs_scan_and_shuffle_once(spark, awkward_dir, plan, name):
     text = plan(JOBS[name](spark, awkward_dir))
-    assert (text.count("FileScan"), text.count("Exchange")) == (1, 2)
+    assert (text.count("FileScan"), text.count("Exchange")) == (1, 1)
+
+
+def test_a_hot_series_is_reduced_inside_each_task_before_any_shuffle(spark, skewed_dir, plan):
+    text = plan(JOBS["year_end_growth"](spark, skewed_dir))
+    assert (text.count("FileScan"), text.count("Exchange")) == (2, 2)
     assert "partial_max_by" in text.rpartition("Exchange")[2]
 
 
