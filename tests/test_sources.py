@@ -114,6 +114,31 @@ def test_xml_fields_are_found_by_id_and_kept_as_text(spark, land, output):
     assert (output / "xml_observations/dataflow=ACTIVITY").is_dir()
 
 
+def test_observations_nested_in_series_get_the_series_key(spark, land, output):
+    nested = """
+        <generic:Series>
+          <generic:SeriesKey><generic:Value id="REGION" value="007"/></generic:SeriesKey>
+          <generic:Obs>
+            <generic:ObsDimension id="TIME_PERIOD" value="2024-01"/><generic:ObsValue value="3"/>
+          </generic:Obs>
+          <generic:Obs>
+            <generic:ObsDimension value="2024-02"/>
+            <generic:Attributes><generic:Value id="OBS_STATUS" value="q"/></generic:Attributes>
+          </generic:Obs>
+        </generic:Series>"""
+    reply = b.message(b.xml_body(nested, "<generic:Series/>", nested.replace("007", "008")))
+    loaded = scan_sdmx_observations(spark, land(cube_messages=[reply]), str(output))
+    assert_same_rows(
+        loaded.select("obs_no", "region", "time_period", "obs_value", "obs_status"),
+        [
+            (1, "007", "2024-01", 3.0, None),
+            (2, "007", "2024-02", None, "q"),
+            (3, "008", "2024-01", 3.0, None),
+            (4, "008", "2024-02", None, "q"),
+        ],
+    )
+
+
 def test_csv_bodies_are_split_as_the_standard_library_splits_them(spark, land, output):
     random = Random(5)
     pieces = ["a", "007", " ", "é", ",", ",", '"', '""', '"x,y"', '"1\r\n2"', "\n", "\r\n"]
