@@ -122,14 +122,14 @@ def _top_peers(askers: pd.DataFrame, offered: pd.DataFrame, peers: int) -> pd.Da
     keys, others = askers["key"].to_numpy(), offered["key"].to_numpy()
     # Rounding makes equal correlations tie exactly, whichever block they were computed in.
     scores = (_unit_vectors(askers["profile"]) @ _unit_vectors(offered["profile"]).T).round(12)
-    best = np.argsort(-scores, axis=1, kind="stable")[:, : peers + 1]
-    pairs = pd.DataFrame(
-        {
-            "key": keys.repeat(best.shape[1]),
-            "peer": others[best].ravel(),
-            "correlation": np.take_along_axis(scores, best, axis=1).ravel(),
-        }
-    )
+    # Taking the best a few times beats sorting every row, and gives a tie to the lowest key.
+    askers_at, picks = np.arange(len(keys)), []
+    for _ in range(min(peers + 1, len(others))):
+        best = scores.argmax(axis=1)
+        pick = {"key": keys, "peer": others[best], "correlation": scores[askers_at, best]}
+        picks.append(pd.DataFrame(pick))
+        scores[askers_at, best] = -np.inf
+    pairs = pd.concat(picks, ignore_index=True)
     return pairs[pairs["key"] != pairs["peer"]]
 
 

@@ -24,7 +24,8 @@ def number_versions(
     rows = deliveries.select(*keys, start, "obs_id", "obs_value")
 
     def values(part: DataFrame) -> DataFrame:
-        return newest(part, [*keys, "valid_from"], ["obs_id"], ["obs_value"])
+        # Ordering by a pair makes Spark aggregate by sorting, and the windows reuse that sort.
+        return newest(part, [*keys, "valid_from"], ["valid_from", "obs_id"], ["obs_value"])
 
     usual = rows if is_hot is None else rows.where(~is_hot)
     versions = _runs(values(usual.repartition(*keys)), keys)
