@@ -19,6 +19,7 @@ from lintel.plans.dimensions.code_lists import (
 )
 from lintel.plans.dimensions.regions import region_lineage, region_rollup
 from lintel.plans.dimensions.selections import extract_series, select_series
+from lintel.plans.ingest.deliveries import load_deliveries
 from lintel.plans.ingest.landing import land_reply_files, land_workbook_files
 from lintel.plans.ingest.replies import (
     extract_decoded_cubes,
@@ -151,6 +152,7 @@ GROUPS = {
         scan_workbook_cells,
         select_due_releases,
         scan_slices,
+        load_deliveries,
         upsert_observations,
         refresh_totals_incrementally,
     ),

@@ -8,11 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORD_BITS = 64
 _WORD_SHIFT = 6
+_WORD_BITS = 1 << _WORD_SHIFT
+
+
+def word_of(number: Column | str) -> Column:
+    """Which word holds the bit of an integer."""
+    return F.shiftright(number, _WORD_SHIFT)
+
+
+def bits_of(number: Column | str) -> Column:
+    """Aggregate the integers of one word into its bits. Repeats and nulls add nothing."""
+    place = F.pmod(number, F.lit(_WORD_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    return F.coalesce(F.bit_or(bit), F.lit(0))
 
 
 def count_distinct_numbers(
@@ -32,7 +44,4 @@ def count_distinct_keys(rows: DataFrame, keys: Sequence[str], number: str, name:
 
 
 def _words(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    place = F.pmod(number, F.lit(_WORD_BITS)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    word = F.shiftright(number, _WORD_SHIFT).alias("_word")
-    return rows.groupBy(*keys, word).agg(F.coalesce(F.bit_or(bit), F.lit(0)).alias("_bits"))
+    return rows.groupBy(*keys, word_of(number).alias("_word")).agg(bits_of(number).alias("_bits"))

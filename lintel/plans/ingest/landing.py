@@ -81,5 +81,4 @@ def _append_new(
     numbers = number_rows(new, identity, "number", start=last_id + 1)
     numbered = files.join(broadcast_if_small(numbers), identity)
     rows = numbered.withColumns(dict.fromkeys(ids, F.col("number"))).select(*schema.names)
-    rows.write.mode("append").parquet((outputs.folder / name).path)
-    return outputs.read_table(name, schema)
+    return outputs.append(name, rows)

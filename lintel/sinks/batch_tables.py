@@ -60,6 +60,21 @@ class AppendTable:
         """The table as of its latest batch."""
         return self._scan(self._head["parts"])
 
+    def near(self, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows within a batch's range of a rising key; the scan skips the others."""
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        return self.read().where(F.col(key).between(lowest, highest))
+
+    def without_known(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose keys the table lacks. The first key should rise with time.
+
+        This makes the table a ledger, which unlike stream state never has to be expired.
+        """
+        if self.last_batch < 0:
+            return rows
+        known = self.near(rows, keys[0]).select(*keys)
+        return rows.join(broadcast_if_small(known), list(keys), "left_anti")
+
     def _parts_with(self, batch: DataFrame) -> list[str]:
         return [*self._head["parts"], self._write_part(batch)]
 

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lintel.errors import DataQualityError
+from lintel.errors import ConfigurationError, DataQualityError
 from lintel.session import run_together
 from lintel.sinks.csv_files import read_csv, write_csv
 from lintel.storage import Location, shared_scratch
@@ -64,9 +64,17 @@ class Outputs:
         for folder, _ in _partitions(staged, len(columns)):
             self.folder.swap_in(staged / folder, f"{name}/{folder}")
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add files to a plain Parquet table, which streams can follow, and return all of it."""
+        rows.write.mode("append").parquet((self.folder / name).path)
+        log.info("appended to table %s/%s", self.folder.path, name)
+        return self.read_table(name, rows.schema)
+
     def read_table(self, name: str, schema: StructType) -> DataFrame:
         """A published table. With the schema given, partition values such as 110 stay text."""
         table = self.folder / name
+        if table.exists() and not table.is_folder():
+            raise ConfigurationError(f"{table.path} is one file; put it in a folder of that name")
         table.make_folder()
         return self.spark.read.schema(schema).parquet(table.path).select(*schema.names)
 

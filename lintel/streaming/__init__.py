@@ -1,6 +1,7 @@
 """Streaming jobs, which follow an input table as its files land.
 
 Each run handles the files that are new since the last run with the same ``output_dir``, in batches
-of ``files_per_batch``, then stops and returns its table. No job uses a watermark, because a
-statistical office revises figures years later and no row is ever too late.
+of ``files_per_batch``, then stops and returns its table. With ``poll_seconds`` it keeps running and
+looks for new files that often. No job uses a watermark, because a statistical office revises
+figures years later and no row is ever too late.
 """

@@ -13,7 +13,7 @@ from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_regions
 from lintel.sources.tables import ACTIVITY_CODES, APPROVALS_CODES, stream_table
 from lintel.storage import checkpoint
-from lintel.streaming.runner import FILES_PER_BATCH, catch_up
+from lintel.streaming.runner import FILES_PER_BATCH, follow
 
 _FIGURES = (
     f"{ACTIVITY_CODES}, quarter string, obs_id bigint, published_at timestamp_ntz, "
@@ -32,6 +32,7 @@ def stream_current_figures(
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep each activity cell's first and current figure, whatever order its rows arrive in.
 
@@ -63,7 +64,7 @@ def stream_current_figures(
             # The table has this batch, but Spark saves its state only if the rows are computed.
             changed.write.format("noop").mode("append").save()
 
-    catch_up(cells, outputs, "current_figures", upsert)
+    follow(cells, outputs, "current_figures", upsert, poll_seconds)
     return table.read().drop("batch_no")
 
 
@@ -73,6 +74,7 @@ def stream_year_end_totals(
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep each approvals series' latest trailing twelve-month total.
 
@@ -92,7 +94,7 @@ def stream_year_end_totals(
             totals = _latest_years(totals.unionByName(stored).select(*series, F.inline("months")))
         table.write(totals, batch_no)
 
-    catch_up(valid_deliveries(log, APPROVALS), outputs, "year_end_totals", publish)
+    follow(valid_deliveries(log, APPROVALS), outputs, "year_end_totals", publish, poll_seconds)
     return regions.with_label(table.read(), "region_label").select(
         *APPROVALS.dimensions,
         "region_label",

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.datasets import APPROVALS
 from lintel.functions.numbers import finite
 from lintel.functions.periods import MONTHLY
+from lintel.operators.counting import bits_of, word_of
 from lintel.operators.figures import has_valid_period
 from lintel.operators.reshape import stack
+from lintel.session import run_together
 from lintel.sinks.batch_tables import AppendTable, UpsertTable
 from lintel.sinks.outputs import Outputs
 from lintel.sources.tables import stream_table
-from lintel.storage import checkpoint, stage
-from lintel.streaming.runner import FILES_PER_BATCH, catch_up, first_arrivals
+from lintel.storage import checkpoint
+from lintel.streaming.runner import FILES_PER_BATCH, follow
 
 _RELEASE = ("published_day", "region_type")
 _REGION = (*_RELEASE, "region")
@@ -31,29 +35,34 @@ def stream_release_progress(
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Count the figures and regions delivered per publication day and region type.
 
     A row counts once and for the day it was published, however late or often it arrives. Two
-    ledgers tell which rows and regions are new, so a batch only adds to the stored counts.
+    ledgers tell which rows and regions are new, so a batch only adds to the stored counts. Rows
+    are kept as one bit each, both in the shuffle and in their ledger.
     """
     log = stream_table(spark, input_dir, APPROVALS.table, files_per_batch)
     outputs = Outputs(spark, output_dir)
     folder = outputs.folder
     progress = UpsertTable(folder / "release_progress", _PROGRESS, _RELEASE)
     seen_regions = AppendTable(folder / "counted_regions", f"{_RELEASE_SCHEMA}, region string")
-    seen_rows = AppendTable(folder / "counted_observations", "obs_id bigint")
+    seen_rows = AppendTable(folder / "counted_observations", "word bigint, observations bigint")
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        fresh = stage(first_arrivals(batch.distinct(), seen_rows, ["obs_id"]))
-        counts = checkpoint(_region_counts(fresh))
-        new_regions = first_arrivals(counts.select(*_REGION), seen_regions, _REGION)
-        stored = progress.matching(counts.select(*_RELEASE).distinct())
-        parts = [stored, counts, new_regions.withColumn("regions", F.lit(1))]
+        words, regions = run_together(
+            spark,
+            partial(checkpoint, _arrival_words(batch)),
+            partial(checkpoint, batch.select(*_REGION).distinct()),
+        )
+        new_regions = seen_regions.without_known(regions, _REGION)
+        stored = progress.matching(regions.select(*_RELEASE).distinct())
+        parts = [stored, _new_counts(words, seen_rows), new_regions.withColumn("regions", F.lit(1))]
         progress.write(_add_up(stack(parts)), batch_no)
         # The ledgers come last, so that a batch repeated after a stop finds the same rows new.
         seen_regions.write(new_regions, batch_no)
-        seen_rows.write(fresh, batch_no)
+        seen_rows.write(words, batch_no)
 
     rows = log.select(
         "obs_id",
@@ -63,20 +72,34 @@ def stream_release_progress(
         finite("obs_value").isNull().alias("is_missing"),
         F.when(has_valid_period(APPROVALS), MONTHLY.parse_valid("time_period")).alias("period"),
     )
-    catch_up(rows, outputs, "release_progress", update)
+    follow(rows, outputs, "release_progress", update, poll_seconds)
     return progress.read().drop("batch_no")
 
 
-def _region_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_REGION).agg(
-        F.count("*").alias("observations"),
-        F.count_if("is_missing").alias("missing_values"),
-        F.count_if(F.col("period").isNull()).alias("invalid_periods"),
+def _arrival_words(rows: DataFrame) -> DataFrame:
+    """Each release's ``obs_id``s as bits: of all its rows, and of those with either fault."""
+    return rows.groupBy(*_RELEASE, word_of("obs_id").alias("word")).agg(
+        bits_of("obs_id").alias("observations"),
+        bits_of(F.when(F.col("is_missing"), F.col("obs_id"))).alias("missing_values"),
+        bits_of(F.when(F.col("period").isNull(), F.col("obs_id"))).alias("invalid_periods"),
         MONTHLY.label(F.min("period")).alias("first_month"),
         MONTHLY.label(F.max("period")).alias("last_month"),
     )
 
 
+def _new_counts(words: DataFrame, ledger: AppendTable) -> DataFrame:
+    """Replace each set of bits by the number of those that no earlier batch had."""
+    seen = F.lit(0)
+    if ledger.last_batch >= 0:
+        counted = F.bit_or("observations").alias("seen")
+        earlier = ledger.near(words, "word").groupBy("word").agg(counted)
+        words, seen = words.join(earlier.hint("merge"), "word", "left"), F.coalesce("seen", seen)
+    counts = ("observations", "missing_values", "invalid_periods")
+    return words.withColumns(
+        {name: F.bit_count(F.col(name).bitwiseAND(F.bitwise_not(seen))) for name in counts}
+    )
+
+
 def _add_up(parts: DataFrame) -> DataFrame:
     counts = ("observations", "regions", "missing_values", "invalid_periods")
     return parts.groupBy(*_RELEASE).agg(

@@ -13,6 +13,7 @@ from lintel.sinks.batch_tables import AppendTable, UpsertTable
 from lintel.sinks.outputs import Outputs
 from lintel.sources.replies import (
     OBSERVATION_COLUMNS,
+    REPLY_FAULTS,
     is_observation,
     reply_faults,
     stage_replies,
@@ -20,7 +21,7 @@ from lintel.sources.replies import (
 )
 from lintel.sources.tables import WHOLE_FILE_ROWS, stream_table
 from lintel.storage import checkpoint
-from lintel.streaming.runner import FILES_PER_BATCH, catch_up, first_arrivals
+from lintel.streaming.runner import FILES_PER_BATCH, follow
 
 _COUNTS = ("usable", "malformed", "failed", "observations", "missing_values")
 _HEALTH = ", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in _COUNTS)])
@@ -36,6 +37,7 @@ def stream_message_ingest(
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Append each reply's observations to a table exactly once, and keep hourly health counts.
 
@@ -46,13 +48,11 @@ def stream_message_ingest(
     folder = outputs.folder
     ledger = AppendTable(folder / "ingested_messages", "message_id bigint")
     observations = AppendTable(folder / "reply_observations", f"{_RECORD}, {_OBSERVATION}")
-    quarantine = AppendTable(
-        folder / "quarantine/reply_observations", f"{_RECORD}, fault string, rejected_record string"
-    )
+    quarantine = AppendTable(folder / "quarantine/reply_observations", REPLY_FAULTS)
     health = UpsertTable(folder / "hourly_health", _HEALTH, ["hour_start"])
 
     def ingest(batch: DataFrame, batch_no: int) -> None:
-        fresh = first_arrivals(batch, ledger, ["message_id"])
+        fresh = ledger.without_known(batch, ["message_id"])
         records = stage_replies(fresh)
 
         def update_health() -> None:
@@ -70,7 +70,7 @@ def stream_message_ingest(
         # Written last, so that a batch repeated after a stop finds the same messages new.
         ledger.write(fresh.select("message_id").distinct(), batch_no)
 
-    catch_up(messages, outputs, "message_ingest", ingest, WHOLE_FILE_ROWS)
+    follow(messages, outputs, "message_ingest", ingest, poll_seconds, WHOLE_FILE_ROWS)
     return health.read().drop("batch_no")
 
 

@@ -1,15 +1,12 @@
-"""Running a stream up to the end of what has landed."""
+"""Running a stream batch by batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lintel.operators.sizing import broadcast_if_small
 from lintel.session import default_settings
-from lintel.sinks.batch_tables import AppendTable
 from lintel.sinks.outputs import Outputs
 
 FILES_PER_BATCH = 10_000
@@ -17,43 +14,34 @@ FILES_PER_BATCH = 10_000
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def catch_up(
+def follow(
     stream: DataFrame,
     outputs: Outputs,
     name: str,
     handle: Callable[[DataFrame, int], None],
+    poll_seconds: int = 0,
     settings: Mapping[str, str] | None = None,
 ) -> None:
     """Pass each new batch and its number to ``handle``, resuming from the job's checkpoint.
 
-    After a stop, Spark hands the unfinished batch over again under the same number, which is
-    what lets the batch tables take every row exactly once.
+    It returns at the end of what has landed or, given ``poll_seconds``, looks for more that often
+    until it is stopped. After a stop, Spark hands the unfinished batch over again under the same
+    number, which is what lets the batch tables take every row exactly once.
     """
+    pace = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (outputs.folder / "_checkpoints" / name).path)
-        .trigger(availableNow=True)
+        .trigger(**pace)
         .foreachBatch(handle)
     )
     spark = stream.sparkSession
     # State is kept on disk, and in as many partitions as there are cores rather than always 200.
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     with default_settings(spark, {**defaults, **(settings or {})}):
         query = writer.start()
     query.awaitTermination()
-
-
-def first_arrivals(rows: DataFrame, ledger: AppendTable, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys the ledger of earlier batches lacks.
-
-    The ledger is a table rather than stream state, as it can never be expired. The first key
-    should rise with time, so that its range in the batch lets the scan skip most of the ledger.
-    """
-    if ledger.last_batch < 0:
-        return rows
-    lowest, highest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-    seen = ledger.read().where(F.col(keys[0]).between(lowest, highest)).select(*keys)
-    return rows.join(broadcast_if_small(seen), list(keys), "left_anti")

@@ -14,7 +14,7 @@ from lintel.sinks.outputs import Outputs
 from lintel.sources.tables import WHOLE_FILE_ROWS, stream_table
 from lintel.sources.workbooks import unpack_data_sheets, unreadable_files, workbook_cells
 from lintel.storage import checkpoint
-from lintel.streaming.runner import FILES_PER_BATCH, catch_up
+from lintel.streaming.runner import FILES_PER_BATCH, follow
 
 _FIGURE = ("header", "topic", "quarter")
 _VALUES = ("release_name", "file_id", "obs_value")
@@ -31,6 +31,7 @@ def stream_workbook_ingest(
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep each sheet series' figures from the latest release that has them.
 
@@ -55,5 +56,5 @@ def stream_workbook_ingest(
         figures.write(winners.where(F.col("batch_no").isNull()), batch_no)
 
     dated = files.where(release_month("release_name").isNotNull())
-    catch_up(dated, outputs, "workbook_ingest", ingest, WHOLE_FILE_ROWS)
+    follow(dated, outputs, "workbook_ingest", ingest, poll_seconds, WHOLE_FILE_ROWS)
     return figures.read().drop("batch_no")

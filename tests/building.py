@@ -61,9 +61,12 @@ def write_tables(folder: Path, **tables: Sequence[Mapping] | pa.Table) -> str:
             rows = pa.Table.from_pylist(list(rows), pa.schema(types | months))
         table, number = folder / f"{name}.parquet", next(_ids)
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, table / f"part-{number}.parquet")
+        # A running stream must not see the file before it is whole.
+        draft = table / "_draft"
+        pq.write_table(rows, draft)
         landed = 1_700_000_000 + len(os.listdir(table))
-        os.utime(table / f"part-{number}.parquet", (landed, landed))
+        os.utime(draft, (landed, landed))
+        draft.rename(table / f"part-{number}.parquet")
     return str(folder)
 
 

@@ -6,8 +6,11 @@ from datetime import datetime
 
 import pytest
 
+from lintel.datasets import APPROVALS
+from lintel.plans.ingest.deliveries import load_deliveries
 from lintel.plans.ingest.totals import refresh_totals_incrementally
 from lintel.plans.ingest.upsert import upsert_observations
+from lintel.sources.cubes import read_figures
 from lintel.sql import statement
 from tests import building as b
 from tests.comparing import assert_same_rows, published, run_sql, tuples
@@ -15,7 +18,8 @@ from tests.comparing import assert_same_rows, published, run_sql, tuples
 
 def reply(values: dict[str, str], day: int) -> dict:
     fields = [b.reply_fields(b.APPROVALS_SERIES, month, text) for month, text in values.items()]
-    return b.message(b.csv_body(*fields), "text/csv", received_at=datetime(2024, 12, day))
+    body = b.csv_body(*fields, dataflow="APPROVALS_2021_ONWARDS")
+    return b.message(body, "text/csv", received_at=datetime(2024, 12, day))
 
 
 def test_merging_twice_leaves_the_same_figures(spark, land, output, stop_before_commit):
@@ -81,3 +85,19 @@ def test_late_rows_are_applied_but_lose_to_their_revisions(land, refresh):
 def test_a_table_can_start_empty(land, refresh):
     assert refresh(land(approvals_obs=[])) == {}
     assert refresh(land(approvals_obs=[b.approval("2021-01", 1.0)])) == {"2021-01": "new"}
+
+
+def test_replies_become_deliveries_once_despite_a_stop(spark, land, output, stop_before_commit):
+    input_dir = land(cube_messages=[reply({"2024-01": "1", "2024-02": "2"}, 2), b.message("<cut")])
+    with stop_before_commit("loaded_messages", 0):
+        load_deliveries(spark, input_dir, str(output))
+    load_deliveries(spark, input_dir, str(output))
+    land(cube_messages=[reply({"2024-02": "5"}, day=3), reply({"2024-01": "9"}, day=1)])
+    for _ in range(2):
+        loaded = load_deliveries(spark, input_dir, str(output)).orderBy("obs_id")
+        assert tuples(loaded.select("obs_id", "obs_value")) == [(1, 1), (2, 2), (3, 9), (4, 5)]
+
+    assert {row.vintage for row in loaded.collect()} == {"2021_onwards"}
+    current = read_figures(spark, str(output), APPROVALS).orderBy("period")
+    assert tuples(current.select("obs_value")) == [(1,), (5,)]
+    assert len(published(output / "quarantine/deliveries/parts")) == 1

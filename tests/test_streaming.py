@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -13,6 +16,7 @@ from lintel.catalog import JOBS
 from lintel.sinks.batch_tables import AppendTable
 from lintel.sql import has_statement, statement
 from lintel.storage import Location
+from tests import building as b
 from tests import by_hand
 from tests.comparing import assert_same_rows, run_sql, tuples
 
@@ -75,3 +79,21 @@ def test_stream_survives_stops(spark, awkward_dir, land, output, stop_before_com
         assert faults.where("fault = 'malformed_body'").count() == sum(row[2] for row in expected)
     if name == "stream_workbook_ingest":
         assert stored("quarantine/latest_sheet_figures", "reason string").count() == 4
+
+
+def test_a_polling_stream_takes_files_that_land_while_it_runs(spark, land, output):
+    first, late = b.approval("2023-01", 1.0), b.approval("2022-12", None, region="000002")
+    input_dir = land(approvals_obs=[first])
+    with ThreadPoolExecutor(1) as pool:
+        job = JOBS["stream_release_progress"]
+        running = pool.submit(job, spark, input_dir, str(output), poll_seconds=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(approvals_obs=[first, late])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(running.result()) == [(date(2024, 1, 1), "STE", 2, 2, 1, 0, "2022-12", "2023-01")]
