@@ -34,7 +34,7 @@ def newest_deliveries(
     by: Sequence[str],
     values: Sequence[str] = ("obs_value",),
 ) -> DataFrame:
-    """The ``values`` of each cell's latest delivery, partitioned and sorted ``by`` some keys.
+    """The ``values`` of each cell's latest delivery, gathered ``by`` some of the cell's keys.
 
     Most cells are delivered once or twice, so reducing them before the shuffle would gain nothing.
     Only keys that were fetched again and again are reduced first.
@@ -63,7 +63,7 @@ def current_figures(deliveries: DataFrame, cube: Cube, by: Sequence[str] = ()) -
     """Codes, ``period`` and ``obs_value`` of each cell's latest delivery.
 
     From here on a series has at most one row per period, so the calendar bounds any window or
-    list over one series, however often its figures were delivered. The figures are partitioned
-    by series, or ``by`` other keys, so grouping or joining on those needs no further shuffle.
+    list over one series, however often its figures were delivered. The figures are gathered by
+    series, or ``by`` other keys, which saves the shuffle for grouping or joining on those.
     """
     return newest_deliveries(deliveries, [*cube.series, "period"], by or cube.series)

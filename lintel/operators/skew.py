@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.sizing import BROADCAST_BYTES, fits_broadcast
+from lintel.storage import checkpoint
 
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1000
 SALTS = 256
 # How often a sample is to see a key that is just hot.
 _SIGHTINGS = 40
+# One key may bring a task so many times the rows that make a key hot.
+_TASK_LOAD = 10
 
 
 def find_hot_keys(
@@ -43,13 +46,17 @@ def gather(
     """Partition rows by ``keys``, so that all grouping and windows within a key share one shuffle.
 
     The rows of hot keys first pass through ``reduce``, an aggregation that keeps the columns and
-    leaves a key only so many rows, such as one per period. For the other keys it would save
-    little and cost a second shuffle. ``rows`` should be cheap to read again.
+    removes repeats. For the other keys it would save little and cost a second shuffle. If a key
+    is too large for one task even so, the rows stay where they are, and each later step shuffles
+    by its own finer keys. ``rows`` should be cheap to read again.
     """
     is_hot = find_hot_keys(rows, keys, hot_rows)
-    if is_hot is not None:
-        rows = rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
-    return rows.repartition(*keys)
+    if is_hot is None:
+        return rows.repartition(*keys)
+    reduced = checkpoint(reduce(rows.where(is_hot)))
+    too_large = reduced.groupBy(*keys).count().where(F.col("count") > _TASK_LOAD * hot_rows)
+    both = rows.where(~is_hot).unionByName(reduced)
+    return both.repartition(*keys) if too_large.isEmpty() else both
 
 
 def salted_lookup(

@@ -52,7 +52,8 @@ def _append(records: DataFrame, cube: Cube, outputs: Outputs) -> DataFrame:
     stored = outputs.read_table(name, schema)
     last_id = stored.agg(F.max("obs_id")).first()[0] or 0
     # A run that stopped before writing the ledger may have added some of these replies already.
-    added = broadcast_if_small(stored.select("message_id").distinct())
+    recent = F.col("message_id") >= records.agg(F.min("message_id")).first()[0]
+    added = broadcast_if_small(stored.where(recent).select("message_id").distinct())
     new = cube_observations(records, cube).join(added, "message_id", "left_anti")
     dataflow = F.lower(F.coalesce("dataflow", F.lit("")))
     deliveries = number_rows(new, _ARRIVAL_ORDER, "obs_id", start=last_id + 1).withColumns(

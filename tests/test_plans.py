@@ -7,6 +7,7 @@ import re
 import pytest
 
 from lintel.catalog import JOBS
+from lintel.operators import skew
 from lintel.operators.ordering import ascending
 from lintel.plans.reports.cube_reports import ACTIVITY_REPORT
 from lintel.sources.cubes import read_codebook
@@ -64,7 +65,11 @@ def test_series_jobs_scan_and_shuffle_once(spark, awkward_dir, plan, name):
     assert (text.count("FileScan"), text.count("Exchange")) == (1, 1)
 
 
-def test_a_hot_series_is_reduced_inside_each_task_before_any_shuffle(spark, skewed_dir, plan):
+def test_a_hot_series_is_reduced_inside_each_task_before_any_shuffle(
+    spark, skewed_dir, plan, monkeypatch
+):
+    # Without the checkpoint, the plan shows both branches.
+    monkeypatch.setattr(skew, "checkpoint", lambda rows: rows)
     text = plan(JOBS["year_end_growth"](spark, skewed_dir))
     assert (text.count("FileScan"), text.count("Exchange")) == (2, 2)
     assert "partial_max_by" in text.rpartition("Exchange")[2]

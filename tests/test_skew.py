@@ -38,6 +38,14 @@ def test_only_hot_keys_are_reduced_before_they_are_gathered(spark, many_partitio
     assert len(set(tuples(gathered.select("key", F.spark_partition_id())))) == 301
 
 
+def test_a_key_that_stays_large_is_not_gathered_in_one_task(spark, many_partitions):
+    rows = spark.range(4500, numPartitions=9).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    spread = gather(rows, ["key"], lambda hot: hot.distinct(), hot_rows=100)
+    assert_same_rows(spread, tuples(rows))
+    tasks = tuples(spread.select("key", F.spark_partition_id()))
+    assert len({task for key, task in tasks if key == 0}) > 2
+
+
 def test_all_keys_are_reduced_where_the_hot_ones_are_too_many_to_name(spark):
     keys = MAX_HOT_KEYS + 50
     rows = spark.range(5 * keys).selectExpr("id DIV 5 AS key")
