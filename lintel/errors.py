@@ -26,4 +26,4 @@ class DataQualityError(LintelError):
 
 
 class SizeLimitError(LintelError):
-    """A list that has to be short, such as a hierarchy of building types, is not."""
+    """A result is larger than its file format can hold."""

@@ -14,26 +14,20 @@ from pyspark.sql import functions as F
 from lintel.operators.sizing import BROADCAST_BYTES, fits_broadcast
 from lintel.storage import checkpoint
 
+# A key is hot if it has half the rows of an average shuffle partition, and so many at least.
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1000
 SALTS = 256
 # How often a sample is to see a key that is just hot.
 _SIGHTINGS = 40
 # One key may bring a task so many times the rows that make a key hot.
-_TASK_LOAD = 10
+_TASK_LOAD = 4
 
 
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS
 ) -> Column | None:
-    """A condition that holds for the keys with about ``min_rows`` rows or more, if there are any.
-
-    It is for choosing a plan, never a result. Where such keys are too many to name, it holds for
-    all keys.
-    """
-    hashes = _hottest(rows, keys, min_rows)
-    if len(hashes) == MAX_HOT_KEYS:
-        return F.lit(True)
+    """A condition that holds for the hot keys, if there are any. It must choose only a plan."""
+    hashes, _ = _hottest(rows, keys, min_rows)
     return F.xxhash64(*keys).isin(hashes) if hashes else None
 
 
@@ -50,9 +44,10 @@ def gather(
     is too large for one task even so, the rows stay where they are, and each later step shuffles
     by its own finer keys. ``rows`` should be cheap to read again.
     """
-    is_hot = find_hot_keys(rows, keys, hot_rows)
-    if is_hot is None:
+    hashes, hot_rows = _hottest(rows, keys, hot_rows)
+    if not hashes:
         return rows.repartition(*keys)
+    is_hot = F.xxhash64(*keys).isin(hashes)
     reduced = checkpoint(reduce(rows.where(is_hot)))
     too_large = reduced.groupBy(*keys).count().where(F.col("count") > _TASK_LOAD * hot_rows)
     both = rows.where(~is_hot).unionByName(reduced)
@@ -65,10 +60,9 @@ def salted_lookup(
     """Left-join a table of any size, with few rows per key, to rows that are cheap to read twice.
 
     The lookup rows of hot keys are repeated, and each partition of ``rows`` meets one copy.
-    Salting by partition also spreads rows that are exact copies of each other. The
-    ``MAX_HOT_KEYS`` most frequent keys are salted; no other holds a thousandth of the rows.
+    Salting by partition also spreads rows that are exact copies of each other.
     """
-    hashes = _hottest(rows, keys, hot_rows)
+    hashes, _ = _hottest(rows, keys, hot_rows)
     if not hashes:
         return rows.join(lookup, list(keys), "left")
     salts = F.when(F.xxhash64(*keys).isin(hashes), SALTS).otherwise(1)
@@ -86,9 +80,24 @@ def skew_safe_lookup(
     return salted_lookup(rows, lookup.hint("merge"), keys)
 
 
-def _hottest(rows: DataFrame, keys: Sequence[str], min_rows: int) -> list[int]:
-    """The hashes of the most frequent hot keys, from a sample just large enough to see them."""
+def spread(rows: DataFrame, key: str, count: int, rows_per_task: int) -> DataFrame:
+    """Deal about ``count`` rows that are each much work, such as files, over all cores by a key.
+
+    Spark would size these tasks by their compressed bytes, and so make far too few of them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(min(count, cores), count // rows_per_task, 1), key)
+
+
+def _hottest(rows: DataFrame, keys: Sequence[str], min_rows: int) -> tuple[list[int], int]:
+    """The hashes of all hot keys and the rows that make one, from a sample just large enough.
+
+    There cannot be more of them than twice the number of shuffle partitions.
+    """
     fraction = min(1.0, _SIGHTINGS / min_rows)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hot = sampled.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
-    return [found for found, _ in hot.take(MAX_HOT_KEYS)]
+    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    frequent = sampled.rollup("hash").count().where(F.col("count") >= min_rows * fraction)
+    counts = dict(frequent.orderBy(F.desc("count")).take(most + 1))
+    hot_rows = max(min_rows, round(counts.pop(None, 0) / fraction / most))
+    return [found for found, seen in counts.items() if seen >= hot_rows * fraction], hot_rows

@@ -10,34 +10,27 @@ from lintel.functions.codes import has_codes, state_code
 from lintel.functions.periods import MONTHLY
 from lintel.operators.figures import current_figures
 from lintel.operators.reshape import series_histories
-from lintel.operators.skew import salted_lookup
+from lintel.operators.skew import salted_lookup, spread
 from lintel.sinks.outputs import Outputs
-from lintel.sinks.xlsx import write_workbooks
+from lintel.sinks.xlsx import require_room, write_workbooks
 from lintel.sources.cubes import read_codebook, read_deliveries
-from lintel.sources.xlsx import decode_workbooks
+from lintel.sources.xlsx import FILES_PER_TASK, decode_workbooks
 from lintel.storage import checkpoint
 
 FOLDER = "area_workbooks"
 SHEETS = (SMALL_AREA, COUNCIL_PREFIX)
-# So many cells stay within the format's million rows, and within a plain zip entry.
-CELLS_PER_SHEET = 10_000_000
 
 _TEXT_COLUMNS = (*APPROVALS.dimensions, *(f"{name}_label" for name in APPROVALS.dimensions))
 _SHEET = ("state_code", "sheet_name")
 
 
 def export_area_workbooks(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    cells_per_sheet: int = CELLS_PER_SHEET,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export one xlsx workbook per state, and return what each sheet holds as read back.
 
-    A sheet has one line per series, with codes, labels and a column per month. A state with more
-    than ``cells_per_sheet`` cells in a sheet is split into numbered volumes, so that it neither
-    outgrows the format nor ties up one task.
+    A sheet has one line per series, with codes, labels and a column per month. If a sheet is
+    larger than the format allows, the job stops before it writes any file.
     """
     kind = F.col("region_type")
     sheet_name = F.when(kind == SMALL_AREA, SMALL_AREA).otherwise(COUNCIL_PREFIX)
@@ -52,22 +45,21 @@ def export_area_workbooks(
 
     folder = Outputs(spark, output_dir).folder
     with folder.replacing(FOLDER) as staged:
-        write_workbooks(_sheet_lines(checkpoint(series), cells_per_sheet), staged)
-    return _measure(spark.read.format("binaryFile").load((folder / FOLDER).path))
+        written = write_workbooks(_sheet_lines(checkpoint(series)), staged)
+    files = spark.read.format("binaryFile").load((folder / FOLDER).path)
+    return _measure(spread(files, "path", written, FILES_PER_TASK))
 
 
-def _sheet_lines(series: DataFrame, cells_per_sheet: int) -> DataFrame:
+def _sheet_lines(series: DataFrame) -> DataFrame:
     """The header and the lines of every sheet, as the workbook writer takes them."""
     months = series.select(*_SHEET, F.posexplode(F.map_keys("history")).alias("place", "period"))
     sheets = months.groupBy(*_SHEET).agg(
         F.sort_array(F.collect_set("period")).alias("months"),
         F.count_if(F.col("place") == 0).alias("lines"),
     )
-    volumes = F.ceil(F.col("lines") * (len(_TEXT_COLUMNS) + F.size("months")) / cells_per_sheet)
-    volume = F.pmod(F.xxhash64("region"), volumes) + 1
-    file_name = F.concat_ws("_", F.lit("state"), "state_code", F.when(volume > 1, volume))
-    placed = salted_lookup(series, checkpoint(sheets), _SHEET).withColumn("file_name", file_name)
-    lines = placed.select(
+    sheets = checkpoint(sheets.withColumn("file_name", F.concat(F.lit("state_"), "state_code")))
+    require_room(sheets, F.col("lines") + 1, len(_TEXT_COLUMNS) + F.size("months"))
+    lines = salted_lookup(series, sheets, _SHEET).select(
         "file_name",
         "sheet_name",
         F.array(*APPROVALS.series).alias("position"),
@@ -77,10 +69,8 @@ def _sheet_lines(series: DataFrame, cells_per_sheet: int) -> DataFrame:
     headings = F.concat(
         F.lit(list(_TEXT_COLUMNS)), F.transform("months", lambda month: MONTHLY.label(month))
     )
-    headers = (
-        placed.select("file_name", "sheet_name", "months")
-        .distinct()
-        .select("file_name", "sheet_name", headings.alias("texts"), F.array().alias("figures"))
+    headers = sheets.select(
+        "file_name", "sheet_name", headings.alias("texts"), F.array().alias("figures")
     )
     # A header's position is null, which sorts first.
     return lines.unionByName(headers, allowMissingColumns=True)
@@ -102,16 +92,11 @@ def _measure(files: DataFrame) -> DataFrame:
         F.sum("number_value").alias("total"),
     )
     is_series = F.col("row_no") > 1
-    volumes = lines.groupBy("path", "sheet_name").agg(
+    sheets = lines.groupBy("path", "sheet_name").agg(
         F.min(F.when(is_series, state_code())).alias("state_code"),
-        F.count_if(is_series).alias("lines"),
-        F.max(F.when(~is_series, F.col("width") - len(_TEXT_COLUMNS))).alias("months"),
-        F.sum("figures").alias("figures"),
-        F.sum(F.when(has_codes(**ALL_DWELLINGS), F.col("total"))).alias("dwellings"),
-    )
-    return volumes.groupBy(*_SHEET).agg(
-        F.sum("lines").alias("series_count"),
-        F.max("months").cast("bigint").alias("month_columns"),
+        F.count_if(is_series).alias("series_count"),
+        F.sum(F.when(~is_series, F.col("width") - len(_TEXT_COLUMNS))).alias("month_columns"),
         F.sum("figures").alias("filled_cells"),
-        F.sum("dwellings").alias("dwelling_units"),
+        F.sum(F.when(has_codes(**ALL_DWELLINGS), F.col("total"))).alias("dwelling_units"),
     )
+    return sheets.select(*_SHEET, "series_count", "month_columns", "filled_cells", "dwelling_units")

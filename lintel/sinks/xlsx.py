@@ -16,11 +16,16 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lintel.errors import SizeLimitError
 from lintel.session import send_with_tasks
 from lintel.storage import Location
 
 send_with_tasks(__name__)
 
+# The size of a sheet in the format.
+MAX_ROWS = 1_048_576
+MAX_COLUMNS = 16_384
+
 # Namespaces and content types of the Office Open XML format (ECMA-376).
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
@@ -33,6 +38,16 @@ _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _NOT_ALLOWED_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
 
 
+def require_room(sheets: DataFrame, rows: Column, columns: Column) -> None:
+    """Stop if one of ``(file_name, sheet_name)`` would have more rows or columns than fit."""
+    too_large = sheets.where((rows > MAX_ROWS) | (columns > MAX_COLUMNS))
+    if found := too_large.select("sheet_name", "file_name", rows, columns).first():
+        raise SizeLimitError(
+            "sheet {} of {} needs {} rows and {} columns".format(*found)
+            + f", but xlsx holds {MAX_ROWS} and {MAX_COLUMNS}"
+        )
+
+
 def write_workbooks(lines: DataFrame, folder: Location) -> int:
     """Write one workbook per ``file_name`` into a new folder, and return their number.
 
@@ -81,7 +96,7 @@ def _pack(stream: BinaryIO, rows: Iterable[tuple[str, str, bytes]]) -> None:
         for name, content in groupby(rows, itemgetter(1)):
             sheets.append(name)
             path = f"xl/worksheets/sheet{len(sheets)}.xml"
-            with archive.open(path, "w") as sheet:
+            with archive.open(path, "w", force_zip64=True) as sheet:
                 sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
                 sheet.writelines(row for _, _, row in content)
                 sheet.write(b"</sheetData></worksheet>")

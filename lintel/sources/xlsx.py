@@ -23,6 +23,8 @@ from lintel.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+FILES_PER_TASK = 256
+
 _CELL = pa.schema(
     {
         "sheet_name": pa.string(),
@@ -61,8 +63,7 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str]) -> DataFrame:
                     yield pa.record_batch(file.columns + cells.columns, names=names)
 
     schema = StructType([*files.drop("file_bytes").schema, *from_arrow_schema(_CELL)])
-    # Moving a file costs far less than unpacking it, so the work is spread evenly first.
-    return files.hint("rebalance").mapInArrow(decode, schema)
+    return files.mapInArrow(decode, schema)
 
 
 def _whole_file(content: bytes | None, sheets: Sequence[str]) -> list[pa.RecordBatch]:
