@@ -2,8 +2,9 @@
 
 Series are sorted by the signs of random projections (Charikar, 2002), which puts similar ones
 close together, and cut into blocks of equal size. So no block is hot, even if many series are
-alike. Each block yields its members' best peers. More such orderings are added until an exact
-search for a fixed panel of series shows that enough of the true peers have been found.
+alike. Each block yields its members' best peers. Then each series' peers are compared with one
+another (Dong et al., "Efficient k-nearest neighbor graph construction", 2011), in passes of equal
+cost, until an exact search for a fixed panel of series shows that enough true peers are found.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -19,16 +21,20 @@ from pyspark.sql import functions as F
 
 from lintel.errors import ParameterError
 from lintel.operators.ordering import number_rows
+from lintel.operators.reshape import stack
+from lintel.operators.skew import salted_lookup
 from lintel.session import send_with_tasks
 from lintel.storage import checkpoint
 
 send_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
-BLOCK_SIZE = 1024
+BLOCK_SIZE = 128
 PANEL_SIZE = 256
 FIRST_ORDERINGS = 4
 TARGET_RECALL = 0.92
+# So many times the wanted peers are kept during the search, as leads to better ones.
+LEADS = 3
 _SIGNATURE_BITS = 62
 _PEERS = "key string, peer string, correlation double"
 
@@ -44,22 +50,33 @@ def most_correlated(
     if block_size < 2 * (peers + 1):
         raise ParameterError(f"blocks of {block_size} series cannot guarantee {peers} peers")
     profiles = checkpoint(profiles.select("key", "profile"))
-    size = profiles.count()
-    blocks = math.ceil(size / block_size)
-    if blocks <= 1:
-        return _best(_search_blocks(profiles.withColumn("block", F.lit(0)), peers), peers)
-
+    size = max(profiles.count(), 1)
+    blocks, leads = math.ceil(size / block_size), LEADS * peers
     thresholds = checkpoint(_panel_thresholds(profiles, peers))
-    found, orderings = None, range(FIRST_ORDERINGS)
-    while True:
-        more = _search_blocks(_in_blocks(profiles, orderings, size, blocks), peers)
-        both = more if found is None else more.unionByName(found.drop("rank_no"))
-        found = checkpoint(_best(both, peers))
-        reached = _panel_recall(found, thresholds)
-        log.info("%d orderings find %.0f%% of the true peers", orderings.stop, 100 * reached)
+    offers = _search_blocks(_in_blocks(profiles, range(FIRST_ORDERINGS), size, blocks), leads)
+    for ordering in count(FIRST_ORDERINGS):
+        found = checkpoint(_best(offers, leads))
+        best = found.where(F.col("rank_no") <= peers)
+        reached = _panel_recall(best, thresholds)
+        log.info("%.0f%% of the true peers are found", 100 * reached)
         if reached >= recall:
-            return found
-        orderings = range(orderings.stop, 2 * orderings.stop)
+            return best
+        # One new ordering brings in series to which no peer leads.
+        strangers = _in_blocks(profiles, range(ordering, ordering + 1), size, blocks)
+        blocked = [_circles(found, profiles, leads), strangers]
+        offers = stack([found.drop("rank_no"), *(_search_blocks(rows, leads) for rows in blocked)])
+
+
+def _circles(found: DataFrame, profiles: DataFrame, width: int) -> DataFrame:
+    """For each series, a ``block`` of itself, its peers, and as many that have it as theirs."""
+    closest = Window.partitionBy("peer").orderBy(F.desc("correlation"), F.xxhash64("key", "peer"))
+    admirers = found.withColumn("place", F.row_number().over(closest))
+    members = (
+        found.select("key", F.explode(F.array("key", "peer")))
+        .union(admirers.where(F.col("place") <= width).select("peer", "key"))
+        .toDF("block", "key")
+    )
+    return salted_lookup(checkpoint(members.distinct()), profiles, ["key"])
 
 
 def _in_blocks(profiles: DataFrame, orderings: range, size: int, blocks: int) -> DataFrame:
@@ -114,7 +131,7 @@ def _panel_thresholds(profiles: DataFrame, peers: int) -> DataFrame:
 def _panel_recall(found: DataFrame, thresholds: DataFrame) -> float:
     is_true_peer = F.col("correlation") >= F.col("threshold") - 1e-9
     audited = found.join(F.broadcast(thresholds), "key")
-    return audited.agg(F.avg(is_true_peer.cast("double"))).first()[0]
+    return audited.agg(F.coalesce(F.avg(is_true_peer.cast("double")), F.lit(1.0))).first()[0]
 
 
 def _top_peers(askers: pd.DataFrame, offered: pd.DataFrame, peers: int) -> pd.DataFrame:
@@ -122,14 +139,15 @@ def _top_peers(askers: pd.DataFrame, offered: pd.DataFrame, peers: int) -> pd.Da
     keys, others = askers["key"].to_numpy(), offered["key"].to_numpy()
     # Rounding makes equal correlations tie exactly, whichever block they were computed in.
     scores = (_unit_vectors(askers["profile"]) @ _unit_vectors(offered["profile"]).T).round(12)
-    # Taking the best a few times beats sorting every row, and gives a tie to the lowest key.
-    askers_at, picks = np.arange(len(keys)), []
-    for _ in range(min(peers + 1, len(others))):
-        best = scores.argmax(axis=1)
-        pick = {"key": keys, "peer": others[best], "correlation": scores[askers_at, best]}
-        picks.append(pd.DataFrame(pick))
-        scores[askers_at, best] = -np.inf
-    pairs = pd.concat(picks, ignore_index=True)
+    # A stable sort gives a tie to the lowest key. One more is taken, as a series finds itself.
+    best = np.argsort(-scores, axis=1, kind="stable")[:, : peers + 1]
+    pairs = pd.DataFrame(
+        {
+            "key": np.repeat(keys, best.shape[1]),
+            "peer": others[best.ravel()],
+            "correlation": np.take_along_axis(scores, best, axis=1).ravel(),
+        }
+    )
     return pairs[pairs["key"] != pairs["peer"]]
 
 

@@ -27,8 +27,8 @@ def similar_areas(
 ) -> DataFrame:
     """Each small area's peers, from any state, whose monthly dwelling approvals move most alike.
 
-    An area takes part if it has a value in every month and they are not all equal. Beyond
-    ``block_size`` areas the search is approximate, and checks its own accuracy.
+    An area takes part if it has a value in every month and they are not all equal. The search is
+    approximate, and checks its own accuracy.
     """
     months = MONTHLY.between(first_month, last_month)
     figures = read_figures(spark, input_dir, APPROVALS, by=["region"], **SMALL_AREA_DWELLINGS)
