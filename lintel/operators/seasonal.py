@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from lintel.functions.periods import MONTHLY
 from lintel.operators.trailing import periods_earlier, timeline
 
-# A figure this many times its neighbours' mean, plus as much again, is taken for a slip.
+# A figure this many times its neighbours' mean is taken for a slip.
 SLIP_RATIO = 5
+# Where more of the figures than this are zero, activity comes in lumps and a large one is no slip.
+INTERMITTENT_ZEROS = 0.25
 MIN_FACTOR = 0.05
 
 
@@ -23,23 +25,28 @@ def with_seasonal_factors(values: DataFrame, series: Sequence[str]) -> DataFrame
 
     ``values`` has no nulls. A series has one factor per calendar month, and they average 1. They
     are drawn towards 1 as far as noise alone explains them, so small series get hardly any.
+    ``intermittent`` marks a series with many zeros, and ``yearly_mean`` is the centred average of
+    twelve months. Nothing depends on the unit of the values.
     """
     value, order = F.greatest("obs_value", F.lit(0.0)), timeline(series)
     around = order.rangeBetween(-6, 6)
     neighbours = F.try_divide(F.sum(value).over(around) - value, F.count("*").over(around) - 1)
-    is_slip = value > SLIP_RATIO * (neighbours + 1)
-    rows = values.withColumn("cleaned", F.when(is_slip, neighbours).otherwise(value))
+    is_zero = (value == 0).cast("int")
+    intermittent = F.avg(is_zero).over(Window.partitionBy(*series)) > INTERMITTENT_ZEROS
+    is_steady = ~intermittent & (F.avg(is_zero).over(around) <= INTERMITTENT_ZEROS)
+    cleaned = F.when(is_steady & (value > SLIP_RATIO * neighbours), neighbours).otherwise(value)
+    rows = values.withColumns({"cleaned": cleaned, "intermittent": intermittent})
 
     halves = [F.avg("cleaned").over(order.rangeBetween(start, start + 11)) for start in (-6, -5)]
-    rows = rows.withColumn("_level", sum(halves) / 2)
+    rows = rows.withColumn("yearly_mean", sum(halves) / 2)
 
     month = Window.partitionBy(*series, MONTHLY.number())
-    ratio = F.try_divide(F.sum("cleaned").over(month), F.sum("_level").over(month))
+    ratio = F.try_divide(F.sum("cleaned").over(month), F.sum("yearly_mean").over(month))
     rows = rows.withColumns(
         {
             "_ratio": F.greatest(F.coalesce(ratio, F.lit(1.0)), F.lit(MIN_FACTOR)),
             "_years": F.count("*").over(month),
-            "_scatter": F.variance(F.try_divide("cleaned", "_level")).over(month),
+            "_scatter": F.variance(F.try_divide("cleaned", "yearly_mean")).over(month),
         }
     )
 
@@ -52,9 +59,20 @@ def with_seasonal_factors(values: DataFrame, series: Sequence[str]) -> DataFrame
     spread = mean_over_months(ratio * ratio) - mean * mean
     noise = mean_over_months(F.col("_scatter") / F.col("_years"))
     trust = F.when(spread > noise, 1 - noise / spread).otherwise(0.0)
-    return rows.select(
-        *values.columns, "cleaned", (1 + trust * (ratio / mean - 1)).alias("seasonal_factor")
-    )
+    factor = (1 + trust * (ratio / mean - 1)).alias("seasonal_factor")
+    return rows.select(*values.columns, "cleaned", "intermittent", "yearly_mean", factor)
+
+
+def with_trend(factored: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add ``trend`` to the result of :func:`with_seasonal_factors`. It is never negative.
+
+    It is Henderson's average of the adjusted series. Around the lumps of an intermittent series
+    that would swing below zero, so these get their yearly mean, which keeps their total.
+    """
+    adjusted = factored.withColumn("_adjusted", F.col("cleaned") / F.col("seasonal_factor"))
+    smooth = F.greatest(henderson_trend("_adjusted", series), F.lit(0.0))
+    trend = F.when(F.col("intermittent"), F.col("yearly_mean")).otherwise(smooth)
+    return adjusted.withColumn("trend", trend).drop("_adjusted")
 
 
 def henderson_trend(value: str, series: Sequence[str], terms: int = 13) -> Column:

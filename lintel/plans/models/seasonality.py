@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lintel.datasets import APPROVALS, DWELLINGS_APPROVED
 from lintel.functions.periods import MONTHLY
-from lintel.operators.seasonal import henderson_trend, with_seasonal_factors
+from lintel.operators.seasonal import with_seasonal_factors, with_trend
 from lintel.operators.trailing import periods_earlier
 from lintel.sources.cubes import read_figures
 
@@ -22,21 +22,20 @@ def seasonal_adjustment(spark: SparkSession, input_dir: str) -> DataFrame:
 
     One row per series and month with a value. ``seasonally_adjusted`` is the value over its
     ``seasonal_factor``. ``trend`` is a 13-term Henderson average of the adjusted series without
-    its slips. All three are null for a series with fewer than 24 values.
+    its slips, or the moving yearly mean if the series is often zero. All three are null for a
+    series with fewer than 24 values.
     """
     series = APPROVALS.series
     values = read_figures(spark, input_dir, APPROVALS).where(F.col("obs_value").isNotNull())
     long_enough = F.count("*").over(Window.partitionBy(*series)) >= MIN_VALUES
-    factored = with_seasonal_factors(values, series).withColumn(
-        "seasonal_factor", F.when(long_enough, F.col("seasonal_factor"))
-    )
-    return factored.withColumn("level", F.col("cleaned") / F.col("seasonal_factor")).select(
+    factor = F.when(long_enough, F.col("seasonal_factor"))
+    return with_trend(with_seasonal_factors(values, series), series).select(
         *APPROVALS.dimensions,
         MONTHLY.label().alias("month"),
         "obs_value",
-        "seasonal_factor",
-        (F.col("obs_value") / F.col("seasonal_factor")).alias("seasonally_adjusted"),
-        henderson_trend("level", series).alias("trend"),
+        factor.alias("seasonal_factor"),
+        (F.col("obs_value") / factor).alias("seasonally_adjusted"),
+        F.when(long_enough, F.col("trend")).alias("trend"),
     )
 
 

@@ -12,7 +12,7 @@ import pytest
 
 from lintel.catalog import JOBS
 from lintel.operators.kmeans import fit_centres
-from lintel.operators.neighbours import most_correlated
+from lintel.operators.neighbours import BLOCK_SIZE, most_correlated
 from lintel.operators.regression import least_squares
 from lintel.sql import statement
 from tests import building as b
@@ -110,7 +110,7 @@ def recall(found: list[tuple], profiles: pd.DataFrame, peers: int = 5) -> float:
     return hits / len(found)
 
 
-@pytest.mark.parametrize(("block_size", "least_recall"), [(1024, 1.0), (16, 0.8)])
+@pytest.mark.parametrize(("block_size", "least_recall"), [(1024, 1.0), (BLOCK_SIZE, 0.9), (16, 0.8)])
 def test_similar_areas(spark, sample_dir, block_size, least_recall):
     recent = "month BETWEEN '2022-11' AND '2024-10'"
     condition = f"{AREA_DWELLINGS} AND building_type = 'TOT' AND {recent}"
@@ -284,3 +284,34 @@ def test_seasonal_adjustment_recovers_a_known_pattern(spark, land):
     assert found["noise"].seasonal_factor.to_numpy() == pytest.approx(1, abs=0.2)
     assert set(found["zero"].seasonal_factor) == {1} and set(found["zero"].trend) == {0}
     assert found["short"][["seasonal_factor", "seasonally_adjusted", "trend"]].isna().all(axis=None)
+
+
+def test_a_trend_scales_with_its_series_and_keeps_the_lumps_of_a_sparse_one(spark, land):
+    place = np.arange(98)
+    shapes = {
+        "every seventh month": 400.0 * (place % 7 == 3),
+        "every July": 90.0 * (place % 12 == 6),
+        "slipped": np.where(place == 50, 30.0, 3.0),
+        "collapsing": np.where(place < 80, 500.0, 0.0),
+    }
+    rows = [
+        b.approval(month, value * unit, region=name, measure=measure)
+        for name, figures in shapes.items()
+        for measure, unit in (("1", 1), ("2", 0.001))
+        for month, value in zip(b.months("2016-01", 98), figures.tolist())
+    ]
+    result = JOBS["seasonal_adjustment"](spark, land(approvals_obs=rows)).toPandas()
+    trends = result.pivot(index="month", columns=["measure", "region"], values="trend")
+    assert (trends >= 0).all(axis=None)
+    assert (1000 * trends["2"][list(shapes)]).to_numpy() == pytest.approx(
+        trends["1"][list(shapes)].to_numpy(), abs=1e-6
+    )
+    totals = {name: figures.sum() for name, figures in shapes.items()} | {"slipped": 3.0 * 98}
+    assert trends["1"].sum().to_dict() == pytest.approx(totals, rel=0.05)
+
+
+def test_no_sample_series_loses_its_total_in_its_trend(spark, sample_dir):
+    result = JOBS["seasonal_adjustment"](spark, sample_dir).dropna().toPandas()
+    totals = result.groupby(["measure", *SERIES])[["obs_value", "trend"]].sum()
+    assert (result.trend >= 0).all()
+    assert (totals.trend >= totals.obs_value / 2).all()
