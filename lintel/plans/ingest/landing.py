@@ -1,84 +1,146 @@
 """Gathering downloaded files into the input tables that all other jobs read.
 
 Here ``input_dir`` is a folder of downloads, and ``output_dir`` is the folder of input tables. A
-run appends only the files that the table lacks, so it can follow every download.
+run chooses the files that the table lacks by name and time and opens only those, so it can follow
+every download. Files that cannot be landed are listed in ``quarantine/``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lintel.errors import MissingInputError
 from lintel.operators.ordering import number_rows
-from lintel.operators.sizing import broadcast_if_small
+from lintel.operators.reshape import stack
 from lintel.sinks.outputs import Outputs
 from lintel.sources.replies import CSV, XML
 from lintel.sources.tables import SCHEMAS
-from lintel.storage import Location
+from lintel.storage import Location, checkpoint, literal_path
 
+FILES_PER_PASS = 20_000
 _WORKBOOK_PATH = r"([^/]+)/release=([^/]+)/[^/]+\z"
+_NOTE = "request_url string, request_id bigint, attempt int, http_status int"
 
 
 def land_workbook_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_pass: int = FILES_PER_PASS,
 ) -> DataFrame:
     """Add the downloads ``TOPIC/release=NAME/*.xlsx`` to ``workbook_files``, and return that table.
 
     A file that was downloaded again gets a new and higher ``file_id``, and so replaces the old one.
+    Empty files and those outside a release folder are quarantined.
     """
+    files, empty = _list_files(spark, input_dir, "*.xlsx")
+    outputs, in_a_release = Outputs(spark, output_dir), F.col("path").rlike(_WORKBOOK_PATH)
+    misplaced = files.where(~in_a_release).select("path", F.lit("outside_a_release"))
+    outputs.quarantine("workbook_files", empty.union(misplaced))
+
     parts = ("file_path", "topic", "release_name")
-    files = _read_files(spark, input_dir, "*.xlsx").select(
+    downloads = files.where(in_a_release).select(
         *[F.regexp_extract("path", _WORKBOOK_PATH, n).alias(name) for n, name in enumerate(parts)],
         F.col("modified").alias("landed_at"),
-        F.col("content").alias("file_bytes"),
+        "path",
     )
-    in_a_release = files.where(F.col("file_path") != "")
-    outputs, identity = Outputs(spark, output_dir), ["landed_at", "file_path"]
-    return _append_new(in_a_release, outputs, "workbook_files", identity, "file_id")
+    name, schema = "workbook_files.parquet", StructType.fromDDL(SCHEMAS["workbook_files"])
+    stored = outputs.read_table(name, schema)
+    for new in _passes(downloads, stored, ["landed_at", "file_path"], "file_id", files_per_pass):
+        outputs.append(name, _opened(new, "path", "file_bytes").select(*schema.names))
+    return outputs.read_table(name, schema)
 
 
 def land_reply_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_pass: int = FILES_PER_PASS,
 ) -> DataFrame:
     """Add saved ``*.xml`` and ``*.csv`` replies to ``cube_messages``, and return that table.
 
-    Each file counts as the successful first attempt of a request of its own.
+    Before a reply ``NAME.xml``, the downloader should save a note ``NAME.json`` with the attempt's
+    ``request_url``, ``request_id``, ``attempt`` and ``http_status``. A failed attempt needs only
+    its note. A reply without a note counts as the successful first attempt of an unknown request,
+    which gets a negative id. Empty files and unreadable notes are quarantined.
     """
-    files = _read_files(spark, input_dir, "*.{xml,csv}").select(
-        F.lit(1).alias("attempt"),
-        F.col("path").alias("request_url"),
-        F.col("modified").alias("received_at"),
-        F.lit(200).alias("http_status"),
-        F.when(F.col("path").endswith(".xml"), XML).otherwise(CSV).alias("content_type"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
-    outputs, identity = Outputs(spark, output_dir), ["received_at", "request_url"]
-    return _append_new(files, outputs, "cube_messages", identity, "message_id", "request_id")
+    files, empty = _list_files(spark, input_dir, "*.{xml,csv,json}")
+    files = files.withColumn("saved_as", F.regexp_replace("path", r"\.\w+\z", ""))
+    is_note = F.col("path").endswith(".json")
+    notes = files.where(is_note).toDF("note_path", "noted", "saved_as")
+    attempts = files.where(~is_note).join(notes, "saved_as", "full")
+    attempts = attempts.withColumn("received_at", F.coalesce("modified", "noted"))
+
+    outputs, name, faults = Outputs(spark, output_dir), "cube_messages.parquet", [empty]
+    schema = StructType.fromDDL(f"{SCHEMAS['cube_messages']}, saved_as string")
+    stored = outputs.read_table(name, schema)
+    for new in _passes(attempts, stored, ["received_at", "saved_as"], "message_id", files_per_pass):
+        noted = _opened(new, "note_path", "note")
+        noted = checkpoint(noted.withColumn("note", F.from_json(_text("note"), _NOTE)))
+        unreadable = F.col("note_path").isNotNull() & F.col("note.request_url").isNull()
+        faults.append(noted.where(unreadable).select("note_path", F.lit("unreadable_note")))
+        awaited = F.col("path").isNull() & F.col("note.http_status").eqNullSafe(200)
+        replies = _opened(noted.where(~unreadable & ~awaited), "path", "body")
+        outputs.append(name, replies.withColumns(_message_columns()).select(*schema.names))
+    outputs.quarantine("cube_messages", stack(found.toDF("path", "fault") for found in faults))
+    return outputs.read_table(name, schema)
+
+
+def _message_columns() -> dict[str, Column]:
+    path = F.col("path")
+    return {
+        "request_id": F.coalesce("note.request_id", -F.col("message_id")),
+        "attempt": F.coalesce("note.attempt", F.lit(1)),
+        "request_url": F.coalesce("note.request_url", F.substring_index(path, "/", -1)),
+        "http_status": F.when(F.isnull("note_path"), 200).otherwise(F.col("note.http_status")),
+        "content_type": F.when(path.endswith(".xml"), XML).when(path.endswith(".csv"), CSV),
+        "body": _text("body"),
+    }
 
 
-def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Path and content of the files at any depth, with the UTC time they were ``modified``."""
+def _text(content: str) -> Column:
+    return F.make_valid_utf8(F.col(content).cast("string"))
+
+
+def _list_files(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, DataFrame]:
+    """``(path, modified)`` in UTC of the files with content, and ``(path, fault)`` of the rest."""
     if not Location(spark, folder).exists():
         raise MissingInputError(f"download folder {folder} not found")
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter=pattern
-    )
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     modified = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
-    return reader.load(folder).withColumn("modified", modified)
+    files = checkpoint(listed.select("path", modified.alias("modified")))
 
+    # A scan passes over empty files, but Spark's listing has them, spelled as URIs.
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(listed.inputFiles(), pa.string())}))
+    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    every = uris.select(F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("path"))
+    return files, every.join(files, "path", "left_anti").withColumn("fault", F.lit("empty_file"))
 
-def _append_new(
-    files: DataFrame, outputs: Outputs, table: str, identity: list[str], *ids: str
-) -> DataFrame:
-    """Number the new files in the order of ``identity``, without moving their content for it."""
-    name, schema = f"{table}.parquet", StructType.fromDDL(SCHEMAS[table])
-    stored = outputs.read_table(name, schema)
-    last_id = stored.agg(F.greatest(F.lit(0), *map(F.max, ids))).first()[0]
-    new = files.select(*identity).join(stored, identity, "left_anti")
-    numbers = number_rows(new, identity, "number", start=last_id + 1)
-    numbered = files.join(broadcast_if_small(numbers), identity)
-    rows = numbered.withColumns(dict.fromkeys(ids, F.col("number"))).select(*schema.names)
-    return outputs.append(name, rows)
+
+def _passes(
+    found: DataFrame, stored: DataFrame, identity: Sequence[str], id_column: str, size: int
+) -> Iterator[DataFrame]:
+    """What the table lacks, numbered in the order of ``identity``, so many rows at a time."""
+    first = (stored.agg(F.max(id_column)).first()[0] or 0) + 1
+    new = number_rows(found.join(stored, list(identity), "left_anti"), identity, id_column, first)
+    for start in range(first, first + new.count(), size):
+        yield new.where(F.col(id_column).between(start, start + size - 1))
+
+
+def _opened(one_pass: DataFrame, path: str, name: str) -> DataFrame:
+    """Add the content of the files in column ``path``, which may be null, without moving it."""
+    named = one_pass.where(F.col(path).isNotNull())
+    paths = [literal_path(found) for (found,) in named.select(path).distinct().collect()]
+    unnamed = one_pass.where(F.col(path).isNull()).withColumn(name, F.lit(None).cast("binary"))
+    if not paths:
+        return unnamed
+    contents = one_pass.sparkSession.read.load(paths, "binaryFile").select("path", "content")
+    return contents.toDF(path, name).join(F.broadcast(named), path).unionByName(unnamed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -44,6 +45,10 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def fresh(self) -> Location:
         """A path in this folder that no other run or attempt uses."""
         return self / uuid.uuid4().hex
@@ -101,6 +106,11 @@ class Location:
         self.swap_in(staged, name)
 
 
+def literal_path(path: str) -> str:
+    """A path as Spark's readers must be given it, since they take some characters for wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def shared_scratch(spark: SparkSession) -> Location:
     """The folder for intermediate results that the cluster names in ``spark.checkpoint.dir``.
 
