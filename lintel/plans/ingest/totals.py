@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from lintel.datasets import APPROVALS
 from lintel.functions.periods import MONTHLY, start_of_day
-from lintel.operators.figures import current_figures
+from lintel.operators.figures import DELIVERY_ORDER, newest_deliveries
 from lintel.operators.reshape import stack
-from lintel.operators.sizing import broadcast_if_small
 from lintel.operators.trailing import timeline, with_calendar_totals
-from lintel.sinks.batch_tables import UpsertTable
+from lintel.sinks.batch_tables import UpsertTable, year_of
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_deliveries
 from lintel.sources.tables import APPROVALS_CODES
@@ -22,7 +21,11 @@ from lintel.storage import checkpoint
 TABLE = "approvals_totals"
 FIRST_LOAD_BEFORE = date(2024, 7, 1)
 _SERIES = APPROVALS.series
-_SCHEMA = f"{APPROVALS_CODES}, month string, obs_value double, year_end double, outcome string"
+_VERSION = (*DELIVERY_ORDER, "obs_value")
+_SCHEMA = (
+    f"{APPROVALS_CODES}, month string, obs_value double, year_end double, outcome string, "
+    "published_at timestamp_ntz, obs_id bigint"
+)
 
 
 def refresh_totals_incrementally(
@@ -35,25 +38,25 @@ def refresh_totals_incrementally(
     """Bring the stored trailing totals up to date, rewriting only the rows that change.
 
     A new table is first loaded with what was published before ``first_load_before``. The figures
-    always equal a full rebuild; ``outcome`` tells what the last refresh did to each row.
+    always equal a full rebuild; ``outcome`` tells what the last refresh did to each row. Each
+    cell remembers its delivery and the table is kept by year, so however late a row comes, only
+    the years around it are read.
     """
     deliveries = read_deliveries(spark, input_dir, APPROVALS)
-    table = UpsertTable(Outputs(spark, output_dir).folder / TABLE, _SCHEMA, [*_SERIES, "month"])
+    folder = Outputs(spark, output_dir).folder / TABLE
+    table = UpsertTable(folder, _SCHEMA, [*_SERIES, "month"], year_of("month"))
     last_arrival = deliveries.agg(F.max("obs_id")).first()[0]
     if table.last_batch < 0:
         early = deliveries.where(F.col("published_at") < start_of_day(first_load_before))
-        rows = _with_totals(current_figures(early, APPROVALS)).withColumn("outcome", F.lit("kept"))
+        rows = _with_totals(_latest(early)).withColumn("outcome", F.lit("kept"))
         table.write(rows, 0, {"obs_id": last_arrival, "before": first_load_before.isoformat()})
 
     pending = deliveries.where(~_is_applied(table.progress))
-    since = pending.agg(F.min("published_at").cast("date")).first()[0]
-    if since is not None:
-        # Rereading all that was published since then lets a late row lose to its own revision.
-        recent = deliveries.where(F.col("published_at") >= start_of_day(since))
-        changes = _changed_rows(checkpoint(current_figures(recent, APPROVALS)), table)
+    if not pending.isEmpty():
+        changes = _changed_rows(checkpoint(_latest(pending)), table)
         table.write(changes, table.last_batch + 1, {"obs_id": last_arrival})
     outcome = F.when(F.col("batch_no") == table.last_batch, F.col("outcome")).otherwise("kept")
-    return table.read().withColumn("outcome", outcome).drop("batch_no")
+    return table.read().withColumn("outcome", outcome).drop("batch_no", *DELIVERY_ORDER)
 
 
 def _is_applied(progress: dict) -> Column:
@@ -66,37 +69,33 @@ def _is_applied(progress: dict) -> Column:
     return arrived & (F.col("published_at") < start_of_day(date.fromisoformat(progress["before"])))
 
 
+def _latest(deliveries: DataFrame) -> DataFrame:
+    return newest_deliveries(deliveries, [*_SERIES, "period"], by=_SERIES, values=_VERSION)
+
+
 def _with_totals(figures: DataFrame) -> DataFrame:
     totalled = with_calendar_totals(figures, _SERIES, {"year_end": "obs_value"}, 12)
     return totalled.withColumn("month", MONTHLY.label())
 
 
-def _changed_rows(recent: DataFrame, table: UpsertTable) -> DataFrame:
-    """The new cells, and the rows whose twelve months hold a value that has changed."""
-    reach = recent.groupBy(*_SERIES).agg((F.min("period") - 11).alias("first_needed"))
-    period = MONTHLY.parse_valid("month")
-    stored = (
-        table.read()
-        .join(broadcast_if_small(reach), list(_SERIES))
-        .where(period >= F.col("first_needed"))
-        .select(
-            *_SERIES,
-            period.alias("period"),
-            F.col("obs_value").alias("old_value"),
-            F.lit(True).alias("was_stored"),
-        )
+def _changed_rows(pending: DataFrame, table: UpsertTable) -> DataFrame:
+    """The cells that a pending delivery wins, and those whose year holds a changed value."""
+    reach = F.explode(F.array(*[MONTHLY.year(F.col("period") + step) for step in (-11, 0, 11)]))
+    years = {year for (year,) in pending.select(reach).distinct().collect()}
+    stored = table.matching(pending.select(*_SERIES).distinct(), years).select(
+        *_SERIES, MONTHLY.parse_valid("month").alias("period"), F.struct(*_VERSION).alias("old")
     )
-    delivered = recent.withColumn("was_delivered", F.lit(True))
+    offered = pending.select(*_SERIES, "period", F.struct(*_VERSION).alias("offered"))
     # Each side has one row per cell, so a single shuffle by series serves merge and window.
-    both = stack([stored, delivered]).repartition(*_SERIES)
-    cells = both.groupBy(*_SERIES, "period").agg(
-        F.when(F.max("was_delivered"), F.max("obs_value"))
-        .otherwise(F.max("old_value"))
-        .alias("obs_value"),
-        F.max("old_value").alias("old_value"),
-        F.max("was_stored").isNull().alias("is_new"),
+    both = stack([stored, offered]).repartition(*_SERIES).groupBy(*_SERIES, "period")
+    cells = both.agg(F.max("old").alias("old"), F.max(F.coalesce("old", "offered")).alias("latest"))
+    cells = cells.select("*", "latest.*")
+
+    differs = ~F.col("obs_value").eqNullSafe(F.col("old.obs_value"))
+    outcome = (
+        F.when(F.col("old").isNull(), "new")
+        .when(F.max(differs).over(timeline(_SERIES).rangeBetween(-11, 0)), "revised")
+        # A figure that is only confirmed must still win against an older one that arrives later.
+        .when(F.col("obs_id") != F.col("old.obs_id"), "kept")
     )
-    differs = ~F.col("obs_value").eqNullSafe(F.col("old_value"))
-    year_differs = F.max(differs).over(timeline(_SERIES).rangeBetween(-11, 0))
-    outcome = F.when(F.col("is_new"), "new").when(year_differs, "revised")
     return _with_totals(cells.withColumn("outcome", outcome)).where(F.col("outcome").isNotNull())

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from lintel.datasets import APPROVALS
 from lintel.functions.periods import MONTHLY
-from lintel.operators.figures import current_figures
-from lintel.sinks.batch_tables import UpsertTable
+from lintel.operators.figures import DELIVERY_ORDER, newest
+from lintel.sinks.batch_tables import AppendTable, UpsertTable, year_of
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_figures
-from lintel.sources.replies import reply_deliveries, reply_faults, stage_replies
+from lintel.sources.replies import REPLY_FAULTS, reply_deliveries, reply_faults, stage_replies
 from lintel.sources.tables import APPROVALS_CODES, read_table
 from lintel.storage import checkpoint
 
 TABLE = "current_approvals"
 _CELL = (*APPROVALS.series, "month")
-_SCHEMA = f"{APPROVALS_CODES}, month string, obs_value double, outcome string"
+# When the reply behind a figure was received, and its id. The cube's own figures have none.
+_REPLY = "struct<published_at: timestamp_ntz, obs_id: bigint>"
+_SCHEMA = f"{APPROVALS_CODES}, month string, obs_value double, outcome string, reply {_REPLY}"
 
 
 def upsert_observations(
@@ -26,29 +28,43 @@ def upsert_observations(
     """Merge the fetched approvals replies into the stored figures, and return the merged table.
 
     The first run stores the cube's current figures. A fetched figure replaces the stored one,
-    even with null, and nothing is deleted. ``outcome`` tells what this merge did to each cell.
+    even with null, and nothing is deleted. ``outcome`` tells what the last merge did to each cell.
+    A reply is parsed only once, and never replaces a figure from a reply that was received later.
     """
     messages = read_table(spark, input_dir, "cube_messages")
     outputs = Outputs(spark, output_dir)
-    table = UpsertTable(outputs.folder / TABLE, _SCHEMA, _CELL)
+    table = UpsertTable(outputs.folder / TABLE, _SCHEMA, _CELL, year_of("month"))
     if table.last_batch < 0:
-        added = {"month": MONTHLY.label(), "outcome": F.lit("inserted")}
+        no_reply = F.lit(None).cast(_REPLY)
+        added = {"month": MONTHLY.label(), "outcome": F.lit("inserted"), "reply": no_reply}
         table.write(read_figures(spark, input_dir, APPROVALS).withColumns(added), 0)
 
-    records = stage_replies(messages)
-    outputs.quarantine(TABLE, reply_faults(records, [APPROVALS]))
-    fetched = current_figures(reply_deliveries(records, APPROVALS), APPROVALS)
-    batch = checkpoint(fetched.withColumn("month", MONTHLY.label()))
-    table.write(_with_outcome(batch, table.matching(batch.select(*_CELL))), table.last_batch + 1)
+    ledger = AppendTable(outputs.folder / "merged_messages", "message_id bigint")
+    unmerged = ledger.without_known(messages, ["message_id"])
+    if table.last_batch == 0 or not unmerged.isEmpty():
+        records = stage_replies(unmerged)
+        quarantine = AppendTable(outputs.folder / f"quarantine/{TABLE}", REPLY_FAULTS)
+        faults = quarantine.without_known(reply_faults(records, [APPROVALS]), ["message_id"])
+        quarantine.write(faults, quarantine.last_batch + 1)
+        table.write(_merged_cells(records, table), table.last_batch + 1)
+        # Written last, so that the run after a stop finds the same replies new.
+        ledger.write(unmerged.select("message_id").distinct(), ledger.last_batch + 1)
     outcome = F.when(F.col("batch_no") == table.last_batch, F.col("outcome")).otherwise("untouched")
-    return table.read().withColumn("outcome", outcome).drop("batch_no")
+    return table.read().withColumn("outcome", outcome).drop("batch_no", "reply")
 
 
-def _with_outcome(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    before = stored.select(*_CELL, F.struct("obs_value").alias("stored"))
+def _merged_cells(records: DataFrame, table: UpsertTable) -> DataFrame:
+    fetched = reply_deliveries(records, APPROVALS).withColumns(
+        {"month": MONTHLY.label(), "reply": F.struct(*DELIVERY_ORDER)}
+    )
+    batch = checkpoint(newest(fetched, _CELL, ["reply"], ["reply", "obs_value"]))
+    stored = table.matching(batch.select(*_CELL))
+    before = stored.select(*_CELL, F.struct("reply", "obs_value").alias("stored"))
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("obs_value").eqNullSafe(F.col("stored.obs_value")), "confirmed")
         .otherwise("updated")
     )
-    return batch.join(before.hint("merge"), list(_CELL), "left").withColumn("outcome", outcome)
+    is_latest = F.coalesce(F.col("reply") >= F.col("stored.reply"), F.lit(True))
+    met = batch.join(before.hint("merge"), list(_CELL), "left")
+    return met.where(is_latest).withColumn("outcome", outcome)

@@ -1,15 +1,18 @@
 """Parquet tables that grow by numbered batches, for incremental and streaming jobs.
 
-A batch is written to a folder of its own and counts only once a note lists that folder. So a
+A batch is written to folders of its own and counts only once a note lists those folders. So a
 stop in the middle leaves the earlier table readable, a repeated batch number changes nothing,
 and a batch costs what it holds rather than what the table holds. One job writes at a time.
+
+A table may be partitioned. A batch then reads, adds to and compacts only the partitions it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,18 +23,42 @@ from lintel.sources.tables import parameter_table
 from lintel.storage import Location
 
 MAX_PARTS = 16
+BUCKETS = 32
+_PARTITION = "partition"
+_WHOLE = "all"
+
+
+def bucket_of(*keys: Column | str) -> Column:
+    """A partition for keys that have no calendar to go by."""
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+
+
+def year_of(period_label: str) -> Column:
+    """A partition for keys with a month or quarter."""
+    return F.substring(period_label, 1, 4).cast("int")
 
 
 class AppendTable:
     """Rows that are only ever added. Each carries the ``batch_no`` that brought it."""
 
-    def __init__(self, folder: Location, schema: str):
+    def __init__(
+        self,
+        folder: Location,
+        schema: str,
+        partition: Column | None = None,
+        max_parts: int = MAX_PARTS,
+    ):
+        """``partition`` is a whole number with few values, and must never change for a table."""
         self._folder = folder
         self._log = folder / "batches"
         self._columns = StructType.fromDDL(schema).names
         self._schema = f"{schema}, batch_no bigint"
+        self._partition, self._max_parts = partition, max_parts
         notes = self._log.names()
-        self._head = self._log.read_note(notes[-1]) if notes else {"batch_no": -1, "parts": []}
+        # ``parts`` lists each partition's folders, oldest first.
+        self._head = self._log.read_note(notes[-1]) if notes else {"batch_no": -1, "parts": {}}
+        if not isinstance(self._head["parts"], dict):
+            raise ConfigurationError(f"{folder.path} has an older layout; load a new folder")
 
     @property
     def last_batch(self) -> int:
@@ -52,13 +79,14 @@ class AppendTable:
             )
         if batch_no > self.last_batch:
             batch = rows.select(*self._columns, F.lit(batch_no).cast("bigint").alias("batch_no"))
-            head = {"batch_no": batch_no, "parts": self._parts_with(batch), "progress": progress}
+            parts = self._compacted(self._extended(self._head["parts"], batch))
+            head = {"batch_no": batch_no, "parts": parts, "progress": progress}
             self._log.write_note(f"{batch_no:012d}.json", head)
             self._head = head
 
     def read(self) -> DataFrame:
         """The table as of its latest batch."""
-        return self._scan(self._head["parts"])
+        return self._merged(self._head["parts"].values())
 
     def near(self, rows: DataFrame, key: str) -> DataFrame:
         """The stored rows within a batch's range of a rising key; the scan skips the others."""
@@ -75,13 +103,38 @@ class AppendTable:
         known = self.near(rows, keys[0]).select(*keys)
         return rows.join(broadcast_if_small(known), list(keys), "left_anti")
 
-    def _parts_with(self, batch: DataFrame) -> list[str]:
-        return [*self._head["parts"], self._write_part(batch)]
-
-    def _write_part(self, rows: DataFrame) -> str:
-        part = (self._folder / "parts").fresh()
-        rows.write.parquet(part.path)
-        return part.path.rpartition("/")[2]
+    def _extended(self, parts: Mapping[str, list[str]], rows: DataFrame) -> dict[str, list[str]]:
+        """Write rows, and give the ``parts`` with one more for each partition that got any."""
+        folder = (self._folder / "parts").fresh()
+        name = folder.path.rpartition("/")[2]
+        if self._partition is None:
+            rows.write.parquet(folder.path)
+            added = {_WHOLE: name}
+        else:
+            placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+            placed.write.partitionBy(_PARTITION).parquet(folder.path)
+            added = {inner.partition("=")[2]: f"{name}/{inner}" for inner in folder.names()}
+        return {**parts, **{key: [*parts.get(key, []), part] for key, part in added.items()}}
+
+    def _compacted(self, parts: dict[str, list[str]]) -> dict[str, list[str]]:
+        """Merge the latest parts of the partitions that have too many."""
+        crowded = {key: own for key, own in parts.items() if len(own) > self._max_parts}
+        if not crowded:
+            return parts
+        staying = {key: own[: self._parts_to_keep(own)] for key, own in crowded.items()}
+        merged = self._merged([own[len(staying[key]) :] for key, own in crowded.items()])
+        return self._extended(parts | staying, merged)
+
+    def _parts_to_keep(self, parts: Sequence[str]) -> int:
+        """A part stays while it outweighs all later ones, so the bulk is seldom rewritten."""
+        sizes = [(self._folder / f"parts/{part}").size() for part in parts]
+        kept = 0
+        while kept < len(parts) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        return kept
+
+    def _merged(self, partitions: Collection[Sequence[str]]) -> DataFrame:
+        return self._scan(list(chain.from_iterable(partitions)))
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         spark = self._folder.spark
@@ -95,36 +148,41 @@ class UpsertTable(AppendTable):
     """One row per key: a batch's row replaces the stored row that has the same non-null key."""
 
     def __init__(
-        self, folder: Location, schema: str, keys: Sequence[str], max_parts: int = MAX_PARTS
+        self,
+        folder: Location,
+        schema: str,
+        keys: Sequence[str],
+        partition: Column | None = None,
+        max_parts: int = MAX_PARTS,
     ):
-        super().__init__(folder, schema)
+        """``partition`` must follow from the keys."""
+        super().__init__(folder, schema, partition, max_parts)
         self._keys = list(keys)
-        self._max_parts = max_parts
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merged(self._head["parts"])
+    def matching(self, wanted: DataFrame, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows that equal some row of ``wanted`` in its columns, all of them keys.
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal some row of ``wanted`` in its columns, all of them keys."""
-        parts = self._head["parts"]
-        if not parts:
-            return self._scan(parts)
-        rows = self._scan(parts).join(broadcast_if_small(wanted), wanted.columns, "left_semi")
-        return self._latest(rows) if len(parts) > 1 else rows
-
-    def _parts_with(self, batch: DataFrame) -> list[str]:
-        parts = super()._parts_with(batch)
-        return parts if len(parts) <= self._max_parts else [self._write_part(self._merged(parts))]
-
-    def _merged(self, parts: Sequence[str]) -> DataFrame:
-        """The first part is the bulk of the table; it is not shuffled while changes are few."""
-        if len(parts) <= 1:
-            return self._scan(parts)
-        changes = self._scan(parts[1:])
-        changed_keys = broadcast_if_small(changes.select(*self._keys))
-        unchanged = self._scan(parts[:1]).join(changed_keys, self._keys, "left_anti")
-        merged = unchanged.unionByName(self._latest(changes) if len(parts) > 2 else changes)
+        Only the partitions of ``wanted`` are read. Name them if its columns do not tell.
+        """
+        chosen = self._head["parts"]
+        if chosen and self._partition is not None:
+            if partitions is None:
+                partitions = {key for (key,) in wanted.select(self._partition).distinct().collect()}
+            chosen = {key: own for key, own in chosen.items() if int(key) in partitions}
+        rows = self._scan(list(chain.from_iterable(chosen.values())))
+        if chosen:
+            rows = rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+        return self._latest(rows) if any(len(own) > 1 for own in chosen.values()) else rows
+
+    def _merged(self, partitions: Collection[Sequence[str]]) -> DataFrame:
+        """A partition's first part is its bulk, which is not shuffled while changes are few."""
+        bulk = self._scan([own[0] for own in partitions])
+        most_parts = max(map(len, partitions), default=1)
+        if most_parts == 1:
+            return bulk
+        changes = self._scan([part for own in partitions for part in own[1:]])
+        unchanged = bulk.join(broadcast_if_small(changes.select(*self._keys)), self._keys, "anti")
+        merged = unchanged.unionByName(self._latest(changes) if most_parts > 2 else changes)
         return merged.select(*changes.columns)
 
     def _latest(self, rows: DataFrame) -> DataFrame:

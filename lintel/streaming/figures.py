@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.datasets import ACTIVITY, APPROVALS
+from lintel.functions.codes import state_code
 from lintel.functions.periods import MONTHLY, QUARTERLY
 from lintel.operators.figures import DELIVERY_ORDER, newest_deliveries, valid_deliveries
-from lintel.sinks.batch_tables import UpsertTable
+from lintel.sinks.batch_tables import UpsertTable, bucket_of, year_of
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_regions
 from lintel.sources.tables import ACTIVITY_CODES, APPROVALS_CODES, stream_table
 from lintel.storage import checkpoint
 from lintel.streaming.runner import FILES_PER_BATCH, follow
 
-_FIGURES = (
-    f"{ACTIVITY_CODES}, quarter string, obs_id bigint, published_at timestamp_ntz, "
-    "obs_value double, first_published_value double, revised boolean"
-)
-_MONTH = "period int, published_at timestamp_ntz, obs_id bigint, obs_value double"
+_DELIVERY = "published_at timestamp_ntz, obs_id bigint, obs_value double"
+_FIGURES = f"{ACTIVITY_CODES}, quarter string, first struct<{_DELIVERY}>, last struct<{_DELIVERY}>"
+_MONTH = f"period int, {_DELIVERY}"
 _TOTALS = (
     f"{APPROVALS_CODES}, latest_month string, latest_value double, months_reported int, "
     f"year_end double, months array<struct<{_MONTH}>>"
@@ -36,37 +35,35 @@ def stream_current_figures(
 ) -> DataFrame:
     """Keep each activity cell's first and current figure, whatever order its rows arrive in.
 
-    The state is two deliveries per cell, however often the cell is delivered.
+    The table holds these two deliveries per cell, and that is all the state there is.
     """
     log = stream_table(spark, input_dir, ACTIVITY.table, files_per_batch)
     outputs = Outputs(spark, output_dir)
-    table = UpsertTable(
-        outputs.folder / "current_activity", _FIGURES, [*ACTIVITY.series, "quarter"]
-    )
+    cell = [*ACTIVITY.series, "quarter"]
+    table = UpsertTable(outputs.folder / "current_activity", _FIGURES, cell, year_of("quarter"))
+    ends = [F.min("first").alias("first"), F.max("last").alias("last")]
+
+    def upsert(batch: DataFrame, batch_no: int) -> None:
+        cells = batch.groupBy(*cell).agg(*ends)
+        if table.last_batch >= 0:
+            cells = checkpoint(cells)
+            stored = table.matching(cells.select(*cell)).drop("batch_no")
+            cells = cells.unionByName(stored).groupBy(*cell).agg(*ends)
+        table.write(cells, batch_no)
+
     delivery = F.struct(*DELIVERY_ORDER, "obs_value")
-    ends = (
-        valid_deliveries(log, ACTIVITY)
-        .groupBy(*ACTIVITY.series, "period")
-        .agg(F.min(delivery).alias("first"), F.max(delivery).alias("last"))
+    deliveries = valid_deliveries(log, ACTIVITY).withColumns(
+        {"quarter": QUARTERLY.label(), "first": delivery, "last": delivery}
     )
-    cells = ends.select(
+    follow(deliveries, outputs, "current_figures", upsert, poll_seconds)
+    return table.read().select(
         *ACTIVITY.dimensions,
-        QUARTERLY.label().alias("quarter"),
-        "last.*",
+        "quarter",
+        *[f"last.{name}" for name in ("obs_id", "published_at", "obs_value")],
         F.col("first.obs_value").alias("first_published_value"),
         (~F.col("first.obs_value").eqNullSafe(F.col("last.obs_value"))).alias("revised"),
     )
 
-    def upsert(changed: DataFrame, batch_no: int) -> None:
-        if batch_no > table.last_batch:
-            table.write(changed, batch_no)
-        else:
-            # The table has this batch, but Spark saves its state only if the rows are computed.
-            changed.write.format("noop").mode("append").save()
-
-    follow(cells, outputs, "current_figures", upsert, poll_seconds)
-    return table.read().drop("batch_no")
-
 
 def stream_year_end_totals(
     spark: SparkSession,
@@ -83,8 +80,8 @@ def stream_year_end_totals(
     """
     log = stream_table(spark, input_dir, APPROVALS.table, files_per_batch)
     regions, outputs = read_regions(spark, input_dir), Outputs(spark, output_dir)
-    series = APPROVALS.series
-    table = UpsertTable(outputs.folder / "latest_approvals_totals", _TOTALS, series)
+    series, by_state = APPROVALS.series, bucket_of(state_code())
+    table = UpsertTable(outputs.folder / "latest_approvals_totals", _TOTALS, series, by_state)
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         totals = _latest_years(batch)

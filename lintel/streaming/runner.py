@@ -11,8 +11,6 @@ from lintel.sinks.outputs import Outputs
 
 FILES_PER_BATCH = 10_000
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def follow(
     stream: DataFrame,
@@ -26,7 +24,8 @@ def follow(
 
     It returns at the end of what has landed or, given ``poll_seconds``, looks for more that often
     until it is stopped. After a stop, Spark hands the unfinished batch over again under the same
-    number, which is what lets the batch tables take every row exactly once.
+    number, which is what lets the batch tables take every row exactly once. All state lies in those
+    tables, so the checkpoint ties the job to no size of cluster.
     """
     pace = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = (
@@ -35,13 +34,6 @@ def follow(
         .trigger(**pace)
         .foreachBatch(handle)
     )
-    spark = stream.sparkSession
-    # State is kept on disk, and in as many partitions as there are cores rather than always 200.
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    with default_settings(spark, {**defaults, **(settings or {})}):
+    with default_settings(stream.sparkSession, settings or {}):
         query = writer.start()
     query.awaitTermination()

@@ -9,7 +9,7 @@ from lintel.functions.periods import QUARTERLY
 from lintel.functions.releases import release_month
 from lintel.operators.figures import newest
 from lintel.operators.sheets import series_headers, series_to_rows
-from lintel.sinks.batch_tables import AppendTable, UpsertTable
+from lintel.sinks.batch_tables import AppendTable, UpsertTable, bucket_of
 from lintel.sinks.outputs import Outputs
 from lintel.sources.tables import WHOLE_FILE_ROWS, stream_table
 from lintel.sources.workbooks import unpack_data_sheets, unreadable_files, workbook_cells
@@ -40,7 +40,9 @@ def stream_workbook_ingest(
     """
     files = stream_table(spark, input_dir, "workbook_files", files_per_batch)
     outputs = Outputs(spark, output_dir)
-    figures = UpsertTable(outputs.folder / "latest_sheet_figures", _SCHEMA, _FIGURE)
+    # A workbook spans all years but few regions, and a header ends with its region.
+    by_region = bucket_of("topic", F.substring_index(F.btrim("header", F.lit("; ")), ";", -1))
+    figures = UpsertTable(outputs.folder / "latest_sheet_figures", _SCHEMA, _FIGURE, by_region)
     quarantine = AppendTable(outputs.folder / "quarantine/latest_sheet_figures", _UNREADABLE)
     precedence = [release_month("release_name"), "file_id"]
 

@@ -10,6 +10,7 @@ from lintel.datasets import APPROVALS
 from lintel.plans.ingest.deliveries import load_deliveries
 from lintel.plans.ingest.totals import refresh_totals_incrementally
 from lintel.plans.ingest.upsert import upsert_observations
+from lintel.sinks.batch_tables import UpsertTable
 from lintel.sources.cubes import read_figures
 from lintel.sql import statement
 from tests import building as b
@@ -40,9 +41,15 @@ def test_merging_twice_leaves_the_same_figures(spark, land, output, stop_before_
     figures = [1.0, 1.0, None, 4.0, 5.0]
     outcomes = ["untouched", "confirmed", "updated", "updated", "inserted"]
     assert merge() == list(zip(figures, outcomes))
-    assert merge() == list(zip(figures, ["untouched", *["confirmed"] * 4]))
-    faults = {row["fault"] for row in published(output / "quarantine/current_approvals")}
-    assert faults == {"malformed_body", "incomplete_observation"}
+    files = set(output.rglob("part-*"))
+    assert merge() == list(zip(figures, outcomes))
+    assert set(output.rglob("part-*")) == files
+
+    # This reply comes late, and wins only where no later one has been merged.
+    land(cube_messages=[reply({"2024-01": "7", "2024-02": "7"}, day=1)])
+    assert merge() == [(7.0, "updated"), *((figure, "untouched") for figure in figures[1:])]
+    faults = [row["fault"] for row in published(output / "quarantine/current_approvals/parts")]
+    assert sorted(faults) == ["incomplete_observation", "malformed_body"]
 
 
 @pytest.fixture
@@ -82,6 +89,25 @@ def test_late_rows_are_applied_but_lose_to_their_revisions(land, refresh):
     assert refresh(input_dir) == {"2020-12": "new", "2021-01": "revised"}
 
 
+def test_a_very_late_row_reads_and_rewrites_only_the_years_around_it(
+    land, output, refresh, monkeypatch
+):
+    input_dir = land(approvals_obs=[b.approval(month, 1.0) for month in b.months("2012-01", 144)])
+    refresh(input_dir)
+    stored, read, matching = set(output.rglob("part-*")), set(), UpsertTable.matching
+
+    def watched(*arguments):
+        found = matching(*arguments)
+        read.update(path.split("/")[-2] for path in found.inputFiles())
+        return found
+
+    monkeypatch.setattr(UpsertTable, "matching", watched)
+    land(approvals_obs=[b.approval("2014-01", 5.0)])
+    assert refresh(input_dir) == dict.fromkeys(b.months("2014-01", 12), "revised")
+    assert read == {"partition=2013", "partition=2014"}
+    assert {path.parent.name for path in set(output.rglob("part-*")) - stored} == {"partition=2014"}
+
+
 def test_a_table_can_start_empty(land, refresh):
     assert refresh(land(approvals_obs=[])) == {}
     assert refresh(land(approvals_obs=[b.approval("2021-01", 1.0)])) == {"2021-01": "new"}
