@@ -90,6 +90,14 @@ OLD_VINTAGE = "2016_2021"
 NEW_VINTAGE = "2021_onwards"
 VINTAGES = (OLD_VINTAGE, NEW_VINTAGE)
 
+# The cube and the vintage, if it has several, that each dataflow of the data service delivers.
+ACTIVITY_DATAFLOW = "ACTIVITY"
+DATAFLOWS = {
+    ACTIVITY_DATAFLOW: (ACTIVITY, ""),
+    "APPROVALS_2016_2021": (APPROVALS, OLD_VINTAGE),
+    "APPROVALS_2021_ONWARDS": (APPROVALS, NEW_VINTAGE),
+}
+
 # The publisher's codes.
 TOTAL = "TOT"
 ALL_SECTORS = "9"

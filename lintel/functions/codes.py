@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,3 +59,11 @@ def request_parts(url: Column | str) -> dict[str, Column]:
         "dataflow": F.get(F.split(F.get(segments, 2), ","), 1),
         "series_key": F.get(segments, 3),
     }
+
+
+def parse_request(url: str) -> tuple[str, str]:
+    """Dataflow and key of one address that a user gives. No key, or ``all``, gives an empty one."""
+    found = re.search(r"/data/(?:[^/,]*,)?([^/,]+)[^/]*/?([^/]*)", unquote(urlsplit(url).path))
+    if not found:
+        raise ParameterError(f"{url!r} is not like https://HOST/rest/data/DATAFLOW/KEY")
+    return found[1], "" if found[2] == "all" else found[2]

@@ -7,6 +7,7 @@ made only for output.
 
 from __future__ import annotations
 
+import operator
 import re
 from dataclasses import dataclass
 from datetime import date
@@ -15,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lintel.errors import ParameterError
-from lintel.functions.columns import as_column
+from lintel.functions.columns import all_of, as_column
 from lintel.functions.text import matches
 
 
@@ -49,6 +50,12 @@ class Frequency:
         """All periods from ``first`` to ``last``, both included."""
         return range(self.period(first), self.period(last) + 1)
 
+    def in_range(self, first: str = "", last: str = "") -> Column:
+        """Whether ``period`` lies from ``first`` to ``last``; an empty one leaves its end open."""
+        period = F.col("period")
+        ends = [(first, operator.ge), (last, operator.le)]
+        return all_of(compare(period, self.period(text)) for text, compare in ends if text)
+
     def is_valid(self, text: Column | str) -> Column:
         """Whether the text is exactly a period of this frequency; nothing is trimmed."""
         return matches(text, self.pattern)

@@ -5,18 +5,18 @@ A code's last definition wins. An unlisted code decodes to null, and its row sta
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lintel.errors import SizeLimitError
 from lintel.functions.columns import constant
 from lintel.operators.figures import newest
-from lintel.operators.sizing import collect_at_most
-from lintel.operators.skew import skew_safe_lookup
+from lintel.operators.sizing import BROADCAST_BYTES, fits_broadcast
+from lintel.operators.skew import salted_lookup, skew_safe_lookup
 
 REGION_DIMENSION = "REGION"
 SHORT_LIST_CODES = 1000
@@ -25,23 +25,27 @@ SHORT_LIST_CODES = 1000
 class RegionList:
     """The region code list. It grows with the data, so it is always joined, never collected."""
 
-    def __init__(self, entries: DataFrame):
+    def __init__(self, entries: DataFrame, max_broadcast_bytes: int = BROADCAST_BYTES):
         self.entries = entries
         self.current = newest(entries, ["code"], ["seq"], ["label", "region_level", "parent_code"])
+        self._max_broadcast_bytes = max_broadcast_bytes
 
-    def with_label(self, rows: DataFrame, name: str, *, skewed: bool = False) -> DataFrame:
+    def with_label(self, rows: DataFrame, name: str) -> DataFrame:
         """Put the label of the code in ``region`` into column ``name``.
 
-        Set ``skewed`` for raw deliveries, where one region may hold much of the table. Among
-        current figures it cannot, as a region has one row per series and period.
+        The labels are broadcast if they measure small. Otherwise hot regions are salted.
         """
         labels = self.current.select(F.col("code").alias("region"), F.col("label").alias("_label"))
-        if skewed:
-            joined = skew_safe_lookup(rows, labels, ["region"])
+        if self._is_small:
+            joined = rows.join(F.broadcast(labels), "region", "left")
         else:
-            joined = rows.join(labels, "region", "left")
+            joined = salted_lookup(rows, labels.hint("merge"), ["region"])
         return joined.withColumn(name, F.col("_label")).drop("_label")
 
+    @cached_property
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.entries.select("code", "label"), self._max_broadcast_bytes)
+
 
 class ShortLists:
     """The code lists of all other dimensions. A column's list is named like it, in upper case.
@@ -55,32 +59,63 @@ class ShortLists:
         self.current = newest(entries, ["dimension", "code"], ["seq"], ["label", "parent_code"])
         self._max_inline = max_inline
 
-    def labels(self, column: str) -> dict[str, str]:
-        """The label of each code of a short list."""
-        return {entry.code: entry.label for entry in self._short_list(column)}
-
-    def parents(self, column: str) -> dict[str, str | None]:
-        """The total that each code of a short list adds up to, if any."""
-        return {entry.code: entry.parent_code for entry in self._short_list(column)}
+    @property
+    def is_short(self) -> bool:
+        """Whether the lists are short enough to be written into expressions."""
+        return len(self._first_entries) <= self._max_inline
+
+    def of(self, column: str) -> DataFrame:
+        """``(code, label, parent_code)`` for each code of a column's list."""
+        return self.current.where(F.col("dimension") == column.upper()).drop("dimension")
+
+    def label(self, column: str, code: str) -> str | None:
+        """The label of one code, if it is listed."""
+        if self.is_short:
+            return self.inline(column, "label").get(code)
+        entry = self.of(column).where(F.col("code") == code).first()
+        return entry.label if entry else None
+
+    def inline(self, column: str, field: str) -> dict[str, str | None]:
+        """The ``label`` or ``parent_code`` of each code, where the lists are short."""
+        if not self.is_short:
+            raise ValueError("long code lists have to be joined")
+        entries = [entry for entry in self._first_entries if entry.dimension == column.upper()]
+        return dict(sorted((entry.code, entry[field]) for entry in entries))
 
     def decode(self, rows: DataFrame, columns: Iterable[str], suffix: str = "") -> DataFrame:
         """Replace the codes in ``columns`` with labels or, given a suffix, add the labels."""
-        if self._inline is not None:
-            lists = {name: constant(self.labels(name), "map<string,string>") for name in columns}
+        if self.is_short:
             return rows.withColumns(
-                {name + suffix: F.try_element_at(labels, name) for name, labels in lists.items()}
+                {name + suffix: _mapped(name, self.inline(name, "label")) for name in columns}
             )
         for name in columns:
-            labels = self._list(name).select(F.col("code").alias(name), F.col("label").alias("_to"))
-            rows = skew_safe_lookup(rows, labels, [name])
-            rows = rows.withColumn(name + suffix, F.col("_to")).drop("_to")
+            rows = _joined(rows, name, self.of(name).select("code", "label"), name + suffix)
+        return rows
+
+    def with_family(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the code's ``COLUMN_parent``, and the numbers of direct components of both.
+
+        These are ``COLUMN_parts`` and ``COLUMN_parent_parts``, and are null where there are none.
+        """
+        parent = f"{column}_parent"
+        if self.is_short:
+            parents = self.inline(column, "parent_code")
+            sizes = Counter(code for code in parents.values() if code is not None)
+            parts = {f"{name}_parts": _mapped(name, sizes, "int") for name in (column, parent)}
+            return rows.withColumn(parent, _mapped(column, parents)).withColumns(parts)
+        links = self.of(column).select("code", "parent_code")
+        sizes = links.groupBy("parent_code").agg(F.count("*").cast("int"))
+        rows = _joined(rows, column, links, parent)
+        for name in (column, parent):
+            rows = _joined(rows, name, sizes, f"{name}_parts")
         return rows
 
     def where_labelled(self, rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
         """Keep the coded rows whose code in each column has exactly the label given for it."""
         for name, wanted in labels.items():
-            if self._inline is not None:
-                codes = [code for code, label in self.labels(name).items() if label == wanted]
+            if self.is_short:
+                listed = self.inline(name, "label")
+                codes = [code for code, label in listed.items() if label == wanted]
                 rows = rows.where(F.col(name).isin(codes))
             else:
                 decoded = self.decode(rows, [name], "_label")
@@ -88,21 +123,8 @@ class ShortLists:
         return rows
 
     @cached_property
-    def _inline(self) -> list[Row] | None:
-        try:
-            return collect_at_most(self.current, self._max_inline, "codes")
-        except SizeLimitError:
-            return None
-
-    def _list(self, column: str) -> DataFrame:
-        return self.current.where(F.col("dimension") == column.upper())
-
-    def _short_list(self, column: str) -> list[Row]:
-        if self._inline is None:
-            entries = collect_at_most(self._list(column), SHORT_LIST_CODES, f"{column} codes")
-        else:
-            entries = [entry for entry in self._inline if entry.dimension == column.upper()]
-        return sorted(entries, key=lambda entry: entry.code)
+    def _first_entries(self) -> list[Row]:
+        return self.current.take(self._max_inline + 1)
 
 
 @dataclass(frozen=True)
@@ -118,9 +140,17 @@ class CodeBook:
         regions = self.regions.entries.withColumn("dimension", F.lit(REGION_DIMENSION))
         return self.lists.entries.unionByName(regions, allowMissingColumns=True)
 
-    def decode(
-        self, rows: DataFrame, columns: Iterable[str], *, suffix: str = "", skewed: bool = False
-    ) -> DataFrame:
+    def decode(self, rows: DataFrame, columns: Iterable[str], *, suffix: str = "") -> DataFrame:
         """Decode columns, ``region`` among them, without losing or multiplying a row."""
-        with_region = self.regions.with_label(rows, "region" + suffix, skewed=skewed)
+        with_region = self.regions.with_label(rows, "region" + suffix)
         return self.lists.decode(with_region, [c for c in columns if c != "region"], suffix)
+
+
+def _mapped(column: str, values: Mapping[str, object], value_type: str = "string") -> Column:
+    return F.try_element_at(constant(dict(values), f"map<string, {value_type}>"), column)
+
+
+def _joined(rows: DataFrame, column: str, pairs: DataFrame, name: str) -> DataFrame:
+    """Put into ``name`` what the rows of ``(code, value)`` give for the code in ``column``."""
+    joined = skew_safe_lookup(rows, pairs.toDF(column, "_value"), [column])
+    return joined.withColumn(name, F.col("_value")).drop("_value")

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lintel.operators.sizing import collect_at_most
+from lintel.functions.columns import constant
 from lintel.operators.trailing import timeline, with_calendar_totals
 
-MAX_PERIOD_COLUMNS = 10_000
-
 
 @dataclass(frozen=True)
 class PeriodGrid:
@@ -30,6 +28,11 @@ class PeriodGrid:
         distinct = rows.select("period").distinct()
         return cls(distinct.agg(F.sort_array(F.collect_list("period"))).scalar())
 
+    @classmethod
+    def listing(cls, periods: Iterable[int]) -> PeriodGrid:
+        """A grid of distinct periods that are known already."""
+        return cls(constant(sorted(periods), "array<int>"))
+
     @classmethod
     def within(cls, *keys: str) -> PeriodGrid:
         """A grid of its own for each group of bounded size, such as one service reply."""
@@ -86,9 +89,8 @@ class PeriodGrid:
 
 
 def periods_in(rows: DataFrame) -> list[int]:
-    """The distinct periods in order, to name the columns of a wide table by."""
-    found = collect_at_most(rows.select("period").distinct(), MAX_PERIOD_COLUMNS, "period columns")
-    return sorted(row.period for row in found)
+    """The distinct periods in order, to name columns by. Years of four digits bound them."""
+    return sorted(row.period for row in rows.select("period").distinct().collect())
 
 
 def interpolate(figures: DataFrame, series: Sequence[str]) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lintel.operators.reshape import side_by_side
+from lintel.operators.skew import skew_safe_lookup
 from lintel.session import send_with_tasks
+from lintel.storage import checkpoint
 
 send_with_tasks(__name__)
 
@@ -65,6 +67,69 @@ def derive_from_totals(
     return side_by_side(listed, keys, columns).mapInArrow(derive, schema)
 
 
+def derive_by_joins(
+    figures: DataFrame, keys: Sequence[str], dimension: str, codes: DataFrame
+) -> DataFrame:
+    """What :func:`derive_from_totals` gives, for a list of ``(code, parent_code)`` of any length.
+
+    Here no row is as wide as the list, and in return every step is a shuffle.
+    """
+    mark = F.monotonically_increasing_id().alias("mark")
+    codes = checkpoint(codes.select("code", F.col("parent_code").alias("family"), mark))
+    families = codes.groupBy("family").agg(
+        F.count("*").alias("size"), F.bit_xor("mark").alias("all_marks")
+    )
+    own_marks = codes.select(F.col("code").alias("family"), F.col("mark").alias("own_mark"))
+    families = checkpoint(families.dropna().join(own_marks, "family", "left"))
+
+    published = figures.dropna(subset="obs_value").select(
+        *keys,
+        F.col(dimension).alias("code"),
+        F.lit(0).alias("step_no"),
+        F.lit("").alias("derived_from"),
+        F.col("obs_value").alias("derived_value"),
+    )
+    known = checkpoint(published)
+    for step_no in count(1):
+        offers = _offers(known, keys, codes, families).withColumn("step_no", F.lit(step_no))
+        # What was known earlier stays, and "children" sorts before "parent".
+        first = F.min(F.struct("step_no", "derived_from", "derived_value")).alias("first")
+        cells = known.unionByName(offers).groupBy(*keys, "code").agg(first)
+        known = checkpoint(cells.select(*keys, "code", "first.*"))
+        if known.where(F.col("step_no") == step_no).isEmpty():
+            return known.where("step_no > 0").withColumnRenamed("code", dimension)
+
+
+def _offers(
+    known: DataFrame, keys: Sequence[str], codes: DataFrame, families: DataFrame
+) -> DataFrame:
+    """The figure that each family lacks, where it lacks just one.
+
+    The exclusive-or of all components' marks and of the known ones is the mark of the missing one.
+    """
+    value = F.col("derived_value")
+    parts = skew_safe_lookup(known, codes, ["code"]).select(*keys, "family", "mark", value)
+    totals = known.select(*keys, F.col("code").alias("family"), value.alias("total"))
+    members = parts.dropna(subset="family").unionByName(totals, allowMissingColumns=True)
+    sums = members.groupBy(*keys, "family").agg(
+        F.max("total").alias("total"),
+        F.count("mark").alias("parts"),
+        F.coalesce(F.sum(value), F.lit(0.0)).alias("sum"),
+        F.coalesce(F.bit_xor("mark"), F.lit(0)).alias("marks"),
+    )
+    has_total = F.col("total").isNotNull()
+    missing_part = F.col("all_marks").bitwiseXOR(F.col("marks"))
+    lacking = skew_safe_lookup(checkpoint(sums), families, ["family"])
+    lacking = lacking.where(F.col("parts") + has_total.cast("int") == F.col("size")).select(
+        *keys,
+        F.when(has_total, missing_part).otherwise(F.col("own_mark")).alias("mark"),
+        F.when(has_total, "parent").otherwise("children").alias("derived_from"),
+        F.coalesce(F.col("total") - F.col("sum"), "sum").alias("derived_value"),
+    )
+    named = skew_safe_lookup(lacking.dropna(subset="mark"), codes.drop("family"), ["mark"])
+    return named.drop("mark")
+
+
 def _steps(
     values: np.ndarray, families: list[tuple[int, list[int]]], listed: int
 ) -> Iterator[tuple[int, str, np.ndarray]]:

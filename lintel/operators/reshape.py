@@ -39,16 +39,24 @@ def sole_figures(figures: DataFrame, keys: Sequence[str], *details: Column) -> D
 
 
 def measures_to_columns(
-    figures: DataFrame, keys: Sequence[str], measures: Mapping[str, str], *, strict: bool = False
+    figures: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, str],
+    *,
+    strict: bool = False,
+    blanks_claim: bool = True,
 ) -> DataFrame:
     """One row per key and one column per measure (name: code), without aggregating.
 
     A cell that several figures claim is null, even if they agree, and ``clashes`` lists its
     measure. With ``strict`` such a cell fails the query instead, whichever columns are read.
+    Without ``blanks_claim`` only figures that have a value count, as in a table padded with blanks.
     """
     aggregates, values, clashes = [], [], []
     for name, code in measures.items():
         picks = F.col("measure") == code
+        if not blanks_claim:
+            picks &= F.col("obs_value").isNotNull()
         claims = F.col(f"_claims_{name}")
         aggregates.append(F.max(F.when(picks, F.col("obs_value"))).alias(name))
         aggregates.append(F.count_if(picks).alias(f"_claims_{name}"))
@@ -72,10 +80,11 @@ def months_to_quarters(figures: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def period_column(frequency: Frequency, period: int) -> str:
-    """The name of a period's column in a wide table: ``m2021_07`` or ``q2021_3``."""
+def period_column(frequency: Frequency, period: int, as_published: bool = False) -> str:
+    """A period's column: ``m2021_07`` or ``q2021_3``, or as published ``2021-07`` or ``2021Q3``."""
     year, index = divmod(period, frequency.per_year)
-    return f"{frequency.code.lower()}{year:04d}_{index + 1:0{frequency.digits}d}"
+    prefix, separator = ("", frequency.separator) if as_published else (frequency.code.lower(), "_")
+    return f"{prefix}{year:04d}{separator}{index + 1:0{frequency.digits}d}"
 
 
 def column_period(frequency: Frequency, name: str) -> int:
@@ -94,13 +103,17 @@ def series_histories(figures: DataFrame, series: Sequence[str]) -> DataFrame:
 
 
 def periods_to_columns(
-    figures: DataFrame, series: Sequence[str], frequency: Frequency, periods: Sequence[int]
+    figures: DataFrame,
+    series: Sequence[str],
+    frequency: Frequency,
+    periods: Sequence[int],
+    as_published: bool = False,
 ) -> DataFrame:
     """One row per series and one column for each of ``periods``, from one row per cell.
 
     Reading the columns off each series' history takes one shuffle, where ``pivot`` takes two.
     """
-    columns = [f"history[{period}] AS {period_column(frequency, period)}" for period in periods]
+    columns = [f"history[{p}] AS `{period_column(frequency, p, as_published)}`" for p in periods]
     return series_histories(figures, series).selectExpr(*series, *columns)
 
 

@@ -15,6 +15,8 @@ from lintel.functions.periods import QUARTERLY
 
 CELL = ("file_id", "row_no", "col_no")
 ROWS_PER_STRIP = 128
+# The columns of one sheet meet its dates in so many tasks.
+LANES = 16
 _STRIP = ("file_id", "col_no", "_strip")
 
 
@@ -71,8 +73,10 @@ def series_to_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
     figures = _strips(figure_cells(cells), "number").select(
         *_STRIP, F.col("_cells.row_no").alias("_rows"), F.col("_cells.number").alias("_numbers")
     )
+    dates = dates.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    strips = headers.withColumn("_lane", F.col("col_no") % LANES).join(dates, ["file_id", "_lane"])
     # Cells compress so well that Spark would take far too many of them for a broadcast.
-    strips = headers.join(dates, "file_id").join(figures.hint("merge"), list(_STRIP), "left")
+    strips = strips.join(figures.hint("merge"), list(_STRIP), "left")
     rows = strips.select(*headers.columns, "_rows", "_numbers", F.inline("_dates"))
     place = F.array_position("_rows", F.col("row_no")).cast("int") - 1
     return rows.withColumn("obs_value", F.get("_numbers", place)).drop("_rows", "_numbers")

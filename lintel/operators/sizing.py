@@ -1,25 +1,15 @@
-"""Size checks that stand before every broadcast and collect."""
+"""Size checks that stand before every broadcast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.errors import SizeLimitError
-
 BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 _VARIABLE = ("string", "binary", "array", "map", "struct")
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a list that must be short. A longer list is an error, never cut off."""
-    found = rows.limit(limit + 1).collect()
-    if len(found) > limit:
-        raise SizeLimitError(f"more than {limit} {what}")
-    return found
-
-
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     """Whether rows are small in memory. Files are no guide, as codes compress fifty times over."""
     texts = [F.col(name).cast("string") for name, kind in rows.dtypes if kind.startswith(_VARIABLE)]
@@ -30,3 +20,9 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark stored rows for a broadcast join if they measure small, else for a sort-merge join."""
     return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows.hint("merge")
+
+
+def broadcast_if_few(numbers: DataFrame, most_rows: int) -> DataFrame:
+    """The same for rows of plain numbers, of which there are known to be ``most_rows`` at most."""
+    is_small = most_rows * _BYTES_PER_FIELD * len(numbers.columns) <= BROADCAST_BYTES
+    return F.broadcast(numbers) if is_small else numbers.hint("merge")

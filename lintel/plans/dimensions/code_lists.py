@@ -75,7 +75,7 @@ def decode_dimensions(
     month_end = MONTHLY.end_date(MONTHLY.parse_valid("time_period"))
     dated = log.withColumn("period_end", F.when(has_valid_period(APPROVALS), month_end))
     codebook = read_codebook(spark, input_dir)
-    labelled = codebook.decode(dated, APPROVALS.key_columns, skewed=True).select(
+    labelled = codebook.decode(dated, APPROVALS.key_columns).select(
         "obs_id",
         *APPROVALS.key_columns,
         "time_period",

@@ -2,41 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.datasets import APPROVALS, CUBES, Cube
+from lintel.datasets import APPROVALS, CUBES, DATAFLOWS, VINTAGES, Cube
 from lintel.errors import ParameterError
-from lintel.functions.codes import matches_series_key, series_code
+from lintel.functions.codes import matches_series_key, parse_request, series_code
 from lintel.functions.columns import all_of, any_of
 from lintel.operators.figures import current_figures
 from lintel.operators.grid import periods_in
 from lintel.operators.reshape import periods_to_columns, stack
+from lintel.operators.skew import skew_safe_lookup
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_codebook, read_deliveries
 from lintel.sources.tables import read_table
 from lintel.storage import stage
 
+_Choice = TypeVar("_Choice")
+
 
 def extract_series(
-    spark: SparkSession, input_dir: str, *, cube_name: str = APPROVALS.name, series_key: str = ""
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    cube_name: str = APPROVALS.name,
+    series_key: str = "",
+    vintage: str = "",
+    request_url: str = "",
+    first_period: str = "",
+    last_period: str = "",
+    published_headings: bool = False,
 ) -> DataFrame:
     """The series that one key selects, with labels for codes and a column for each period.
 
     The key has one position per dimension and one for the frequency, as in ``..CUR....10.Q``;
-    without a key the whole cube is taken. ``series_code`` tells equally labelled series apart.
+    without a key the whole cube is taken, and without a ``vintage`` both are pooled. The address of
+    a request to the data service names cube, vintage and key at once. With ``published_headings``
+    the columns are named like ``2021-06``. ``series_code`` tells equally labelled series apart.
     """
-    cubes = {cube.name: cube for cube in CUBES}
-    if cube_name not in cubes:
-        raise ParameterError(f"there is no cube {cube_name!r}, only {' and '.join(cubes)}")
-    cube = cubes[cube_name]
+    if request_url:
+        dataflow, series_key = parse_request(request_url)
+        cube, vintage = _chosen("dataflow", dataflow, DATAFLOWS)
+    else:
+        cube = _chosen("cube", cube_name, {cube.name: cube for cube in CUBES})
+    if vintage and (cube != APPROVALS or vintage not in VINTAGES):
+        raise ParameterError(f"the cube {cube.name} has no vintage {vintage!r}")
+
     deliveries = read_deliveries(spark, input_dir, cube)
+    deliveries = deliveries.where(cube.frequency.in_range(first_period, last_period))
+    if vintage:
+        deliveries = deliveries.where(F.col("vintage") == vintage)
     if series_key:
         deliveries = deliveries.where(matches_series_key(series_key, cube.key_columns))
-    figures = current_figures(deliveries, cube)
-    wide = periods_to_columns(figures, cube.series, cube.frequency, periods_in(deliveries))
+    figures, periods = current_figures(deliveries, cube), periods_in(deliveries)
+    wide = periods_to_columns(figures, cube.series, cube.frequency, periods, published_headings)
     coded = wide.withColumn("series_code", series_code(cube.dimensions))
     labelled = read_codebook(spark, input_dir).decode(coded, cube.dimensions)
     return labelled.select("series_code", *cube.dimensions, *wide.drop(*cube.series).columns)
@@ -48,15 +70,20 @@ def select_series(spark: SparkSession, input_dir: str, output_dir: str | None =
     Keys that are malformed or select nothing are listed in the table ``key_faults``.
     """
     keys = read_table(spark, input_dir, "series_keys")
-    selected = stage(
-        stack(_matches(keys, read_table(spark, input_dir, cube.table), cube) for cube in CUBES)
-    )
+    logs = {cube: read_table(spark, input_dir, cube.table) for cube in CUBES}
+    selected = stage(stack(matching_series(keys, log, cube) for cube, log in logs.items()))
     fault = F.when(any_of(_fits(cube) for cube in CUBES), "selects_nothing").otherwise("malformed")
     idle = keys.join(selected.select("key_id").distinct(), "key_id", "left_anti")
     Outputs(spark, output_dir).table("key_faults", idle.withColumn("fault", fault))
     return selected
 
 
+def _chosen(kind: str, name: str, choices: Mapping[str, _Choice]) -> _Choice:
+    if name not in choices:
+        raise ParameterError(f"there is no {kind} {name!r}, only {', '.join(choices)}")
+    return choices[name]
+
+
 def _positions() -> Column:
     return F.split("series_key", r"\.")
 
@@ -66,12 +93,13 @@ def _fits(cube: Cube) -> Column:
     return (F.col("cube_name") == cube.name) & (F.size(_positions()) == len(cube.key_columns))
 
 
-def _matches(keys: DataFrame, log: DataFrame, cube: Cube) -> DataFrame:
+def matching_series(keys: DataFrame, log: DataFrame, cube: Cube) -> DataFrame:
     """Match any number of keys to the series with an equi-join rather than pair by pair.
 
     A key is anchored on the first position that it restricts, trying the region first as the most
     selective. It meets only the series that have one of its codes there, and its other positions
     are tested on those. A key that restricts nothing has a blank anchor, which all series offer.
+    Such anchors are hot, so the keys are broadcast if they measure small and salted otherwise.
     """
     others = [*cube.series_without("region"), "freq"]
     columns = ["region", *others]
@@ -93,8 +121,8 @@ def _matches(keys: DataFrame, log: DataFrame, cube: Cube) -> DataFrame:
         F.coalesce(F.array_contains(F.col("allowed")[name], F.col(name)), F.lit(True))
         for name in others
     )
-    met = series.withColumn("anchor", F.explode(offered)).join(anchored, "anchor")
-    return met.where(agrees).select(
+    met = skew_safe_lookup(series.withColumn("anchor", F.explode(offered)), anchored, ["anchor"])
+    return met.where(F.col("key_id").isNotNull() & agrees).select(
         "key_id", "cube_name", series_code(cube.key_columns).alias("series_code"), "observations"
     )
 

@@ -125,7 +125,7 @@ def _decoded_grid(records: DataFrame, cube: Cube, codebook: CodeBook) -> DataFra
     coded = dense.withColumns(
         {"series_code": series_code(cube.dimensions), "period": cube.frequency.label()}
     )
-    labelled = codebook.decode(coded, cube.dimensions, skewed=True)
+    labelled = codebook.decode(coded, cube.dimensions)
     return labelled.withColumnsRenamed(SHARED_DIMENSIONS)
 
 

@@ -149,7 +149,7 @@ def _overlapping_cells(deliveries: DataFrame, codebook: CodeBook) -> DataFrame:
 
 def _unknown_codes(log: DataFrame, cube: Cube, codebook: CodeBook) -> DataFrame:
     """One row for each unlisted code of each delivery."""
-    labelled = codebook.decode(log, cube.key_columns, suffix="_label", skewed=True)
+    labelled = codebook.decode(log, cube.key_columns, suffix="_label")
     pairs = [
         F.struct(
             F.lit(name.upper()).alias("dimension"),

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.datasets import ACTIVITY, APPROVALS, ORIGINAL_AT_CURRENT_PRICES
 from lintel.functions.columns import constant
 from lintel.functions.periods import MONTHLY, QUARTERLY
-from lintel.operators.identities import components_of, derive_from_totals
+from lintel.operators.identities import derive_by_joins, derive_from_totals
 from lintel.operators.reshape import side_by_side
 from lintel.operators.trailing import periods_earlier
 from lintel.sources.cubes import read_figures, read_short_lists
@@ -31,20 +29,20 @@ def reconcile_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     Only families whose total and direct components all have values are compared.
     """
     lists = read_short_lists(spark, input_dir)
-    parents = {dimension: lists.parents(dimension) for dimension in DIMENSIONS_WITH_TOTALS}
-    roles = [role for dimension in parents for role in _roles(dimension, parents[dimension])]
+    roles = [role for dimension in DIMENSIONS_WITH_TOTALS for role in _roles(dimension)]
     # Every figure is copied to the cells of the totals it takes part in, which needs no join.
     # Those cells share its other codes, so the copies are made after the shuffle. Most regions
     # publish only the total of some dimensions, and get no copies for those.
     shared = [*APPROVALS.series_without(*DIMENSIONS_WITH_TOTALS), "period"]
-    parts = {
-        f"{name}_parts": F.count(_parent(name, parents[name])).over(Window.partitionBy(*shared))
-        for name in parents
+    values = read_figures(spark, input_dir, APPROVALS, by=shared).dropna(subset="obs_value")
+    for dimension in DIMENSIONS_WITH_TOTALS:
+        values = lists.with_family(values, dimension)
+    published = {
+        f"{name}_published": F.count(f"{name}_parent").over(Window.partitionBy(*shared))
+        for name in DIMENSIONS_WITH_TOTALS
     }
     members = (
-        read_figures(spark, input_dir, APPROVALS, by=shared)
-        .where(F.col("obs_value").isNotNull())
-        .withColumns(parts)
+        values.withColumns(published)
         .select(*shared, "obs_value", F.inline(F.array(*roles)))
         .where(F.col("components").isNotNull())
     )
@@ -98,10 +96,15 @@ def derive_missing_types(spark: SparkSession, input_dir: str) -> DataFrame:
     A type gets the sum of its children, or else its parent less its siblings, again and again
     until nothing more follows. ``round_no`` tells in which repetition a figure was found.
     """
-    parents = read_short_lists(spark, input_dir).parents("building_type")
-    keys = [*APPROVALS.series_without("building_type"), "period"]
+    lists, dimension = read_short_lists(spark, input_dir), "building_type"
+    keys = [*APPROVALS.series_without(dimension), "period"]
     figures = read_figures(spark, input_dir, APPROVALS, by=keys)
-    return derive_from_totals(figures, keys, "building_type", parents).select(
+    if lists.is_short:
+        parents = lists.inline(dimension, "parent_code")
+        derived = derive_from_totals(figures, keys, dimension, parents)
+    else:
+        derived = derive_by_joins(figures, keys, dimension, lists.of(dimension))
+    return derived.select(
         *APPROVALS.dimensions,
         MONTHLY.label().alias("month"),
         F.round("derived_value", 3).alias("derived_value"),
@@ -110,20 +113,15 @@ def derive_missing_types(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _parent(dimension: str, parents: Mapping[str, str | None]) -> Column:
-    return F.try_element_at(constant(parents, "map<string,string>"), dimension)
-
-
-def _roles(dimension: str, parents: Mapping[str, str | None]) -> list[Column]:
+def _roles(dimension: str) -> list[Column]:
     """A figure as a total and as a component: the total's codes and its number of components."""
-    sizes = {total: len(members) for total, members in components_of(parents).items()}
     roles = [
         F.struct(
             F.lit(dimension.upper()).alias("dimension"),
-            *[(total if d == dimension else F.col(d)).alias(d) for d in DIMENSIONS_WITH_TOTALS],
-            F.try_element_at(constant(sizes, "map<string,int>"), total).alias("components"),
-            F.lit(is_total).alias("is_total"),
+            *[F.col(total if d == dimension else d).alias(d) for d in DIMENSIONS_WITH_TOTALS],
+            F.col(f"{total}_parts").alias("components"),
+            F.lit(total == dimension).alias("is_total"),
         )
-        for is_total, total in ((True, F.col(dimension)), (False, _parent(dimension, parents)))
+        for total in (dimension, f"{dimension}_parent")
     ]
-    return [F.when(F.col(f"{dimension}_parts") > 0, role) for role in roles]
+    return [F.when(F.col(f"{dimension}_published") > 0, role) for role in roles]

@@ -74,7 +74,7 @@ def validate_sheets(
 
 
 def _with_faults(log: DataFrame, cube: Cube, codebook: CodeBook) -> DataFrame:
-    labelled = codebook.decode(log.distinct(), cube.dimensions, suffix="_label", skewed=True)
+    labelled = codebook.decode(log.distinct(), cube.dimensions, suffix="_label")
     value = F.col("obs_value")
     faults = {
         "wrong_freq": F.col("freq") != cube.frequency.code,

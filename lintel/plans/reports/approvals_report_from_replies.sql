@@ -1,9 +1,9 @@
 -- The approvals report from the figures of the last reply that holds each cell.
--- Uses: reply_observations, codes
+-- Uses: all_reply_observations, codes
 WITH received AS (
     SELECT measure, sector, work_type, building_type, region_type, region, time_period AS month,
            last(obs_value ORDER BY received_at, message_id) AS obs_value
-    FROM reply_observations
+    FROM all_reply_observations
     GROUP BY ALL
 ), labelled AS (
     SELECT {'state': r.label, 'region_type': t.label, 'building_work_type': w.label,

@@ -86,6 +86,9 @@ def preview_rows(spark: SparkSession, input_dir: str, *, rows: int = 5) -> DataF
 
 
 def _named_figures(deliveries: DataFrame, regions: RegionList, column: str) -> DataFrame:
-    """Current figures with their region's label, or its code so that unlisted ones stay apart."""
-    figures = current_figures(deliveries, APPROVALS, by=["region"])
-    return regions.with_label(figures, column).withColumn(column, F.coalesce(column, "region"))
+    """Current figures with their region's label, or its code so that unlisted ones stay apart.
+
+    They are gathered by that name, so that all later work within a series needs no other shuffle.
+    """
+    named = regions.with_label(deliveries, column).withColumn(column, F.coalesce(column, "region"))
+    return current_figures(named, APPROVALS, by=[column, *_CODES])

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lintel.functions.codes import has_codes
 from lintel.functions.columns import any_of
 from lintel.functions.periods import QUARTERLY
 from lintel.operators.reshape import sole_figures
 from lintel.operators.sheets import labelled_headers, series_to_rows
-from lintel.operators.sizing import collect_at_most
 from lintel.operators.trailing import with_row_totals
 from lintel.sinks.outputs import Outputs
 from lintel.sources.workbooks import read_archived_cells
+from lintel.storage import checkpoint
 
 TABLE = "sheet_totals"
-MAX_RELEASES = 100_000
 _RELEASE = ("topic", "release_name")
 _LABELS = ("measure", "building_type", "work_type", "region")
 
@@ -52,11 +53,9 @@ def backfill_sheet_reports(
     for name in redo:
         marks.retire(_mark(name))
 
-    finished = set(marks.names())
-    releases = collect_at_most(cells.select(*_RELEASE).distinct(), MAX_RELEASES, "releases")
-    pending = [each for each in sorted(releases) if _mark("/".join(each)) not in finished]
-    for start in range(0, len(pending), releases_per_pass):
-        chosen = [release.asDict() for release in pending[start : start + releases_per_pass]]
+    releases = _releases(cells, releases_per_pass)
+    pending = (each for each in releases if not (marks / _mark("/".join(each.values()))).exists())
+    while chosen := list(islice(pending, releases_per_pass)):
         totals = sheet_totals(cells.where(any_of(has_codes(**release) for release in chosen)))
         outputs.partitions(TABLE, totals, chosen)
         for release in chosen:
@@ -64,5 +63,13 @@ def backfill_sheet_reports(
     return outputs.read_table(TABLE, sheet_totals(cells).schema).fillna("", list(_RELEASE))
 
 
+def _releases(cells: DataFrame, at_once: int) -> Iterator[dict[str, str]]:
+    """Topic and name of every release in order, fetched a few at a time."""
+    releases = later = checkpoint(cells.select(*_RELEASE).distinct())
+    while page := later.orderBy(*_RELEASE).take(at_once):
+        yield from (release.asDict() for release in page)
+        later = releases.where(F.array(*_RELEASE) > F.lit(list(page[-1])))
+
+
 def _mark(release: str) -> str:
     return f"release={quote(release, safe='')}.json"

@@ -45,8 +45,8 @@ def unified_report_facts(
     Workbooks call all buildings "Total", which becomes the cubes' label for it. Building types
     that the dimension still lacks are listed in the table ``unlisted_building_types``.
     """
-    building_types = read_short_lists(spark, input_dir).labels("building_type")
-    conformed = replace_whole("building_type", TOTAL_BUILDINGS, building_types.get(TOTAL))
+    lists = read_short_lists(spark, input_dir)
+    conformed = replace_whole("building_type", TOTAL_BUILDINGS, lists.label("building_type", TOTAL))
 
     def cube_facts(report: CubeReport) -> DataFrame:
         return _facts(cube_report_rows(spark, input_dir, report), report.layout)
@@ -59,9 +59,10 @@ def unified_report_facts(
     parts |= {report.layout.name: partial(sheet_facts, report) for report in SHEET_REPORTS}
     outputs = Outputs(spark, output_dir)
     facts = outputs.table_in_parts("report_facts", "report", parts)
-    listed = F.coalesce(F.col("building_type").isin(*building_types.values()), F.lit(False))
-    unlisted = facts.where(~listed).groupBy("report", "building_type")
-    outputs.table("unlisted_building_types", unlisted.agg(F.count("*").alias("facts")))
+    used = facts.groupBy("report", "building_type").agg(F.count("*").alias("facts"))
+    is_listed = F.col("building_type") == F.col("label")
+    unlisted = used.join(lists.of("building_type"), is_listed, "left_anti")
+    outputs.table("unlisted_building_types", unlisted)
     return facts
 
 
@@ -109,7 +110,7 @@ def _total_starts(spark: SparkSession, input_dir: str) -> DataFrame:
     lists, sources = read_short_lists(spark, input_dir), ACTIVITY_REPORT.layout.labels
     total_codes = {"sector": ALL_SECTORS, "building_work_type": TOTAL, "building_type": TOTAL}
     is_total = all_of(
-        F.col(name) == F.lit(lists.labels(sources[name]).get(code))
+        F.col(name) == F.lit(lists.label(sources[name], code))
         for name, code in total_codes.items()
     )
     totals = cube_report_rows(spark, input_dir, ACTIVITY_REPORT).where(is_total)

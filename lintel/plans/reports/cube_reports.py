@@ -6,8 +6,9 @@ The price is that two codes can reach one cell; such a cell is left empty and qu
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from lintel.errors import MissingInputError
 from lintel.functions.codes import matches_series_key
 from lintel.functions.periods import MONTHLY, QUARTERLY
 from lintel.operators.codebook import CodeBook
-from lintel.operators.figures import current_figures, has_valid_period, valid_deliveries
+from lintel.operators.figures import DELIVERY_ORDER, has_valid_period, valid_deliveries
 from lintel.operators.grid import PeriodGrid
 from lintel.operators.ordering import ascending, number_rows
 from lintel.operators.reshape import measures_to_columns
@@ -26,7 +27,7 @@ from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_codebook
 from lintel.sources.extracts import read_extract_deliveries
 from lintel.sources.replies import reply_deliveries, reply_faults, stage_replies
-from lintel.sources.tables import read_table
+from lintel.sources.tables import read_all_messages, read_table
 from lintel.storage import checkpoint
 
 ROW_INDEX = "row_index"
@@ -88,6 +89,15 @@ APPROVALS_HEADINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Figures:
+    """A report's current figures, stored, with their periods and the vintages found behind them."""
+
+    rows: DataFrame
+    periods: list[int]
+    vintages: list[str]
+
+
 @dataclass(frozen=True)
 class CubeReport:
     """A report on those series of a cube that match a key and have the required labels."""
@@ -99,6 +109,7 @@ class CubeReport:
     required_labels: Mapping[str, str] = field(default_factory=dict)
     required_vintages: tuple[str, ...] = ()
     headed_by_label: tuple[str, ...] = ()
+    blanks_claim: bool = True
 
     def select(self, rows: DataFrame, codebook: CodeBook) -> DataFrame:
         """The coded rows of this report's series."""
@@ -106,16 +117,37 @@ class CubeReport:
             rows = rows.where(matches_series_key(self.series_key, self.cube.dimensions))
         return codebook.lists.where_labelled(rows, self.required_labels)
 
-    def check(self, log: DataFrame) -> None:
-        """Stop if a vintage is missing, rather than publish a history with years cut off."""
-        for vintage in self.required_vintages:
-            if log.where(F.col("vintage") == vintage).isEmpty():
-                raise MissingInputError(f"{self.cube.table} has no rows of vintage {vintage}")
-
     def deliveries(self, log: DataFrame, codebook: CodeBook) -> DataFrame:
         """The deliveries of this report's series that have a valid period."""
         return valid_deliveries(self.select(log, codebook), self.cube)
 
+    def figures(self, deliveries: DataFrame, vintages: Sequence[str] = ()) -> Figures:
+        """Reduce the deliveries to one per cell in a single scan, looking out for ``vintages``.
+
+        Every task reduces its own rows first, so a cell that was fetched again and again is no
+        burden to the shuffle.
+        """
+        latest = F.max_by("obs_value", F.struct(*DELIVERY_ORDER)).alias("obs_value")
+        seen = {f"_in_{index}": F.col("vintage") == name for index, name in enumerate(vintages)}
+        cells = deliveries.groupBy(*self.cube.series, "period")
+        rows = checkpoint(cells.agg(latest, *[F.max(seen[flag]).alias(flag) for flag in seen]))
+        periods, *found = rows.agg(F.collect_set("period"), *map(F.max, seen)).first()
+        return Figures(rows, periods, list(compress(vintages, found)))
+
+    def checked_figures(self, log: DataFrame, codebook: CodeBook) -> Figures:
+        """The figures from a log. It stops rather than give a history with years cut off."""
+        figures = self.figures(self.deliveries(log, codebook), self.required_vintages)
+        for vintage in self.required_vintages:
+            if vintage not in figures.vintages:
+                raise MissingInputError(
+                    f"{self.cube.table} has no rows of vintage {vintage} for {self.layout.name}"
+                )
+        return figures
+
+    def log_faults(self, log: DataFrame, codebook: CodeBook) -> dict[str, DataFrame]:
+        """The deliveries of this report's series that have no valid period."""
+        return {"invalid_periods": self.select(log, codebook).where(~has_valid_period(self.cube))}
+
     def cells(self, figures: DataFrame, codebook: CodeBook) -> DataFrame:
         """One row per labelled series and period that has figures, the measures side by side."""
         labels = self.layout.labels
@@ -125,31 +157,30 @@ class CubeReport:
             "measure",
             "obs_value",
         )
-        return measures_to_columns(labelled, [*labels, "period"], self.measures)
+        keys = [*labels, "period"]
+        return measures_to_columns(labelled, keys, self.measures, blanks_claim=self.blanks_claim)
 
-    def rows(
-        self, deliveries: DataFrame, codebook: CodeBook, *, to_sort: bool = False
-    ) -> DataFrame:
+    def rows(self, figures: Figures, codebook: CodeBook, *, to_sort: bool = False) -> DataFrame:
         """The report's rows, with working columns and in no order.
 
         With ``to_sort`` the totals are computed in ranges of series, which a sort then reuses.
         """
         series = list(self.layout.labels)
-        cells = self.cells(current_figures(deliveries, self.cube, by=["region"]), codebook)
+        cells = self.cells(figures.rows, codebook)
         if to_sort:
             cells = cells.repartitionByRange(*ascending(series))
-        dense = PeriodGrid.of(deliveries).densify_with_totals(
+        dense = PeriodGrid.listing(figures.periods).densify_with_totals(
             cells, series, self.layout.year_ends, self.cube.frequency.per_year
         )
         return self.layout.with_period_columns(dense)
 
     def edition(
-        self, deliveries: DataFrame, codebook: CodeBook, faults: Mapping[str, DataFrame]
+        self, figures: Figures, codebook: CodeBook, faults: Mapping[str, DataFrame]
     ) -> Edition:
         """Compute the report once, for both its file and its quarantine."""
         layout = self._layout_for(codebook)
         order = [*layout.labels, "period"]
-        rows = self.rows(deliveries, codebook, to_sort=True)
+        rows = self.rows(figures, codebook, to_sort=True)
         if ROW_INDEX in layout.headings:
             rows = number_rows(rows, order, ROW_INDEX)
         else:
@@ -159,16 +190,10 @@ class CubeReport:
         )
         return Edition(layout, rows.select(*layout.headings), {**faults, "clashing_cells": clashes})
 
-    def edition_from_log(self, log: DataFrame, codebook: CodeBook) -> Edition:
-        """Compute the report from a log of deliveries."""
-        invalid = self.select(log, codebook).where(~has_valid_period(self.cube))
-        return self.edition(self.deliveries(log, codebook), codebook, {"invalid_periods": invalid})
-
     def _layout_for(self, codebook: CodeBook) -> Layout:
         headings = dict(self.layout.headings)
         for name in self.headed_by_label:
-            labels = codebook.lists.labels("measure")
-            headings[name] = labels.get(self.measures[name], headings[name])
+            headings[name] = codebook.lists.label("measure", self.measures[name]) or headings[name]
         return replace(self.layout, headings=headings)
 
 
@@ -245,7 +270,8 @@ def activity_report_from_replies(
 
     Of several replies that hold a cell, the one received last counts.
     """
-    return _publish_from_replies(ACTIVITY_REPORT, spark, input_dir, output_dir, strict)
+    messages = read_table(spark, input_dir, "cube_messages")
+    return _publish_from_replies(ACTIVITY_REPORT, messages, input_dir, output_dir, strict)
 
 
 def approvals_report_from_replies(
@@ -253,9 +279,11 @@ def approvals_report_from_replies(
 ) -> DataFrame:
     """The approvals report straight from service replies, over the vintages that they hold.
 
-    Of several replies that hold a cell, the one received last counts.
+    It reads ``cube_messages`` and, if it is there, ``state_messages``. Of several replies that hold
+    a cell, the one received last counts.
     """
-    return _publish_from_replies(APPROVALS_REPORT, spark, input_dir, output_dir, strict)
+    messages = read_all_messages(spark, input_dir)
+    return _publish_from_replies(APPROVALS_REPORT, messages, input_dir, output_dir, strict)
 
 
 def approvals_report_from_extracts(
@@ -263,19 +291,21 @@ def approvals_report_from_extracts(
 ) -> DataFrame:
     """The approvals report from the two period-wide extracts, for a team that keeps only those.
 
-    If both extracts hold a month of the same codes, the newer one counts.
+    If both extracts hold a month of the same codes, the newer one counts. An extract is padded
+    with empty cells, so only cells that have a value can clash.
     """
+    report = replace(APPROVALS_REPORT, blanks_claim=False)
     codebook = read_codebook(spark, input_dir)
-    deliveries = APPROVALS_REPORT.select(read_extract_deliveries(spark, input_dir), codebook)
-    edition = APPROVALS_REPORT.edition(deliveries, codebook, faults={})
+    deliveries = report.select(read_extract_deliveries(spark, input_dir), codebook)
+    edition = report.edition(report.figures(deliveries), codebook, faults={})
     return edition.publish(Outputs(spark, output_dir), strict=strict)
 
 
 def cube_report_rows(spark: SparkSession, input_dir: str, report: CubeReport) -> DataFrame:
-    """A report's rows for further work: lazy, unsorted and unpublished."""
+    """A report's rows for further work: unsorted and unpublished."""
     codebook = read_codebook(spark, input_dir)
     log = read_table(spark, input_dir, report.cube.table)
-    return report.rows(report.deliveries(log, codebook), codebook)
+    return report.rows(report.figures(report.deliveries(log, codebook)), codebook)
 
 
 def _publish(
@@ -283,19 +313,20 @@ def _publish(
 ) -> DataFrame:
     log = read_table(spark, input_dir, report.cube.table)
     codebook = read_codebook(spark, input_dir)
-    report.check(log)
-    edition = report.edition_from_log(log, codebook)
+    figures = report.checked_figures(log, codebook)
+    edition = report.edition(figures, codebook, report.log_faults(log, codebook))
     return edition.publish(Outputs(spark, output_dir), strict=strict)
 
 
 def _publish_from_replies(
-    report: CubeReport, spark: SparkSession, input_dir: str, output_dir: str | None, strict: bool
+    report: CubeReport, messages: DataFrame, input_dir: str, output_dir: str | None, strict: bool
 ) -> DataFrame:
+    spark = messages.sparkSession
     codebook = read_codebook(spark, input_dir)
-    records = stage_replies(read_table(spark, input_dir, "cube_messages"))
-    if records.where("readable").isEmpty():
-        raise MissingInputError(f"cube_messages in {input_dir} holds no usable reply")
-    deliveries = report.select(reply_deliveries(records, report.cube), codebook)
+    records = stage_replies(messages)
+    figures = report.figures(report.select(reply_deliveries(records, report.cube), codebook))
+    if not figures.periods:
+        raise MissingInputError(f"{input_dir} holds no usable reply for {report.layout.name}")
     faults = {"malformed_replies": reply_faults(records, [report.cube])}
-    edition = report.edition(deliveries, codebook, faults)
+    edition = report.edition(figures, codebook, faults)
     return edition.publish(Outputs(spark, output_dir), strict=strict)

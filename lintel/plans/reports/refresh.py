@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lintel.datasets import DEFAULT_RUN_DATE
 from lintel.errors import DataQualityError
-from lintel.plans.reports.cube_reports import CUBE_REPORTS
+from lintel.plans.reports.cube_reports import CUBE_REPORTS, CubeReport
 from lintel.plans.reports.publishing import Edition, Layout
 from lintel.plans.reports.sheet_reports import SHEET_REPORTS
 from lintel.session import run_together
@@ -46,44 +46,53 @@ def refresh_all_reports(
     after it has read back unchanged, and is then entered in ``manifest/RUN_DATE``. Another run
     for that date skips the reports entered there, unless ``rebuild`` is set.
     """
-    builders = _checked_builders(spark, input_dir, run_date)
     outputs = Outputs(spark, output_dir)
     manifest = outputs.folder / "manifest" / run_date.isoformat()
+    names = [report.layout.name for report in (*CUBE_REPORTS, *SHEET_REPORTS)]
+    entered = {name: manifest.read_note(f"{name}.json") for name in names}
+    # A run for another date may have replaced a report since it was entered.
+    finished = {
+        name: entry
+        for name, entry in entered.items()
+        if entry and not rebuild and entry == (outputs.folder / name).read_note(EDITION_NOTE)
+    }
+    builders = _checked_builders(spark, input_dir, run_date, finished)
 
     def refresh(name: str) -> dict:
-        entry_name, folder = f"{name}.json", outputs.folder / name
-        entry = manifest.read_note(entry_name)
-        # A run for another date may have replaced the report since it was entered.
-        if entry and not rebuild and entry == folder.read_note(EDITION_NOTE):
+        if name in finished:
             log.info("%s is already published for %s", name, run_date)
-            return entry
+            return finished[name]
         edition = builders[name]()
         edition.quarantine(outputs, strict=strict)
         with outputs.folder.replacing(name) as staged:
             entry = {"run_date": run_date.isoformat(), **_write_verified(edition, staged.path)}
             staged.write_note(EDITION_NOTE, entry)
-        manifest.retire(entry_name)
-        manifest.write_note(entry_name, entry)
+        manifest.retire(f"{name}.json")
+        manifest.write_note(f"{name}.json", entry)
         return entry
 
-    entries = run_together(spark, *[partial(refresh, name) for name in builders])
+    entries = run_together(spark, *[partial(refresh, name) for name in names])
     return parameter_table(spark, entries, _SUMMARY)
 
 
 def _checked_builders(
-    spark: SparkSession, input_dir: str, run_date: date
+    spark: SparkSession, input_dir: str, run_date: date, finished: Collection[str]
 ) -> dict[str, Callable[[], Edition]]:
-    """Check every table, vintage and due release, and say how each report is then computed."""
+    """Check every table, due release and vintage, and say how each report is then computed."""
     codebook = read_codebook(spark, input_dir)
     files = read_table(spark, input_dir, "workbook_files")
     builders = {}
-    for report in CUBE_REPORTS:
+
+    def check_cube(report: CubeReport) -> None:
         cube = read_table(spark, input_dir, report.cube.table)
-        report.check(cube)
-        builders[report.layout.name] = partial(report.edition_from_log, cube, codebook)
+        figures, faults = report.checked_figures(cube, codebook), report.log_faults(cube, codebook)
+        builders[report.layout.name] = partial(report.edition, figures, codebook, faults)
+
     for report in SHEET_REPORTS:
         require_due_release(files, report.topic, run_date)
         builders[report.layout.name] = partial(report.edition, files, run_date)
+    unfinished = [report for report in CUBE_REPORTS if report.layout.name not in finished]
+    run_together(spark, *[partial(check_cube, report) for report in unfinished])
     return builders
 
 

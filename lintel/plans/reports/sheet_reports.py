@@ -6,6 +6,7 @@ stops, because older figures under a new date would be worse than none.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -32,7 +33,6 @@ from lintel.sinks.outputs import Outputs
 from lintel.sources.tables import read_table
 from lintel.sources.workbooks import (
     due_downloads,
-    latest_downloads,
     require_due_release,
     unpack_data_sheets,
     unreadable_files,
@@ -40,6 +40,8 @@ from lintel.sources.workbooks import (
 )
 from lintel.storage import checkpoint
 
+log = logging.getLogger(__name__)
+
 # What a sheet's figures are in the dimensions that its headers do not name.
 IMPLIED_LABELS = {
     "region_type": "States and Territories",
@@ -108,7 +110,7 @@ class SheetReport:
 
     def unpack(self, files: DataFrame, run_date: date) -> DataFrame:
         """The unpacked volumes of the due release. No other file is opened."""
-        return unpack_data_sheets(latest_downloads(due_downloads(files, self.topic, run_date)))
+        return unpack_data_sheets(due_downloads(files, self.topic, run_date), latest_only=True)
 
     def headers(self, cells: DataFrame) -> DataFrame:
         """The labelled headers of this report's series."""
@@ -130,6 +132,8 @@ class SheetReport:
         unpacked = self.unpack(files, run_date)
         order = ascending(["period", *self.layout.labels])
         rows = checkpoint(self.rows(workbook_cells(unpacked)).orderBy(*order))
+        if rows.isEmpty():
+            log.warning("%s is empty: no due workbook has a series for it", self.layout.name)
         faults = {"sheet_faults": self._faults(unpacked, rows)}
         return Edition(self.layout, rows.select(*self.layout.headings), faults)
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.datasets import ACTIVITY, APPROVALS, SMALL_AREA, VINTAGES
-from lintel.functions.columns import quoted
-from lintel.functions.numbers import finite
+from lintel.functions.columns import names_that_hold, quoted
 from lintel.functions.periods import MONTHLY, QUARTERLY
 from lintel.operators.figures import current_figures, newest_deliveries
 from lintel.operators.grid import PeriodGrid, periods_in
@@ -19,9 +20,11 @@ from lintel.operators.reshape import (
 )
 from lintel.plans.ingest.slices import SMALL_AREA_TYPES
 from lintel.plans.reports.cube_reports import ACTIVITY_MEASURES
+from lintel.session import run_together
+from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_codebook, read_deliveries, read_figures
-from lintel.sources.extracts import WIDE_EXTRACTS, read_extract_cells
-from lintel.sources.tables import read_table
+from lintel.sources.extracts import read_extract, read_extract_cells
+from lintel.storage import checkpoint
 
 
 def pivot_periods(
@@ -30,11 +33,12 @@ def pivot_periods(
     *,
     first_quarter: str = "2012Q1",
     last_quarter: str = "2024Q2",
+    published_headings: bool = False,
 ) -> DataFrame:
     """The activity cube with one row per series and one column per quarter."""
     figures = read_figures(spark, input_dir, ACTIVITY)
     quarters = QUARTERLY.between(first_quarter, last_quarter)
-    return periods_to_columns(figures, ACTIVITY.dimensions, QUARTERLY, quarters)
+    return periods_to_columns(figures, ACTIVITY.dimensions, QUARTERLY, quarters, published_headings)
 
 
 def unpivot_periods(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -48,12 +52,16 @@ def unpivot_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def pivot_measures(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The coded activity cube with its eight measures side by side."""
-    codes = ACTIVITY.series_without("measure")
-    figures = read_figures(spark, input_dir, ACTIVITY, by=codes)
-    wide = measures_to_columns(figures, [*codes, "period"], ACTIVITY_MEASURES, strict=True)
-    return wide.select(*codes, QUARTERLY.label().alias("quarter"), *ACTIVITY_MEASURES)
+def pivot_measures(spark: SparkSession, input_dir: str, *, strict: bool = False) -> DataFrame:
+    """The labelled activity cube with its eight measures side by side.
+
+    A cell that several codes reach through one label is null; with ``strict`` it fails the query.
+    """
+    labels = ACTIVITY.series_without("measure")
+    figures = read_figures(spark, input_dir, ACTIVITY, by=labels)
+    labelled = read_codebook(spark, input_dir).decode(figures, labels)
+    wide = measures_to_columns(labelled, [*labels, "period"], ACTIVITY_MEASURES, strict=strict)
+    return wide.select(*labels, QUARTERLY.label().alias("quarter"), *ACTIVITY_MEASURES)
 
 
 def densify_series(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -69,30 +77,44 @@ def densify_series(spark: SparkSession, input_dir: str) -> DataFrame:
 def union_slices(spark: SparkSession, input_dir: str) -> DataFrame:
     """Both period-wide extracts stacked by column name; a series in both stays as two rows."""
     return stack(
-        read_table(spark, input_dir, table).select(F.lit(vintage).alias("vintage"), "*")
-        for vintage, table in WIDE_EXTRACTS.items()
+        read_extract(spark, input_dir, vintage).select(F.lit(vintage).alias("vintage"), "*")
+        for vintage in VINTAGES
     )
 
 
-def merge_vintages(spark: SparkSession, input_dir: str) -> DataFrame:
+def merge_vintages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both period-wide extracts joined by label, so that a recoded region's history is one row.
 
-    Where several series of one extract share all their labels, its months are null.
+    Series of one extract that share all their labels are merged month by month. A month in which
+    several of them have a value is null, and is quarantined.
     """
     codebook = read_codebook(spark, input_dir)
     labels = APPROVALS.dimensions
 
-    def labelled(table: str) -> DataFrame:
-        extract = read_table(spark, input_dir, table).dropDuplicates(list(labels))
-        months = [finite(quoted(name)).alias(name) for name in extract.drop(*labels).columns]
-        sole = F.when(F.count("*") == 1, F.first(F.struct(*months)))
+    def labelled(vintage: str) -> DataFrame:
+        extract = read_extract(spark, input_dir, vintage).dropDuplicates(list(labels))
+        months = {name: quoted(name) for name in extract.drop(*labels).columns}
+        sole = [F.when(F.count(c) == 1, F.max(c)).alias(name) for name, c in months.items()]
+        clashes = names_that_hold({name: F.count(cell) > 1 for name, cell in months.items()})
         series = codebook.decode(extract, labels).groupBy(*labels)
-        return series.agg(sole.alias("months")).select(*labels, "months.*")
+        return checkpoint(series.agg(*sole, clashes.cast("array<string>").alias("clashes")))
 
-    return join_vintages(*map(labelled, WIDE_EXTRACTS.values()), labels)
+    sides = run_together(spark, *[partial(labelled, vintage) for vintage in VINTAGES])
+    clashes = stack(side.select(*labels, F.explode("clashes").alias("month")) for side in sides)
+    outputs = Outputs(spark, output_dir)
+    outputs.quarantine("merge_vintages/clashing_cells", clashes)
+    old, new = (side.drop("clashes") for side in sides)
+    return outputs.table("merge_vintages", join_vintages(old, new, labels))
 
 
-def small_area_approvals(spark: SparkSession, input_dir: str) -> DataFrame:
+def small_area_approvals(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    first_month: str = "",
+    last_month: str = "",
+    published_headings: bool = False,
+) -> DataFrame:
     """The labelled small-area slices of both vintages stacked, with one column per month.
 
     A series in both vintages stays as two rows; ``small_area_report`` stitches them.
@@ -104,10 +126,10 @@ def small_area_approvals(spark: SparkSession, input_dir: str) -> DataFrame:
         region_type=SMALL_AREA,
         building_type=SMALL_AREA_TYPES,
         vintage=VINTAGES,
-    )
+    ).where(MONTHLY.in_range(first_month, last_month))
     series = [*APPROVALS.series, "vintage"]
     figures = newest_deliveries(deliveries, [*series, "period"], by=series)
-    wide = periods_to_columns(figures, series, MONTHLY, periods_in(deliveries))
+    wide = periods_to_columns(figures, series, MONTHLY, periods_in(deliveries), published_headings)
     codebook = read_codebook(spark, input_dir)
     return codebook.decode(wide, APPROVALS.dimensions).select(
         "vintage", *APPROVALS.dimensions, *wide.drop(*series).columns

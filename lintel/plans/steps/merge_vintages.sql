@@ -2,9 +2,7 @@
 -- Uses: union_slices, codes
 WITH labelled AS (
     SELECT s.* REPLACE (m.label AS measure, o.label AS sector, w.label AS work_type,
-                        b.label AS building_type, t.label AS region_type, r.label AS region),
-           count(*) OVER (
-               PARTITION BY vintage, m.label, o.label, w.label, b.label, t.label, r.label) AS claims
+                        b.label AS building_type, t.label AS region_type, r.label AS region)
     FROM (SELECT DISTINCT * FROM union_slices) s
     LEFT JOIN codes m ON m.dimension = 'MEASURE' AND m.code = s.measure
     LEFT JOIN codes o ON o.dimension = 'SECTOR' AND o.code = s.sector
@@ -14,7 +12,6 @@ WITH labelled AS (
     LEFT JOIN codes r ON r.dimension = 'REGION' AND r.code = s.region
 )
 SELECT measure, sector, work_type, building_type, region_type, region,
-       min(CASE WHEN claims = 1 AND isfinite(COLUMNS('^m[0-9]{4}_..'))
-                THEN COLUMNS('^m[0-9]{4}_..') END) AS '\0'
+       CASE WHEN count(COLUMNS('^m[0-9]{4}_..')) = 1 THEN min(COLUMNS('^m[0-9]{4}_..')) END AS '\0'
 FROM labelled
 GROUP BY ALL

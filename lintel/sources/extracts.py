@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.datasets import APPROVALS, NEW_VINTAGE, OLD_VINTAGE, VINTAGES
+from lintel.functions.columns import quoted
+from lintel.functions.numbers import finite
 from lintel.functions.periods import MONTHLY
 from lintel.operators.figures import DELIVERY_ORDER
 from lintel.operators.reshape import periods_to_rows, stack
@@ -14,6 +16,13 @@ from lintel.sources.tables import read_table
 WIDE_EXTRACTS = {OLD_VINTAGE: "approvals_wide_old", NEW_VINTAGE: "approvals_wide_new"}
 
 
+def read_extract(spark: SparkSession, input_dir: str, vintage: str) -> DataFrame:
+    """One vintage's extract as it is stored, but with null for NaN and infinity."""
+    extract = read_table(spark, input_dir, WIDE_EXTRACTS[vintage])
+    months = extract.drop(*APPROVALS.dimensions).columns
+    return extract.withColumns({name: finite(quoted(name)) for name in months})
+
+
 def read_extract_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """``vintage``, codes, ``period`` and ``obs_value`` of all cells of both, empty ones too."""
 

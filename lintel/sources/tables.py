@@ -18,6 +18,10 @@ ACTIVITY_CODES = (
     "measure string, region string, price_adj string, bld_work_type string, "
     "sector_own string, type_bldg string, tsest string"
 )
+_MESSAGE = (
+    "message_id bigint, request_id bigint, attempt int, request_url string, "
+    "received_at timestamp_ntz, http_status int, content_type string, body string"
+)
 
 # The columns that each table must have. The wide extracts also have one column per month.
 SCHEMAS = {
@@ -31,10 +35,8 @@ SCHEMAS = {
     ),
     "approvals_wide_old": APPROVALS_CODES,
     "approvals_wide_new": APPROVALS_CODES,
-    "cube_messages": (
-        "message_id bigint, request_id bigint, attempt int, request_url string, "
-        "received_at timestamp_ntz, http_status int, content_type string, body string"
-    ),
+    "cube_messages": _MESSAGE,
+    "state_messages": _MESSAGE,
     "workbook_files": (
         "file_id bigint, file_path string, topic string, release_name string, "
         "landed_at timestamp_ntz, file_bytes binary"
@@ -73,6 +75,15 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return rows.withColumns(conversions) if conversions else rows
 
 
+def read_all_messages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """``cube_messages``, and ``state_messages`` where the states' histories are kept apart."""
+    messages = read_table(spark, input_dir, "cube_messages")
+    if not Location(spark, f"{input_dir}/state_messages.parquet").exists():
+        return messages
+    histories = read_table(spark, input_dir, "state_messages")
+    return messages.unionByName(histories, allowMissingColumns=True)
+
+
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of the files that land in it, read with the declared schema."""
     table = _locate(spark, input_dir, name)

@@ -18,9 +18,11 @@ from lintel.functions.codes import has_codes
 from lintel.functions.numbers import finite, parse_number
 from lintel.functions.periods import parse_date
 from lintel.operators.figures import newest
+from lintel.operators.sizing import broadcast_if_few
+from lintel.operators.skew import spread
 from lintel.session import default_settings
 from lintel.sources.tables import WHOLE_FILE_ROWS, read_table
-from lintel.sources.xlsx import decode_workbooks
+from lintel.sources.xlsx import FILES_PER_TASK, decode_workbooks
 from lintel.storage import stage
 
 _PLACE = ("file_id", "topic", "release_name", "row_no", "col_no")
@@ -40,15 +42,23 @@ def require_due_release(files: DataFrame, topic: Topic, run_date: date) -> None:
         )
 
 
-def latest_downloads(files: DataFrame, values: Sequence[str] = ("file_bytes",)) -> DataFrame:
+def latest_downloads(files: DataFrame, values: Sequence[str] = ()) -> DataFrame:
     """Each path's last download. It replaces the earlier ones even if it turns out damaged."""
     volume = ["file_path", "topic", "release_name"]
     return newest(files, volume, ["file_id"], ["file_id", *values])
 
 
-def unpack_data_sheets(files: DataFrame) -> DataFrame:
-    """The typed cells of every file's data sheet, unpacked once however often they are read."""
-    wanted = files.select("file_id", "topic", "release_name", "file_bytes")
+def unpack_data_sheets(files: DataFrame, *, latest_only: bool = False) -> DataFrame:
+    """The typed cells of every file's data sheet, unpacked once however often they are read.
+
+    Moving a file costs far less than unpacking it, so the files are spread evenly first. That is
+    their only shuffle: with ``latest_only``, each path's last download is chosen by id alone.
+    """
+    count, wanted = files.count(), files.select("file_id", "topic", "release_name", "file_bytes")
+    wanted = spread(wanted, "file_id", count, FILES_PER_TASK)
+    if latest_only:
+        latest = latest_downloads(files).select("file_id")
+        wanted = wanted.join(broadcast_if_few(latest, count), "file_id")
     with default_settings(files.sparkSession, WHOLE_FILE_ROWS):
         return stage(decode_workbooks(wanted, [DATA_SHEET]).drop("sheet_name"))
 

@@ -34,6 +34,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "region_codes": _regions(),
         "code_lists": _code_lists(),
         "series_keys": _series_keys(),
+        "state_messages": _state_messages(),
     }
 
 
@@ -180,6 +181,15 @@ def _messages(random: Random) -> list[dict]:
     return rows
 
 
+def _state_messages() -> list[dict]:
+    series = [
+        b.xml_series(b.APPROVALS_SERIES | {"region": place}, dict.fromkeys(months, "2"))
+        for place, months in zip(STATES, [b.months("2022-01", 14), ["2023-04"], []])
+    ]
+    body = b.xml_body(*series, dataflow="APPROVALS_2021_ONWARDS")
+    return [b.message(body), b.message(body[:-9])] * 2
+
+
 def _sheets(random: Random) -> list[tuple[dict, str, str]]:
     releases = {
         "demolitions": ["nov-2023", "feb-2024", "oct-2024", "Feb 2024"],

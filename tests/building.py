@@ -197,6 +197,18 @@ def xml_body(*observations: Mapping[str, str] | str, dataflow: str = "ACTIVITY")
     )
 
 
+def xml_series(codes: Mapping[str, str], values: Mapping[str, str]) -> str:
+    """The element of a series that holds its own observations, from their values by period."""
+    pairs = "".join(f'<generic:Value id="{name.upper()}" value="{codes[name]}"/>' for name in codes)
+    observations = "".join(
+        f'<generic:Obs><generic:ObsDimension value="{period}"/>'
+        f'<generic:ObsValue value="{value}"/></generic:Obs>'
+        for period, value in values.items()
+    )
+    key = f"<generic:SeriesKey>{pairs}</generic:SeriesKey>"
+    return f"<generic:Series>{key}{observations}</generic:Series>"
+
+
 def csv_body(*observations: Mapping[str, str], dataflow: str = "ACTIVITY") -> str:
     """A CSV reply, from fields that need no quotes."""
     lines = [["DATAFLOW", *observations[0]]]

@@ -8,9 +8,10 @@ import pytest
 from lintel.errors import ParameterError
 from lintel.plans.dimensions.selections import extract_series
 from lintel.plans.reports.cube_reports import approvals_report_from_extracts
+from lintel.plans.steps.layouts import merge_vintages, union_slices
 from lintel.sql import statement
 from tests import building as b
-from tests.comparing import assert_same_table, run_sql, tuples
+from tests.comparing import assert_same_table, published, run_sql, tuples
 
 CODES = "measure, sector, work_type, building_type, region_type, region"
 
@@ -51,15 +52,38 @@ def test_a_key_selects_series_and_so_the_periods(spark, land):
     ]
 
 
-@pytest.mark.parametrize("options", [{"cube_name": "prices"}, {"series_key": "1.9.M"}])
-def test_a_wrong_cube_or_key_is_refused(spark, awkward_dir, options):
+def test_an_address_selects_one_vintage_under_published_headings(spark, land):
+    rows = [b.approval(month, 1.0) for month in b.months("2021-04", 5)]
+    rows += [b.approval("2021-06", 9.0, "2024-06-01", vintage="2021_onwards")]
+    rows += [b.approval("2020-01", 1.0, measure="2")]
+    folder = land(approvals_obs=rows, code_lists=b.code_lists(), region_codes=[])
+    address = "https://stats.example/rest/data/STATS,APPROVALS_2016_2021,1.0.0/1......M?x=/y"
+    options = {"first_period": "2021-05", "published_headings": True}
+    found = extract_series(spark, folder, request_url=address, **options)
+    assert dict(zip(found.columns[7:], found.first()[7:])) == {"2021-05": 1.0, "2021-06": 1.0}
+
+
+@pytest.mark.parametrize(
+    "options",
+    [
+        {"cube_name": "prices"},
+        {"series_key": "1.9.M"},
+        {"cube_name": "activity", "vintage": "2016_2021"},
+        {"request_url": "https://stats.example/rest/data/STATS,PRICES,1/all"},
+        {"request_url": "https://stats.example/"},
+    ],
+)
+def test_a_wrong_cube_key_or_address_is_refused(spark, awkward_dir, options):
     with pytest.raises(ParameterError):
         extract_series(spark, awkward_dir, **options)
 
 
 def test_extracts_give_the_report_that_a_log_of_their_cells_gives(spark, input_dir, land):
+    # An empty cell keeps its place in the grid, but under a measure that no column shows.
     log = run_sql(
-        f"""SELECT * EXCLUDE (month, month_end), month AS time_period, 'M' AS freq,
+        f"""SELECT * EXCLUDE (month, month_end)
+                     REPLACE (CASE WHEN obs_value IS NULL THEN 'none' ELSE measure END AS measure),
+                   month AS time_period, 'M' AS freq,
                    row_number() OVER () AS obs_id, TIMESTAMP '2024-12-01' AS published_at
             FROM ({statement("unpivot_periods")})""",
         input_dir,
@@ -80,3 +104,23 @@ def test_the_newer_extract_counts_where_both_hold_a_month(spark, land):
     )
     report = approvals_report_from_extracts(spark, folder, strict=True)
     assert [row.dwelling_units for row in report.collect()] == [1.0, 2.0, None]
+
+
+def test_codes_with_one_label_clash_only_in_the_months_that_they_share(spark, land, output):
+    codes = {name: code for name, code in b.APPROVALS_SERIES.items() if name != "freq"}
+    first = codes | {"m2021_04": 1.0, "m2021_05": float("nan"), "m2021_06": 3.0}
+    second = codes | {"region": "000002", "m2021_04": None, "m2021_05": 2.0, "m2021_06": 3.0}
+    folder = land(
+        approvals_wide_old=[first, first, second],
+        approvals_wide_new=[codes | {"region": "000002", "m2021_07": 4.0}],
+        code_lists=b.code_lists(),
+        region_codes=[b.region("000001", "East"), b.region("000002", "East")],
+    )
+    (merged,) = tuples(merge_vintages(spark, folder, str(output)))
+    assert merged[5:] == ("East", 1.0, 2.0, None, 4.0)
+    report = approvals_report_from_extracts(spark, folder, str(output))
+    assert [row.dwelling_units for row in report.collect()] == [1.0, 2.0, None, 4.0]
+    for job, month in [("merge_vintages", "m2021_06"), ("approvals_report", "2021-06")]:
+        clashes = published(output / "quarantine" / job / "clashing_cells")
+        assert [row["month"] for row in clashes] == [month]
+    assert {row.m2021_05 for row in union_slices(spark, folder).collect()} == {None, 2.0}

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from lintel.errors import MissingInputError, SchemaError, SizeLimitError
+from lintel.errors import MissingInputError, SchemaError
 from lintel.functions.periods import MONTHLY
 from lintel.operators.codebook import ShortLists
 from lintel.operators.counting import count_distinct_keys, count_distinct_numbers
@@ -27,7 +27,6 @@ from lintel.operators.reshape import (
     periods_to_rows,
     stack,
 )
-from lintel.operators.sizing import collect_at_most
 from lintel.operators.skew import find_hot_keys, salted_lookup, skew_safe_lookup
 from lintel.operators.trailing import with_calendar_totals, with_row_totals
 from lintel.operators.versions import number_versions
@@ -145,7 +144,12 @@ def test_long_code_lists_decode_by_join_as_short_ones_do_inline(spark):
         decoded = lists.decode(rows, ["sector"], "_label")
         assert dict(tuples(decoded)) == labels
         assert_same_rows(lists.where_labelled(rows, {"sector": "Private"}), [("1",), ("5",)])
-        assert lists.parents("sector") == {"1": "9", "5": None, "9": None}
+        assert (lists.label("sector", "5"), lists.label("sector", "09")) == ("Private", None)
+        family = ["sector", "sector_parts", "sector_parent", "sector_parent_parts"]
+        assert_same_rows(
+            lists.with_family(rows, "sector").select(*family).dropna(thresh=2),
+            [("1", None, "9", 1), ("9", 1, None, None)],
+        )
 
 
 def test_a_hot_key_is_joined_in_several_tasks(spark, many_partitions):
@@ -171,12 +175,6 @@ def test_distinct_counts_hold_at_word_boundaries_and_below_zero(spark, many_part
     assert_same_rows(per_number, Counter(number for _, number in set(pairs)).items())
 
 
-def test_a_list_that_should_be_short_is_never_cut_off(spark):
-    assert len(collect_at_most(spark.range(3), 3, "things")) == 3
-    with pytest.raises(SizeLimitError, match="more than 3 things"):
-        collect_at_most(spark.range(4), 3, "things")
-
-
 def test_hot_keys_get_the_same_versions_in_pieces(spark):
     random, start = Random(3), datetime(2024, 10, 5, 20)
     rows = []

@@ -9,7 +9,10 @@ import pytest
 from lintel.catalog import JOBS
 from lintel.operators import skew
 from lintel.operators.ordering import ascending
+from lintel.plans.reports import cube_reports
 from lintel.plans.reports.cube_reports import ACTIVITY_REPORT
+from lintel.sinks.outputs import Outputs
+from lintel.sources import workbooks
 from lintel.sources.cubes import read_codebook
 from lintel.sources.replies import XML, is_observation, parse_replies
 from lintel.sources.tables import read_table
@@ -34,14 +37,41 @@ def plan(spark, capsys):
 def test_a_cube_report_filters_at_the_scan_and_sorts_in_place(spark, awkward_dir, plan):
     codebook = read_codebook(spark, awkward_dir)
     log = read_table(spark, awkward_dir, "activity_obs")
-    rows = ACTIVITY_REPORT.rows(ACTIVITY_REPORT.deliveries(log, codebook), codebook, to_sort=True)
+    deliveries = ACTIVITY_REPORT.deliveries(log, codebook)
+    pushed = r"PushedFilters: .*In\(price_adj, \[CUR,NOM\]\).*EqualTo\(tsest,10\)"
+    assert re.search(pushed, plan(deliveries))
+    rows = ACTIVITY_REPORT.rows(ACTIVITY_REPORT.figures(deliveries), codebook, to_sort=True)
     text = plan(rows.orderBy(*ascending([*ACTIVITY_REPORT.layout.labels, "period"])))
-    assert re.search(r"PushedFilters: .*In\(price_adj, \[CUR,NOM\]\).*EqualTo\(tsest,10\)", text)
     assert text.count("Exchange rangepartitioning") == 1
     assert text.count("Window [") == 1
     assert len(re.findall(r"Join |Cartesian", text)) == 1
-    # The grid of quarters comes from a scan of four columns, not from the figures.
-    assert "struct<price_adj:string,tsest:string,freq:string,time_period:string>" in text
+    assert "activity_obs" not in text
+
+
+@pytest.mark.parametrize("name", ["activity_report", "approvals_report"])
+def test_a_whole_cube_report_reads_a_skewed_cube_twice(spark, skewed_dir, monkeypatch, name):
+    rows_read, sizes = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_counted(*arguments):
+        cube = read_table(*arguments)
+        sizes.append(cube.count())
+        return cube.mapInArrow(counted, cube.schema)
+
+    monkeypatch.setattr(cube_reports, "read_table", read_counted)
+    JOBS[name](spark, skewed_dir).collect()
+    assert [rows_read.value] == [2 * size for size in sizes]
+
+
+def test_small_areas_are_stitched_and_summed_in_one_shuffle(spark, awkward_dir, plan, monkeypatch):
+    monkeypatch.setattr(Outputs, "table", lambda self, name, rows: rows)
+    text = plan(JOBS["small_area_report"](spark, awkward_dir))
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)", text)
+    assert [key for key in shuffled_by if key not in ("code", "period")] == ["area"]
 
 
 @pytest.mark.parametrize(
@@ -100,3 +130,15 @@ def test_each_reply_is_parsed_once_and_in_the_jvm(spark, awkward_dir, plan):
     text = plan(parse_replies(messages, XML).where(is_observation()))
     assert (text.count("from_xml("), text.count("FileScan")) == (1, 1)
     assert not re.search("Python|Arrow|Pandas", plan(parse_replies(messages)))
+
+
+def test_file_bytes_cross_one_shuffle_that_uses_all_cores(spark, sample_dir, plan, monkeypatch):
+    monkeypatch.setattr(workbooks, "stage", lambda rows: rows)
+    files = read_table(spark, sample_dir, "workbook_files")
+    messages = read_table(spark, sample_dir, "cube_messages")
+    tasks = min(spark.sparkContext.defaultParallelism, files.count())
+    unpacked = plan(workbooks.unpack_data_sheets(files, latest_only=True))
+    assert re.findall(r"hashpartitioning\(file_id\S+ (\d+)", unpacked) == [str(tasks)]
+    assert not re.search("max_by.*file_bytes", unpacked)
+    parsed = plan(parse_replies(messages, XML).where(is_observation()))
+    assert parsed.count("Exchange") == parsed.count("REPARTITION_BY_NUM") == 1

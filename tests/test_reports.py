@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import csv
 from datetime import date
+from itertools import permutations
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lintel.catalog import JOBS
-from lintel.errors import DataQualityError, MissingInputError
+from lintel.errors import DataQualityError, MissingInputError, SizeLimitError
 from lintel.plans.reports import backfill, refresh
 from lintel.plans.reports.area_workbooks import export_area_workbooks
 from lintel.plans.reports.cube_reports import (
@@ -18,6 +20,7 @@ from lintel.plans.reports.cube_reports import (
     approvals_report,
 )
 from lintel.plans.reports.sheet_reports import demolitions_report
+from lintel.sinks import xlsx
 from lintel.sql import statement
 from tests import building as b
 from tests import by_hand
@@ -127,13 +130,45 @@ def test_missing_inputs_stop_a_report_before_it_writes(spark, land, output):
         (approvals_report, "no rows of vintage 2016_2021"),
         (activity_report_from_replies, "no usable reply"),
         (demolitions_report, "release oct-2024 of demolitions"),
-        (refresh.refresh_all_reports, "vintage"),
+        (refresh.refresh_all_reports, "has not landed"),
     ]:
         with pytest.raises(MissingInputError, match=reason):
             job(spark, input_dir, str(output))
     assert not output.exists()
 
 
+def test_replies_of_the_other_cube_never_replace_a_report(spark, tmp_path, output):
+    replies = {
+        "activity": b.reply_fields(b.ACTIVITY_SERIES, "2024-Q1", "1"),
+        "approvals": b.reply_fields(b.APPROVALS_SERIES, "2024-01", "1"),
+    }
+    for cube, fields in replies.items():
+        messages = [b.message(b.xml_body(fields)), b.message("<cut")]
+        tables = {"cube_messages": messages, "code_lists": b.code_lists(), "region_codes": REGIONS}
+        b.write_tables(tmp_path / cube, **tables)
+    for cube, other in permutations(replies):
+        job, folder = JOBS[f"{cube}_report_from_replies"], output / f"{cube}_report"
+        job(spark, str(tmp_path / cube), str(output))
+        earlier = file_names(folder)
+        with pytest.raises(MissingInputError, match=f"no usable reply for {cube}_report"):
+            job(spark, str(tmp_path / other), str(output))
+        assert file_names(folder) == earlier
+
+
+def test_a_vintage_that_only_small_areas_have_is_missing(spark, awkward_dir, land, output):
+    approvals_report(spark, awkward_dir, str(output))
+    earlier = file_names(output)
+    others = ("activity_obs", "workbook_files", "code_lists", "region_codes")
+    input_dir = land(
+        approvals_obs=[b.approval("2022-01", 1.0), b.approval("2020-01", 1.0, region_type="SA2")],
+        **{name: pq.read_table(f"{awkward_dir}/{name}.parquet") for name in others},
+    )
+    for job in (approvals_report, refresh.refresh_all_reports):
+        with pytest.raises(MissingInputError, match="vintage 2016_2021 for approvals_report"):
+            job(spark, input_dir, str(output))
+    assert file_names(output) == earlier
+
+
 def test_sheet_faults_are_quarantined(spark, land, output):
     cells = b.sheet(
         ["m ; Houses ; West ;", "m ; Houses ; East ;", "other;Houses;East"],
@@ -241,10 +276,15 @@ def test_exported_workbooks_hold_codes_as_text_and_figures_as_numbers(spark, lan
     ]
 
 
-def test_a_large_state_is_exported_in_volumes(spark, awkward_dir, output):
-    summary = export_area_workbooks(spark, awkward_dir, str(output), cells_per_sheet=170)
-    assert_same_table(summary.toArrow(), run_sql(statement("export_area_workbooks"), awkward_dir))
-    assert len(list((output / "area_workbooks").glob("state_000001*.xlsx"))) > 2
+def test_a_state_is_one_workbook_or_a_clear_error(spark, awkward_dir, output, monkeypatch):
+    sheets = export_area_workbooks(spark, awkward_dir, str(output)).collect()
+    files = set((output / "area_workbooks").iterdir())
+    assert {path.name for path in files} == {f"state_{row.state_code}.xlsx" for row in sheets}
+    most_lines = max(row.series_count for row in sheets)
+    monkeypatch.setattr(xlsx, "MAX_ROWS", most_lines)
+    with pytest.raises(SizeLimitError, match=f"needs {most_lines + 1} rows"):
+        export_area_workbooks(spark, awkward_dir, str(output))
+    assert set((output / "area_workbooks").iterdir()) == files
 
 
 def test_one_column_csvs_are_in_order(spark, awkward_dir, output, many_partitions):

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from lintel.catalog import JOBS
+from lintel.datasets import APPROVALS
+from lintel.operators.codebook import RegionList
 from lintel.operators.sheets import ROWS_PER_STRIP
-from lintel.operators.skew import MAX_HOT_KEYS, gather
+from lintel.operators.skew import find_hot_keys, gather, skew_safe_lookup
+from lintel.plans.dimensions import selections
 from lintel.sql import statement
 from tests import building as b
 from tests.comparing import assert_same_rows, assert_same_table, run_sql, tuples
@@ -46,10 +51,36 @@ def test_a_key_that_stays_large_is_not_gathered_in_one_task(spark, many_partitio
     assert len({task for key, task in tasks if key == 0}) > 2
 
 
-def test_all_keys_are_reduced_where_the_hot_ones_are_too_many_to_name(spark):
-    keys = MAX_HOT_KEYS + 50
-    rows = spark.range(5 * keys).selectExpr("id DIV 5 AS key")
-    assert gather(rows, ["key"], lambda hot: hot.distinct(), hot_rows=5).count() == keys
+def test_keys_are_hot_only_in_relation_to_a_partition(spark):
+    even = spark.range(50_000).selectExpr("id % 100 AS key")
+    assert find_hot_keys(even, ["key"], min_rows=100) is None
+    skewed = even.union(spark.range(10_000).selectExpr("7L"))
+    is_hot = find_hot_keys(skewed, ["key"], min_rows=100)
+    assert tuples(skewed.where(is_hot).distinct()) == [(7,)]
+
+
+def busiest_task(rows) -> float:
+    """The largest share of the rows that one task produces."""
+    tasks = Counter(row[-1] for row in tuples(rows.withColumn("task", F.spark_partition_id())))
+    return max(tasks.values()) / tasks.total()
+
+
+def test_a_hot_region_is_labelled_in_many_tasks_without_a_broadcast(spark, many_partitions):
+    fields = ["id AS seq", "STRING(id) AS code", "'Place ' || id AS label"]
+    entries = spark.range(90_000).selectExpr(*fields, "'SA2' AS region_level", "'' AS parent_code")
+    facts = spark.range(90_000, numPartitions=32).selectExpr("STRING(id % 2 * id) AS region")
+    labelled = RegionList(entries, max_broadcast_bytes=0).with_label(facts, "label")
+    assert labelled.where("label = 'Place ' || region").count() == 90_000
+    assert busiest_task(labelled) < 0.3
+
+
+def test_a_key_that_selects_everything_is_met_in_many_tasks(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(selections, "skew_safe_lookup", partial(skew_safe_lookup, max_bytes=0))
+    codes = {name: F.lit(code) for name, code in b.APPROVALS_SERIES.items()}
+    log = spark.range(60_000).toDF("obs_id").withColumns(codes | {"region": F.hex("obs_id")})
+    keys = spark.sql("SELECT 1L AS key_id, 'approvals' AS cube_name, '......M' AS series_key")
+    matches = selections.matching_series(keys, log, APPROVALS)
+    assert matches.count() == 60_000 and busiest_task(matches) < 0.55
 
 
 def test_a_tall_sheet_is_unpivoted_across_its_strips(spark, land):
