@@ -47,6 +47,7 @@ from lintel.plans.quality.reconciliation import (
     reconcile_stock_and_flow,
     reconcile_totals,
 )
+from lintel.plans.quality.requests import audit_replies
 from lintel.plans.quality.revisions import (
     release_revisions,
     revision_history,
@@ -65,6 +66,7 @@ from lintel.plans.reports.cube_reports import (
     approvals_report_from_replies,
 )
 from lintel.plans.reports.refresh import refresh_all_reports
+from lintel.plans.reports.republish import republish_with_changes
 from lintel.plans.reports.sheet_reports import (
     demolitions_report,
     dwellings_not_commenced_report,
@@ -136,6 +138,7 @@ GROUPS = {
         value_not_commenced_report,
         dwellings_not_commenced_report,
         refresh_all_reports,
+        republish_with_changes,
         small_area_report,
         council_approvals_report,
         preview_rows,
@@ -169,6 +172,7 @@ GROUPS = {
     "Quality": (
         validate_observations,
         validate_sheets,
+        audit_replies,
         unknown_code_audit,
         label_collisions,
         duplicate_cell_audit,

@@ -25,6 +25,7 @@ NEED_INPUT = {
     "dwellings_not_commenced_report",
     "project_report",
     "refresh_all_reports",
+    "republish_with_changes",
     "unified_report_facts",
     "value_not_commenced_report",
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import date, datetime
 from pathlib import Path
@@ -10,9 +11,11 @@ import pytest
 
 from lintel.catalog import JOBS
 from lintel.errors import MissingInputError
+from lintel.plans.ingest import landing
 from lintel.plans.ingest.landing import land_reply_files, land_workbook_files
+from lintel.storage import literal_path
 from tests import building as b
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, published, tuples
 
 
 def save(path: Path, content: bytes, second: int) -> None:
@@ -36,6 +39,47 @@ def test_a_workbook_downloaded_again_replaces_the_first(spark, tmp_path):
     assert tuples(JOBS["demolitions_report"](spark, tables).select("dwelling_units")) == [(4.0,)]
 
 
+def test_only_new_files_are_opened_and_unusable_ones_are_quarantined(spark, tmp_path, monkeypatch):
+    release, tables = tmp_path / "all + more/demolitions/release=oct-2024", tmp_path / "tables"
+    for name in ("a [1].xlsx", "b 100%.xlsx", "c.xlsx", "../stray.xlsx"):
+        save(release / name, b"content", 1)
+    save(release / "empty.xlsx", b"", 1)
+    downloads = str(release.parent.parent)
+    assert land_workbook_files(spark, downloads, str(tables), files_per_pass=2).count() == 3
+
+    opened = []
+    monkeypatch.setattr(landing, "literal_path", lambda p: opened.append(p) or literal_path(p))
+    save(release / "d.xlsx", b"content", 0)
+    assert land_workbook_files(spark, downloads, str(tables)).count() == 4
+    assert [Path(path).name for path in opened] == ["d.xlsx"]
+    faults = published(tables / "quarantine/workbook_files")
+    assert sorted((Path(row["path"]).name, row["fault"]) for row in faults) == [
+        ("empty.xlsx", "empty_file"),
+        ("stray.xlsx", "outside_a_release"),
+    ]
+
+
+def test_landed_replies_keep_their_request_attempt_and_status(spark, tmp_path):
+    downloads, tables = tmp_path / "replies", str(tmp_path / "tables")
+    url = "https://stats.example/rest/data/STATS,ACTIVITY,1.0.0/M6+M7..CUR....10.Q?detail=full"
+    for name, attempt, status in [("timeout", 1, None), ("good", 2, 200), ("awaited", 3, 200)]:
+        note = {"request_url": url, "request_id": 7, "attempt": attempt, "http_status": status}
+        save(downloads / f"{name}.json", json.dumps(note).encode(), attempt)
+    body = b.xml_body(b.reply_fields(b.ACTIVITY_SERIES, "2024-Q1", "1")).encode()
+    for second, name in enumerate(["good.xml", "unknown.xml", "garbled.xml", "garbled.json"], 4):
+        save(downloads / name, body, second)
+    for _ in range(2):
+        assert land_reply_files(spark, str(downloads), tables).count() == 3
+    assert_same_rows(
+        JOBS["fetch_outcomes"](spark, tables),
+        [(7, "ACTIVITY", "M6+M7..CUR....10.Q", 2, "loaded", 3), (-4, None, None, 1, "loaded", 4)],
+    )
+    audit = JOBS["audit_replies"](spark, tables).select("attempt", "missing_members", "outcome")
+    assert_same_rows(audit, [(2, 1, "incomplete"), (1, 0, "stray")])
+    (fault,) = published(Path(tables, "quarantine/cube_messages"))
+    assert fault["path"].endswith("garbled.json")
+
+
 def test_saved_replies_become_a_report(spark, tmp_path, land):
     def reply(month: str, value: str) -> dict:
         return b.reply_fields(b.APPROVALS_SERIES, month, value)
