@@ -11,17 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from lintel.sources.tables import SCHEMAS
-
 
 def run_sql(sql: str, input_dir: str | Path) -> pa.Table:
     """The result of a DuckDB query over the input tables that the folder has."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(input_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(input_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
