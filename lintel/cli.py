@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -19,16 +19,16 @@ from lintel.sinks.outputs import Outputs
 log = logging.getLogger("lintel")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if the job refused its input."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
+    """Run one of the jobs. The exit status is 1 if the job refused its input."""
+    options = vars(_parser(jobs).parse_args(arguments))
     name, cores = options.pop("job"), options.pop("local")
     input_dir, output_dir = options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
 
     spark = local_session(cores) if cores else SparkSession.builder.appName(name).getOrCreate()
-    job = JOBS[name]
+    job = jobs[name]
     try:
         if "output_dir" in inspect.signature(job).parameters:
             job(spark, input_dir, output_dir, **options)
@@ -40,10 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lintel", description="Building statistics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
