@@ -68,9 +68,10 @@ def mix(
 ) -> DataFrame:
     """The chosen rows with all their columns, once for each epoch (from 0) that takes them.
 
-    ``tokens`` is the size of a document, by default its words. Documents stay whole, so a leaf
-    passes its budget by less than its last document. If the whole tree cannot supply the budget,
-    all that it has is taken.
+    ``tokens`` is the size of a document, by default its words. Documents stay whole: the one in
+    which a leaf's budget runs out is taken with a seeded chance equal to its share inside, so that
+    many small leaves do not tilt the mixture. If the whole tree cannot supply the budget, all that
+    it has is taken.
 
     A row without tokens is never chosen, and a null name is a node like any other. The order
     within an epoch follows from ``doc_id``; rows that share one, or have none, are chosen together.
@@ -168,9 +169,11 @@ def _last_draws(sizes: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
     wanted = (F.col("budget") % F.col("supply")).alias("wanted")
     drawn = skew_safe_lookup(sizes, leaves.select("leaf", "epochs", width, wanted), ["leaf"])
     drawn = drawn.withColumn("draw", _draw(seed)).withColumn("range", F.expr("draw div width"))
-    last_ranges = stage(_crossing(drawn, "range"))
+    last_ranges = stage(_crossing(drawn, "range").drop("tokens"))
     close = skew_safe_lookup(drawn.drop("wanted"), last_ranges, ["leaf", "range"])
-    return _crossing(close, "draw").select("leaf", F.col("draw").alias("last_draw"))
+    left_out = F.pmod(F.xxhash64("draw"), "tokens") >= F.col("wanted")
+    last_draw = F.col("draw") - left_out.cast("int")
+    return _crossing(close, "draw").select("leaf", last_draw.alias("last_draw"))
 
 
 def _crossing(drawn: DataFrame, step: str) -> DataFrame:
@@ -179,4 +182,4 @@ def _crossing(drawn: DataFrame, step: str) -> DataFrame:
     before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy(step)) - F.col("tokens")
     steps = steps.agg(F.sum("tokens").alias("tokens"))
     steps = steps.withColumn("wanted", F.col("wanted") - before)
-    return steps.where(F.col("wanted").between(1, F.col("tokens"))).drop("tokens")
+    return steps.where(F.col("wanted").between(1, F.col("tokens")))
