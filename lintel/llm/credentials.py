@@ -62,9 +62,9 @@ PARTS = (
     Part(
         "identifier",
         "identifier",
-        rf"ASIA[A-Z0-9]{{16}}|{_NAME_START}"
-        r"(?:user(?:_?name|_?id)?|login|uid|(?:client|app|key|account)_?(?:s?id|name))"
-        rf"{_ASSIGNED}{_VALUE}{{2,}}",
+        rf"{_NAME_START}(?:(?-i:ASIA[A-Z0-9]{{16}})"
+        r"|(?:user(?:_?name|_?id)?|login|uid|(?:client|app|key|account)_?(?:s?id|name))"
+        rf"{_ASSIGNED}{_VALUE}{{2,}})",
     ),
     Part(
         "endpoint",

@@ -6,7 +6,7 @@ holds fingerprints with equal counts, and a pair of tiles whose counts differ be
 never formed. The other pairs are compared in full, by exclusive-or and bit count.
 
 With one segment a third of all pairs would be compared. More segments are used as the input grows,
-which keeps the work per fingerprint nearly level and cannot change the result.
+so that the work per fingerprint grows only slowly. Their number cannot change the result.
 """
 
 from __future__ import annotations

@@ -140,3 +140,20 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """The licenses that each document names or carries, and how strong the evidence is."""
     return license_summary(find_licenses(read_corpus(spark, input_dir)))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_verdicts,
+        simhash_groups,
+        personal_data_scan,
+        secret_scan,
+        license_scan,
+        url_verdicts,
+        nearest_neighbours,
+        source_mix,
+        curve_packing,
+        reshard_documents,
+    )
+}

@@ -25,7 +25,7 @@ from lintel.errors import MissingInputError
 from lintel.llm.corpus import Carried
 from lintel.llm.flow import Transfer, plan_transfers
 from lintel.operators.skew import skew_safe_lookup
-from lintel.storage import Location, shared_scratch, stage
+from lintel.storage import Location, literal_path, shared_scratch, stage
 
 # A shard meets its capacity to within about one block.
 BLOCKS_PER_SHARD = 4096
@@ -121,8 +121,7 @@ def reshard(
 
 def _read(table: ShardedTable, files: Sequence[ShardFile]) -> tuple[Carried, DataFrame]:
     """The rows of some files with their ``size``, ``shard`` and ``slot``."""
-    # Spark takes paths as patterns.
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file.path)) for file in files]
+    paths = [literal_path(unquote(file.path)) for file in files]
     rows = table.spark.read.schema(table.schema).parquet(*paths)
     origin = rows.metadataColumn("_metadata")
     carried = Carried(rows, path=origin.file_path, row_no=origin.row_index, size=document_size())

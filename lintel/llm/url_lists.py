@@ -20,7 +20,7 @@ ACTIONS = ("remove", "allow", "block")
 ERAS = 16
 _URL = (
     r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#\\]*@)?"
-    r"(\[[^\]]*+\]|[^/?#:\\\s]*+)(?::[0-9]*+)?([^?#\s]*+)"
+    r"(\[[^\]]*+\]|[^/?#:\\\s]*+)(?::[0-9]*+)?((?:[^?#]*[^?#\s])?)"
 )
 
 # The result of ``judge_captures`` for DuckDB, over ``captures`` and ``changes`` with plain URLs.
