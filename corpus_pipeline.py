@@ -6,9 +6,12 @@ Each stage takes the documents that the one before it kept. All but the last ret
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.cli import main
 from lintel.llm.corpus import read_corpus
 from lintel.llm.jobs import standard_mixture
 from lintel.llm.mixing import mix
@@ -73,3 +76,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 apply(spark, docs, sf_dir).write.parquet(staged.path)
         docs = spark.read.parquet((folder / name).path)
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))
