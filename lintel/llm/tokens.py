@@ -16,8 +16,7 @@ from lintel.errors import ConfigurationError
 from lintel.llm.arrays import pack_binary, unpack_binary
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_MEMO_BYTES = 96 * 1024 * 1024
-_BYTES_PER_MEMO_ENTRY = 130
+_MEMO_BYTES = 24 * 1024 * 1024
 _CHUNKS_PER_CALL = 256
 
 
@@ -46,8 +45,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._token_bytes = vocabulary.token_bytes
         self._id_type = np.dtype(id_type)
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._known = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts in a row, and the offsets at which each text's ids lie."""
@@ -57,23 +55,21 @@ class Encoder:
         cuts = _word_ends(data)
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
-        chunks = pack_binary(data, cuts).dictionary_encode()
-        encoded = self._look_up(chunks.dictionary).take(chunks.indices)
-        ids, id_offsets = unpack_binary(encoded, self._id_type)
+        ids, id_offsets = unpack_binary(self._look_up(pack_binary(data, cuts)), self._id_type)
         return ids, id_offsets[np.searchsorted(cuts, offsets)]
 
     def _look_up(self, chunks: pa.Array) -> pa.Array:
-        """The packed ids of distinct chunks."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        wanted = _as_bytes(chunks)
-        unknown = [chunk for chunk in wanted if chunk not in self._memo]
-        if unknown:
-            asked = pa.array(unknown, pa.binary())
-            answers = self._ask_together(asked)
-            self._memo.update(zip(unknown, _as_bytes(answers)))
-            self._memo_bytes += asked.nbytes + answers.nbytes + _BYTES_PER_MEMO_ENTRY * len(asked)
-        return pa.array(list(map(self._memo.get, wanted)), pa.large_binary())
+        """The packed ids of each chunk."""
+        # A dictionary is in order of first sight. So the known chunks keep their numbers, and the
+        # first of them, which tend to be the commonest, are those worth hashing once more.
+        is_full = self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES
+        known = 0 if is_full else min(len(self._known), len(chunks) // 4)
+        numbered = pa.concat_arrays([self._known[:known], chunks]).dictionary_encode()
+        new_ids = self._ask_together(numbered.dictionary[known:])
+        self._known = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids[:known], new_ids])
+        pa.default_memory_pool().release_unused()
+        return self._known_ids.take(numbered.indices[known:])
 
     def _ask_together(self, chunks: pa.Array) -> pa.Array:
         """Join chunks where they stay apart anyway, and part the ids by the bytes they spell."""

@@ -31,9 +31,8 @@ def plain_ids(texts: list[str | None], name: str = tokens.DEFAULT_TOKENIZER) ->
 
 
 @pytest.mark.parametrize("name", [tokens.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
-def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name):
-    monkeypatch.setattr(tokens, "_MEMO_BYTES", 100_000)
-    spaces = [" ", " ", "  ", "\n", "\t", "\r", "\x85", " ", " ", " ", "　", "\x1c"]
+def test_the_encoder_gives_the_tokenizers_own_ids(name):
+    spaces = [" ", " ", "  ", "\n", "\t", "\r", "\x1c", *"\x85\u00a0\u1680\u2003\u3000"]
     marks = ["a", "Word", "é", "×", "7", ".", ",", "'s", "'", "!", "\x00", "漢", "\U0001f600"]
     texts = jumbled([*spaces, *marks, "<|endoftext|>"], 3000, 25)
     encoder = tokens.Encoder(tokens.Vocabulary(tokenizer_file(name)), "<u2")
