@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.columns import names_that_hold
+from lintel.functions.columns import as_column, names_that_hold
 from lintel.llm.corpus import Carried, text_bytes
 from lintel.operators.skew import skew_safe_lookup
 from lintel.storage import stage
@@ -43,25 +43,23 @@ class QualityRules:
     # The prior weighs as much as so many documents at least, however much the hosts differ.
     min_prior_documents: float = 5.0
 
-    def failures(self) -> Column:
-        """The names of the rules that a measured document fails."""
+    def tests(self) -> dict[str, Column]:
+        """For each rule, whether a measured document fails it."""
 
         def over(part: str, percent: int, whole: str) -> Column:
             return 100 * F.col(part) > percent * F.col(whole)
 
-        return names_that_hold(
-            {
-                "too_short": F.col("n_words") < self.min_words,
-                "repeated_words": over("n_repeat_words", self.max_repeat_percent, "n_words"),
-                "symbols": over("n_symbols", self.max_symbols_per_100_words, "n_words"),
-                "repeated_lines": over("dup_line_chars", self.max_dup_line_percent, "word_chars"),
-                "capitals": over("n_capitals", self.max_capital_percent, "word_chars"),
-            }
-        )
+        return {
+            "too_short": F.col("n_words") < self.min_words,
+            "repeated_words": over("n_repeat_words", self.max_repeat_percent, "n_words"),
+            "symbols": over("n_symbols", self.max_symbols_per_100_words, "n_words"),
+            "repeated_lines": over("dup_line_chars", self.max_dup_line_percent, "word_chars"),
+            "capitals": over("n_capitals", self.max_capital_percent, "word_chars"),
+        }
 
 
 def assess_quality(
-    docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
+    docs: DataFrame, host: str | Column = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The measures, failed rules and verdicts of every row of ``(doc_id, text, host)``.
 
@@ -78,7 +76,7 @@ def assess_quality(
 
 
 def drop_low_quality(
-    docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
+    docs: DataFrame, host: str | Column = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns.
 
@@ -91,13 +89,18 @@ def drop_low_quality(
 
 
 def host_verdicts(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each host's documents, failures, shrunk rate and verdict, from ``(host, failed_rules)``."""
+    """Each host's shrunk failure rate and verdict, from rows of ``(host, failed_rules)``.
+
+    Beside them stand its ``documents``, its ``failures``, and the failures of each rule by name.
+    """
+    by_rule = [F.count_if(F.array_contains("failed_rules", r)).alias(r) for r in rules.tests()]
     hosts = stage(
         measured.where(F.col("host").isNotNull())
         .groupBy("host")
         .agg(
             F.count("*").alias("documents"),
             F.count_if(F.size("failed_rules") > 0).alias("failures"),
+            *by_rule,
         )
     )
     mean, weight = _beta_prior(hosts)
@@ -140,8 +143,8 @@ def _repeat_words(words: list[bytes]) -> int:
     return REPEAT_WINDOW + sum(min(b - a, REPEAT_WINDOW) for a, b in pairwise(starts))
 
 
-def _host(name: str) -> Column:
-    return F.col(name).cast("string")
+def _host(column: str | Column) -> Column:
+    return as_column(column).cast("string")
 
 
 def _measure(rows: DataFrame, rules: QualityRules) -> DataFrame:
@@ -151,7 +154,8 @@ def _measure(rows: DataFrame, rules: QualityRules) -> DataFrame:
         return pa.array([measure_text(text.as_py()) for text in texts], fields)
 
     measured = rows.withColumn("measures", measures("bytes")).select("*", "measures.*")
-    return measured.drop("bytes", "measures").withColumn("failed_rules", rules.failures())
+    failed = names_that_hold(rules.tests())
+    return measured.drop("bytes", "measures").withColumn("failed_rules", failed)
 
 
 def _judge(measured: DataFrame, verdicts: DataFrame) -> DataFrame:

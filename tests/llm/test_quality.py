@@ -41,7 +41,8 @@ def test_verdicts_agree_with_the_labels(spark, sample_dir):
     good = {doc_id: quality for doc_id, quality, _ in sample_rows(sample_dir, "labels")}
     rows = quality_verdicts(spark, sample_dir).collect()
     assert not any(row.kept for row in rows if row.base_failed)
-    judged = [row.kept == good[row.doc_id] for row in rows if row.doc_id in good and not row.base_failed]
+    labelled = [row for row in rows if row.doc_id in good]
+    judged = [row.kept == good[row.doc_id] for row in labelled if not row.base_failed]
     assert sum(judged) >= 0.99 * len(judged) > 0
 
 
@@ -82,6 +83,7 @@ def test_shrunk_rates_are_nearer_the_truth_than_raw_ones(spark):
     raw = sum((host.failures / host.documents - truth[host.host]) ** 2 for host in hosts)
     shrunk = sum((host.host_failure_rate - truth[host.host]) ** 2 for host in hosts)
     best = sum(((h.failures + 4) / (h.documents + 20) - truth[h.host]) ** 2 for h in hosts)
+    assert all((host.symbols, host.capitals) == (host.failures, 0) for host in hosts)
     assert shrunk < raw / 3
     assert shrunk == pytest.approx(best, rel=0.35)
 
