@@ -116,8 +116,12 @@ def nearest_neighbours(
 def reshard_documents(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, shards: int = 8
 ) -> DataFrame:
-    """Turn the files of ``documents`` into shards of equal bytes, and list them as read back."""
-    stored = ShardedTable.of_files(spark, table_path(spark, input_dir, "documents"))
+    """Turn the files of ``documents`` into shards of equal bytes, and list them as read back.
+
+    If ``output_dir`` holds shards already, it is those that are changed to the new number.
+    """
+    stored = ShardedTable.load(spark, output_dir) if output_dir else None
+    stored = stored or ShardedTable.of_files(spark, table_path(spark, input_dir, "documents"))
     rows = reshard(stored, shards, output_dir).rows()
     return rows.select(
         "doc_id",

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lintel.errors import MissingInputError
 from lintel.llm.corpus import Carried
 from lintel.llm.flow import Transfer, plan_transfers
 from lintel.operators.skew import skew_safe_lookup
@@ -29,7 +28,7 @@ from lintel.storage import Location, literal_path, shared_scratch, stage
 
 # A shard meets its capacity to within about one block.
 BLOCKS_PER_SHARD = 4096
-_MANIFEST = "manifest.json"
+_MANIFESTS = "manifests"
 
 
 class ShardFile(NamedTuple):
@@ -57,11 +56,12 @@ class ShardedTable:
         return cls(spark, table.schema, [ShardFile(p, shard, 0, n) for shard, (p, n) in counted])
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> ShardedTable:
-        """The table that ``reshard`` left in a folder."""
-        note = Location(spark, folder).read_note(_MANIFEST)
-        if note is None:
-            raise MissingInputError(f"no finished resharding in {folder}")
+    def load(cls, spark: SparkSession, folder: str) -> ShardedTable | None:
+        """The table that the last finished ``reshard`` left in a folder, if there is one."""
+        manifests = Location(spark, folder) / _MANIFESTS
+        if not (names := manifests.names()):
+            return None
+        note = manifests.read_note(names[-1])
         files = [ShardFile(*entry) for entry in note["files"]]
         return cls(spark, StructType.fromJson(note["schema"]), files)
 
@@ -84,8 +84,8 @@ def reshard(
 ) -> ShardedTable:
     """Fit a table into shards of these capacities in bytes, or into so many equal shards.
 
-    The rewritten files and the manifest go to ``output_dir``, by default a fresh shared folder. The
-    manifest is written last, so a run that stops can simply be repeated. No document is shuffled.
+    The rewritten files and a new manifest go to ``output_dir``, by default a fresh shared folder.
+    The manifest comes last, so a run that stops can simply be repeated. No document is shuffled.
 
     All rows and columns are kept, null and repeated ones too. A document is never cut, so one that
     is larger than a shard overfills it. A table without rows gives one without files.
@@ -115,7 +115,8 @@ def reshard(
     for path, shard, rows in _rewrite(table, list(filter(is_affected, table.files)), cuts, folder):
         files.append(ShardFile(path, shard, filled[shard], rows))
         filled[shard] += rows
-    folder.write_note(_MANIFEST, {"schema": table.schema.jsonValue(), "files": files})
+    manifests, note = folder / _MANIFESTS, {"schema": table.schema.jsonValue(), "files": files}
+    manifests.write_note(f"{len(manifests.names()):06d}.json", note)
     return ShardedTable(spark, table.schema, files)
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lintel.errors import MissingInputError, ParameterError
+from lintel.errors import ParameterError
 from lintel.llm import sharding
 from lintel.llm.flow import plan_transfers
 from lintel.llm.jobs import reshard_documents
@@ -97,5 +97,4 @@ def test_a_retired_shard_moves_in_blocks_to_where_there_is_room(spark, tmp_path,
 
 def test_no_documents(spark, empty_corpus_dir, output):
     assert reshard_documents(spark, empty_corpus_dir).collect() == []
-    with pytest.raises(MissingInputError):
-        ShardedTable.load(spark, str(output))
+    assert ShardedTable.load(spark, str(output)) is None
