@@ -45,12 +45,13 @@ class Carried:
 
     def restore(self, rows: DataFrame, **results: Column) -> DataFrame:
         """The caller's columns as they were named. A result replaces its namesake, or is added."""
+        replacing = {name.lower(): column for name, column in results.items()}
         columns = [
-            results.get(name.lower(), F.col(held)).alias(name)
+            replacing.get(name.lower(), F.col(held)).alias(name)
             for name, held in zip(self.names, self.held)
         ]
         taken = {name.lower() for name in self.names}
-        added = [column.alias(name) for name, column in results.items() if name not in taken]
+        added = [results[name].alias(name) for name in results if name.lower() not in taken]
         return rows.select(*columns, *added)
 
 

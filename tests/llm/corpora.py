@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.comparing import tuples
+
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
@@ -43,7 +45,7 @@ def prose(seed: int, words: int = 80) -> str:
 
 def odd_rows() -> list[tuple]:
     """Nulls in every column, empty and very long texts, odd white space, and repeated rows."""
-    texts = [None, "", " \t\n", "one", "Two WORDS", "a b\x0bc\x1cd \U0001f600 É é\r\n"]
+    texts = [None, "", " \t\n", "one", "Two WORDS", "a\u00a0b\x0bc\x1cd \U0001f600 É é\r\n"]
     texts += [prose(1), prose(1), prose(2, 70_000), "x" * 200_000]
     rows = [(number, text, "en", "web", len(text or "")) for number, text in enumerate(texts)]
     twice = (20, prose(3), "de", "news", 1)
@@ -55,7 +57,7 @@ def odd_documents(spark: SparkSession) -> DataFrame:
 
 
 def sample_rows(sample_dir: str, name: str = "documents") -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()]
+    return tuples(pq.read_table(f"{sample_dir}/{name}.parquet"))
 
 
 def store(rows: DataFrame, folder: object, name: str = "documents") -> str:

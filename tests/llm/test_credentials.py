@@ -69,8 +69,9 @@ def test_the_scan_equals_the_plain_patterns(spark, corpus_dir, corpus_rows):
 
 
 def test_spans_and_links_equal_a_comparison_of_all_pairs(spark):
-    pieces = ["token", "Api_Key", "=", ": ", '"', "abc", " ", " ", "\U0001f600", "\n", "\n\n", "0f" * 8]
-    pieces += [ACCESS, OPAQUE, " user=bob ", " pwd=hunter2 ", " https://a:b@db.example.com ", "." * 19]
+    pieces = ["token", "Api_Key", "=", ": ", '"', "abc", "0f" * 8, ACCESS, OPAQUE]
+    pieces += [" user=bob ", " pwd=hunter2 ", " https://a:b@db.example.com "]
+    pieces += [" ", " ", "\U0001f600", "\n", "\n\n", "." * 19]
     texts = jumbled(pieces, 600, 30)
     for doc_id, spans in tuples(find_secrets(documents(spark, texts), reach=15)):
         base = [(s["kind"], s["start"], s["end"]) for s in spans if s["is_base"]]
@@ -82,7 +83,7 @@ def test_spans_and_links_equal_a_comparison_of_all_pairs(spark):
 def test_weak_parts_count_only_with_a_complement_in_their_scope(spark):
     texts = [
         f"{ACCESS}\n{OPAQUE}",
-        "host: db.example.com\nuser = ann\npwd = 1234",
+        "host: db7\nuser = ann\npwd = 1234",
         OPAQUE,
         "user = ann on https://example.com",
         f"{ACCESS}\n\n{OPAQUE}",
@@ -92,7 +93,7 @@ def test_weak_parts_count_only_with_a_complement_in_their_scope(spark):
     ]
     assert found_texts(spark, texts) == [
         [("access", ACCESS), ("opaque", OPAQUE)],
-        [("endpoint", "host: db.example.com"), ("identifier", "user = ann"), ("weak_assign", "pwd = 1234")],
+        [("endpoint", "host: db7"), ("identifier", "user = ann"), ("weak_assign", "pwd = 1234")],
         [],
         [],
         [("access", ACCESS)],

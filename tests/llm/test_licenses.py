@@ -28,8 +28,8 @@ ISC = """Copyright (c) 2020 Ada Example
 def base_by_hand(text: str) -> tuple:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text)
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
-    ending_here = [(end - n, " ".join(words[end - n : end + 1])) for end, word in enumerate(words) if word == "license" for n in (1, 2) if end >= n]
-    places = {start: PHRASES[phrase] for start, phrase in ending_here if phrase in PHRASES}
+    runs = ((at, " ".join(words[at : at + size])) for at in range(len(words)) for size in (2, 3))
+    places = {start: PHRASES[run] for start, run in runs if run in PHRASES}
     ends = min(places, default=None), max(places, default=None)
     return len(words), len(places), *ends, ",".join(sorted(set(places.values())))
 
@@ -44,7 +44,7 @@ def test_base_phrases_equal_a_plain_search(spark, corpus_dir, corpus_rows):
 
 
 def test_base_phrases_in_jumbled_texts(spark):
-    pieces = ["MIT", "Apache ", "general public", "license", "LICENSE ", " ", " ", "_", "\n", "é", "2"]
+    pieces = ["MIT", "Apache ", "general public", "license", "LICENSE ", *"  _\né2"]
     texts = jumbled(pieces, 500, 30)
     rows = tuples(license_summary(find_licenses(documents(spark, texts))))
     expected = [(number, *base_by_hand(text)) for number, text in enumerate(texts)]

@@ -48,8 +48,8 @@ def redacted(text: str) -> str:
 
 
 def test_base_spans_equal_the_plain_patterns_on_jumbled_texts():
-    pieces = ["@", ".", ".", "_", "-", " ", "+", "(", "a", "é", "0", "1", "25", "256", "0000", "x.y"]
-    for text in jumbled([*pieces, "4111111111111111", "1.2.3.4", "a@b.c"], 20_000, 20):
+    pieces = [*"@.._- +(aé01", "25", "256", "0000", "x.y", "4111111111111111", "1.2.3.4", "a@b.c"]
+    for text in jumbled(pieces, 20_000, 20):
         assert sorted(base_spans(text)) == sorted(base_by_hand(text)), text
 
 
@@ -101,11 +101,11 @@ def test_look_alikes_stay(text):
 
 def test_held_out_precision_and_recall():
     texts, planted = zip(*example_texts(1500, seed=99))
-    hits = reported = wanted = 0
-    for spans, found in zip(planted, findings(texts, default_model())):
-        true, marked = ({n for span in some for n in range(*span[1:3])} for some in (spans, found))
-        hits, reported, wanted = hits + len(true & marked), reported + len(marked), wanted + len(true)
-    assert hits > 0.95 * reported and hits > 0.95 * wanted
+    true, marked = (
+        {(text_no, n) for text_no, own in enumerate(spans) for s in own for n in range(*s[1:3])}
+        for spans in (planted, findings(texts, default_model()))
+    )
+    assert len(true & marked) > 0.95 * max(len(true), len(marked))
 
 
 def test_long_runs_take_linear_time():
@@ -125,10 +125,11 @@ def test_trees_learn_an_interaction_and_calibration_restores_probabilities():
 
 def test_a_model_learns_from_a_labelled_table(spark):
     # In this corpus only numbers of seven digits are phone numbers.
-    rows = [(f"{prose(n, 3)} {1_000_000 + n} and {10**9 + n}", None) for n in range(300)]
-    rows = [(text, [("phone", *re.search(r"\d+", text).span())]) for text, _ in rows]
+    texts = [f"{prose(n, 3)} {1_000_000 + n} and {10**9 + n}" for n in range(300)]
+    rows = [(text, [("phone", *re.search(r"\d+", text).span())]) for text in texts]
     model = fit_span_model(table(spark, [*rows, (None, None)], LABELLED), max_examples=500)
-    assert [span[:3] for span in findings(["a 7654321 and 9876543210"], model)[0]] == [("phone", 2, 9)]
+    (found,) = findings(["a 7654321 and 9876543210"], model)
+    assert [span[:3] for span in found] == [("phone", 2, 9)]
     with pytest.raises(MissingInputError):
         fit_span_model(table(spark, [], LABELLED))
 

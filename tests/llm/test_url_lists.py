@@ -44,12 +44,13 @@ def test_changes_become_intervals(spark):
     ]
     assert_same_rows(
         validity_intervals(table(spark, changes, CHANGES)),
-        [("spam", "bad.test", "block", day(1), day(5)), ("spam", "bad.test", "block", day(9), None)],
+        [("spam", "bad.test", "block", day(start), day(end)) for start, end in [(1, 5), (9, None)]],
     )
 
 
 def test_only_entries_in_force_at_fetch_time_count(spark):
-    changes = [("a", "bad.test", action, at) for action, at in [("block", 10), ("remove", 20), ("block", 30)]]
+    history = [("block", 10), ("remove", 20), ("block", 30)]
+    changes = [("a", "bad.test", *change) for change in history]
     captures = [("https://bad.test/x", at) for at in (9, 10, 19, 20, 29, 30, 9999, None)]
     assert kept(spark, changes, captures) == [True, False, False, True, True, False, False, False]
 
@@ -59,7 +60,8 @@ def test_the_most_specific_entry_wins_and_disguises_do_not_help(spark):
     changes += [("b", "fine.test/a b", "block", 0), ("c", "bad.test", "allow", 0)]
     blocked = ["HTTP://me:pw@WWW.Bad.Test.:8080/x?y#z", "bad.test/okay", "//fine.test//a%20b/c"]
     blocked += ["http://" + "x." * 5000 + "bad.test" + "/y" * 5000]
-    free = ["http://bad.test/ok/1", "http://notbad.test", "http://x.test/?to=a@bad.test", "%", "", None]
+    free = ["http://bad.test/ok/1", "http://notbad.test", "http://x.test/?to=a@bad.test"]
+    free += ["%", "", None]
     verdicts = kept(spark, changes, [(url, 1) for url in blocked + free])
     assert verdicts == [False] * len(blocked) + [True] * len(free)
 
@@ -72,11 +74,14 @@ def test_verdicts_equal_the_plain_join(spark, tmp_path):
     def address() -> str:
         return random.choice(hosts) + random.choice(paths)
 
-    actions = ["block", "allow", "remove", "remove"]
-    changes = [(random.choice("lm"), address(), random.choice(actions), day(random.randrange(99))) for _ in range(150)]
+    def change() -> tuple:
+        action = random.choice(["block", "allow", "remove", "remove"])
+        return random.choice("lm"), address(), action, day(random.randrange(99))
+
+    changes = table(spark, [change() for _ in range(150)], CHANGES)
     captures = [(n, f"https://{address()}?n=1", day(random.randrange(-9, 120))) for n in range(900)]
     captures += [captures[0], (None, "http://a.test", None), (1, None, day(3))]
-    tables = {"captures": table(spark, captures, CAPTURES), "changes": table(spark, changes, CHANGES)}
+    tables = {"captures": table(spark, captures, CAPTURES), "changes": changes}
     store(tables["captures"], tmp_path, "captures")
     store(tables["changes"], tmp_path, "list_changes")
     with duckdb.connect() as connection:
