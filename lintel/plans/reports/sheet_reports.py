@@ -29,6 +29,7 @@ from lintel.operators.reshape import sole_figures, stack
 from lintel.operators.sheets import labelled_headers, series_to_rows, unusable_content
 from lintel.operators.trailing import with_row_totals
 from lintel.plans.reports.publishing import Edition, Layout
+from lintel.session import run_together
 from lintel.sinks.outputs import Outputs
 from lintel.sources.tables import read_table
 from lintel.sources.workbooks import (
@@ -131,13 +132,18 @@ class SheetReport:
         """Compute the report once, for both its file and its quarantine."""
         unpacked = self.unpack(files, run_date)
         order = ascending(["period", *self.layout.labels])
-        rows = checkpoint(self.rows(workbook_cells(unpacked)).orderBy(*order))
+        cells = workbook_cells(unpacked)
+        rows, unusable = run_together(
+            files.sparkSession,
+            lambda: checkpoint(self.rows(cells).orderBy(*order)),
+            lambda: checkpoint(unusable_content(cells)),
+        )
         if rows.isEmpty():
             log.warning("%s is empty: no due workbook has a series for it", self.layout.name)
-        faults = {"sheet_faults": self._faults(unpacked, rows)}
+        faults = {"sheet_faults": self._faults(unpacked, unusable, rows)}
         return Edition(self.layout, rows.select(*self.layout.headings), faults)
 
-    def _faults(self, unpacked: DataFrame, rows: DataFrame) -> DataFrame:
+    def _faults(self, unpacked: DataFrame, unusable: DataFrame, rows: DataFrame) -> DataFrame:
         unreadable = unreadable_files(unpacked).select(
             "file_id", F.lit("unreadable_file").alias("fault"), F.col("reason").alias("text")
         )
@@ -145,7 +151,7 @@ class SheetReport:
         given_twice = rows.where(F.col("claims") > 1).select(
             "file_id", F.lit("given_twice").alias("fault"), cell_name.alias("text")
         )
-        faults = stack([unusable_content(workbook_cells(unpacked)), unreadable, given_twice])
+        faults = stack([unusable, unreadable, given_twice])
         return faults.select("file_id", "row_no", "col_no", "fault", F.col("text").alias("detail"))
 
 
