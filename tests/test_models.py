@@ -110,7 +110,9 @@ def recall(found: list[tuple], profiles: pd.DataFrame, peers: int = 5) -> float:
     return hits / len(found)
 
 
-@pytest.mark.parametrize(("block_size", "least_recall"), [(1024, 1.0), (BLOCK_SIZE, 0.9), (16, 0.8)])
+@pytest.mark.parametrize(
+    ("block_size", "least_recall"), [(1024, 1.0), (BLOCK_SIZE, 0.9), (16, 0.8)]
+)
 def test_similar_areas(spark, sample_dir, block_size, least_recall):
     recent = "month BETWEEN '2022-11' AND '2024-10'"
     condition = f"{AREA_DWELLINGS} AND building_type = 'TOT' AND {recent}"
