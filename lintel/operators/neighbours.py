@@ -12,10 +12,10 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +36,8 @@ TARGET_RECALL = 0.92
 # So many times the wanted peers are kept during the search, as leads to better ones.
 LEADS = 3
 _SIGNATURE_BITS = 62
+# No correlation is as low as this, so a series with this bar takes any offer.
+_NO_BAR = -2.0
 _PEERS = "key string, peer string, correlation double"
 
 
@@ -68,7 +70,12 @@ def most_correlated(
 
 
 def _circles(found: DataFrame, profiles: DataFrame, width: int) -> DataFrame:
-    """For each series, a ``block`` of itself, its peers, and as many that have it as theirs."""
+    """For each series, a ``block`` of itself, its peers, and as many that have it as theirs.
+
+    A member's ``bar`` is the correlation that a new peer of it has to beat.
+    """
+    last = found.where(F.col("rank_no") == width).select("key", F.col("correlation").alias("bar"))
+    barred = profiles.join(last, "key", "left").fillna(_NO_BAR, "bar")
     closest = Window.partitionBy("peer").orderBy(F.desc("correlation"), F.xxhash64("key", "peer"))
     admirers = found.withColumn("place", F.row_number().over(closest))
     members = (
@@ -76,13 +83,13 @@ def _circles(found: DataFrame, profiles: DataFrame, width: int) -> DataFrame:
         .union(admirers.where(F.col("place") <= width).select("peer", "key"))
         .toDF("block", "key")
     )
-    return salted_lookup(checkpoint(members.distinct()), profiles, ["key"])
+    return salted_lookup(checkpoint(members.distinct()), barred, ["key"])
 
 
 def _in_blocks(profiles: DataFrame, orderings: range, size: int, blocks: int) -> DataFrame:
     """Every profile once per ordering, with the number of its ``block``."""
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _unit_vectors(batch["profile"])
             for ordering in orderings:
@@ -91,26 +98,38 @@ def _in_blocks(profiles: DataFrame, orderings: range, size: int, blocks: int) ->
                 # In Gray-code order, adjacent signatures differ on one side only.
                 digits = np.logical_xor.accumulate(sides, axis=1)
                 signature = digits @ (1 << np.arange(_SIGNATURE_BITS)[::-1])
-                yield batch.assign(ordering=ordering, signature=signature)
+                numbered = batch.append_column("ordering", pa.repeat(ordering, len(batch)))
+                yield numbered.append_column("signature", pa.array(signature))
 
-    schema = "key string, profile array<double>, ordering int, signature bigint"
-    signed = profiles.mapInPandas(sign, schema)
+    schema = "key string, profile array<double>, ordering bigint, signature bigint"
+    signed = profiles.mapInArrow(sign, schema)
     placed = number_rows(signed, ["ordering", "signature", "key"], "place")
     within_ordering = F.floor(F.col("place") % size * (blocks / size))
-    block = F.col("ordering").cast("bigint") * blocks + within_ordering
-    return placed.select("key", "profile", block.alias("block"))
+    block = F.col("ordering") * blocks + within_ordering
+    return placed.select("key", "profile", block.alias("block"), F.lit(_NO_BAR).alias("bar"))
 
 
 def _search_blocks(blocked: DataFrame, peers: int) -> DataFrame:
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        return _top_peers(block, block, peers)
+    """Each member's best peers within its block, as far as they beat its ``bar``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, profiles, bars = batch["members"].values.flatten()
+            vectors, bars = _unit_vectors(profiles), bars.to_numpy()
+            for start, end in pairwise(batch["members"].offsets.to_pylist()):
+                asker, peer, score = _top_peers(vectors[start:end], vectors[start:end], peers)
+                good = score > bars[start + asker]
+                own = keys[start:end]
+                yield _offers(own.take(asker[good]), own.take(peer[good]), score[good])
 
-    return blocked.groupBy("block").applyInPandas(search, _PEERS)
+    members = F.sort_array(F.collect_list(F.struct("key", "profile", "bar"))).alias("members")
+    return blocked.groupBy("block").agg(members).mapInArrow(search, _PEERS)
 
 
 def _best(candidates: DataFrame, peers: int) -> DataFrame:
     """Each key's best distinct peers, from the few that each ordering or partition offers."""
-    distinct = candidates.groupBy("key", "peer").agg(F.max("correlation").alias("correlation"))
+    others = candidates.where(F.col("key") != F.col("peer"))
+    distinct = others.groupBy("key", "peer").agg(F.max("correlation").alias("correlation"))
     order = Window.partitionBy("key").orderBy(F.desc("correlation"), "peer")
     ranked = distinct.withColumn("rank_no", F.row_number().over(order))
     return ranked.where(F.col("rank_no") <= peers)
@@ -118,13 +137,16 @@ def _best(candidates: DataFrame, peers: int) -> DataFrame:
 
 def _panel_thresholds(profiles: DataFrame, peers: int) -> DataFrame:
     """For a fixed panel of keys, the correlation of the last of their true peers."""
-    chosen = profiles.orderBy(F.xxhash64("key")).take(PANEL_SIZE)
-    panel = pd.DataFrame(chosen, columns=profiles.columns)
+    panel = profiles.orderBy(F.xxhash64("key")).take(PANEL_SIZE)
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_top_peers(panel, batch, peers) for batch in batches)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, asking = map(pa.array, zip(*panel))
+            vectors = _unit_vectors(asking), _unit_vectors(batch["profile"])
+            asker, peer, score = _top_peers(*vectors, peers)
+            yield _offers(keys.take(asker), batch["key"].take(peer), score)
 
-    exact = _best(profiles.mapInPandas(search, _PEERS), peers)
+    exact = _best(profiles.mapInArrow(search, _PEERS), peers)
     return exact.groupBy("key").agg(F.min("correlation").alias("threshold"))
 
 
@@ -134,26 +156,22 @@ def _panel_recall(found: DataFrame, thresholds: DataFrame) -> float:
     return audited.agg(F.coalesce(F.avg(is_true_peer.cast("double")), F.lit(1.0))).first()[0]
 
 
-def _top_peers(askers: pd.DataFrame, offered: pd.DataFrame, peers: int) -> pd.DataFrame:
-    offered = offered.sort_values("key")
-    keys, others = askers["key"].to_numpy(), offered["key"].to_numpy()
-    # Rounding makes equal correlations tie exactly, whichever block they were computed in.
-    scores = (_unit_vectors(askers["profile"]) @ _unit_vectors(offered["profile"]).T).round(12)
-    # A stable sort gives a tie to the lowest key. One more is taken, as a series finds itself.
+def _top_peers(askers: np.ndarray, offered: np.ndarray, peers: int) -> tuple[np.ndarray, ...]:
+    """Asker, offer and correlation of each one's best, and one more as it may find itself."""
+    # Rounding makes equal correlations tie exactly, and a stable sort gives a tie to the first.
+    scores = (askers @ offered.T).round(12)
     best = np.argsort(-scores, axis=1, kind="stable")[:, : peers + 1]
-    pairs = pd.DataFrame(
-        {
-            "key": np.repeat(keys, best.shape[1]),
-            "peer": others[best.ravel()],
-            "correlation": np.take_along_axis(scores, best, axis=1).ravel(),
-        }
-    )
-    return pairs[pairs["key"] != pairs["peer"]]
+    asker = np.repeat(np.arange(len(askers)), best.shape[1])
+    return asker, best.ravel(), scores[asker, best.ravel()]
+
+
+def _offers(keys: pa.Array, peers: pa.Array, correlations: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"key": keys, "peer": peers, "correlation": correlations})
 
 
-def _unit_vectors(profiles: pd.Series) -> np.ndarray:
+def _unit_vectors(profiles: pa.ListArray) -> np.ndarray:
     """Centred profiles of length 1, whose dot products are Pearson correlations."""
-    values = np.stack(profiles.to_list())
+    values = profiles.flatten().to_numpy().reshape(len(profiles), -1)
     centred = values - values.mean(axis=1, keepdims=True)
     centred /= np.abs(centred).max(axis=1, keepdims=True)
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
