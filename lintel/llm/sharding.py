@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lintel.errors import SchemaError
 from lintel.llm.corpus import Carried
 from lintel.llm.flow import Transfer, plan_transfers
 from lintel.operators.skew import skew_safe_lookup
@@ -39,6 +40,11 @@ class ShardFile(NamedTuple):
     first_slot: int
     rows: int
 
+    @property
+    def pattern(self) -> str:
+        """The file as Spark's readers want it named."""
+        return literal_path(unquote(self.path))
+
 
 @dataclass(frozen=True)
 class ShardedTable:
@@ -53,7 +59,10 @@ class ShardedTable:
         """A plain Parquet table, in which each file with rows is a shard, in order of name."""
         table = spark.read.parquet(path)
         counted = enumerate(_rows_per_file(table))
-        return cls(spark, table.schema, [ShardFile(p, shard, 0, n) for shard, (p, n) in counted])
+        files = [ShardFile(uri, shard, 0, rows) for shard, (uri, rows) in counted]
+        if files and spark.read.parquet(files[0].pattern).columns != table.columns:
+            raise SchemaError(f"{path} keeps columns in folder names, which shards would lose")
+        return cls(spark, table.schema, files)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ShardedTable | None:
@@ -122,8 +131,7 @@ def reshard(
 
 def _read(table: ShardedTable, files: Sequence[ShardFile]) -> tuple[Carried, DataFrame]:
     """The rows of some files with their ``size``, ``shard`` and ``slot``."""
-    paths = [literal_path(unquote(file.path)) for file in files]
-    rows = table.spark.read.schema(table.schema).parquet(*paths)
+    rows = table.spark.read.schema(table.schema).parquet(*[file.pattern for file in files])
     origin = rows.metadataColumn("_metadata")
     carried = Carried(rows, path=origin.file_path, row_no=origin.row_index, size=document_size())
     manifest = _table(table.spark, files, "path string, shard int, first_slot long, rows long")

@@ -11,12 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lintel.errors import ParameterError
+from lintel.errors import ParameterError, SchemaError
 from lintel.llm import sharding
 from lintel.llm.flow import plan_transfers
 from lintel.llm.jobs import reshard_documents
 from lintel.llm.sharding import ShardedTable, reshard
 from tests.comparing import assert_same_rows, tuples
+from tests.llm.corpora import documents
 
 
 def stored_shards(spark, folder: Path, counts: list[int]) -> ShardedTable:
@@ -95,6 +96,12 @@ def test_a_retired_shard_moves_in_blocks_to_where_there_is_room(spark, tmp_path,
     assert Counter(shard for shard, _ in places(new).values()) == {0: 120, 1: 180}
 
 
+def test_a_table_partitioned_by_a_column_is_refused(spark, output):
+    documents(spark, ["a", "b"]).write.partitionBy("lang").parquet(str(output))
+    with pytest.raises(SchemaError, match="folder names"):
+        ShardedTable.of_files(spark, str(output))
+
+
 def test_no_documents(spark, empty_corpus_dir, output):
     assert reshard_documents(spark, empty_corpus_dir).collect() == []
     assert ShardedTable.load(spark, str(output)) is None
