@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lintel.functions.columns import constant
 from lintel.llm.corpus import Carried
-from lintel.operators.skew import skew_safe_lookup
+from lintel.operators.skew import salted_lookup, skew_safe_lookup
 from lintel.storage import stage
 
 # In rising order of precedence, where one list changes one pattern twice at the same instant.
@@ -104,8 +105,8 @@ def _decide(captures: DataFrame, intervals: DataFrame) -> DataFrame:
             "end": _instant("valid_to"),
         }
     )
-    extent = entries.agg(F.min("start"), F.max("start"), F.max("labels"), F.max("depth")).first()
-    first, last, labels, depth = (value or 0 for value in extent)
+    shapes = F.collect_set(F.array("labels", "depth"))
+    first, last, shapes = entries.agg(F.min("start"), F.max("start"), shapes).fillna(0).first()
 
     def era(instant: str) -> Column:
         passed = F.floor((F.col(instant) - first) / ((last - first) // ERAS + 1))
@@ -118,26 +119,29 @@ def _decide(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         F.struct(*ranked, "pattern").alias("entry"),
     )
     asked = captures.withColumn("at", _instant("fetched_at")).withColumn("era", era("at"))
-    met = skew_safe_lookup(_with_patterns(asked, labels, depth), entries, ["pattern", "era"])
+    met = salted_lookup(_with_patterns(asked, shapes), entries.hint("merge"), ["pattern", "era"])
     begun = F.coalesce(F.col("start") <= F.col("at"), F.lit(True))
     in_force = begun & (F.col("end").isNull() | (F.col("at") < F.col("end")))
     best = F.max(F.when(in_force, F.col("entry")))
     return met.groupBy(*captures.columns).agg(best.alias("entry"))
 
 
-def _with_patterns(captures: DataFrame, most_labels: int, most_depth: int) -> DataFrame:
-    """One row for each ``pattern`` that would cover a URL and is no longer than a listed one."""
-    labels, path = F.col("labels"), F.col("path")
+def _with_patterns(captures: DataFrame, shapes: list[list[int]]) -> DataFrame:
+    """One row for each ``pattern`` that would cover a URL, or one with null if there is none.
 
-    def patterns(count: Column) -> Column:
-        host = F.array_join(F.slice(labels, -count, count), ".")
-        depths = F.sequence(F.lit(0), F.least(F.size(path), F.lit(most_depth)))
-        return F.transform(depths, lambda depth: F.concat_ws("/", host, F.slice(path, 1, depth)))
+    Only the ``shapes`` that the lists use are tried: numbers of host labels and path segments.
+    """
+    labels, path, url = F.col("labels"), F.col("path"), F.col("url")
+
+    def fits(shape: Column) -> Column:
+        return (shape[0] <= F.array_size(labels)) & (shape[1] <= F.array_size(path))
+
+    def pattern(shape: Column) -> Column:
+        host = F.array_join(F.slice(labels, -shape[0], shape[0]), ".")
+        return F.concat_ws("/", host, F.slice(path, 1, shape[1]))
 
-    url = F.col("url")
     parsed = captures.withColumns({"labels": F.split(_host(url), r"\."), "path": _segments(url)})
-    counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max(most_labels, 1))))
-    covering = F.when(labels.isNotNull(), F.flatten(F.transform(counts, patterns)))
+    covering = F.transform(F.filter(constant(shapes, "array<array<int>>"), fits), pattern)
     return parsed.withColumn("pattern", F.explode_outer(covering))
 
 
