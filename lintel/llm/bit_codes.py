@@ -28,7 +28,8 @@ ERROR_SIGMAS = 2.5
 BLOCK_VALUES = 8_000_000
 _MIN_BLOCKS = 8
 _QUERY_TILE, _CODE_TILE = 512, 2048
-_VALUES_AT_ONCE = 1_000_000
+_VALUES_AT_ONCE = 65_536
+_NEARLY_ONE = 1 - 1e-9
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -146,15 +147,18 @@ class Block:
     def lower_bounds(
         self, tile: slice, directions: np.ndarray, norms: np.ndarray, sigmas: float
     ) -> np.ndarray:
-        """The least distance from each query to each vector of a tile that its code allows."""
-        length, alignments = directions.shape[1], self.alignments[tile]
+        """The least squared distance from each query to each vector of a tile that its code allows.
+
+        That is ``a*a + b*b - 2*a*b*(cosine + error)`` for distances ``a`` and ``b`` from the
+        centre, arranged as one matrix product. A margin keeps rounding from deciding a tie.
+        """
+        length, own, alignments = directions.shape[1], self.norms[tile], self.alignments[tile]
         signs = 2.0 * np.unpackbits(self.codes[tile], axis=1, count=length) - 1
-        cosines = directions @ signs.T / (math.sqrt(length) * alignments)
+        estimates = signs * (own / (math.sqrt(length) * alignments))[:, None]
         errors = sigmas * np.sqrt((1 - alignments**2) / max(length - 1, 1)) / alignments
-        # The margin keeps rounding from deciding a tie.
-        shortfall = np.maximum(1 - cosines - errors - 1e-9, 0)
-        own, other = self.norms[tile], norms[:, None]
-        return np.sqrt((own - other) ** 2 + 2 * own * other * shortfall) - 1e-9 * (own + other)
+        coded = [-2 * estimates, -2 * own * errors, own**2, np.full(len(own), _NEARLY_ONE)]
+        asked = [directions * norms[:, None], norms, np.full(len(norms), _NEARLY_ONE), norms**2]
+        return np.column_stack(asked) @ np.column_stack(coded).T
 
     def nearest(self, queries: pa.RecordBatch, frame: Frame, k: int, sigmas: float) -> pa.Table:
         """Scan the codes tile by tile, measuring what could beat each query's k-th best so far."""
@@ -166,9 +170,12 @@ class Block:
         while start < len(self.ids):
             # The first tiles are small, since little can be ruled out before there is a limit.
             tile = slice(start, start + min(max(start, k + 1), _CODE_TILE))
-            chance = self.lower_bounds(tile, directions, norms, sigmas) <= limits[:, None]
-            query, row = np.nonzero(chance & (query_ids[:, None] != self.ids[tile]))
-            measured = (query, row + start, self._distances(points, query, row + start))
+            chance = self.lower_bounds(tile, directions, norms, sigmas) <= limits[:, None] ** 2
+            query, row = np.divmod(np.flatnonzero(chance), chance.shape[1])
+            row += start
+            score = self._distances(points, query, row)
+            better = (score < limits[query]) & (query_ids[query] != self.ids[row])
+            measured = (query[better], row[better], score[better])
             query, row, score = map(np.concatenate, zip(best, measured))
             order = np.lexsort((row, score, query))
             rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
@@ -178,11 +185,12 @@ class Block:
         return pa.table([query_ids[best[0]], self.ids[best[1]], best[2]], schema=_FOUND)
 
     def _distances(self, points: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
-        distances, step = np.empty(len(row)), _VALUES_AT_ONCE // points.shape[1] + 1
+        squares, step = np.empty(len(row)), _VALUES_AT_ONCE // points.shape[1] + 1
         for start in range(0, len(row), step):
             part = slice(start, start + step)
-            distances[part] = np.linalg.norm(points[query[part]] - self.vectors[row[part]], axis=1)
-        return distances
+            gaps = points.take(query[part], axis=0) - self.vectors.take(row[part], axis=0)
+            squares[part] = np.einsum("ij,ij->i", gaps, gaps)
+        return np.sqrt(squares)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

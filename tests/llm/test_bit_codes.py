@@ -41,8 +41,8 @@ def test_recall_on_the_samples(spark, sample_dir):
 
 def test_recall_over_many_blocks_of_clustered_vectors_far_from_the_origin(spark):
     random = np.random.default_rng(0)
-    centres = 50 + 3 * random.standard_normal((6, 37))
-    vectors = (centres[random.integers(6, size=4000)] + random.standard_normal((4000, 37))).astype("f4")
+    centres = 50 + 3 * random.standard_normal((6, 37))[random.integers(6, size=4000)]
+    vectors = random.normal(centres).astype("f4")
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)
     found = search(build_index(rows), rows.where("vec_id % 10 = 0"), block_values=12_000)
     assert_recall(tuples(found), vectors, range(0, 4000, 10))
@@ -55,7 +55,7 @@ def test_bounds_seldom_fail_and_rule_out_most_vectors(spark):
     assert block.codes.shape == (4000, 256 // 8)
     queries = Frame(index.centres[256], index.seed).directions(vectors[:20])
     bounds = block.lower_bounds(slice(None), *queries, ERROR_SIGMAS)
-    distances = np.stack([np.linalg.norm(vectors - query, axis=1) for query in vectors[:20]])
+    distances = np.stack([((vectors - query) ** 2).sum(axis=1) for query in vectors[:20]])
     assert np.mean(bounds > distances) < 0.01
     assert np.mean(bounds > np.sort(distances)[:, 10:11]) > 0.7
 
