@@ -120,7 +120,7 @@ def _leaf_budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     nodes = nodes.withColumn("budget", F.least(wanted, "capacity"))
     for tier in reversed(tiers):
         parents = nodes.select(F.col("node").alias("parent"), F.col("budget").alias("granted"))
-        nodes = _share_out(tier.join(parents, "parent"))
+        nodes = _share_out(tier, parents)
 
     leaves = nodes.withColumn("budget", F.round("budget").cast("long"))
     epochs = F.expr("budget div supply").cast("int").alias("epochs")
@@ -137,21 +137,22 @@ def _weighted(nodes: DataFrame, level: Level, depth: int) -> DataFrame:
     )
 
 
-def _share_out(nodes: DataFrame) -> DataFrame:
+def _share_out(nodes: DataFrame, parents: DataFrame) -> DataFrame:
     """Split what each parent was ``granted`` by weight, giving no child more than its capacity.
 
     In the order in which siblings run dry, each offers a level: what the earlier ones leave, per
     unit of the remaining weight. The highest offer is the level at which the grant is used up.
+    Siblings that run dry together are added up first, so a long tail of small ones is few rows.
     """
-    siblings = Window.partitionBy("parent")
-    order = [F.try_divide("capacity", "weight"), F.col("node")]
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    used = F.sum("capacity").over(siblings.orderBy(*order).rowsBetween(*so_far))
-    rest = F.sum("weight").over(siblings.orderBy(*map(F.desc, order)).rowsBetween(*so_far))
+    sums = [F.sum(name).alias(name) for name in ("capacity", "weight")]
+    alike = nodes.groupBy("parent", F.try_divide("capacity", "weight").alias("dry_at")).agg(*sums)
+    used = F.sum("capacity").over(Window.partitionBy("parent").orderBy("dry_at"))
+    rest = F.sum("weight").over(Window.partitionBy("parent").orderBy(F.desc("dry_at")))
     offer = F.try_divide(F.col("granted") - used + F.col("capacity"), rest)
-    level = F.coalesce(F.max("offer").over(siblings), F.lit(0.0))
-    budget = F.least(level * F.col("weight"), "capacity")
-    return nodes.withColumn("offer", offer).withColumn("budget", budget)
+    offers = alike.join(parents, "parent").select("parent", offer.alias("offer"))
+    levels = stage(offers.groupBy("parent").agg(F.max("offer").alias("level")))
+    budget = F.least(F.col("level") * F.col("weight"), "capacity")
+    return skew_safe_lookup(nodes, levels, ["parent"]).withColumn("budget", budget)
 
 
 def _draw(seed: int) -> Column:
