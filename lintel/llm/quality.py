@@ -1,8 +1,8 @@
 """Quality rules for single documents, and verdicts on the hosts that they come from.
 
-A host that mostly serves junk is rejected whole, with those of its documents that slip past the
-rules. Failure rates are shrunk towards a beta prior fitted to all hosts, so that a small host is
-not condemned for a few bad pages.
+A host that serves far more junk than others is rejected whole, with those of its documents that
+slip past the rules. Failure rates are shrunk towards a beta prior fitted to all hosts, so that a
+small host is not condemned for a few bad pages.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ class QualityRules:
     max_symbols_per_100_words: int = 25
     max_dup_line_percent: int = 30
     max_capital_percent: int = 50
-    max_host_failure_rate: float = 0.5
+    # A host is rejected if its documents pass less than this many times as often as is usual.
+    min_host_pass_ratio: float = 0.5
     # The prior weighs as much as so many documents at least, however much the hosts differ.
     min_prior_documents: float = 5.0
 
@@ -106,9 +107,8 @@ def host_verdicts(measured: DataFrame, rules: QualityRules = QualityRules()) ->
     mean, weight = _beta_prior(hosts)
     weight = max(weight, rules.min_prior_documents)
     rate = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
-    return hosts.withColumns(
-        {"host_failure_rate": rate, "host_rejected": rate > rules.max_host_failure_rate}
-    )
+    rejected = 1 - rate < rules.min_host_pass_ratio * (1 - mean)
+    return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rejected})
 
 
 def measure_text(text: bytes) -> tuple[int, ...]:

@@ -71,6 +71,12 @@ def test_a_junk_host_goes_whole_but_a_small_unlucky_one_does_not(spark):
     assert kept == {host: size - bad for host, (bad, size) in failures.items() if host != "farm"}
 
 
+@pytest.mark.parametrize("hosts", [1, 7])
+def test_a_corpus_that_is_mostly_junk_everywhere_keeps_its_good_documents(spark, hosts):
+    rows = [(n, "buy" if n % 5 else prose(n), "en", f"site{n % hosts}", 0) for n in range(200)]
+    assert drop_low_quality(table(spark, rows, DOCUMENT)).count() == 40
+
+
 def test_shrunk_rates_are_nearer_the_truth_than_raw_ones(spark):
     random = Random(0)
     truth = {f"host{n}": random.betavariate(4, 16) for n in range(400)}
@@ -89,10 +95,10 @@ def test_shrunk_rates_are_nearer_the_truth_than_raw_ones(spark):
 
 
 def test_odd_rows_are_filtered_with_all_their_columns(spark):
-    docs = odd_documents(spark).where("source IS DISTINCT FROM 'web' OR doc_id IN (0, 6, 7, 8)")
+    docs = odd_documents(spark)
     kept = drop_low_quality(docs)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept, [row for row in tuples(docs) if row[0] != 0])
+    assert_same_rows(kept, [row for row in tuples(docs) if row[0] in (6, 7, 8, 20, 21, None)])
 
 
 def test_no_documents(spark, empty_corpus_dir):
