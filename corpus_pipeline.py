@@ -26,7 +26,7 @@ TRAINING_SHARE = 0.8
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a rule, and all of a source that mostly fails."""
+    """Drop the documents that fail a rule, and all of a source that fails far more than others."""
     return drop_low_quality(docs)
 
 
