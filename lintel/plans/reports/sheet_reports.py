@@ -32,13 +32,7 @@ from lintel.plans.reports.publishing import Edition, Layout
 from lintel.session import run_together
 from lintel.sinks.outputs import Outputs
 from lintel.sources.tables import read_table
-from lintel.sources.workbooks import (
-    due_downloads,
-    require_due_release,
-    unpack_data_sheets,
-    unreadable_files,
-    workbook_cells,
-)
+from lintel.sources.workbooks import unpack_due_release, unreadable_files, workbook_cells
 from lintel.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -109,10 +103,6 @@ class SheetReport:
             if name in self.layout.headings and name not in self.layout.labels
         }
 
-    def unpack(self, files: DataFrame, run_date: date) -> DataFrame:
-        """The unpacked volumes of the due release. No other file is opened."""
-        return unpack_data_sheets(due_downloads(files, self.topic, run_date), latest_only=True)
-
     def headers(self, cells: DataFrame) -> DataFrame:
         """The labelled headers of this report's series."""
         headers = labelled_headers(cells.where(F.col("topic") == self.topic.name))
@@ -130,28 +120,25 @@ class SheetReport:
 
     def edition(self, files: DataFrame, run_date: date) -> Edition:
         """Compute the report once, for both its file and its quarantine."""
-        unpacked = self.unpack(files, run_date)
+        unpacked = unpack_due_release(files, self.topic, run_date)
         order = ascending(["period", *self.layout.labels])
         cells = workbook_cells(unpacked)
         rows, unusable = run_together(
             files.sparkSession,
             lambda: checkpoint(self.rows(cells).orderBy(*order)),
-            lambda: checkpoint(unusable_content(cells)),
+            lambda: checkpoint(_unusable_input(unpacked)),
         )
         if rows.isEmpty():
             log.warning("%s is empty: no due workbook has a series for it", self.layout.name)
-        faults = {"sheet_faults": self._faults(unpacked, unusable, rows)}
+        faults = {"sheet_faults": self._faults(unusable, rows)}
         return Edition(self.layout, rows.select(*self.layout.headings), faults)
 
-    def _faults(self, unpacked: DataFrame, unusable: DataFrame, rows: DataFrame) -> DataFrame:
-        unreadable = unreadable_files(unpacked).select(
-            "file_id", F.lit("unreadable_file").alias("fault"), F.col("reason").alias("text")
-        )
+    def _faults(self, unusable: DataFrame, rows: DataFrame) -> DataFrame:
         cell_name = F.to_json(F.struct(*self.layout.labels, "quarter"))
         given_twice = rows.where(F.col("claims") > 1).select(
             "file_id", F.lit("given_twice").alias("fault"), cell_name.alias("text")
         )
-        faults = stack([unusable, unreadable, given_twice])
+        faults = stack([unusable, given_twice])
         return faults.select("file_id", "row_no", "col_no", "fault", F.col("text").alias("detail"))
 
 
@@ -247,8 +234,14 @@ def sheet_report_rows(
 ) -> DataFrame:
     """A report's rows for further work: unsorted and unpublished."""
     files = read_table(spark, input_dir, "workbook_files")
-    require_due_release(files, report.topic, run_date)
-    return report.rows(workbook_cells(report.unpack(files, run_date)))
+    return report.rows(workbook_cells(unpack_due_release(files, report.topic, run_date)))
+
+
+def _unusable_input(unpacked: DataFrame) -> DataFrame:
+    unreadable = unreadable_files(unpacked).select(
+        "file_id", F.lit("unreadable_file").alias("fault"), F.col("reason").alias("text")
+    )
+    return stack([unusable_content(workbook_cells(unpacked)), unreadable])
 
 
 def _publish(
@@ -260,5 +253,4 @@ def _publish(
     strict: bool,
 ) -> DataFrame:
     files = read_table(spark, input_dir, "workbook_files")
-    require_due_release(files, report.topic, run_date)
     return report.edition(files, run_date).publish(Outputs(spark, output_dir), strict=strict)

@@ -33,13 +33,15 @@ def due_downloads(files: DataFrame, topic: Topic, run_date: date) -> DataFrame:
     return files.where(has_codes(topic=topic.name, release_name=topic.release_due(run_date)))
 
 
-def require_due_release(files: DataFrame, topic: Topic, run_date: date) -> None:
-    """Stop unless some file of the due release has landed."""
-    if due_downloads(files, topic, run_date).isEmpty():
+def require_due_release(files: DataFrame, topic: Topic, run_date: date) -> int:
+    """How many files of the due release have landed. It stops if there is none."""
+    count = due_downloads(files, topic, run_date).count()
+    if not count:
         raise MissingInputError(
             f"release {topic.release_due(run_date)} of {topic.name}, due on {run_date}, "
             "has not landed"
         )
+    return count
 
 
 def latest_downloads(files: DataFrame, values: Sequence[str] = ()) -> DataFrame:
@@ -48,19 +50,19 @@ def latest_downloads(files: DataFrame, values: Sequence[str] = ()) -> DataFrame:
     return newest(files, volume, ["file_id"], ["file_id", *values])
 
 
-def unpack_data_sheets(files: DataFrame, *, latest_only: bool = False) -> DataFrame:
+def unpack_data_sheets(files: DataFrame) -> DataFrame:
     """The typed cells of every file's data sheet, unpacked once however often they are read.
 
-    Moving a file costs far less than unpacking it, so the files are spread evenly first. That is
-    their only shuffle: with ``latest_only``, each path's last download is chosen by id alone.
+    Moving a file costs far less than unpacking it, so the files are spread evenly first.
     """
-    count, wanted = files.count(), files.select("file_id", "topic", "release_name", "file_bytes")
-    wanted = spread(wanted, "file_id", count, FILES_PER_TASK)
-    if latest_only:
-        latest = latest_downloads(files).select("file_id")
-        wanted = wanted.join(broadcast_if_few(latest, count), "file_id")
-    with default_settings(files.sparkSession, WHOLE_FILE_ROWS):
-        return stage(decode_workbooks(wanted, [DATA_SHEET]).drop("sheet_name"))
+    return _unpacked(spread(files, "file_id", files.count(), FILES_PER_TASK))
+
+
+def unpack_due_release(files: DataFrame, topic: Topic, run_date: date) -> DataFrame:
+    """The same for each volume's last download, which is chosen without moving any bytes."""
+    count, due = require_due_release(files, topic, run_date), due_downloads(files, topic, run_date)
+    latest = broadcast_if_few(latest_downloads(due).select("file_id"), count)
+    return _unpacked(spread(due, "file_id", count, FILES_PER_TASK).join(latest, "file_id"))
 
 
 def unreadable_files(unpacked: DataFrame) -> DataFrame:
@@ -89,3 +91,9 @@ def read_archived_cells(spark: SparkSession, input_dir: str) -> DataFrame:
         parse_date("cell_text").alias("day"),
         parse_number("cell_text").alias("number"),
     )
+
+
+def _unpacked(files: DataFrame) -> DataFrame:
+    wanted = files.select("file_id", "topic", "release_name", "file_bytes")
+    with default_settings(files.sparkSession, WHOLE_FILE_ROWS):
+        return stage(decode_workbooks(wanted, [DATA_SHEET]).drop("sheet_name"))

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from lintel.catalog import JOBS
+from lintel.datasets import DEFAULT_RUN_DATE, DEMOLITIONS
 from lintel.operators import skew
 from lintel.operators.ordering import ascending
 from lintel.plans.reports import cube_reports
@@ -136,8 +137,9 @@ def test_file_bytes_cross_one_shuffle_that_uses_all_cores(spark, sample_dir, pla
     monkeypatch.setattr(workbooks, "stage", lambda rows: rows)
     files = read_table(spark, sample_dir, "workbook_files")
     messages = read_table(spark, sample_dir, "cube_messages")
-    tasks = min(spark.sparkContext.defaultParallelism, files.count())
-    unpacked = plan(workbooks.unpack_data_sheets(files, latest_only=True))
+    due = (files, DEMOLITIONS, DEFAULT_RUN_DATE)
+    tasks = min(spark.sparkContext.defaultParallelism, workbooks.require_due_release(*due))
+    unpacked = plan(workbooks.unpack_due_release(*due))
     assert re.findall(r"hashpartitioning\(file_id\S+ (\d+)", unpacked) == [str(tasks)]
     assert not re.search("max_by.*file_bytes", unpacked)
     parsed = plan(parse_replies(messages, XML).where(is_observation()))
