@@ -9,8 +9,9 @@ from lintel.datasets import APPROVALS, COUNCIL_PREFIX, SMALL_AREA
 from lintel.functions.periods import MONTHLY, financial_year
 from lintel.operators.codebook import RegionList
 from lintel.operators.figures import DELIVERY_ORDER, current_figures, newest
-from lintel.operators.grid import PeriodGrid
+from lintel.operators.grid import PeriodGrid, periods_in
 from lintel.operators.reshape import sole_figures
+from lintel.session import run_together
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_deliveries, read_regions
 
@@ -27,8 +28,12 @@ def small_area_report(
     """
     deliveries = read_deliveries(spark, input_dir, APPROVALS, region_type=SMALL_AREA)
     series = ["area", *_CODES]
-    named = _named_figures(deliveries, read_regions(spark, input_dir), "area")
-    dense = PeriodGrid.of(deliveries).densify_with_totals(
+    named, periods = run_together(
+        spark,
+        lambda: _named_figures(deliveries, read_regions(spark, input_dir), "area"),
+        lambda: periods_in(deliveries),
+    )
+    dense = PeriodGrid.listing(periods).densify_with_totals(
         sole_figures(named, [*series, "period"]), series, {"year_end": "obs_value"}, 12
     )
     rows = dense.select(

@@ -128,8 +128,12 @@ def small_area_approvals(
         vintage=VINTAGES,
     ).where(MONTHLY.in_range(first_month, last_month))
     series = [*APPROVALS.series, "vintage"]
-    figures = newest_deliveries(deliveries, [*series, "period"], by=series)
-    wide = periods_to_columns(figures, series, MONTHLY, periods_in(deliveries), published_headings)
+    figures, periods = run_together(
+        spark,
+        partial(newest_deliveries, deliveries, [*series, "period"], by=series),
+        partial(periods_in, deliveries),
+    )
+    wide = periods_to_columns(figures, series, MONTHLY, periods, published_headings)
     codebook = read_codebook(spark, input_dir)
     return codebook.decode(wide, APPROVALS.dimensions).select(
         "vintage", *APPROVALS.dimensions, *wide.drop(*series).columns
