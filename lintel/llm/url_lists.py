@@ -23,6 +23,7 @@ _URL = (
     r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#\\]*@)?"
     r"(\[[^\]]*+\]|[^/?#:\\\s]*+)(?::[0-9]*+)?((?:[^?#]*[^?#\s])?)"
 )
+_TWO_DOTS = r"(?:\.|%2[Ee]){2}"
 
 # The result of ``judge_captures`` for DuckDB, over ``captures`` and ``changes`` with plain URLs.
 CAPTURE_VERDICTS_SQL = r"""
@@ -151,10 +152,17 @@ def _host(url: Column) -> Column:
 
 
 def _segments(url: Column) -> Column:
-    """The segments of the path, with percent-escapes undone where they are well formed."""
+    """The segments of the path, with well-formed percent-escapes undone and ``..`` followed."""
+
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.slice(so_far, 1, F.greatest(F.array_size(so_far) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(so_far, segment))
+
     path = F.regexp_extract(url, _URL, 2)
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.array_remove(F.array_remove(F.split(decoded, r"[/\\]"), ""), ".")
+    segments = F.array_remove(F.array_remove(F.split(decoded, r"[/\\]"), ""), ".")
+    followed = F.aggregate(segments, F.array().cast("array<string>"), follow)
+    return F.when(F.rlike(url, F.lit(_TWO_DOTS)), followed).otherwise(segments)
 
 
 def _instant(name: str) -> Column:

@@ -66,6 +66,14 @@ def test_the_most_specific_entry_wins_and_disguises_do_not_help(spark):
     assert verdicts == [False] * len(blocked) + [True] * len(free)
 
 
+def test_a_path_is_judged_by_where_its_dots_lead(spark):
+    changes = [("a", "x.test/bad", "block", 0), ("a", "x.test/old/../bad/ok", "allow", 0)]
+    blocked = ["/ok/../bad/1", "/ok/%2e%2E/bad", "/../../bad", "/bad/ok/../1", "/bad/..."]
+    free = ["/bad/../ok", "/bad/1/.%2e/..", "/bad/ok", "/ok?up=/../bad"]
+    verdicts = kept(spark, changes, [(f"https://x.test{path}", 1) for path in blocked + free])
+    assert verdicts == [False] * len(blocked) + [True] * len(free)
+
+
 def test_verdicts_equal_the_plain_join(spark, tmp_path):
     random = Random(0)
     hosts = ["test", "a.test", "b.test", "x.a.test", "y.x.a.test"] + ["a.test"] * 3
