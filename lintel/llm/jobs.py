@@ -11,7 +11,7 @@ from lintel.llm import credentials, pii_candidates
 from lintel.llm.bit_codes import NEIGHBOURS, build_index, search
 from lintel.llm.corpus import read_corpus, span_summary, table_path
 from lintel.llm.licenses import find_licenses, license_summary
-from lintel.llm.mixing import Level, Mixture, mix, word_count
+from lintel.llm.mixing import Level, Mixture, mix, text_hash, word_count
 from lintel.llm.packing import SEQUENCE_LENGTH, pack_along_curve
 from lintel.llm.pii import find_personal_data
 from lintel.llm.quality import assess_quality
@@ -84,11 +84,12 @@ def source_mix(
     """The documents of a training run mixed to target weights: one row per document and epoch."""
     mixture = standard_mixture(share, max_epochs, seed)
     domain, *lower_levels = mixture.levels
-    listed = read_corpus(spark, input_dir).select(
-        "doc_id", domain.column.alias("domain"), "lang", "source", word_count().alias("tokens")
-    )
+    leaf = [domain.column.alias("domain"), "lang", "source"]
+    docs = read_corpus(spark, input_dir)
+    listed = stage(docs.select("doc_id", *leaf, word_count().alias("tokens"), text_hash()))
     levels = [replace(domain, column="domain"), *lower_levels]
-    return mix(stage(listed), replace(mixture, levels=levels), "tokens")
+    mixed = mix(listed, replace(mixture, levels=levels), "tokens", identity=["doc_id", "text_hash"])
+    return mixed.drop("text_hash")
 
 
 def curve_packing(

@@ -60,11 +60,17 @@ def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long")
 
 
+def text_hash() -> Column:
+    """What tells documents apart where their ids are null or equal."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def mix(
     docs: DataFrame,
     mixture: Mixture,
     tokens: str | Column | None = None,
     epoch_column: str | None = "epoch",
+    identity: Sequence[str | Column] | None = None,
 ) -> DataFrame:
     """The chosen rows with all their columns, once for each epoch (from 0) that takes them.
 
@@ -74,11 +80,14 @@ def mix(
     it has is taken.
 
     A row without tokens is never chosen, and a null name is a node like any other. The order
-    within an epoch follows from ``doc_id``; rows that share one, or have none, are chosen together.
+    within an epoch follows from ``identity``, by default ``doc_id`` and any ``text``. So ids may be
+    null or repeated, and only rows of equal identity are chosen together.
     ``epoch_column``, if given, replaces any namesake. ``docs`` is read twice, and is shuffled only
     if the leaves are too many to broadcast.
     """
-    carried = _placed(docs, mixture, tokens)
+    if identity is None:
+        identity = ["doc_id", text_hash()] if "text" in docs.columns else ["doc_id"]
+    carried = _placed(docs, mixture, tokens, id=F.struct(*identity))
     sizes = stage(carried.rows.select("leaf", "id", "tokens")).where(F.col("tokens") > 0)
     leaves = stage(_leaf_budgets(sizes, mixture))
     plan = stage(leaves.join(_last_draws(sizes, leaves, mixture.seed), "leaf", "left"))
@@ -97,11 +106,13 @@ def budgets(docs: DataFrame, mixture: Mixture, tokens: str | Column | None = Non
     return _leaf_budgets(sizes, mixture).drop("epochs")
 
 
-def _placed(docs: DataFrame, mixture: Mixture, tokens: str | Column | None) -> Carried:
+def _placed(
+    docs: DataFrame, mixture: Mixture, tokens: str | Column | None, **others: Column
+) -> Carried:
     """Add each row's path through the tree as ``leaf``, an array in which nulls compare equal."""
     leaf = F.array(*[as_column(level.column).cast("string") for level in mixture.levels])
     size = word_count() if tokens is None else as_column(tokens).cast("long")
-    return Carried(docs, leaf=leaf, id=F.col("doc_id"), tokens=size)
+    return Carried(docs, leaf=leaf, tokens=size, **others)
 
 
 def _leaf_budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:

@@ -13,7 +13,7 @@ from lintel.errors import ParameterError
 from lintel.llm.jobs import DOMAIN_WEIGHTS, source_mix
 from lintel.llm.mixing import Level, Mixture, budgets, mix
 from tests.comparing import assert_same_rows, tuples
-from tests.llm.corpora import odd_documents, table
+from tests.llm.corpora import DOCUMENT, odd_documents, prose, store, table
 
 SIZED = "doc_id bigint, domain string, lang string, source string, size bigint"
 TREE = [Level("domain", {"web": 3, "books": 1}), Level("lang"), Level("source")]
@@ -84,6 +84,13 @@ def test_leaves_smaller_than_a_document_do_not_tilt_the_mixture(spark):
     assert counts == pytest.approx({"web": 1200, "books": 400}, rel=0.12)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_the_budget_is_met_where_ids_do_not_tell_documents_apart(spark, tmp_path, doc_id):
+    docs = table(spark, [(doc_id, prose(n, 20), "en", "web", 1) for n in range(300)], DOCUMENT)
+    assert mix(docs, Mixture([Level("source")], share=0.5)).count() == 150
+    assert source_mix(spark, store(docs, tmp_path), share=0.5).count() == 150
+
+
 def test_the_standard_mixture_meets_its_domain_weights(spark, sample_dir):
     chosen, tokens = source_mix(spark, sample_dir, share=0.5), defaultdict(int)
     for row in chosen.collect():
