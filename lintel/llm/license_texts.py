@@ -11,11 +11,18 @@ def _either(*wordings: str) -> str:
     return f'<<var;match="{"|".join(wordings)}">>'
 
 
+def _version(number: str) -> str:
+    """A version as in "version 2.0", "v. 2.0", "v2" or plain "2"."""
+    number = number.removesuffix(".0").replace(".", " ")
+    return _either(*(f"{mark}{number}" for mark in ("version ", "v ", "v", "")))
+
+
 _NAME = '<<var;name="holder">>'
+_TERMS = f"under {_optional('the terms of')} {_either('the', 'a', '')}"
+_LICENSED = f"{_either('licensed', 'licenced')} {_TERMS}"
 _UNDER = f"""{_either("licensed", "licenced", "released", "distributed", "published", "available")}
-    under {_optional("the terms of")} {_either("the", "a", "")}"""
+    {_TERMS}"""
 _LICENSE = _either("license", "licence")
-_VERSION = _either("version", "v", "")
 
 # A bare mention of one of these phrases is reported whatever surrounds it.
 BASE_PHRASES = (
@@ -24,18 +31,20 @@ BASE_PHRASES = (
     ("gpl", "general public license"),
 )
 
-_MIT = f"""Permission is hereby granted, free of charge, to any person obtaining a copy of this
-    software and associated documentation files (the "Software"), to deal in the Software without
-    restriction, including without limitation the rights to use, copy, modify, merge, publish,
-    distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-    Software is furnished to do so, subject to the following conditions: The above copyright notice
-    and this permission notice {_optional("(including the next paragraph)")} shall be included in
-    all copies or substantial portions of the Software. The software is provided "as is", without
-    warranty of any kind, express or implied, including but not limited to the warranties of
-    merchantability, fitness for a particular purpose and
-    {_either("noninfringement", "non-infringement")}. In no event shall {_NAME} be liable for any
-    claim, damages or other liability, whether in an action of contract, tort or otherwise, arising
-    from, out of or in connection with the software or the use or other dealings in the software."""
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of
+    this software and associated documentation files (the "Software"), to deal in the Software
+    without restriction, including without limitation the rights to use, copy, modify, merge,
+    publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+    whom the Software is furnished to do so"""
+_MIT_CONDITION = f"""subject to the following conditions: The above copyright notice and this
+    permission notice {_optional("(including the next paragraph)")} shall be included in all copies
+    or substantial portions of the Software."""
+_MIT_DISCLAIMER = f"""The software is provided "as is", without warranty of any kind, express or
+    implied, including but not limited to the warranties of merchantability, fitness for a
+    particular purpose and {_either("noninfringement", "non-infringement")}. In no event shall
+    {_NAME} be liable for any claim, damages or other liability, whether in an action of contract,
+    tort or otherwise, arising from, out of or in connection with the software or the use or other
+    dealings in the software."""
 
 _BSD_CONDITIONS = f"""Redistribution and use in source and binary forms, with or without
     modification, are permitted provided that the following conditions are met: {_optional("1.")}
@@ -46,6 +55,8 @@ _BSD_CONDITIONS = f"""Redistribution and use in source and binary forms, with or
 _BSD_ENDORSEMENT = f"""{_optional("3.")} Neither the name of {_NAME} nor the names of
     {_optional("its")} contributors may be used to endorse or promote products derived from this
     software without specific prior written permission."""
+_BSD_SOLE_ENDORSEMENT = f"""{_optional("3.")} The name of {_NAME} may not be used to endorse or
+    promote products derived from this software without specific prior written permission."""
 _BSD_DISCLAIMER = f"""This software is provided by {_NAME} "as is" and any
     {_either("express", "expressed")} or implied warranties, including, but not limited to, the
     implied warranties of merchantability and fitness for a particular purpose are disclaimed. In no
@@ -56,23 +67,67 @@ _BSD_DISCLAIMER = f"""This software is provided by {_NAME} "as is" and any
     otherwise) arising in any way out of the use of this software, even if advised of the
     possibility of such damage."""
 
-_ISC = f"""Permission to use, copy, modify, and {_optional("or")} distribute this software for any
-    purpose with or without fee is hereby granted, provided that the above copyright notice and this
-    permission notice appear in all copies. The software is provided "as is" and {_NAME}
+_ISC_GRANT = f"""Permission to use, copy, modify, and {_optional("or")} distribute this software for
+    any purpose with or without fee is hereby granted"""
+_ISC_CONDITION = """provided that the above copyright notice and this permission notice appear in
+    all copies."""
+_ISC_DISCLAIMER = f"""The software is provided "as is" and {_NAME}
     {_either("disclaims", "disclaim")} all warranties with regard to this software including all
-    implied warranties of merchantability and fitness."""
+    implied warranties of merchantability and fitness. In no event shall {_NAME} be liable for any
+    special, direct, indirect, or consequential damages or any damages whatsoever resulting from
+    loss of use, data or profits, whether in an action of contract, negligence or other tortious
+    action, arising out of or in connection with the use or performance of this software."""
 
-_UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is
+_DEDICATION = """This is free and unencumbered software released into the public domain. Anyone is
     free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
     code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
-    means."""
+    means. In jurisdictions that recognize copyright laws, the author or authors of this software
+    dedicate any and all copyright interest in the software to the public domain. We make this
+    dedication for the benefit of the public at large and to the detriment of our heirs and
+    successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all
+    present and future rights to this software under copyright law."""
+
+_ZLIB = f"""This software is provided 'as-is', without any express or implied warranty. In no event
+    will {_NAME} be held liable for any damages arising from the use of this software. Permission is
+    granted to anyone to use this software for any purpose, including commercial applications, and
+    to alter it and redistribute it freely, subject to the following restrictions: {_optional("1.")}
+    The origin of this software must not be misrepresented; you must not claim that you wrote the
+    original software. If you use this software in a product, an
+    {_either("acknowledgment", "acknowledgement")} in the product documentation would be appreciated
+    but is not required. {_optional("2.")} Altered source versions must be plainly marked as such,
+    and must not be misrepresented as being the original software. {_optional("3.")} This notice may
+    not be removed or altered from any source distribution."""
+
+# The short licenses, which are matched from their first word to their last.
+_FULL_TEXTS = (
+    ("mit", f"{_MIT_GRANT}, {_MIT_CONDITION} {_MIT_DISCLAIMER}"),
+    ("mit-0", f"{_MIT_GRANT}. {_MIT_DISCLAIMER}"),
+    ("bsd-2-clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
+    ("bsd-3-clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    ("bsd-3-clause", f"{_BSD_CONDITIONS} {_BSD_SOLE_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    ("isc", f"{_ISC_GRANT}, {_ISC_CONDITION} {_ISC_DISCLAIMER}"),
+    ("0bsd", f"{_ISC_GRANT}. {_ISC_DISCLAIMER}"),
+    ("unlicense", f"{_DEDICATION} {_MIT_DISCLAIMER}"),
+    ("zlib", _ZLIB),
+)
 
-_APACHE_TERMS = f"""(the "License"); you may not use this {_either("file", "work", "software")}
-    except in compliance with the License."""
-_APACHE = f"{_UNDER} Apache {_optional(_LICENSE)} {_VERSION} 2.0 {_optional(_APACHE_TERMS)}"
-_MOZILLA = f"""This Source Code Form is subject to the terms of the Mozilla Public License,
-    {_VERSION} 2.0."""
+# The long licenses, which are known by their dated headings.
+_HEADINGS = (
+    ("apache-2.0", "Apache License, Version 2.0, January 2004"),
+    ("gpl-2", "GNU General Public License, Version 2, June 1991"),
+    ("gpl-3", "GNU General Public License, Version 3, 29 June 2007"),
+    ("lgpl-2", "GNU Library General Public License, Version 2, June 1991"),
+    ("lgpl-2", "GNU Lesser General Public License, Version 2.1, February 1999"),
+    ("lgpl-3", "GNU Lesser General Public License, Version 3, 29 June 2007"),
+    ("agpl-3", "GNU Affero General Public License, Version 3, 19 November 2007"),
+)
+
+_APACHE_TERMS = f"""{_optional("0")} (the "License"); you may not use this
+    {_either("file", "work", "software")} except in compliance with the License."""
+_APACHE = f"Apache {_optional(_LICENSE)} {_version('2.0')} {_optional(_APACHE_TERMS)}"
+_MOZILLA = f"Mozilla Public License, {_version('2.0')}"
 _PUBLISHED = _optional(f"as published by the Free Software Foundation, {_optional('either')}")
+_FREE_SOFTWARE = "is free software: you can redistribute it and/or modify it under the terms of the"
 
 # Label, title and versions of the GNU licenses.
 _GNU = (
@@ -89,30 +144,48 @@ _CONDITIONS = {
     "nd": _either("nd", "noderivatives", "noderivs", "no derivatives"),
     "nc": _either("nc", "noncommercial", "non-commercial"),
 }
-
-TEMPLATES = (
-    ("mit", _MIT),
-    ("mit", f"{_UNDER} MIT {_optional(_LICENSE)}"),
-    ("bsd-2-clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
-    ("bsd-3-clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
-    ("isc", _ISC),
-    ("unlicense", _UNLICENSE),
-    ("apache-2.0", _APACHE),
-    ("mpl-2.0", _MOZILLA),
+_EDITION = _either("1 0", "2 0", "2 5", "3 0", "4 0", "license", "licence")
+
+# The sentences by which a work is put under a license that is printed elsewhere.
+_NOTICES = (
+    ("mit", f"{_UNDER} MIT {_LICENSE}"),
+    ("mit", f"{_LICENSED} MIT"),
+    ("apache-2.0", f"{_UNDER} {_APACHE}"),
+    ("apache-2.0", f"licenses this file to you under the {_APACHE}"),
+    ("mpl-2.0", f"This Source Code Form is subject to the terms of the {_MOZILLA}"),
+    ("mpl-2.0", f"{_UNDER} {_MOZILLA}"),
     *(
-        (f"{label}-{version}", f"{_UNDER} {title} {_LICENSE} {_PUBLISHED} {_VERSION} {version}")
+        (f"{label}-{version}", notice)
         for label, title, versions in _GNU
         for version in versions
+        for notice in (
+            f"{_UNDER} {title} {_LICENSE} {_PUBLISHED} {_version(version)}",
+            f"{_FREE_SOFTWARE} {title} {_LICENSE} {_PUBLISHED} {_version(version)}",
+            f"{_UNDER} {_optional('GNU')} {label} {_version(version)}",
+            f"{_UNDER} {_optional('GNU')} {label}v{version}",
+        )
     ),
     *(
         (
             f"cc-{name}",
             f"""{_UNDER} {_either("CC", "Creative Commons")}
-            {" ".join(_CONDITIONS[part] for part in name.split("-"))}
-            {_either("1 0", "2 0", "2 5", "3 0", "4 0", "license", "licence")}""",
+            {" ".join(_CONDITIONS[part] for part in name.split("-"))} {_EDITION}""",
         )
         for name in _COMMONS
     ),
     ("cc0", f"{_UNDER} {_either('CC0', 'Creative Commons Zero')}"),
+)
+
+# The tags of source files. The version keeps CC-BY from matching the start of CC-BY-NC.
+_TAGS = tuple(
+    (label, f"SPDX-License-Identifier: {label} {_EDITION if label.startswith('cc-') else ''}")
+    for label in dict((*_FULL_TEXTS, *_NOTICES))
+)
+
+TEMPLATES = (
+    *_FULL_TEXTS,
+    *_HEADINGS,
+    *_NOTICES,
+    *_TAGS,
     ("all-rights-reserved", "All rights reserved."),
 )

@@ -3,8 +3,8 @@
 The markup is that of SPDX license templates. ``<<beginOptional>>`` and ``<<endOptional>>`` enclose
 wording that may be left out, and may be nested. ``<<var;name="x";match="a|b c">>`` stands for one
 of the listed wordings. With any other ``match``, or none, it stands for up to ``words="N"``
-arbitrary words. All other words are mandatory. Case of A to Z, spacing and ASCII punctuation do not
-count.
+arbitrary words. Its ``original`` wording is always accepted. All other words are mandatory. Case of
+A to Z, spacing and ASCII punctuation do not count.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from lintel.errors import ParameterError
 FREE_WORDS = 12
 _TAG = re.compile(r"<<(.*?)>>", re.DOTALL)
 _ATTRIBUTE = re.compile(r'(\w+)="([^"]*)"')
-_WORDINGS = re.compile(r"[\w |-]+")
+_WORDINGS = re.compile(r"[\w |-]+|\([\w |-]+\)")
 _WORD_BYTES = {*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)}
 _TO_WORDS = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
 _START, _ANY_WORD = 0, None
@@ -94,9 +94,10 @@ class Template:
         return ends
 
     def _replaceable(self, ends: set[int], attributes: dict[str, str]) -> set[int]:
+        exits = self._spell(ends, attributes["original"]) if "original" in attributes else set()
         if _WORDINGS.fullmatch(wordings := attributes.get("match", "")):
-            return set().union(*(self._spell(ends, wording) for wording in wordings.split("|")))
-        exits = set(ends)
+            return exits.union(*(self._spell(ends, wording) for wording in wordings.split("|")))
+        exits = exits | ends
         for _ in range(int(attributes.get("words", FREE_WORDS))):
             ends = self._step(ends, _ANY_WORD)
             exits |= ends

@@ -22,7 +22,11 @@ ISC = """Copyright (c) 2020 Ada Example
  * appear in all copies.
  *
  * THE SOFTWARE IS PROVIDED "AS IS" AND ADA EXAMPLE & FRIENDS DISCLAIM ALL WARRANTIES WITH REGARD TO
- * THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT"""
+ * THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+ * THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+ * WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+ * NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
+ * OF THIS SOFTWARE."""
 
 
 def base_by_hand(text: str) -> tuple:
@@ -58,6 +62,14 @@ def test_mandatory_wording_must_match_exactly(spark):
         ISC.replace("any purpose", "any noncommercial purpose"): "",
         ISC.replace("ADA EXAMPLE", "many " * 20): "",
         "Licensed under the Apache License, Version 2.0.": "apache,apache-2.0",
+        ISC.replace("IN NO EVENT", "IN ANY EVENT"): "",
+        re.sub(r"(?s), provided that.*all copies", "", ISC): "0bsd",
+        "published under the MIT Press imprint": "",
+        "Licensed under MIT.": "mit",
+        "Apache License\n Version 2.0, January 2004\n\nTERMS": "apache,apache-2.0",
+        "// SPDX-License-Identifier: LGPL-3.0-or-later": "lgpl-3",
+        "# SPDX-License-Identifier: CC-BY-NC-SA-4.0": "cc-by-nc-sa",
+        "released under the GPLv2, or available under GNU AGPL v3": "agpl-3,gpl-2",
         "licensed under the GNU General Public License, version 3": "gpl,gpl-3",
         "distributed under the GNU Lesser General Public License version 3": "gpl,lgpl-3",
         "Licensed under CC BY-NC 4.0. All rights reserved.": "all-rights-reserved,cc-by-nc",
@@ -78,6 +90,12 @@ def test_the_automaton_accepts_what_a_regular_expression_does():
         assert ends == [end for end in range(9) if pattern.search("".join(letters[:end]))]
 
 
+def test_a_replaceable_region_accepts_its_original_wording():
+    template = Template("test", 'a <<var;original="b b b";words="1">> c <<var;match="(d|e)">> f')
+    expected = {"a b b b c d f": True, "a x c e f": True, "a b b c d f": False, "a c x f": False}
+    assert {text: any(template.matches(text.encode().split())) for text in expected} == expected
+
+
 @pytest.mark.parametrize(
     "markup", ["a <<beginOptional>> b", "a <<endOptional>>", "a <<what>>", '<<var;name="x">>']
 )
