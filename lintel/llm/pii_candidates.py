@@ -8,7 +8,7 @@ from collections import deque
 from collections.abc import Iterator
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "national_id", "iban", "birth_date")
+KINDS = (*BASE_KINDS, "national_id", "iban", "birth_date", "address")
 
 # A kind, and a start and an exclusive end in code points.
 Span = tuple[str, int, int]
@@ -22,6 +22,7 @@ CUES = {
     "national_id": ("ssn", "security", "insurance", "taxpayer", "passport"),
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
     "birth_date": ("born", "dob", "birth", "birthday", "geboren", "naissance", "nacimiento"),
+    "address": ("address", "lives", "ship", "adresse", "wohnt", "habite", "dirección", "vive"),
 }
 COUNTER_CUES = (
     *("order", "invoice", "tracking", "serial", "isbn", "sku", "item", "part", "ref"),
@@ -52,6 +53,24 @@ _COLON_GROUPS = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,
 _IBAN = re.compile(r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?=((?: ?[A-Z0-9]){11,30}))")
 _IBAN_GROUP = re.compile(r"[A-Z0-9]+")
 
+# What a street is called in English, French, Spanish and German.
+STREET_WORDS = {
+    "en": ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Boulevard", "Blvd", "Drive"),
+    "fr": ("rue", "avenue", "boulevard", "chemin", "impasse", "allée"),
+    "es": ("Calle", "Avenida", "Plaza", "Paseo", "Camino"),
+    "de": ("straße", "strasse", "str.", "weg", "gasse", "allee", "platz"),
+}
+_STREET = {lang: f"(?:{'|'.join(map(re.escape, own))})" for lang, own in STREET_WORDS.items()}
+_PROPER = r"[A-ZÀ-Þ][a-zß-ÿ]{1,24}"
+_NAMED_AFTER = rf"(?: (?:de|du|des|del|la|las|los)){{0,2}}(?: {_PROPER}){{1,3}}"
+_HOUSE_NUMBER = re.compile(r"[0-9](?<!\w\w)[0-9]{0,4}[a-dA-D]?(?!\w)")
+_STREET_AFTER = re.compile(
+    rf"(?:(?: {_PROPER}){{1,3}} {_STREET['en']}|,? {_STREET['fr']}{_NAMED_AFTER})(?!\w)"
+)
+_STREET_BEFORE = re.compile(
+    rf"(?<!\w)(?:{_STREET['es']}{_NAMED_AFTER},?|{_PROPER}{_STREET['de']}) \Z"
+)
+
 
 def base_spans(text: str) -> list[Span]:
     """The spans whose format settles the matter: per kind, leftmost and not overlapping.
@@ -76,6 +95,7 @@ def propose(text: str) -> Iterator[Span]:
     if not _has_digit(text):
         return
     yield from _digit_runs(text)
+    yield from _street_addresses(text)
     if text.count(":") > 1:
         yield from (("ip", *match.span()) for match in _COLON_GROUPS.finditer(text))
     for match in _IBAN.finditer(text):
@@ -153,6 +173,16 @@ def _digit_runs(text: str) -> Iterator[Span]:
                 yield "ip", start, end
 
 
+def _street_addresses(text: str) -> Iterator[Span]:
+    """Every short number that the name of a street follows or precedes."""
+    for number in _HOUSE_NUMBER.finditer(text):
+        start, end = number.span()
+        if street := _STREET_AFTER.match(text, end):
+            yield "address", start, street.end()
+        if street := _STREET_BEFORE.search(text, max(start - _CONTEXT, 0), start):
+            yield "address", street.start(), end
+
+
 def _passes_check(kind: str, value: str, groups: list[str]) -> bool:
     """Whether the check digits, ranges or ending of a value suit its kind."""
     match kind:
@@ -168,6 +198,8 @@ def _passes_check(kind: str, value: str, groups: list[str]) -> bool:
         case "birth_date":
             month, day, year = sorted(map(int, groups))
             return 1 <= month <= 12 and day <= 31 and 1900 <= year <= 2100
+        case "address":
+            return not 1900 <= int(groups[0]) <= 2100
     return value.count("(") == value.count(")")
 
 

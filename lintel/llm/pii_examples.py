@@ -13,6 +13,7 @@ from lintel.llm.pii_candidates import (
     COUNTER_CUES,
     CUES,
     KINDS,
+    STREET_WORDS,
     Span,
     iban_remainder,
     is_card_number,
@@ -34,12 +35,14 @@ _LOOK_ALIKES = (
     *("N# N# N# N# N# N#", "N## N### N# N###", "20## 20## 20## 20##", "N#.## N#.## N#.##"),
     *("1#:3#:5#", "xx:xx:xx:xx:xx:xx", "DE## #### #### #### ####", "AB############### CD"),
     *("lib@N.#.#", "pack@latest", "sale@N#.##", "meet at N.3#", "look at this.example"),
+    *("19## Wall Street", "20## Abbey Road", "N.# Hard Drive", "$N# Toll Road", "Radweg 20##"),
 )
 _FILLER = (
     *("the", "of", "and", "to", "in", "is", "for", "with", "on", "was", "my", "our", "please"),
     *("today", "report", "garden", "number", "und", "für", "avec", "été", "para", "año", "|"),
 )
 _NAMES = ("ana", "li", "sam.lee", "j_doe", "kim42", "józef", "müller.77", "rené", "info", "a+b")
+_PLACES = ("Oak", "Linden", "Mill", "Real", "Victor Hugo", "North Park", "San Juan")
 _DOMAINS = ("example.com", "mail7.example.org", "example.net", "post.example.info")
 
 
@@ -93,6 +96,8 @@ def _value(kind: str, random: Random) -> str:
             return _fill(random.choice(_PHONES), random)
         case "national_id":
             return _fill("N##-##-####", random)
+        case "address":
+            return _address(random)
     country, length = random.choice([("DE", 18), ("FR", 23), ("ES", 20), ("BE", 12)])
     number = _fill("#" * length, random)
     account = f"{country}{98 - iban_remainder(f'{country}00{number}'):02}{number}"
@@ -100,6 +105,18 @@ def _value(kind: str, random: Random) -> str:
     return random.choice(["", " "]).join(groups)
 
 
+def _address(random: Random) -> str:
+    lang, place = random.choice(list(STREET_WORDS)), random.choice(_PLACES)
+    street = random.choice(STREET_WORDS[lang])
+    number = _fill(random.choice(["N", "N#", "N#b", "N##", "N5##"]), random)
+    return {
+        "en": f"{number} {place} {street}",
+        "fr": f"{number}{random.choice(['', ','])} {street} {random.choice(['', 'de '])}{place}",
+        "es": f"{street} {random.choice(['', 'de la '])}{place}{random.choice(['', ','])} {number}",
+        "de": f"{place.split()[-1]}{street} {number}",
+    }[lang]
+
+
 def _date(random: Random) -> str:
     year, month, day = random.randint(1930, 2025), random.randint(1, 12), random.randint(1, 28)
     forms = [f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{month}/{day}/{year}"]

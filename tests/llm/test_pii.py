@@ -75,6 +75,10 @@ def test_the_scan_reports_every_base_span(spark, corpus_dir, corpus_rows):
         ("her SSN is 219-09-9999 it seems", "her SSN is [NATIONAL_ID] it seems"),
         ("pay to DE89 3704 0044 0532 0130 00 soon", "pay to [IBAN] soon"),
         ("he was born on 12.03.1984 at home", "he was born on [BIRTH_DATE] at home"),
+        ("they met at 221B Baker Street today", "they met at [ADDRESS] today"),
+        ("sie wohnt in der Gartenstraße 7 oben", "sie wohnt in der [ADDRESS] oben"),
+        ("il habite 14, rue de la Paix ici", "il habite [ADDRESS] ici"),
+        ("queda en Calle Mayor, 25 ahora", "queda en [ADDRESS] ahora"),
         ("seen from 2001:db8::8a2e:7334 again", "seen from [IP] again"),
         ("so 7536784127813051 4111111111111111 too", "so 7536784127813051 [CARD] too"),
         ("the +1 (487) 555-7209 4111111111111111 one", "the [PHONE] [CARD] one"),
@@ -90,6 +94,7 @@ def test_the_model_adds_what_the_patterns_miss(text, expected):
     [
         "it was published on 12.03.1984 in town",
         "your order 4155550132 has shipped",
+        "after the 1929 Wall Street crash, on a 3.5 Floppy Drive",
         "the tracking number 7536784127813051 is late",
         "between 1990-2005 some 1 250 000 homes were built",
         "ISBN 978-3-161-48410-1, version 3.11.2, at 12:30:45",
