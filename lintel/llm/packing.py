@@ -20,6 +20,7 @@ from lintel.functions.columns import constant
 from lintel.llm.arrays import pack_binary, slices, unpack_binary
 from lintel.llm.corpus import text_bytes
 from lintel.llm.hilbert import hilbert_keys
+from lintel.llm.memory import release_memory
 from lintel.llm.tokens import Encoder, Vocabulary
 from lintel.storage import stage
 
@@ -27,6 +28,7 @@ SEQUENCE_LENGTH = 2048
 END_ID = 1
 CURVE_DIMENSIONS = 4
 _FEATURES = 1024
+_VECTORS_AT_ONCE = 512
 _SLICE_BYTES = 8 * 1024 * 1024
 
 
@@ -63,11 +65,14 @@ def pack_along_curve(
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + range(len(offsets))
                 columns = [part["doc_id"], keys, np.diff(offsets), pack_binary(ids, offsets)]
                 yield pa.record_batch(columns, ["doc_id", "curve_key", "doc_tokens", "ids"])
+        encoder = batch = part = ids = columns = None
+        release_memory()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 4 * batch["doc_tokens"].to_numpy(), _SLICE_BYTES):
                 yield _pieces(part, id_type, sequence_length)
+        release_memory()
 
     encoded = docs.select(F.col("doc_id").alias("doc_id"), text_bytes().alias("bytes")).mapInArrow(
         encode, f"{doc_id}, curve_key bigint, doc_tokens bigint, ids binary"
@@ -114,6 +119,11 @@ class _Curve:
         self._bits = min(63 // dimensions, 16)
 
     def keys(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        starts = range(0, len(offsets) - 1, _VECTORS_AT_ONCE)
+        parts = (offsets[start : start + _VECTORS_AT_ONCE + 1] for start in starts)
+        return np.concatenate([self._keys(ids[own[0] : own[-1]], own) for own in parts])
+
+    def _keys(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         documents = len(offsets) - 1
         cells = np.repeat(np.arange(documents) * _FEATURES, np.diff(offsets))
         cells += self._feature_of[ids]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lintel.llm.corpus import Carried, whole_text
+from lintel.llm.memory import release_memory
 from lintel.llm.pii_candidates import KINDS, base_spans, features, propose
 from lintel.llm.pii_model import SpanModel, default_model
 
@@ -109,6 +110,7 @@ def _scan(texts: pa.Array, model: SpanModel) -> Iterator[tuple[str, list[Finding
     for start in range(0, len(texts), _TEXTS_AT_ONCE):
         some = texts.slice(start, _TEXTS_AT_ONCE).to_pylist()
         yield from zip(some, findings(some, model))
+    release_memory()
 
 
 def _select(text: str, candidates: list[Finding]) -> list[Finding]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.columns import as_column, names_that_hold
 from lintel.llm.corpus import Carried, text_bytes
+from lintel.llm.memory import release_memory
 from lintel.operators.skew import skew_safe_lookup
 from lintel.storage import stage
 
@@ -150,6 +151,7 @@ def _host(column: str | Column) -> Column:
 def _measure(rows: DataFrame, rules: QualityRules) -> DataFrame:
     @F.arrow_udf(", ".join(f"{name} bigint" for name in _ALL_MEASURES))
     def measures(texts: pa.Array) -> pa.Array:
+        release_memory()
         fields = pa.struct([(name, pa.int64()) for name in _ALL_MEASURES])
         return pa.array([measure_text(text.as_py()) for text in texts], fields)
 

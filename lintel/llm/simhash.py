@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 from lintel.errors import ParameterError
 from lintel.llm.corpus import Carried, text_bytes
 from lintel.llm.hamming import TILE_SIZE, group_fingerprints
+from lintel.llm.memory import release_memory
 from lintel.operators.sizing import broadcast_if_small
 from lintel.operators.skew import skew_safe_lookup
 from lintel.storage import stage
@@ -102,6 +103,7 @@ def _with_leaders(
 
     @F.arrow_udf("bigint")
     def fingerprint(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.array([simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     prints = stage(
