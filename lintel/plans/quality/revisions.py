@@ -68,19 +68,21 @@ def year_end_as_published(
     )
     states = newest_deliveries(deliveries, [*series, "period", "first_run"], by=series)
 
-    seen = [F.when(F.col("first_run") <= run, F.col("first_run")) for run in range(len(days))]
-    cells = states.groupBy(*series, "period").agg(
-        F.min("first_run").alias("first_run"),
-        F.max_by("obs_value", "first_run").alias("now"),
-        F.array(*[F.max_by("obs_value", order) for order in seen]).alias("by_run"),
+    first_run, period, latest = F.col("first_run"), F.col("period"), F.col("latest")
+    whole = Window.partitionBy(*series)
+    ends = [F.max(F.when(first_run <= run, period)).over(whole) for run in range(len(days))]
+    # A row is copied only to the runs whose latest year holds it, and the copies are never sorted.
+    runs = (
+        states.withColumn("ends", F.array(*ends).cast("array<int>"))
+        .select("*", F.posexplode("ends").alias("run", "latest"))
+        .where(period.between(latest - 3, latest))
     )
-    runs = cells.select("*", F.posexplode("by_run").alias("run", "then")).drop("by_run")
-    published = F.when(F.col("first_run") <= F.col("run"), F.col("period"))
-    runs = runs.withColumn("latest", F.max(published).over(Window.partitionBy(*series, "run")))
-    totals = (
-        runs.where(F.col("period").between(F.col("latest") - 3, F.col("latest")))
-        .groupBy(*series, "run", "latest")
-        .agg(*[F.when(F.count(v) == 4, F.sum(v)).alias(f"year_end_{v}") for v in ("then", "now")])
+    cells = runs.groupBy(*series, "run", "latest", "period").agg(
+        F.max_by("obs_value", F.when(first_run <= F.col("run"), first_run)).alias("then"),
+        F.max_by("obs_value", first_run).alias("now"),
+    )
+    totals = cells.groupBy(*series, "run", "latest").agg(
+        *[F.when(F.count(v) == 4, F.sum(v)).alias(f"year_end_{v}") for v in ("then", "now")]
     )
     return totals.select(
         F.get(constant(days, "array<date>"), "run").alias("run_date"),

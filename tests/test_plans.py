@@ -17,6 +17,8 @@ from lintel.sources import workbooks
 from lintel.sources.cubes import read_codebook
 from lintel.sources.replies import XML, is_observation, parse_replies
 from lintel.sources.tables import read_table
+from lintel.sql import statement
+from tests.comparing import assert_same_table, run_sql
 
 
 @pytest.fixture
@@ -144,3 +146,24 @@ def test_file_bytes_cross_one_shuffle_that_uses_all_cores(spark, sample_dir, pla
     assert not re.search("max_by.*file_bytes", unpacked)
     parsed = plan(parse_replies(messages, XML).where(is_observation()))
     assert parsed.count("Exchange") == parsed.count("REPARTITION_BY_NUM") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "year_end_as_published",
+    ],
+)
+def test_more_deliveries_get_more_tasks(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "_SIGHTINGS", skew.HOT_KEY_ROWS)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50, raising=False)
+    rows = JOBS[name](spark, awkward_dir)
+    assert rows.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_table(rows.toArrow(), run_sql(statement(name), awkward_dir))
+
+
+def test_copies_for_run_dates_are_not_sorted(spark, awkward_dir, plan):
+    after_copying, copying, _ = plan(JOBS["year_end_as_published"](spark, awkward_dir)).partition(
+        "Generate"
+    )
+    assert copying and "Sort" not in after_copying
