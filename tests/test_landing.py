@@ -101,3 +101,20 @@ def test_saved_replies_become_a_report(spark, tmp_path, land):
 def test_a_missing_download_folder_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         land_reply_files(spark, str(tmp_path / "nowhere"))
+
+
+def test_a_backlog_is_landed_without_collecting_its_names(spark, tmp_path, monkeypatch):
+    downloads, tables, named = tmp_path / "all + more", str(tmp_path / "tables"), []
+    monkeypatch.setattr(landing, "literal_path", lambda p: named.append(p) or literal_path(p))
+    # The second wave lies between the files of the first in time.
+    for wave in ([0, 2, 4, 6], [1, 3, 5]):
+        for n in wave:
+            note = {"request_url": f"url {n}", "request_id": n, "attempt": 1, "http_status": 200}
+            save(downloads / f"{n} 100%.json", json.dumps(note).encode(), 10 * n)
+            save(downloads / f"{n} 100%.csv", f"body {n}".encode(), 10 * n + 500)
+        landed = land_reply_files(spark, str(downloads), tables, files_per_pass=2)
+    assert not named
+    assert_same_rows(
+        landed.select("message_id", "request_id", "body"),
+        [(place, n, f"body {n}") for place, n in enumerate([0, 2, 4, 6, 1, 3, 5], 1)],
+    )
