@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lintel.catalog import JOBS
 from lintel.datasets import DEFAULT_RUN_DATE, DEMOLITIONS
@@ -167,3 +168,25 @@ def test_copies_for_run_dates_are_not_sorted(spark, awkward_dir, plan):
         "Generate"
     )
     assert copying and "Sort" not in after_copying
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("decode_dimensions", "approvals_labelled"),
+    ],
+)
+def test_partitions_are_written_without_a_sort(
+    spark, awkward_dir, output, monkeypatch, name, table
+):
+    open_files, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    rows = JOBS[name](spark, awkward_dir, str(output))
+    partitions = {path.parent for path in (output / table).rglob("part-*")}
+    assert 1 < len(partitions) < open_files[-1]
+    assert rows.count() == spark.read.parquet(str(output / table)).count() > 0
