@@ -174,6 +174,7 @@ def test_copies_for_run_dates_are_not_sorted(spark, awkward_dir, plan):
     ("name", "table"),
     [
         ("decode_dimensions", "approvals_labelled"),
+        ("scan_slices", "approvals_slices"),
     ],
 )
 def test_partitions_are_written_without_a_sort(
