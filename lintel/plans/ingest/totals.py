@@ -49,7 +49,8 @@ def refresh_totals_incrementally(
     if table.last_batch < 0:
         early = deliveries.where(F.col("published_at") < start_of_day(first_load_before))
         rows = _with_totals(_latest(early)).withColumn("outcome", F.lit("kept"))
-        table.write(rows, 0, {"obs_id": last_arrival, "before": first_load_before.isoformat()})
+        progress = {"obs_id": last_arrival, "before": first_load_before.isoformat()}
+        table.write(rows, 0, progress, bulk=True)
 
     pending = deliveries.where(~_is_applied(table.progress))
     if not pending.isEmpty():
@@ -81,8 +82,8 @@ def _with_totals(figures: DataFrame) -> DataFrame:
 def _changed_rows(pending: DataFrame, table: UpsertTable) -> DataFrame:
     """The cells that a pending delivery wins, and those whose year holds a changed value."""
     reach = F.explode(F.array(*[MONTHLY.year(F.col("period") + step) for step in (-11, 0, 11)]))
-    years = {year for (year,) in pending.select(reach).distinct().collect()}
-    stored = table.matching(pending.select(*_SERIES).distinct(), years).select(
+    years = checkpoint(pending.select(*_SERIES, reach.alias("partition")).distinct())
+    stored = table.matching(years).select(
         *_SERIES, MONTHLY.parse_valid("month").alias("period"), F.struct(*_VERSION).alias("old")
     )
     offered = pending.select(*_SERIES, "period", F.struct(*_VERSION).alias("offered"))

@@ -9,7 +9,7 @@ A table may be partitioned. A batch then reads, adds to and compacts only the pa
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from lintel.errors import ConfigurationError
 from lintel.operators.figures import newest
-from lintel.operators.sizing import broadcast_if_small
+from lintel.operators.reshape import stack
+from lintel.operators.sizing import broadcast_if_small, split_for_broadcast
+from lintel.sinks.outputs import write_partitioned
 from lintel.sources.tables import parameter_table
 from lintel.storage import Location
 
@@ -70,8 +72,13 @@ class AppendTable:
         """What the latest batch recorded about how far the input has been applied."""
         return self._head.get("progress")
 
-    def write(self, rows: DataFrame, batch_no: int, progress: dict | None = None) -> None:
-        """Add a batch together with its ``progress``, unless it has been added before."""
+    def write(
+        self, rows: DataFrame, batch_no: int, progress: dict | None = None, *, bulk: bool = False
+    ) -> None:
+        """Add a batch together with its ``progress``, unless it has been added before.
+
+        Rows are shuffled into few files, except a ``bulk`` load, whose tasks fill their own.
+        """
         if batch_no < self.last_batch:
             raise ConfigurationError(
                 f"{self._folder.path} is at batch {self.last_batch} but got batch {batch_no}; "
@@ -79,14 +86,14 @@ class AppendTable:
             )
         if batch_no > self.last_batch:
             batch = rows.select(*self._columns, F.lit(batch_no).cast("bigint").alias("batch_no"))
-            parts = self._compacted(self._extended(self._head["parts"], batch))
+            parts = self._compacted(self._extended(self._head["parts"], batch, bulk))
             head = {"batch_no": batch_no, "parts": parts, "progress": progress}
             self._log.write_note(f"{batch_no:012d}.json", head)
             self._head = head
 
     def read(self) -> DataFrame:
         """The table as of its latest batch."""
-        return self._merged(self._head["parts"].values())
+        return self._merged(self._head["parts"])
 
     def near(self, rows: DataFrame, key: str) -> DataFrame:
         """The stored rows within a batch's range of a rising key; the scan skips the others."""
@@ -103,7 +110,9 @@ class AppendTable:
         known = self.near(rows, keys[0]).select(*keys)
         return rows.join(broadcast_if_small(known), list(keys), "left_anti")
 
-    def _extended(self, parts: Mapping[str, list[str]], rows: DataFrame) -> dict[str, list[str]]:
+    def _extended(
+        self, parts: Mapping[str, list[str]], rows: DataFrame, bulk: bool = False
+    ) -> dict[str, list[str]]:
         """Write rows, and give the ``parts`` with one more for each partition that got any."""
         folder = (self._folder / "parts").fresh()
         name = folder.path.rpartition("/")[2]
@@ -111,8 +120,10 @@ class AppendTable:
             rows.write.parquet(folder.path)
             added = {_WHOLE: name}
         else:
-            placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-            placed.write.partitionBy(_PARTITION).parquet(folder.path)
+            placed = rows.withColumn(_PARTITION, self._partition)
+            if not bulk:
+                placed = placed.hint("rebalance", _PARTITION)
+            write_partitioned(placed, folder.path, [_PARTITION])
             added = {inner.partition("=")[2]: f"{name}/{inner}" for inner in folder.names()}
         return {**parts, **{key: [*parts.get(key, []), part] for key, part in added.items()}}
 
@@ -122,7 +133,7 @@ class AppendTable:
         if not crowded:
             return parts
         staying = {key: own[: self._parts_to_keep(own)] for key, own in crowded.items()}
-        merged = self._merged([own[len(staying[key]) :] for key, own in crowded.items()])
+        merged = self._merged({key: own[len(staying[key]) :] for key, own in crowded.items()})
         return self._extended(parts | staying, merged)
 
     def _parts_to_keep(self, parts: Sequence[str]) -> int:
@@ -133,8 +144,8 @@ class AppendTable:
             kept += 1
         return kept
 
-    def _merged(self, partitions: Collection[Sequence[str]]) -> DataFrame:
-        return self._scan(list(chain.from_iterable(partitions)))
+    def _merged(self, parts: Mapping[str, list[str]]) -> DataFrame:
+        return self._scan(list(chain.from_iterable(parts.values())))
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         spark = self._folder.spark
@@ -159,32 +170,51 @@ class UpsertTable(AppendTable):
         super().__init__(folder, schema, partition, max_parts)
         self._keys = list(keys)
 
-    def matching(self, wanted: DataFrame, partitions: Collection[int] | None = None) -> DataFrame:
+    def matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal some row of ``wanted`` in its columns, all of them keys.
 
-        Only the partitions of ``wanted`` are read. Name them if its columns do not tell.
+        Only the partitions of ``wanted`` are read. If its keys do not tell, give it a column
+        ``partition`` that says where to look for each row.
         """
-        chosen = self._head["parts"]
-        if chosen and self._partition is not None:
-            if partitions is None:
-                partitions = {key for (key,) in wanted.select(self._partition).distinct().collect()}
-            chosen = {key: own for key, own in chosen.items() if int(key) in partitions}
-        rows = self._scan(list(chain.from_iterable(chosen.values())))
-        if chosen:
-            rows = rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
-        return self._latest(rows) if any(len(own) > 1 for own in chosen.values()) else rows
-
-    def _merged(self, partitions: Collection[Sequence[str]]) -> DataFrame:
-        """A partition's first part is its bulk, which is not shuffled while changes are few."""
-        bulk = self._scan([own[0] for own in partitions])
-        most_parts = max(map(len, partitions), default=1)
+        parts = self._head["parts"]
+        if not parts:
+            return self._scan([])
+        rows, touched = self._joined(parts, wanted, "left_semi")
+        return self._latest(rows) if any(len(parts[key]) > 1 for key in touched) else rows
+
+    def _merged(self, parts: Mapping[str, list[str]]) -> DataFrame:
+        """A partition's first part is its bulk, which is not shuffled while its changes are few."""
+        most_parts = max(map(len, parts.values()), default=1)
         if most_parts == 1:
-            return bulk
-        changes = self._scan([part for own in partitions for part in own[1:]])
-        unchanged = bulk.join(broadcast_if_small(changes.select(*self._keys)), self._keys, "anti")
-        merged = unchanged.unionByName(self._latest(changes) if most_parts > 2 else changes)
+            return super()._merged(parts)
+        changes = self._scan([part for own in parts.values() for part in own[1:]])
+        bulks = {key: own[:1] for key, own in parts.items()}
+        unchanged, touched = self._joined(bulks, changes.select(*self._keys), "left_anti")
+        untouched = self._scan([own[0] for key, own in parts.items() if key not in touched])
+        merged = stack([untouched, unchanged, self._latest(changes) if most_parts > 2 else changes])
         return merged.select(*changes.columns)
 
+    def _joined(
+        self, parts: Mapping[str, list[str]], keys: DataFrame, how: str
+    ) -> tuple[DataFrame, set[str]]:
+        """Semi- or anti-join the partitions that ``keys`` fall in, and say which those are.
+
+        Changes crowd into a few partitions, such as the latest year. Only these are shuffled, and
+        the keys of all others are broadcast.
+        """
+        place = F.lit(_WHOLE) if self._partition is None else self._partition
+        if _PARTITION not in keys.columns:
+            keys = keys.withColumn(_PARTITION, place)
+        joined, touched = [], set()
+        for values, hint in zip(split_for_broadcast(keys, _PARTITION), ("broadcast", "merge")):
+            if chosen := [key for key in map(str, values) if key in parts]:
+                stored = self._scan([part for key in chosen for part in parts[key]])
+                own_keys = keys.where(F.col(_PARTITION).isin(values)).hint(hint)
+                met = stored.withColumn(_PARTITION, place).join(own_keys, keys.columns, how)
+                joined.append(met.drop(_PARTITION))
+                touched.update(chosen)
+        return stack(joined or [self._scan([])]), touched
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._keys]
         return newest(rows, self._keys, ["batch_no"], values)

@@ -127,3 +127,20 @@ def test_replies_become_deliveries_once_despite_a_stop(spark, land, output, stop
     current = read_figures(spark, str(output), APPROVALS).orderBy("period")
     assert tuples(current.select("obs_value")) == [(1,), (5,)]
     assert len(published(output / "quarantine/deliveries/parts")) == 1
+
+
+def test_each_series_is_refreshed_only_around_its_own_changes(land, refresh, monkeypatch):
+    history = b.months("2012-01", 96)
+    input_dir = land(approvals_obs=[b.approval(m, 1.0, region=r) for r in "AB" for m in history])
+    late = [("2013-06", "A"), ("2018-06", "B")]
+    land(approvals_obs=[b.approval(month, 2.0, "2024-08-01", region=r) for month, r in late])
+    sizes, matching = [], UpsertTable.matching
+
+    def watched(*arguments):
+        found = matching(*arguments)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(UpsertTable, "matching", watched)
+    assert len(refresh(input_dir)) == 24
+    assert sizes == [2 * 36]
