@@ -68,11 +68,12 @@ def duplicate_cell_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     deliveries = read_deliveries(spark, input_dir, APPROVALS)
     cell = [*APPROVALS.series, "period"]
     codebook = read_codebook(spark, input_dir)
-    suspects = broadcast_if_small(checkpoint(_overlapping_cells(deliveries, codebook)))
-    claims = newest(deliveries, [*cell, "vintage"], DELIVERY_ORDER, ["obs_value"])
-    coded = claims.join(suspects, cell, "left_semi").withColumn(
-        "codes", F.struct(*APPROVALS.series)
-    )
+    overlaps = broadcast_if_small(checkpoint(_overlaps(deliveries, codebook)))
+    same_series = F.xxhash64(*APPROVALS.series) == F.col("series_hash")
+    in_overlap = F.col("period").between(F.col("shared_from"), F.col("shared_to"))
+    suspects = deliveries.join(overlaps, same_series & in_overlap, "left_semi")
+    claims = newest(suspects, [*cell, "vintage"], DELIVERY_ORDER, ["obs_value"])
+    coded = claims.withColumn("codes", F.struct(*APPROVALS.series))
     cells = (
         codebook.decode(coded, APPROVALS.dimensions)
         .groupBy(*cell)
@@ -130,21 +131,39 @@ def vintage_continuity(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _overlapping_cells(deliveries: DataFrame, codebook: CodeBook) -> DataFrame:
-    """The coded cells in which the time spans of two equally labelled series or vintages overlap.
+def _overlaps(deliveries: DataFrame, codebook: CodeBook) -> DataFrame:
+    """The coded series whose time span overlaps that of an equally labelled series or vintage.
 
-    Only these can be claimed twice. They are few, and finding them shuffles no deliveries.
+    Only their cells from ``shared_from`` to ``shared_to`` can be claimed twice. They are found from
+    the ends of the spans, so no cell is shuffled. Hashes that collide only add suspects.
     """
     spans = deliveries.groupBy(*APPROVALS.series, "vintage").agg(
-        F.sequence(F.min("period"), F.max("period")).alias("periods")
+        F.min("period").alias("first"), F.max("period").alias("last")
+    )
+    identified = checkpoint(spans.where(all_present(APPROVALS.series)))
+    spans = checkpoint(
+        codebook.decode(identified, APPROVALS.dimensions, suffix="_label").select(
+            F.xxhash64(*APPROVALS.series).alias("series_hash"),
+            F.xxhash64(*[f"{name}_label" for name in APPROVALS.dimensions]).alias("labels"),
+            "first",
+            "last",
+        )
     )
-    labelled = codebook.decode(spans, APPROVALS.dimensions, suffix="_label")
-    labels = F.xxhash64(*[f"{name}_label" for name in APPROVALS.dimensions]).alias("labels")
-    cells = checkpoint(labelled.select(*APPROVALS.series, labels, "periods")).select(
-        *APPROVALS.series, "labels", F.explode("periods").alias("period")
+    # Equal spans are counted first, so the calendar bounds the window of a much shared label.
+    order = Window.partitionBy("labels").orderBy("first", "last")
+    earlier_end = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    shared = (
+        spans.groupBy("labels", "first", "last")
+        .count()
+        .withColumn("reach", F.when(F.col("count") > 1, F.col("last")).otherwise(earlier_end))
+        .where(F.col("reach") >= F.col("first"))
+        .groupBy("labels")
+        .agg(
+            F.min("first").alias("shared_from"), F.max(F.least("reach", "last")).alias("shared_to")
+        )
     )
-    shared = checkpoint(cells.groupBy("labels", "period").count().where("count > 1"))
-    return cells.join(broadcast_if_small(shared), ["labels", "period"], "left_semi").drop("labels")
+    overlapping = spans.join(broadcast_if_small(checkpoint(shared)), "labels")
+    return overlapping.select("series_hash", "shared_from", "shared_to").distinct()
 
 
 def _unknown_codes(log: DataFrame, cube: Cube, codebook: CodeBook) -> DataFrame:

@@ -11,6 +11,7 @@ from lintel.catalog import JOBS
 from lintel.datasets import DEFAULT_RUN_DATE, DEMOLITIONS
 from lintel.operators import skew
 from lintel.operators.ordering import ascending
+from lintel.plans.quality import labels
 from lintel.plans.reports import cube_reports
 from lintel.plans.reports.cube_reports import ACTIVITY_REPORT
 from lintel.sinks.outputs import Outputs
@@ -19,6 +20,7 @@ from lintel.sources.cubes import read_codebook
 from lintel.sources.replies import XML, is_observation, parse_replies
 from lintel.sources.tables import read_table
 from lintel.sql import statement
+from tests import building as b
 from tests.comparing import assert_same_table, run_sql
 
 
@@ -192,3 +194,17 @@ def test_partitions_are_written_without_a_sort(
     partitions = {path.parent for path in (output / table).rglob("part-*")}
     assert 1 < len(partitions) < open_files[-1]
     assert rows.count() == spark.read.parquet(str(output / table)).count() > 0
+
+
+def test_overlaps_are_found_without_listing_their_months(spark, land, plan, monkeypatch):
+    spans = {"A": ("2010-01", 60), "B": ("2011-01", 2), "C": ("2014-12", 9), "D": ("2016-01", 9)}
+    input_dir = land(
+        approvals_obs=[b.approval(m, 1.0, region=r) for r in spans for m in b.months(*spans[r])],
+        region_codes=[b.region(code, "East") for code in spans],
+        code_lists=b.code_lists(),
+    )
+    plans, checkpoint = [], labels.checkpoint
+    monkeypatch.setattr(labels, "checkpoint", lambda r: plans.append(plan(r)) or checkpoint(r))
+    found = JOBS["duplicate_cell_audit"](spark, input_dir).collect()
+    assert sorted(row.month for row in found) == ["2011-01", "2011-02", "2014-12"]
+    assert plans and not any("explode" in text for text in plans)
