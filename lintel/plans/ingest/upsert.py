@@ -37,7 +37,7 @@ def upsert_observations(
     if table.last_batch < 0:
         no_reply = F.lit(None).cast(_REPLY)
         added = {"month": MONTHLY.label(), "outcome": F.lit("inserted"), "reply": no_reply}
-        table.write(read_figures(spark, input_dir, APPROVALS).withColumns(added), 0)
+        table.write(read_figures(spark, input_dir, APPROVALS).withColumns(added), 0, bulk=True)
 
     ledger = AppendTable(outputs.folder / "merged_messages", "message_id bigint")
     unmerged = ledger.without_known(messages, ["message_id"])

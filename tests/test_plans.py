@@ -14,6 +14,7 @@ from lintel.operators.ordering import ascending
 from lintel.plans.quality import labels
 from lintel.plans.reports import cube_reports
 from lintel.plans.reports.cube_reports import ACTIVITY_REPORT
+from lintel.sinks import batch_tables
 from lintel.sinks.outputs import Outputs
 from lintel.sources import workbooks
 from lintel.sources.cubes import read_codebook
@@ -208,3 +209,15 @@ def test_overlaps_are_found_without_listing_their_months(spark, land, plan, monk
     found = JOBS["duplicate_cell_audit"](spark, input_dir).collect()
     assert sorted(row.month for row in found) == ["2011-01", "2011-02", "2014-12"]
     assert plans and not any("explode" in text for text in plans)
+
+
+def test_the_stored_figures_are_loaded_in_one_shuffle(spark, awkward_dir, plan, monkeypatch):
+    plans, write = [], batch_tables.write_partitioned
+
+    def watched(rows, *arguments):
+        plans.append(plan(rows))
+        write(rows, *arguments)
+
+    monkeypatch.setattr(batch_tables, "write_partitioned", watched)
+    JOBS["upsert_observations"](spark, awkward_dir)
+    assert plans[0].count("Exchange") == 1
