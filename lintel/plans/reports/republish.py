@@ -5,19 +5,24 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lintel.functions.columns import constant
+from lintel.operators.codebook import CodeBook
+from lintel.operators.figures import DELIVERY_ORDER
+from lintel.operators.grid import periods_in
 from lintel.operators.reshape import stack
+from lintel.operators.sizing import broadcast_if_small
 from lintel.plans.ingest.deliveries import load_deliveries
-from lintel.plans.reports.cube_reports import CUBE_REPORTS, CubeReport
+from lintel.plans.reports.cube_reports import CUBE_REPORTS, CubeReport, Figures
 from lintel.plans.reports.publishing import Edition, Layout
 from lintel.session import run_together
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_codebook
 from lintel.sources.tables import SCHEMAS, read_table
-from lintel.storage import Location
+from lintel.storage import Location, checkpoint
 
 CHANGES = "report_changes"
 # Figures that lie closer together than this count as unchanged.
@@ -52,12 +57,18 @@ def republish_with_changes(
 
     def update(report: CubeReport) -> tuple[Edition, DataFrame]:
         parts, known = logs[report.cube.table], before[report.cube.table]
-        log = stack(parts.values())
-        figures, faults = report.checked_figures(log, codebook), report.log_faults(log, codebook)
-        edition = report.edition(figures, codebook, faults)
-        old_log = stack(rows.where(F.col("obs_id") <= known[name]) for name, rows in parts.items())
-        old = report.rows(report.figures(report.deliveries(old_log, codebook)), codebook)
-        return edition, changed_figures(old, edition.rows, report.layout)
+        log = stack(
+            rows.withColumn("is_old", F.col("obs_id") <= known[name])
+            for name, rows in parts.items()
+        )
+        # One scan gives each cell's figure in both editions.
+        old_order = F.when(F.col("is_old"), F.struct(*DELIVERY_ORDER))
+        old_value = F.max_by("obs_value", old_order).alias("old_value")
+        existed = (F.count_if("is_old") > 0).alias("existed")
+        figures = report.checked_figures(log, codebook, old_value, existed)
+        edition = report.edition(figures, codebook, report.log_faults(log.drop("is_old"), codebook))
+        old, new = _rows_to_compare(report, figures, edition.rows, codebook)
+        return edition, changed_figures(old, new, report.layout)
 
     updates = run_together(spark, *[partial(update, report) for report in CUBE_REPORTS])
     changes, *_ = run_together(
@@ -96,6 +107,38 @@ def changed_figures(old: DataFrame, new: DataFrame, layout: Layout) -> DataFrame
     )
 
 
+def _rows_to_compare(
+    report: CubeReport, figures: Figures, new: DataFrame, codebook: CodeBook
+) -> tuple[DataFrame, DataFrame]:
+    """The old and the new edition from each state's first change on. Before it they are equal."""
+    state, frequency = report.layout.region_column, report.layout.frequency
+    existing = figures.rows.where("existed").withColumn("obs_value", F.col("old_value"))
+    periods = periods_in(existing)
+    # A period that is new amid the old ones shifts the trailing year of every series.
+    added = set(figures.periods) - set(periods)
+    inserted = min((p for p in added if periods and periods[0] < p < periods[-1]), default=None)
+    changed = ~F.col("existed") | ~F.col("obs_value").eqNullSafe(F.col("old_value"))
+    first_change = F.least(F.min(F.when(changed, F.col("period"))), F.lit(inserted).cast("int"))
+    regions = checkpoint(figures.rows.groupBy("region").agg(first_change.alias("since")))
+    starts = checkpoint(
+        codebook.regions.with_label(regions, "label")
+        .withColumn("since", F.min("since").over(Window.partitionBy("label")))
+        .dropna(subset="since")
+    )
+
+    grid, since = constant(periods, "array<int>"), F.col("since")
+    slot = F.size(F.filter(grid, lambda period: period < since))
+    year_before = F.get(grid, F.greatest(slot - frequency.per_year, F.lit(0))).alias("needed_from")
+    needed = existing.join(broadcast_if_small(starts.select("region", year_before)), "region")
+    needed = needed.where(F.col("period") >= F.col("needed_from"))
+    old = report.rows(Figures(needed, periods, []), codebook)
+    states = broadcast_if_small(starts.select("label", "since").distinct())
+    may_differ = F.col(state).eqNullSafe(F.col("label")) & (
+        F.col(frequency.unit) >= frequency.label(since)
+    )
+    return old.join(states, may_differ, "left_semi"), new.join(states, may_differ, "left_semi")
+
+
 def _logs(input_dir: str, outputs: Outputs) -> dict[str, dict[str, DataFrame]]:
     """Each cube's ``given`` deliveries, and its ``loaded`` ones if they lie in another folder."""
     spark, logs = outputs.spark, {}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,7 +14,7 @@ from lintel.datasets import DEFAULT_RUN_DATE, DEMOLITIONS
 from lintel.operators import skew
 from lintel.operators.ordering import ascending
 from lintel.plans.quality import labels
-from lintel.plans.reports import cube_reports
+from lintel.plans.reports import cube_reports, republish
 from lintel.plans.reports.cube_reports import ACTIVITY_REPORT
 from lintel.sinks import batch_tables
 from lintel.sinks.outputs import Outputs
@@ -221,3 +223,40 @@ def test_the_stored_figures_are_loaded_in_one_shuffle(spark, awkward_dir, plan,
     monkeypatch.setattr(batch_tables, "write_partitioned", watched)
     JOBS["upsert_observations"](spark, awkward_dir)
     assert plans[0].count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    ("month", "compared", "expected"),
+    [
+        ("2022-10", 3, {("East", "revised"): 4}),
+        ("2021-03", 44, {("East", "added"): 2, ("East", "revised"): 11, ("West", "removed"): 11}),
+    ],
+)
+def test_editions_are_compared_only_from_a_change_on(
+    spark, land, monkeypatch, month, compared, expected
+):
+    # No series has March 2021, so a figure for it shifts the trailing years of both states.
+    history = [each for each in b.months("2020-01", 36) if each != "2021-03"]
+    vintages = {each: "2016_2021" if each < "2021-07" else "2021_onwards" for each in history}
+    states = {"000001": "East", "000002": "West"}
+    fields = b.reply_fields(b.APPROVALS_SERIES, month, "5")
+    body = b.csv_body(fields, dataflow="APPROVALS_2021_ONWARDS")
+    input_dir = land(
+        approvals_obs=[
+            b.approval(m, 1.0, region=r, vintage=vintages[m]) for r in states for m in history
+        ],
+        activity_obs=[b.activity("2021Q1", 1.0)],
+        cube_messages=[b.message(body, "text/csv", received_at=datetime(2024, 12, 1))],
+        region_codes=[b.region(*state) for state in states.items()],
+        code_lists=b.code_lists(),
+    )
+    sizes, compare = {}, republish.changed_figures
+
+    def watched(old, new, layout):
+        sizes[layout.name] = new.count()
+        return compare(old, new, layout)
+
+    monkeypatch.setattr(republish, "changed_figures", watched)
+    changes = JOBS["republish_with_changes"](spark, input_dir).collect()
+    assert Counter((row.state, row.change_kind) for row in changes) == expected
+    assert sizes == {"approvals_report": compared, "activity_report": 0}
