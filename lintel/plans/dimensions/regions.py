@@ -9,6 +9,7 @@ from lintel.datasets import APPROVALS, SMALL_AREA
 from lintel.functions.periods import MONTHLY
 from lintel.operators.figures import newest
 from lintel.operators.graphs import ancestors, connected_components
+from lintel.operators.reshape import side_by_side
 from lintel.operators.sizing import broadcast_if_small
 from lintel.operators.skew import salted_lookup
 from lintel.sinks.outputs import Outputs
@@ -51,16 +52,26 @@ def region_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     routes = _routes(checkpoint(read_regions(spark, input_dir).current))
     origin = ["region", "region_type"]
     figures = read_figures(spark, input_dir, APPROVALS, by=origin).dropna(subset="obs_value")
+    # Every figure goes to all its ancestors, so a year of them travels under one copy of the codes.
+    months = {f"_month_{number}": MONTHLY.number() == number for number in range(1, 13)}
+    dated = figures.withColumn("year", MONTHLY.year())
+    years = side_by_side(dated, [*APPROVALS.series, "year"], months)
     below = F.col("region") != F.col("ancestor")
+    monthly_sums = [
+        F.struct(
+            F.count(F.when(below, F.col(month))).alias("areas"),
+            F.sum(F.when(below, F.col(month))).alias("area_sum"),
+            F.max(F.when(~below, F.col(month))).alias("published_total"),
+        )
+        for month in months
+    ]
     cell = ["ancestor", "region_level", *APPROVALS.series_without("region", "region_type")]
     sums = (
-        figures.join(broadcast_if_small(checkpoint(routes)), origin)
-        .groupBy(*cell, "period")
-        .agg(
-            F.count_if(below).alias("areas"),
-            F.sum(F.when(below, F.col("obs_value"))).alias("area_sum"),
-            F.max(F.when(~below, F.col("obs_value"))).alias("published_total"),
-        )
+        years.join(broadcast_if_small(checkpoint(routes)), origin)
+        .groupBy(*cell, "year")
+        .agg(F.array(*monthly_sums).alias("months"))
+        .select(*cell, "year", F.posexplode("months").alias("place", "sums"))
+        .select(*cell, (F.col("year") * 12 + F.col("place")).alias("period"), "sums.*")
     )
     return sums.where(F.col("areas") > 0).select(
         *cell, MONTHLY.label().alias("month"), "areas", "area_sum", "published_total"

@@ -260,3 +260,9 @@ def test_editions_are_compared_only_from_a_change_on(
     changes = JOBS["republish_with_changes"](spark, input_dir).collect()
     assert Counter((row.state, row.change_kind) for row in changes) == expected
     assert sizes == {"approvals_report": compared, "activity_report": 0}
+
+
+def test_areas_are_added_up_a_year_to_a_row(spark, awkward_dir, plan):
+    text = plan(JOBS["region_rollup"](spark, awkward_dir))
+    (keys,) = re.findall(r"Exchange hashpartitioning\((ancestor.*)", text)
+    assert "year" in keys and "period" not in keys
