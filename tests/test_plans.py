@@ -160,6 +160,7 @@ def test_file_bytes_cross_one_shuffle_that_uses_all_cores(spark, sample_dir, pla
         "year_end_as_published",
         "activity_year_end_all_bases",
         "implied_adjustments",
+        "reconcile_totals",
     ],
 )
 def test_more_deliveries_get_more_tasks(spark, awkward_dir, monkeypatch, name):
