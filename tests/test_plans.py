@@ -183,6 +183,7 @@ def test_copies_for_run_dates_are_not_sorted(spark, awkward_dir, plan):
     [
         ("decode_dimensions", "approvals_labelled"),
         ("scan_slices", "approvals_slices"),
+        ("scan_workbook_cells", "workbook_cells"),
     ],
 )
 def test_partitions_are_written_without_a_sort(
