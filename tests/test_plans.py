@@ -199,7 +199,9 @@ def test_partitions_are_written_without_a_sort(
     rows = JOBS[name](spark, awkward_dir, str(output))
     partitions = {path.parent for path in (output / table).rglob("part-*")}
     assert 1 < len(partitions) < open_files[-1]
-    assert rows.count() == spark.read.parquet(str(output / table)).count() > 0
+    # The slices hold the whole cube, of which their job returns only a summary.
+    expected = read_table(spark, awkward_dir, "approvals_obs") if name == "scan_slices" else rows
+    assert spark.read.parquet(str(output / table)).count() == expected.count() > 0
 
 
 def test_overlaps_are_found_without_listing_their_months(spark, land, plan, monkeypatch):
