@@ -11,7 +11,7 @@ from lintel.functions.periods import QUARTERLY
 from lintel.operators.figures import current_figures
 from lintel.operators.grid import PeriodGrid
 from lintel.operators.reshape import side_by_side
-from lintel.operators.trailing import timeline, with_row_totals
+from lintel.operators.trailing import with_row_totals
 from lintel.sources.cubes import read_deliveries, read_figures
 
 # The published versions of one figure.
@@ -27,15 +27,17 @@ def activity_year_end_all_bases(spark: SparkSession, input_dir: str) -> DataFram
     """Trailing-year totals of every activity series, the constant-price and adjusted ones too."""
     series = ACTIVITY.series
     deliveries = read_deliveries(spark, input_dir, ACTIVITY)
-    dense = PeriodGrid.of(deliveries).densify(current_figures(deliveries, ACTIVITY), series)
-    values = F.count("obs_value").over(timeline(series).rowsBetween(-3, 0))
-    return with_row_totals(dense, series, {"year_end": "obs_value"}, 4).select(
+    # Totals are taken before the gaps are filled, in the order that the figures already have.
+    figures = current_figures(deliveries, ACTIVITY)
+    totalled = with_row_totals(figures, series, {"year_end": "obs_value"}, 4)
+    grid = PeriodGrid.of(deliveries)
+    return grid.densify(totalled, series, {"values_in_window": "obs_value"}, 4).select(
         *ACTIVITY.dimensions,
         QUARTERLY.label().alias("quarter"),
         "observed",
         "obs_value",
-        values.cast("int").alias("values_in_window"),
-        "year_end",
+        "values_in_window",
+        F.when(F.col("values_in_window") == 4, F.col("year_end")).alias("year_end"),
     )
 
 

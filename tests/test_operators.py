@@ -218,3 +218,11 @@ def test_components_join_shuffled_chains_and_stars(spark, many_partitions):
     expected = [(n, 0) for n in range(1, 300)] + [(n, 500) for n in (*range(501, 600), 900)]
     found = connected_components(spark.createDataFrame(links, "node long, other long"))
     assert_same_rows(found, [*expected, (801, 800)])
+
+
+def test_added_rows_count_the_values_before_them(spark):
+    values = {3: 1.0, 4: 1.0, 5: None, 6: 1.0, 11: 0.0}
+    cells = spark.createDataFrame([("A", *cell) for cell in values.items()], FIGURES)
+    grid = PeriodGrid.listing([*range(1, 12), 20])
+    dense = grid.densify(cells, ["name"], TOTAL, 4)
+    assert totals_of(dense) == [0, 0, 1, 2, 2, 3, 2, 1, 1, 0, 1, 1]

@@ -271,3 +271,7 @@ def test_areas_are_added_up_a_year_to_a_row(spark, awkward_dir, plan):
     text = plan(JOBS["region_rollup"](spark, awkward_dir))
     (keys,) = re.findall(r"Exchange hashpartitioning\((ancestor.*)", text)
     assert "year" in keys and "period" not in keys
+
+
+def test_activity_totals_and_gaps_share_one_sort(spark, awkward_dir, plan):
+    assert plan(JOBS["activity_year_end_all_bases"](spark, awkward_dir)).count("Sort [") == 1
