@@ -45,8 +45,9 @@ def implied_adjustments(spark: SparkSession, input_dir: str) -> DataFrame:
     """The price deflators and seasonal and irregular factors that the published versions imply."""
     codes = [name for name in ACTIVITY.dimensions if name not in ORIGINAL_AT_CURRENT_PRICES]
     columns = {name: has_codes(**version) for name, version in VERSIONS.items()}
-    figures = read_figures(spark, input_dir, ACTIVITY, by=codes)
-    versions = side_by_side(figures, [*codes, "period"], columns)
+    keys = [*ACTIVITY.series_without(*ORIGINAL_AT_CURRENT_PRICES), "period"]
+    figures = read_figures(spark, input_dir, ACTIVITY, by=keys)
+    versions = side_by_side(figures, keys, columns, in_order=True)
     factors = {
         "price_deflator": F.try_divide(100 * F.col("original_value"), "constant"),
         "seasonal_factor": F.try_divide("original_value", "adjusted"),

@@ -275,3 +275,8 @@ def test_areas_are_added_up_a_year_to_a_row(spark, awkward_dir, plan):
 
 def test_activity_totals_and_gaps_share_one_sort(spark, awkward_dir, plan):
     assert plan(JOBS["activity_year_end_all_bases"](spark, awkward_dir)).count("Sort [") == 1
+
+
+def test_versions_are_paired_in_the_order_they_already_have(spark, awkward_dir, plan):
+    text = plan(JOBS["implied_adjustments"](spark, awkward_dir))
+    assert (text.count("Sort ["), text.count("HashAggregate")) == (1, 0)
