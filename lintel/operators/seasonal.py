@@ -1,17 +1,22 @@
 """Multiplicative decomposition of monthly series by ratios to a moving average.
 
-Everything is a window within one series, so the whole decomposition needs a single shuffle.
+It works on histories: one row per series, with its months in arrays that the calendar bounds.
+A moving average is then a few array additions for a whole batch of series, where a window would
+walk its frame anew for every month.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.periods import MONTHLY
-from lintel.operators.trailing import periods_earlier, timeline
+from lintel.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 # A figure this many times its neighbours' mean is taken for a slip.
 SLIP_RATIO = 5
@@ -19,70 +24,138 @@ SLIP_RATIO = 5
 INTERMITTENT_ZEROS = 0.25
 MIN_FACTOR = 0.05
 
+_FACTORED = (
+    "cleaned array<double>, intermittent boolean, yearly_mean array<double>, "
+    "seasonal_factor array<double>"
+)
+
+
+def to_histories(values: DataFrame, series: Sequence[str]) -> DataFrame:
+    """One row per series, in which every other column is an array in the order of ``period``."""
+    names = ["period", *(name for name in values.columns if name not in (*series, "period"))]
+    months = F.sort_array(F.collect_list(F.struct(*names))).alias("_months")
+    arrays = [F.col("_months")[name].alias(name) for name in names]
+    return values.groupBy(*series).agg(months).select(*series, *arrays)
+
 
-def with_seasonal_factors(values: DataFrame, series: Sequence[str]) -> DataFrame:
+def to_months(histories: DataFrame, kept: Sequence[str], arrays: Sequence[str]) -> DataFrame:
+    """One row per series and ``period`` again, with the ``kept`` columns and the given arrays."""
+    return histories.select(*kept, F.inline(F.arrays_zip("period", *arrays)))
+
+
+def with_seasonal_factors(histories: DataFrame) -> DataFrame:
     """Add ``seasonal_factor``, and ``cleaned``: the value without slips and negative markers.
 
-    ``values`` has no nulls. A series has one factor per calendar month, and they average 1. They
+    ``obs_value`` has no nulls. A series has one factor per calendar month, and they average 1. They
     are drawn towards 1 as far as noise alone explains them, so small series get hardly any.
     ``intermittent`` marks a series with many zeros, and ``yearly_mean`` is the centred average of
     twelve months. Nothing depends on the unit of the values.
     """
-    value, order = F.greatest("obs_value", F.lit(0.0)), timeline(series)
-    around = order.rangeBetween(-6, 6)
-    neighbours = F.try_divide(F.sum(value).over(around) - value, F.count("*").over(around) - 1)
-    is_zero = (value == 0).cast("int")
-    intermittent = F.avg(is_zero).over(Window.partitionBy(*series)) > INTERMITTENT_ZEROS
-    is_steady = ~intermittent & (F.avg(is_zero).over(around) <= INTERMITTENT_ZEROS)
-    cleaned = F.when(is_steady & (value > SLIP_RATIO * neighbours), neighbours).otherwise(value)
-    rows = values.withColumns({"cleaned": cleaned, "intermittent": intermittent})
-
-    halves = [F.avg("cleaned").over(order.rangeBetween(start, start + 11)) for start in (-6, -5)]
-    rows = rows.withColumn("yearly_mean", sum(halves) / 2)
-
-    month = Window.partitionBy(*series, MONTHLY.number())
-    ratio = F.try_divide(F.sum("cleaned").over(month), F.sum("yearly_mean").over(month))
-    rows = rows.withColumns(
-        {
-            "_ratio": F.greatest(F.coalesce(ratio, F.lit(1.0)), F.lit(MIN_FACTOR)),
-            "_years": F.count("*").over(month),
-            "_scatter": F.variance(F.try_divide("cleaned", "yearly_mean")).over(month),
+
+    @F.arrow_udf(_FACTORED)
+    def factored(periods: pa.Array, values: pa.Array) -> pa.Array:
+        months = _Months(periods)
+        cleaned, intermittent = _without_slips(months, np.maximum(_flat(values), 0.0))
+        yearly_mean = (months.mean(cleaned, -6, 5) + months.mean(cleaned, -5, 6)) / 2
+        parts = {
+            "cleaned": months.lists(cleaned),
+            "intermittent": pa.array(intermittent),
+            "yearly_mean": months.lists(yearly_mean),
+            "seasonal_factor": months.lists(_factors(months, cleaned, yearly_mean)),
         }
-    )
+        return pa.StructArray.from_arrays(list(parts.values()), list(parts))
 
-    def mean_over_months(column: Column) -> Column:
-        whole, weight = Window.partitionBy(*series), 1 / F.col("_years")
-        return F.sum(column * weight).over(whole) / F.sum(weight).over(whole)
-
-    ratio = F.col("_ratio")
-    mean = mean_over_months(ratio)
-    spread = mean_over_months(ratio * ratio) - mean * mean
-    noise = mean_over_months(F.col("_scatter") / F.col("_years"))
-    trust = F.when(spread > noise, 1 - noise / spread).otherwise(0.0)
-    factor = (1 + trust * (ratio / mean - 1)).alias("seasonal_factor")
-    return rows.select(*values.columns, "cleaned", "intermittent", "yearly_mean", factor)
+    added = histories.withColumn("_parts", factored("period", "obs_value"))
+    return added.select(*histories.columns, "_parts.*")
 
 
-def with_trend(factored: DataFrame, series: Sequence[str]) -> DataFrame:
+def with_trend(factored: DataFrame, terms: int = 13) -> DataFrame:
     """Add ``trend`` to the result of :func:`with_seasonal_factors`. It is never negative.
 
-    It is Henderson's average of the adjusted series. Around the lumps of an intermittent series
-    that would swing below zero, so these get their yearly mean, which keeps their total.
+    It is Henderson's average of the adjusted series; at gaps and ends, the weights that are left
+    are rescaled. Around the lumps of an intermittent series that would swing below zero, so these
+    get their yearly mean, which keeps their total.
     """
-    adjusted = factored.withColumn("_adjusted", F.col("cleaned") / F.col("seasonal_factor"))
-    smooth = F.greatest(henderson_trend("_adjusted", series), F.lit(0.0))
+
+    @F.arrow_udf("array<double>")
+    def henderson_trend(periods: pa.Array, cleaned: pa.Array, factors: pa.Array) -> pa.Array:
+        months, weights = _Months(periods), _henderson_weights(terms)
+        weighted = months.total(_flat(cleaned) / _flat(factors), weights)
+        return months.lists(np.maximum(_ratio(weighted, months.total(1, weights), 0.0), 0.0))
+
+    smooth = henderson_trend("period", "cleaned", "seasonal_factor")
     trend = F.when(F.col("intermittent"), F.col("yearly_mean")).otherwise(smooth)
-    return adjusted.withColumn("trend", trend).drop("_adjusted")
+    return factored.withColumn("trend", trend)
+
+
+class _Months:
+    """The months of a batch of series, laid end to end."""
+
+    def __init__(self, periods: pa.Array):
+        self.period = _flat(periods)
+        self.lengths = periods.value_lengths().to_numpy()
+        self.series = np.repeat(np.arange(len(periods)), self.lengths)
+
+    def lists(self, values: np.ndarray) -> pa.Array:
+        """One list per series, from one value per month."""
+        return pa.ListArray.from_arrays(np.append(0, self.lengths.cumsum()), values)
+
+    def total(self, values: np.ndarray | int, weights: Mapping[int, float]) -> np.ndarray:
+        """For each month, the sum of its series' values, weighted by their distance in months."""
+        reach = max(map(abs, weights))
+        # Another series, or the far side of a long gap, is placed just out of reach.
+        steps = np.minimum(np.diff(self.period, prepend=0), reach + 1)
+        places = np.where(np.diff(self.series, prepend=-1), reach + 1, steps).cumsum()
+        size = places.max(initial=0) + 1
+        line = np.zeros(size + 2 * reach)
+        line[places + reach] = values
+        return sum(weight * line[reach + at :][:size] for at, weight in weights.items())[places]
+
+    def mean(self, values: np.ndarray, first: int, last: int) -> np.ndarray:
+        """For each month, the mean of the values from ``first`` to ``last`` months after it."""
+        frame = dict.fromkeys(range(first, last + 1), 1)
+        return self.total(values, frame) / self.total(1, frame)
+
+
+def _without_slips(months: _Months, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values with their neighbours' mean for each slip, and which series are intermittent."""
+    around = dict.fromkeys(range(-6, 7), 1)
+    neighbours = _ratio(months.total(value, around) - value, months.total(1, around) - 1, np.inf)
+    intermittent = np.bincount(months.series, value == 0) / months.lengths > INTERMITTENT_ZEROS
+    steady = ~intermittent[months.series] & (months.mean(value == 0, -6, 6) <= INTERMITTENT_ZEROS)
+    return np.where(steady & (value > SLIP_RATIO * neighbours), neighbours, value), intermittent
+
+
+def _factors(months: _Months, cleaned: np.ndarray, yearly_mean: np.ndarray) -> np.ndarray:
+    """Each month's factor, worked out in tables of series by calendar month."""
+    cell = months.series * 12 + months.period % 12
+
+    def by_month(values: np.ndarray | None) -> np.ndarray:
+        return np.bincount(cell, values, 12 * len(months.lengths)).reshape(-1, 12)
+
+    def mean_over_months(table: np.ndarray) -> np.ndarray:
+        return table.mean(axis=1, where=years > 0, keepdims=True)
+
+    years, known = by_month(None), by_month(yearly_mean != 0)
+    ratio = np.maximum(_ratio(by_month(cleaned), by_month(yearly_mean), 1.0), MIN_FACTOR)
+    single = _ratio(cleaned, yearly_mean, 0.0)
+    deviation = (single - _ratio(by_month(single), known, 0.0).ravel()[cell]) * (yearly_mean != 0)
+    scatter = _ratio(by_month(deviation**2), np.maximum(known - 1, 0), 0.0)
+
+    mean = mean_over_months(ratio)
+    spread = mean_over_months(ratio * ratio) - mean * mean
+    noise = mean_over_months(_ratio(scatter, years, 0.0))
+    is_measured = (known > 1).any(axis=1, keepdims=True)
+    trust = np.where(is_measured & (spread > noise), 1 - _ratio(noise, spread, 1.0), 0.0)
+    return (1 + trust * (ratio / mean - 1)).ravel()[cell]
+
+
+def _flat(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy()
 
 
-def henderson_trend(value: str, series: Sequence[str], terms: int = 13) -> Column:
-    """Henderson's moving average. At gaps and ends, the weights that are left are rescaled."""
-    weighted, total = [], []
-    for offset, weight in _henderson_weights(terms).items():
-        neighbour = periods_earlier(value, series, offset)
-        weighted.append(F.coalesce(neighbour * weight, F.lit(0.0)))
-        total.append(F.when(neighbour.isNotNull(), weight).otherwise(0.0))
-    return F.try_divide(sum(weighted), sum(total))
+def _ratio(dividend: np.ndarray, divisor: np.ndarray, if_zero: float) -> np.ndarray:
+    return np.divide(dividend, divisor, out=np.full(dividend.shape, if_zero), where=divisor != 0)
 
 
 def _henderson_weights(terms: int) -> dict[int, float]:
@@ -92,5 +165,5 @@ def _henderson_weights(terms: int) -> dict[int, float]:
     return {
         j: float(((n - 1) ** 2 - j**2) * (n**2 - j**2) * ((n + 1) ** 2 - j**2))
         * (3 * n**2 - 16 - 11 * j**2)
-        for j in range(-half, half + 1)
+        for j in range(half, -half - 1, -1)
     }

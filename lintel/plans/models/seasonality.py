@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.datasets import APPROVALS, DWELLINGS_APPROVED
 from lintel.functions.periods import MONTHLY
-from lintel.operators.seasonal import with_seasonal_factors, with_trend
+from lintel.operators.seasonal import to_histories, to_months, with_seasonal_factors, with_trend
 from lintel.operators.trailing import periods_earlier
 from lintel.sources.cubes import read_figures
 
@@ -27,9 +27,12 @@ def seasonal_adjustment(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     series = APPROVALS.series
     values = read_figures(spark, input_dir, APPROVALS).where(F.col("obs_value").isNotNull())
-    long_enough = F.count("*").over(Window.partitionBy(*series)) >= MIN_VALUES
+    histories = with_trend(with_seasonal_factors(to_histories(values, series)))
+    counted = histories.withColumn("months", F.size("period"))
+    long_enough = F.col("months") >= MIN_VALUES
     factor = F.when(long_enough, F.col("seasonal_factor"))
-    return with_trend(with_seasonal_factors(values, series), series).select(
+    rows = to_months(counted, [*series, "months"], ["obs_value", "seasonal_factor", "trend"])
+    return rows.select(
         *APPROVALS.dimensions,
         MONTHLY.label().alias("month"),
         "obs_value",
@@ -51,23 +54,22 @@ def forecast_approvals(
     series = APPROVALS.series_without("measure")
     figures = read_figures(spark, input_dir, APPROVALS, by=series, measure=DWELLINGS_APPROVED)
     values = figures.dropna().withColumn("actual", periods_earlier("obs_value", series, -12))
-    training = values.where(F.col("period") <= last)
-    whole, in_last_year = Window.partitionBy(*series), F.col("period") > last - 12
-    weight, factor = F.pow(LEVEL_DECAY, last - F.col("period")), F.col("seasonal_factor")
-    fitted = with_seasonal_factors(training, series).withColumns(
-        {
-            "level": F.try_divide(
-                F.sum(weight * F.col("cleaned")).over(whole), F.sum(weight * factor).over(whole)
-            ),
-            "eligible": (F.count("*").over(whole) >= MIN_VALUES)
-            & (F.count_if(in_last_year).over(whole) == 12),
-        }
-    )
+    training = to_histories(values.where(F.col("period") <= last), series)
+    has_last_year = F.try_element_at("period", F.lit(-12)) == last - 11
+    eligible = training.where((F.size("period") >= MIN_VALUES) & has_last_year)
+
+    def weighted(name: str) -> Column:
+        terms = F.zip_with("period", name, lambda at, value: F.pow(LEVEL_DECAY, last - at) * value)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    level = F.try_divide(weighted("cleaned"), weighted("seasonal_factor"))
+    fitted = with_seasonal_factors(eligible).withColumn("level", level)
+    rows = to_months(fitted, [*series, "level"], ["obs_value", "actual", "seasonal_factor"])
     # Each month of the last training year stands in for the same month a year later.
-    return fitted.where(F.col("eligible") & in_last_year).select(
+    return rows.where(F.col("period") > last - 12).select(
         *[name for name in APPROVALS.dimensions if name in series],
         MONTHLY.label(F.col("period") + 12).alias("month"),
         "actual",
         F.col("obs_value").alias("baseline"),
-        (F.col("level") * factor).alias("forecast"),
+        (F.col("level") * F.col("seasonal_factor")).alias("forecast"),
     )

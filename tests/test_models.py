@@ -317,3 +317,11 @@ def test_no_sample_series_loses_its_total_in_its_trend(spark, sample_dir):
     totals = result.groupby(["measure", *SERIES])[["obs_value", "trend"]].sum()
     assert (result.trend >= 0).all()
     assert (totals.trend >= totals.obs_value / 2).all()
+
+
+def test_a_trend_reaches_neither_over_a_long_gap_nor_into_another_series(spark, land):
+    spans = [("A", "2010-01", 2.0), ("A", "2012-07", 900.0), ("B", "2014-07", 30.0)]
+    rows = [b.approval(m, value, region=r) for r, at, value in spans for m in b.months(at, 24)]
+    result = JOBS["seasonal_adjustment"](spark, land(approvals_obs=rows)).toPandas()
+    assert len(result) == len(rows)
+    assert result.trend.to_numpy() == pytest.approx(result.obs_value.to_numpy())

@@ -280,3 +280,8 @@ def test_activity_totals_and_gaps_share_one_sort(spark, awkward_dir, plan):
 def test_versions_are_paired_in_the_order_they_already_have(spark, awkward_dir, plan):
     text = plan(JOBS["implied_adjustments"](spark, awkward_dir))
     assert (text.count("Sort ["), text.count("HashAggregate")) == (1, 0)
+
+
+def test_series_are_decomposed_once_and_without_windows(spark, awkward_dir, plan):
+    text = plan(JOBS["seasonal_adjustment"](spark, awkward_dir))
+    assert (text.count("Sort ["), text.count("Window"), text.count("factored(")) == (1, 0, 1)
