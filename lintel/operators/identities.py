@@ -1,4 +1,4 @@
-"""Filling in figures that follow from "a total is the sum of its components"."""
+"""Checking and filling in figures by the rule "a total is the sum of its components"."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +29,43 @@ def components_of(parents: Mapping[str, str | None]) -> dict[str, list[str]]:
     return families
 
 
+def complete_families(members: DataFrame, keys: Sequence[str], family: Sequence[str]) -> DataFrame:
+    """``published_total`` and ``component_sum`` of each key's families that lack no member.
+
+    A member has ``obs_value``, ``is_total`` and its family's number of ``components``. The members
+    of a key must follow each other in one partition. A task then holds one batch of them at a
+    time, where ``groupBy`` would hold all of its families twice.
+    """
+    groups = [*keys, *family, "components"]
+    sums = [("total", "max"), ("part", "sum"), ([], "count_all")]
+
+    def summed(rows: pa.Table) -> list[pa.RecordBatch]:
+        families = rows.group_by(groups, use_threads=False).aggregate(sums)
+        complete = pc.equal(families["count_all"], pc.add(families["components"], 1))
+        found = families.filter(complete).select([*groups, "total_max", "part_sum"])
+        return found.rename_columns([*groups, "published_total", "component_sum"]).to_batches()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in filter(len, batches):
+            rows = pa.Table.from_batches([*waiting, batch])
+            # The last key may go on in the next batch.
+            is_last = pc.equal(rows["key"], rows["key"][-1])
+            waiting = rows.filter(is_last).to_batches()
+            yield from summed(rows.filter(pc.invert(is_last)))
+        if waiting:
+            yield from summed(pa.Table.from_batches(waiting))
+
+    is_total, value = F.col("is_total"), F.col("obs_value")
+    added = StructType.fromDDL("published_total double, component_sum double")
+    return members.select(
+        *groups,
+        F.xxhash64(*keys).alias("key"),
+        F.when(is_total, value).alias("total"),
+        F.when(~is_total, value).alias("part"),
+    ).mapInArrow(add_up, StructType([*members.select(*groups).schema, *added]))
+
+
 def derive_from_totals(
     figures: DataFrame, keys: Sequence[str], dimension: str, parents: Mapping[str, str | None]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lintel.datasets import ACTIVITY, APPROVALS, ORIGINAL_AT_CURRENT_PRICES
 from lintel.functions.columns import constant
 from lintel.functions.periods import MONTHLY, QUARTERLY
-from lintel.operators.identities import derive_by_joins, derive_from_totals
+from lintel.operators.identities import complete_families, derive_by_joins, derive_from_totals
 from lintel.operators.reshape import side_by_side
 from lintel.operators.trailing import periods_earlier
 from lintel.sources.cubes import read_figures, read_short_lists
@@ -43,16 +43,11 @@ def reconcile_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     }
     members = (
         values.withColumns(published)
+        .sortWithinPartitions(*shared)
         .select(*shared, "obs_value", F.inline(F.array(*roles)))
         .where(F.col("components").isNotNull())
     )
-    is_total, value = F.col("is_total"), F.col("obs_value")
-    families = members.groupBy(*APPROVALS.series, "period", "dimension", "components").agg(
-        F.max(F.when(is_total, value)).alias("published_total"),
-        F.sum(F.when(~is_total, value)).alias("component_sum"),
-        F.count("*").alias("members"),
-    )
-    return families.where(F.col("members") == F.col("components") + 1).select(
+    return complete_families(members, shared, ["dimension", *DIMENSIONS_WITH_TOTALS]).select(
         "dimension",
         *APPROVALS.dimensions,
         MONTHLY.label().alias("month"),

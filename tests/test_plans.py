@@ -16,6 +16,7 @@ from lintel.operators.ordering import ascending
 from lintel.plans.quality import labels
 from lintel.plans.reports import cube_reports, republish
 from lintel.plans.reports.cube_reports import ACTIVITY_REPORT
+from lintel.session import default_settings
 from lintel.sinks import batch_tables
 from lintel.sinks.outputs import Outputs
 from lintel.sources import workbooks
@@ -285,3 +286,12 @@ def test_versions_are_paired_in_the_order_they_already_have(spark, awkward_dir,
 def test_series_are_decomposed_once_and_without_windows(spark, awkward_dir, plan):
     text = plan(JOBS["seasonal_adjustment"](spark, awkward_dir))
     assert (text.count("Sort ["), text.count("Window"), text.count("factored(")) == (1, 0, 1)
+
+
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_families_are_summed_a_batch_at_a_time(spark, awkward_dir, plan, batch_rows):
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        rows = JOBS["reconcile_totals"](spark, awkward_dir)
+        text = plan(rows)
+        assert (text.count("Sort ["), text.count("HashAggregate")) == (1, 0)
+        assert_same_table(rows.toArrow(), run_sql(statement("reconcile_totals"), awkward_dir))
