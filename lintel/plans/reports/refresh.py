@@ -15,7 +15,7 @@ from lintel.errors import DataQualityError
 from lintel.plans.reports.cube_reports import CUBE_REPORTS, CubeReport
 from lintel.plans.reports.publishing import Edition, Layout
 from lintel.plans.reports.sheet_reports import SHEET_REPORTS
-from lintel.session import run_together
+from lintel.session import SMALL_TASKS, default_settings, run_together
 from lintel.sinks.csv_files import read_csv, write_csv
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_codebook
@@ -56,7 +56,6 @@ def refresh_all_reports(
         for name, entry in entered.items()
         if entry and not rebuild and entry == (outputs.folder / name).read_note(EDITION_NOTE)
     }
-    builders = _checked_builders(spark, input_dir, run_date, finished)
 
     def refresh(name: str) -> dict:
         if name in finished:
@@ -71,7 +70,9 @@ def refresh_all_reports(
         manifest.write_note(f"{name}.json", entry)
         return entry
 
-    entries = run_together(spark, *[partial(refresh, name) for name in names])
+    with default_settings(spark, SMALL_TASKS):
+        builders = _checked_builders(spark, input_dir, run_date, finished)
+        entries = run_together(spark, *[partial(refresh, name) for name in names])
     return parameter_table(spark, entries, _SUMMARY)
 
 

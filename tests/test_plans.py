@@ -20,7 +20,7 @@ from lintel.session import default_settings
 from lintel.sinks import batch_tables
 from lintel.sinks.outputs import Outputs
 from lintel.sources import workbooks
-from lintel.sources.cubes import read_codebook
+from lintel.sources.cubes import read_codebook, read_deliveries
 from lintel.sources.replies import XML, is_observation, parse_replies
 from lintel.sources.tables import read_table
 from lintel.sql import statement
@@ -295,3 +295,15 @@ def test_families_are_summed_a_batch_at_a_time(spark, awkward_dir, plan, batch_r
         text = plan(rows)
         assert (text.count("Sort ["), text.count("HashAggregate")) == (1, 0)
         assert_same_table(rows.toArrow(), run_sql(statement("reconcile_totals"), awkward_dir))
+
+
+def test_the_measures_of_a_period_are_stored_as_one_row(spark, land, monkeypatch):
+    values = {"M1": 1.0, "M2": None, "M3": 3.0, "unlisted": 4.0}
+    log = [b.activity("2021Q1", 9.0, "2023-01-01", measure=code) for code in values]
+    log += [b.activity("2021Q1", value, measure=code) for code, value in values.items()]
+    stored, checkpoint = [], cube_reports.checkpoint
+    monkeypatch.setattr(cube_reports, "checkpoint", lambda r: stored.append(r) or checkpoint(r))
+    deliveries = read_deliveries(spark, land(activity_obs=log), ACTIVITY_REPORT.cube)
+    figures = ACTIVITY_REPORT.figures(deliveries).rows
+    assert sorted(map(tuple, figures.select("measure", "obs_value").collect())) == [*values.items()]
+    assert [rows.count() for rows in stored] == [2]
