@@ -134,22 +134,36 @@ def _factors(months: _Months, cleaned: np.ndarray, yearly_mean: np.ndarray) -> n
         return np.bincount(cell, values, 12 * len(months.lengths)).reshape(-1, 12)
 
     def mean_over_months(table: np.ndarray) -> np.ndarray:
-        return table.mean(axis=1, where=years > 0, keepdims=True)
+        weight = _ratio(np.ones(years.shape), years, 0.0)
+        shares = (np.repeat(each, years.ravel()) for each in (table * weight, weight))
+        return np.divide(*(np.bincount(months.series, each) for each in shares))[:, None]
 
-    years, known = by_month(None), by_month(yearly_mean != 0)
+    years, known = by_month(None), yearly_mean != 0
     ratio = np.maximum(_ratio(by_month(cleaned), by_month(yearly_mean), 1.0), MIN_FACTOR)
-    single = _ratio(cleaned, yearly_mean, 0.0)
-    deviation = (single - _ratio(by_month(single), known, 0.0).ravel()[cell]) * (yearly_mean != 0)
-    scatter = _ratio(by_month(deviation**2), np.maximum(known - 1, 0), 0.0)
+    scatter = _variances(cell[known], cleaned[known] / yearly_mean[known], years.size)
 
     mean = mean_over_months(ratio)
     spread = mean_over_months(ratio * ratio) - mean * mean
-    noise = mean_over_months(_ratio(scatter, years, 0.0))
-    is_measured = (known > 1).any(axis=1, keepdims=True)
+    noise = mean_over_months(_ratio(scatter.reshape(-1, 12), years, 0.0))
+    is_measured = (by_month(known) > 1).any(axis=1, keepdims=True)
     trust = np.where(is_measured & (spread > noise), 1 - _ratio(noise, spread, 1.0), 0.0)
     return (1 + trust * (ratio / mean - 1)).ravel()[cell]
 
 
+def _variances(group: np.ndarray, values: np.ndarray, groups: int) -> np.ndarray:
+    """Each group's sample variance by Welford's method, and 0 if it has fewer than two values."""
+    sizes = np.bincount(group, minlength=groups)
+    ordered, starts = values[np.argsort(group, kind="stable")], sizes.cumsum() - sizes
+    mean, squares = np.zeros((2, groups))
+    for seen in range(sizes.max(initial=0)):
+        going = np.flatnonzero(sizes > seen)
+        deviation = ordered[starts[going] + seen] - mean[going]
+        step = deviation / (seen + 1)
+        mean[going] += step
+        squares[going] += deviation * (deviation - step)
+    return squares / np.maximum(sizes - 1, 1)
+
+
 def _flat(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy()
 
