@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.datasets import APPROVALS
@@ -16,7 +16,7 @@ from lintel.sinks.batch_tables import UpsertTable, year_of
 from lintel.sinks.outputs import Outputs
 from lintel.sources.cubes import read_deliveries
 from lintel.sources.tables import APPROVALS_CODES
-from lintel.storage import checkpoint
+from lintel.storage import checkpoint, stage
 
 TABLE = "approvals_totals"
 FIRST_LOAD_BEFORE = date(2024, 7, 1)
@@ -45,21 +45,38 @@ def refresh_totals_incrementally(
     deliveries = read_deliveries(spark, input_dir, APPROVALS)
     folder = Outputs(spark, output_dir).folder / TABLE
     table = UpsertTable(folder, _SCHEMA, [*_SERIES, "month"], year_of("month"))
-    last_arrival = deliveries.agg(F.max("obs_id")).first()[0]
     if table.last_batch < 0:
-        early = deliveries.where(F.col("published_at") < start_of_day(first_load_before))
-        rows = _with_totals(_latest(early)).withColumn("outcome", F.lit("kept"))
-        progress = {"obs_id": last_arrival, "before": first_load_before.isoformat()}
-        table.write(rows, 0, progress, bulk=True)
+        pending = _load_first(deliveries, table, first_load_before)
+    else:
+        pending = _set_aside(deliveries.where(~_is_applied(table.progress)))
 
-    pending = deliveries.where(~_is_applied(table.progress))
-    if not pending.isEmpty():
+    highest_id = F.greatest(F.max("obs_id"), F.lit(table.progress["obs_id"]))
+    waiting, last_arrival = pending.agg(F.count("*"), highest_id).first()
+    if waiting:
         changes = _changed_rows(checkpoint(_latest(pending)), table)
         table.write(changes, table.last_batch + 1, {"obs_id": last_arrival})
     outcome = F.when(F.col("batch_no") == table.last_batch, F.col("outcome")).otherwise("kept")
     return table.read().withColumn("outcome", outcome).drop("batch_no", *DELIVERY_ORDER)
 
 
+def _load_first(deliveries: DataFrame, table: UpsertTable, before: date) -> DataFrame:
+    """Store what was published ``before`` a day, and return the deliveries still pending."""
+    is_early, log = F.col("published_at") < start_of_day(before), Observation()
+    # The scan for the later rows passes every delivery, so it also finds the last arrival.
+    watched = deliveries.observe(log, F.max("obs_id").alias("last_arrival"))
+    held_back = _set_aside(watched.where(~is_early))
+    rows = _with_totals(_latest(deliveries.where(is_early))).withColumn("outcome", F.lit("kept"))
+    progress = {"obs_id": log.get["last_arrival"], "before": before.isoformat()}
+    table.write(rows, 0, progress, bulk=True)
+    # Without any id to go by, no delivery counts as applied.
+    return _set_aside(deliveries) if progress["obs_id"] is None else held_back
+
+
+def _set_aside(pending: DataFrame) -> DataFrame:
+    """Take pending deliveries out of the log once, as several steps read them."""
+    return stage(pending.select(*_SERIES, "period", *_VERSION))
+
+
 def _is_applied(progress: dict) -> Column:
     """Whether a delivery had arrived, and was not held back, when the table was last written."""
     if progress["obs_id"] is None:

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lintel.operators.skew import HOT_KEY_ROWS
 from lintel.session import local_session
@@ -70,6 +70,28 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def count_rows_read(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """Count the deliveries that tasks take from what one of a module's readers returns."""
+
+    def watch(module, reader: str):
+        rows_read, read = spark.sparkContext.accumulator(0), getattr(module, reader)
+
+        def counted(batches):
+            for batch in batches:
+                rows_read.add(len(batch))
+                yield batch
+
+        def read_counted(*arguments) -> DataFrame:
+            rows = read(*arguments)
+            return rows.mapInArrow(counted, rows.schema) if "obs_id" in rows.columns else rows
+
+        monkeypatch.setattr(module, reader, read_counted)
+        return rows_read
+
+    return watch
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch: pytest.MonkeyPatch, output: Path) -> Callable:
     """Expect a job to stop after it has written a table's batch but before that batch counts."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
 
 from lintel.datasets import APPROVALS
+from lintel.plans.ingest import totals
 from lintel.plans.ingest.deliveries import load_deliveries
 from lintel.plans.ingest.totals import refresh_totals_incrementally
 from lintel.plans.ingest.upsert import upsert_observations
@@ -144,3 +146,47 @@ def test_each_series_is_refreshed_only_around_its_own_changes(land, refresh, mon
     monkeypatch.setattr(UpsertTable, "matching", watched)
     assert len(refresh(input_dir)) == 24
     assert sizes == [2 * 36]
+
+
+def test_pending_deliveries_are_taken_from_the_log_once(land, refresh, count_rows_read):
+    input_dir = land(approvals_obs=[b.approval(month, 1.0) for month in b.months("2021-01", 9)])
+    land(approvals_obs=[b.approval("2021-10", 2.0, "2024-08-01")])
+    rows_read = count_rows_read(totals, "read_deliveries")
+    assert refresh(input_dir) == {"2021-10": "new"}
+    # The first load reads the log twice more: for its hot keys, and for its figures.
+    assert rows_read.value == 3 * 10
+    land(approvals_obs=[b.approval("2021-11", 3.0, "2024-09-01")])
+    assert refresh(input_dir) == {"2021-11": "new"}
+    assert rows_read.value == 3 * 10 + 11
+
+
+def test_a_refresh_over_copies_and_rows_without_date_or_id(spark, land, output):
+    revision = b.approval("2021-02", 2.0, "2024-08-01", obs_id=1)
+    log = [
+        revision,
+        revision,
+        b.approval("2021-03", 3.0, obs_id=2, published_at=None),
+        b.approval("2021-04", 4.0, "2024-08-01", obs_id=None),
+        b.approval("2021-05", 5.0, "2024-08-01", obs_id=3, region=None),
+        b.approval("2021-02", 1.0, obs_id=4),
+        b.approval("2021-01", None, obs_id=5),
+        b.approval("2021-13", 6.0, "2024-08-01", obs_id=6),
+    ]
+    table = refresh_totals_incrementally(spark, land(approvals_obs=log), str(output))
+    assert tuples(table.orderBy("month").select("month", "obs_value", "outcome")) == [
+        ("2021-01", None, "kept"),
+        ("2021-02", 2.0, "revised"),
+        ("2021-04", 4.0, "new"),
+        ("2021-05", 5.0, "new"),
+    ]
+    notes = sorted((output / "approvals_totals/batches").glob("*.json"))
+    assert [json.loads(note.read_text())["progress"]["obs_id"] for note in notes] == [5, 5]
+
+
+def test_in_a_log_without_ids_every_row_is_pending(spark, land):
+    log = [
+        b.approval("2021-01", 1.0, obs_id=None),
+        b.approval("2021-02", 2.0, obs_id=None, published_at=None),
+    ]
+    table = refresh_totals_incrementally(spark, land(approvals_obs=log))
+    assert_same_rows(table.select("obs_value", "outcome"), [(1.0, "kept"), (2.0, "new")])
