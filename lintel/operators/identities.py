reconcile_totals: stop copying a figure for each of its families

Symptom: Comparing totals with their components took 1510 CPU seconds a GB.
Evidence: The last stage took 113 task seconds (JVM CPU 73) against 30 for both scans; it made up to six copies of each figure and converted every copy to Arrow.
Fix: A figure goes to the Arrow step once, with the codes of its totals as plain columns, and not at all if its region, measure and month have too few components for any family.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1304 -> 992 s, shuffle 2.74 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 6922 -> 4710 s, shuffle 16.41 -> 16.41 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 5.49 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1207 -> 964 s, shuffle 2.71 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -8,7 +8,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,21 +29,23 @@ def components_of(parents: Mapping[str, str | None]) -> dict[str, list[str]]:
     return families
 
 
-def complete_families(members: DataFrame, keys: Sequence[str], family: Sequence[str]) -> DataFrame:
+def complete_families(
+    figures: DataFrame, keys: Sequence[str], dimensions: Sequence[str]
+) -> DataFrame:
     """``published_total`` and ``component_sum`` of each key's families that lack no member.
 
-    A member has ``obs_value``, ``is_total`` and its family's number of ``components``. The members
-    of a key must follow each other in one partition. A task then holds one batch of them at a
-    time, where ``groupBy`` would hold all of its families twice.
+    ``figures`` has one row per cell, with an ``obs_value``. For each dimension, ``NAME_total`` is
+    the code of the figure's total, if any, and ``NAME_components`` the number of its components.
+    A task holds one batch of figures at a time, where ``groupBy`` would hold all of its families
+    twice. A figure goes to Python once, however many families it belongs to.
     """
-    groups = [*keys, *family, "components"]
-    sums = [("total", "max"), ("part", "sum"), ([], "count_all")]
+    cell = [*keys, *dimensions]
+    added = "dimension string, published_total double, components int, component_sum double"
+    schema = StructType([*figures.select(*cell).schema, *StructType.fromDDL(added)])
 
     def summed(rows: pa.Table) -> list[pa.RecordBatch]:
-        families = rows.group_by(groups, use_threads=False).aggregate(sums)
-        complete = pc.equal(families["count_all"], pc.add(families["components"], 1))
-        found = families.filter(complete).select([*groups, "total_max", "part_sum"])
-        return found.rename_columns([*groups, "published_total", "component_sum"]).to_batches()
+        found = pa.concat_tables(_families(rows, ["key", *cell], name) for name in dimensions)
+        return found.select(schema.names).combine_chunks().to_batches()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
@@ -56,14 +58,17 @@ def complete_families(members: DataFrame, keys: Sequence[str], family: Sequence[
         if waiting:
             yield from summed(pa.Table.from_batches(waiting))
 
-    is_total, value = F.col("is_total"), F.col("obs_value")
-    added = StructType.fromDDL("published_total double, component_sum double")
-    return members.select(
-        *groups,
-        F.xxhash64(*keys).alias("key"),
-        F.when(is_total, value).alias("total"),
-        F.when(~is_total, value).alias("part"),
-    ).mapInArrow(add_up, StructType([*members.select(*groups).schema, *added]))
+    # Many keys have too few components for even their smallest family. The window also keeps each
+    # key in one partition, and needs no shuffle if the figures come partitioned by ``keys``.
+    size = F.least(F.lit(None), *[f"{name}_components" for name in dimensions])
+    same_key = Window.partitionBy(*keys)
+    return (
+        figures.withColumn("_enough", F.count(size).over(same_key) >= F.min(size).over(same_key))
+        .where("_enough")
+        .sortWithinPartitions(*keys)
+        .select(*figures.columns, F.xxhash64(*keys).alias("key"))
+        .mapInArrow(add_up, schema)
+    )
 
 
 def derive_from_totals(
@@ -138,6 +143,29 @@ def derive_by_joins(
             return known.where("step_no > 0").withColumnRenamed("code", dimension)
 
 
+def _families(rows: pa.Table, cell: list[str], dimension: str) -> pa.Table:
+    """The totals of one dimension whose components are all among ``rows``, with their sum."""
+    total, size = f"{dimension}_total", f"{dimension}_components"
+    total_cell = [total if name == dimension else name for name in cell]
+    parts = rows.select([*total_cell, size, "obs_value"]).filter(pc.is_valid(rows[total]))
+    parts = parts.rename_columns([*cell, "components", "part"])
+    sums = parts.group_by([*cell, "components"], use_threads=False).aggregate(
+        [("part", "sum"), ("part", "count")]
+    )
+    sums = sums.filter(pc.equal(sums["part_count"], sums["components"]))
+
+    may_match = pc.and_(*[pc.is_in(rows[name], sums[name]) for name in ("key", dimension)])
+    totals = rows.select([*cell, "obs_value"]).filter(may_match)
+    # Sums meet their totals by grouping, where null codes match each other, and not by a join.
+    both = pa.concat_tables([sums, totals], promote_options="default")
+    met = both.group_by(cell, use_threads=False).aggregate(
+        [("obs_value", "max"), ("components", "max"), ("part_sum", "max")]
+    )
+    met = met.rename_columns([*cell, "published_total", "components", "component_sum"])
+    met = met.filter(pc.and_(pc.is_valid(met["published_total"]), pc.is_valid(met["components"])))
+    return met.append_column("dimension", pa.repeat(dimension.upper(), len(met)))
+
+
 def _offers(
     known: DataFrame, keys: Sequence[str], codes: DataFrame, families: DataFrame
 ) -> DataFrame:

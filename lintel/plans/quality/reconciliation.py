@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.datasets import ACTIVITY, APPROVALS, ORIGINAL_AT_CURRENT_PRICES
@@ -30,24 +30,13 @@ def reconcile_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     lists = read_short_lists(spark, input_dir)
     roles = [role for dimension in DIMENSIONS_WITH_TOTALS for role in _roles(dimension)]
-    # Every figure is copied to the cells of the totals it takes part in, which needs no join.
-    # Those cells share its other codes, so the copies are made after the shuffle. Most regions
-    # publish only the total of some dimensions, and get no copies for those.
+    # A total and its components share their other codes, so one shuffle brings them together.
     shared = [*APPROVALS.series_without(*DIMENSIONS_WITH_TOTALS), "period"]
     values = read_figures(spark, input_dir, APPROVALS, by=shared).dropna(subset="obs_value")
     for dimension in DIMENSIONS_WITH_TOTALS:
         values = lists.with_family(values, dimension)
-    published = {
-        f"{name}_published": F.count(f"{name}_parent").over(Window.partitionBy(*shared))
-        for name in DIMENSIONS_WITH_TOTALS
-    }
-    members = (
-        values.withColumns(published)
-        .sortWithinPartitions(*shared)
-        .select(*shared, "obs_value", F.inline(F.array(*roles)))
-        .where(F.col("components").isNotNull())
-    )
-    return complete_families(members, shared, ["dimension", *DIMENSIONS_WITH_TOTALS]).select(
+    members = values.select(*shared, *DIMENSIONS_WITH_TOTALS, "obs_value", *roles)
+    return complete_families(members, shared, DIMENSIONS_WITH_TOTALS).select(
         "dimension",
         *APPROVALS.dimensions,
         MONTHLY.label().alias("month"),
@@ -109,14 +98,8 @@ def derive_missing_types(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _roles(dimension: str) -> list[Column]:
-    """A figure as a total and as a component: the total's codes and its number of components."""
-    roles = [
-        F.struct(
-            F.lit(dimension.upper()).alias("dimension"),
-            *[F.col(total if d == dimension else d).alias(d) for d in DIMENSIONS_WITH_TOTALS],
-            F.col(f"{total}_parts").alias("components"),
-            F.lit(total == dimension).alias("is_total"),
-        )
-        for total in (dimension, f"{dimension}_parent")
+    """A figure's place in a dimension: its total's code and that total's number of components."""
+    return [
+        F.col(f"{dimension}_parent").alias(f"{dimension}_total"),
+        F.col(f"{dimension}_parent_parts").alias(f"{dimension}_components"),
     ]
-    return [F.when(F.col(f"{dimension}_published") > 0, role) for role in roles]

@@ -297,6 +297,34 @@ def test_families_are_summed_a_batch_at_a_time(spark, awkward_dir, plan, batch_r
         assert_same_table(rows.toArrow(), run_sql(statement("reconcile_totals"), awkward_dir))
 
 
+def test_a_figure_is_not_copied_for_each_of_its_families(spark, awkward_dir, plan):
+    text = plan(JOBS["reconcile_totals"](spark, awkward_dir))
+    assert not re.search("Generate|Expand|Union", text)
+
+
+def test_families_with_null_codes_copies_and_a_total_of_itself(spark, land):
+    def sectors(values: dict, **codes) -> list[dict]:
+        return [b.approval("2021-01", values[code], sector=code, **codes) for code in values]
+
+    input_dir = land(
+        approvals_obs=[
+            *sectors({"9": 3.0, "1": 1.0, "5": 2.0, None: 7.0}, region=None, work_type=None),
+            *sectors({"9": 4.0, "1": 1.0, "5": 2.0}, region="copied") * 2,
+            *sectors({"9": 2.0, "1": 1.0}, region="short") * 2,
+            *sectors({"9": 1.0, "1": 1.0, "5": None}, region="blank"),
+            *sectors({"1": 1.0, "5": 2.0}, region="no total"),
+            *sectors({"X": 5.0}, region="own total"),
+        ],
+        code_lists=[*b.code_lists(), b.code("SECTOR", "X", "Its own total", "X")],
+    )
+    found = JOBS["reconcile_totals"](spark, input_dir).collect()
+    assert Counter((row.dimension, row.region, *row[-4:]) for row in found) == {
+        ("SECTOR", None, 3.0, 2, 3.0, True): 1,
+        ("SECTOR", "copied", 4.0, 2, 3.0, False): 1,
+        ("SECTOR", "own total", 5.0, 1, 5.0, True): 1,
+    }
+
+
 def test_the_measures_of_a_period_are_stored_as_one_row(spark, land, monkeypatch):
     values = {"M1": 1.0, "M2": None, "M3": 3.0, "unlisted": 4.0}
     log = [b.activity("2021Q1", 9.0, "2023-01-01", measure=code) for code in values]
