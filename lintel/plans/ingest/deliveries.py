@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,21 +24,28 @@ _ARRIVAL_ORDER = ("received_at", "message_id", "record_no")
 
 
 def load_deliveries(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, after_input: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    last_ids: Mapping[str, int] | None = None,
+    *,
+    after_input: bool = False,
 ) -> DataFrame:
     """Append new replies to ``approvals_obs`` and ``activity_obs``, and return both as one list.
 
     ``output_dir`` is the folder of those tables, and may be the input folder. Each observation
     becomes a delivery, published when its reply was received. A reply is parsed and loaded only
     once, however often the job runs; what cannot be loaded is quarantined. With ``after_input`` the
-    deliveries are numbered to follow those of the cubes in ``input_dir`` as well.
+    deliveries are numbered to follow those of the cubes in ``input_dir`` as well. A caller that
+    knows the ``obs_id`` to follow in each table saves a scan by passing them as ``last_ids``.
     """
     messages = read_table(spark, input_dir, "cube_messages")
     outputs = Outputs(spark, output_dir)
     ledger = AppendTable(outputs.folder / "loaded_messages", "message_id bigint")
     records = stage_replies(ledger.without_known(messages, ["message_id"]))
     earlier = input_dir if after_input else None
-    logs = run_together(spark, *[partial(_append, records, c, outputs, earlier) for c in CUBES])
+    append = partial(_append, records, outputs, earlier, last_ids or {})
+    logs = run_together(spark, *[partial(append, cube) for cube in CUBES])
     quarantine = AppendTable(outputs.folder / "quarantine/deliveries", REPLY_FAULTS)
     new_faults = quarantine.without_known(reply_faults(records, CUBES), ["message_id"])
     quarantine.write(new_faults, quarantine.last_batch + 1)
@@ -48,12 +56,20 @@ def load_deliveries(
     )
 
 
-def _append(records: DataFrame, cube: Cube, outputs: Outputs, earlier_dir: str | None) -> DataFrame:
+def _append(
+    records: DataFrame,
+    outputs: Outputs,
+    earlier_dir: str | None,
+    last_ids: Mapping[str, int],
+    cube: Cube,
+) -> DataFrame:
     name = f"{cube.table}.parquet"
     schema = StructType.fromDDL(f"{SCHEMAS[cube.table]}, message_id bigint")
     stored = outputs.read_table(name, schema)
     earlier = read_table(outputs.spark, earlier_dir, cube.table) if earlier_dir else None
-    last_id = stack([stored, earlier]).agg(F.max("obs_id")).first()[0] or 0
+    last_id = last_ids.get(cube.table)
+    if last_id is None:
+        last_id = stack([stored, earlier]).agg(F.max("obs_id")).first()[0] or 0
     # A run that stopped before writing the ledger may have added some of these replies already.
     recent = F.col("message_id") >= records.agg(F.min("message_id")).first()[0]
     added = broadcast_if_small(stored.where(recent).select("message_id").distinct())

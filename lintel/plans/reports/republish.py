@@ -44,16 +44,17 @@ def republish_with_changes(
     """
     codebook, outputs = read_codebook(spark, input_dir), Outputs(spark, output_dir)
     editions = outputs.folder / "editions"
+    logs = _logs(input_dir, outputs)
+    latest = _last_deliveries(logs)
     if not editions.names():
-        editions.write_note(_note_name(0), _last_deliveries(_logs(input_dir, outputs)))
+        editions.write_note(_note_name(0), latest)
     entered = editions.names()
     before = editions.read_note(entered[-1])
 
-    load_deliveries(spark, input_dir, outputs.folder.path, after_input=True)
-    logs = _logs(input_dir, outputs)
-    after = _last_deliveries(logs)
+    logs, after = _load_replies(input_dir, outputs, logs, latest)
     if after == before and len(entered) > 1:
         return outputs.read_table(CHANGES, StructType.fromDDL(_SCHEMA))
+    codebook.regions.resolve_once()
 
     def update(report: CubeReport) -> tuple[Edition, DataFrame]:
         parts, known = logs[report.cube.table], before[report.cube.table]
@@ -107,6 +108,27 @@ def changed_figures(old: DataFrame, new: DataFrame, layout: Layout) -> DataFrame
     )
 
 
+def _load_replies(input_dir: str, outputs: Outputs, logs: dict, latest: dict) -> tuple[dict, dict]:
+    """Load the new replies, and give the ``logs`` and their ``latest`` deliveries after that.
+
+    Of each log, only the part in the output folder grows, so only that is searched again.
+    """
+    last_ids = {
+        table: max((obs_id for obs_id in parts.values() if obs_id is not None), default=0)
+        for table, parts in latest.items()
+    }
+    load_deliveries(outputs.spark, input_dir, outputs.folder.path, last_ids, after_input=True)
+    grown = {
+        table: {"loaded": parts["loaded"]} if "loaded" in parts else parts
+        for table, parts in _logs(input_dir, outputs).items()
+    }
+    reached = _last_deliveries(grown)
+    return (
+        {table: logs[table] | grown[table] for table in logs},
+        {table: latest[table] | reached[table] for table in logs},
+    )
+
+
 def _rows_to_compare(
     report: CubeReport, figures: Figures, new: DataFrame, codebook: CodeBook
 ) -> tuple[DataFrame, DataFrame]:

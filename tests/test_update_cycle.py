@@ -9,6 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from lintel.catalog import JOBS
+from lintel.operators.codebook import RegionList
+from lintel.plans.ingest import deliveries
+from lintel.plans.reports import republish
 from lintel.sinks.outputs import Outputs
 from lintel.sql import statement
 from tests import building as b
@@ -123,3 +126,42 @@ def test_a_stopped_cycle_tells_the_same_changes(spark, land, output, monkeypatch
     assert cycle() == cycle() == [(figure, "revised", 1, 3), (total, "revised", 12, 14)]
     land(cube_messages=[reply("np", day=2)])
     assert cycle() == [(figure, "removed", 3, None), (total, "removed", 14, None)]
+
+
+def test_a_cycle_over_odd_rows_finds_last_ids_and_labels_once(
+    spark, land, output, monkeypatch, count_rows_read
+):
+    copied = b.approval("2021-07", 1.0, obs_id=7)
+    log = [
+        copied,
+        copied,
+        b.approval("2021-06", None, obs_id=8),
+        b.approval("2021-13", 1.0, obs_id=9),
+        b.approval("2021-07", 2.0, obs_id=None, region=None),
+    ]
+    fields = b.reply_fields(b.APPROVALS_SERIES, "2021-07", "3")
+    body = b.xml_body(fields, dataflow="APPROVALS_2021_ONWARDS")
+    input_dir = land(
+        approvals_obs=log,
+        activity_obs=[],
+        cube_messages=[b.message(body, received_at=datetime(2024, 2, 1))],
+        code_lists=b.code_lists(),
+        region_codes=[b.region("000001", "Eastern"), b.region("000001", "East")],
+    )
+    scans = [count_rows_read(module, "read_table") for module in (republish, deliveries)]
+    label_files, with_label = [], RegionList.with_label
+
+    def watched(regions, *arguments):
+        label_files.append(regions.current.inputFiles())
+        return with_label(regions, *arguments)
+
+    monkeypatch.setattr(RegionList, "with_label", watched)
+    changes = JOBS["republish_with_changes"](spark, input_dir, str(output))
+    assert_same_rows(
+        changes.select("state", "change_kind", "old_value", "new_value"),
+        [("East", "revised", 1.0, 3.0), (None, "added", None, 2.0)],
+    )
+    assert [row["obs_id"] for row in published(output / "approvals_obs.parquet")] == [10]
+    # Once each for the last delivery, the figures and the faults.
+    assert sum(scan.value for scan in scans) == 3 * len(log)
+    assert label_files and not any(label_files)
